@@ -40,17 +40,17 @@ def parse_delivery(spark: SparkSession, delivery: str) -> DataFrame:
     )
 
 
-def load_feed_files(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+def load_feed_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Append a folder of enrollment files to the feed in ``output``, and return the whole feed.
 
     A record with any value that doesn't parse goes to the quarantine table as it was delivered.
     Loading the same delivery again adds nothing.
     """
     books = Warehouse(spark, output)
-    release = Release(books, output, "load", resume_key=[SharedPath(spark, delivery).fingerprint()])
+    release = Release(books, output, "load", resume_key=[SharedPath(spark, folder).fingerprint()])
     with scratch_scope():
         # Stored first, because Spark notices a bad value only in the columns that a query reads.
-        records = materialize(parse_delivery(spark, delivery))
+        records = materialize(parse_delivery(spark, folder))
         release.append(QUARANTINED_RECORDS, records.where(F.isnotnull("raw_record")))
         release.append(ENROLLMENTS, records.where(F.isnull("raw_record")))
     return release.publish().read(ENROLLMENTS)

@@ -1,6 +1,6 @@
 """Writing tables so that they take effect together, and so that a stopped job can carry on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
 from uuid import uuid4
 
@@ -76,17 +76,30 @@ class Release:
             return self.replace(table, replace_rows(stored.read(self.spark, table), table.conform(rows), table.key))
         return self._assign(table, Location(stored.folders, [*stored.changes, str(self._write(table, rows))]))
 
+    def clear(self, table: Table) -> None:
+        """Make the table empty."""
+        self._written[table.name] = Location()
+
+    def attach(self, table: Table, folder: str) -> None:
+        """Make the table whatever another writer, such as a streaming sink, puts into ``folder``."""
+        self._written[table.name] = Location([folder])
+
     def show_source(self) -> None:
         """Let readers of a new output folder see the source's tables while the job is under way."""
         if self._previous.number == 0:
             self._previous = Version(1, "open", self._inherited)
             self._previous.save(self.root)
 
-    def publish(self, **marks: int) -> Warehouse:
-        """Make every written table visible at once. Fails if another job published meanwhile."""
-        number = self._previous.number + 1
-        Version(number, self._job, self._inherited | self._written, self._previous.marks | marks).save(self.root)
-        return Warehouse(self.spark, str(self.root), number)
+    @property
+    def number(self) -> int:
+        """The version number that publishing will take."""
+        return self._previous.number + 1
+
+    def publish(self, marks: Mapping[str, int] | None = None) -> Warehouse:
+        """Make every written table, and ``marks``, visible at once. Fails if another job published meanwhile."""
+        tables = self._inherited | self._written
+        Version(self.number, self._job, tables, {**self._previous.marks, **(marks or {})}).save(self.root)
+        return Warehouse(self.spark, str(self.root), self.number)
 
     def _locate(self, table: Table) -> Location:
         return (self._inherited | self._written).get(table.name, Location())

@@ -22,8 +22,8 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return SharedPath(spark, shared).make_temporary_folder(f"loadcast-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there, in ``session`` if one is given.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns
     they need, and Spark knows the true size when it decides whether to broadcast.
@@ -32,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(str(folder), mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager

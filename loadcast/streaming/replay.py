@@ -1,0 +1,56 @@
+"""Where a stream's files arrive, and playing a stored table into such a place for a backfill."""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadcast.sources.scratch import scratch_folder
+from loadcast.sources.tables import Table
+from loadcast.sources.warehouse import Warehouse
+
+REPLAY_BATCHES = 3
+
+_MIN_STATE_PARTITIONS = 4
+_BYTES_PER_STATE_PARTITION = 4 << 20
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files arrive, at any depth, and how to portion the work.
+
+    A stream keeps the ``state_partitions`` of its first start; the default is the session's
+    number of shuffle partitions.
+    """
+
+    folder: str
+    files_per_batch: int = 1000
+    state_partitions: int | None = None
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The arriving rows as a stream, under the table's declared schema."""
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(table.schema).options(**options).parquet(self.folder)
+
+
+def replay(books: Warehouse, table: Table) -> Iterator[Inbox]:
+    """Deliver all rows of a stored table, unchanged, in several batches, yielding whenever files have arrived.
+
+    The last batch comes after the stream has caught up and stopped, so a replay also shows that
+    the stream resumes on this cluster and storage.
+    """
+    scratch = scratch_folder(books.spark, "replay")
+    waiting, inbox = scratch / "waiting", scratch.make_temporary_folder("inbox")
+    dealt = books.read(table).withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
+    dealt.write.partitionBy("batch").parquet(str(waiting))
+
+    batches = [name for name in waiting.names() if name.startswith("batch=")]
+    files_per_batch = max((len((waiting / name).names()) for name in batches), default=1)
+    needed = max(_MIN_STATE_PARTITIONS, math.ceil(waiting.size() / _BYTES_PER_STATE_PARTITION))
+    partitions = min(needed, int(books.spark.conf.get("spark.sql.shuffle.partitions")))
+    for arriving in (batches[:-1], batches[-1:]):
+        for name in arriving:
+            (waiting / name).rename(inbox / name)
+        yield Inbox(str(inbox), files_per_batch, partitions)
