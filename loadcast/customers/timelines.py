@@ -13,6 +13,7 @@ from loadcast.functions.values import first_name_where
 from loadcast.operators.graphs import find_roots
 from loadcast.operators.joins import lookup
 from loadcast.operators.ordered import OrderedGroups
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, OFFERS
 from loadcast.sources.warehouse import Warehouse
@@ -82,7 +83,7 @@ def product_transitions(spark: SparkSession, folder: str) -> DataFrame:
     kinds = lookup(contracts, campaign_colours(books.read(CAMPAIGNS), books.read(OFFERS)), "campaign_id").select(
         "account", "startdate", "acct_prod_id", kind.alias("from_kind")
     )
-    moves = OrderedGroups.of(materialize(kinds), ["account"], order=["startdate", "acct_prod_id"])
+    moves = OrderedGroups.of(materialize_unless_small(kinds), ["account"], order=["startdate", "acct_prod_id"])
     return (
         moves.with_next(to_kind="from_kind")
         .rows.fillna({"to_kind": "none"})

@@ -11,9 +11,10 @@ from loadcast.functions.hedging import retained_share, served_share
 from loadcast.functions.months import MonthRange, each_month, month_index, month_of, month_of_year, year_and_month
 from loadcast.functions.terms import effective_end, has_service
 from loadcast.operators.joins import join_sparing_hot_keys, lookup
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
 from loadcast.sources.release import publish_table
-from loadcast.sources.scratch import materialize, scratch_scope
+from loadcast.sources.scratch import scratch_scope
 from loadcast.sources.tables import (
     CAMPAIGNS,
     CONTRACT_MONTHS,
@@ -69,7 +70,9 @@ def contracts_to_forecast(books: Warehouse, offers: DataFrame, calendar: MonthRa
     """The contracts behind ``offers`` that a run recomputes, with the columns of their offer.
 
     These are the contracts of campaigns that are not on hold and, unless ``full``, are flagged.
-    All of that is decided per campaign, so the contract table goes through a single join.
+    All of that is decided per campaign, so the contract table goes through a single join. The
+    selection is stored, so that when few campaigns have changed it is known to be small and the
+    usage profile is never shuffled.
     """
     contracts = books.read(CONTRACTS)
     campaigns = open_campaigns(books.read(CAMPAIGNS)).select(
@@ -78,8 +81,9 @@ def contracts_to_forecast(books: Warehouse, offers: DataFrame, calendar: MonthRa
     if not full:
         campaigns = campaigns.join(flagged_campaigns(contracts), "campaign_id", "left_semi")
     dated = with_retention(with_service_months(contracts, calendar), books.read(UTILITIES), books.read(HEDGE_RATIOS))
-    needed = dated.select("row_id", "acct_prod_id", "campaign_id", "rate_code", "dropdate", "retention", *SERVICE_MONTHS)
-    return lookup(needed, lookup(campaigns, offers, "offercode", "inner"), "campaign_id", "inner")
+    terms = dated.select("row_id", "acct_prod_id", "campaign_id", "rate_code", "dropdate", "retention", *SERVICE_MONTHS)
+    offered = lookup(campaigns, offers, "offercode", "inner")
+    return materialize_unless_small(lookup(terms, offered, "campaign_id", "inner"))
 
 
 def prorated_usage(contracts: DataFrame, usage_profile: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def contract_month_usage(
     """
     books = Warehouse(spark, folder)
     with scratch_scope():
-        contracts = materialize(contracts_to_forecast(books, books.read(OFFERS).select("offercode"), calendar, full))
+        contracts = contracts_to_forecast(books, books.read(OFFERS).select("offercode"), calendar, full)
         months = (
             prorated_usage(contracts, books.read(USAGE_PROFILE))
             .groupBy("acct_prod_id", "offercode", "month")

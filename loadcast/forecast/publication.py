@@ -9,7 +9,8 @@ from loadcast.forecast.rollups import compute_offer_months, hedgeable_offers, re
 from loadcast.functions.hedging import load_factor
 from loadcast.functions.months import MonthRange, period
 from loadcast.functions.values import local_time
-from loadcast.operators.merge import replace_rows, update_rows, upsert_rows
+from loadcast.operators.joins import lookup
+from loadcast.operators.merge import update_rows, upsert_rows
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, FORECAST_VALID_FROM, NEVER
 from loadcast.sources.release import Release, publish_table
 from loadcast.sources.scratch import scratch_scope
@@ -44,6 +45,11 @@ def forecast_rows(offer_months: DataFrame, offers: DataFrame) -> DataFrame:
     return FORECAST.conform(rows)
 
 
+def retire_forecast_rows(forecast: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The forecast without any row of the replaced offers."""
+    return lookup(forecast, replaced, "offercode", "left_anti")
+
+
 def next_forecast(
     forecast: DataFrame, offer_months: DataFrame, offers: DataFrame, keep_stale_months: bool = False
 ) -> DataFrame:
@@ -55,7 +61,7 @@ def next_forecast(
     rows = forecast_rows(offer_months, offers)
     if keep_stale_months:
         return upsert_rows(forecast, rows, FORECAST.key, keep=KEPT_ON_UPSERT)
-    return replace_rows(forecast, rows, ["offercode"])
+    return retire_forecast_rows(forecast, replaced_offers(offer_months)).unionByName(rows)
 
 
 def list_replaced_offers(

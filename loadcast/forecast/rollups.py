@@ -18,7 +18,7 @@ from loadcast.rules import (
     SUMMARY_VALID_FROM,
 )
 from loadcast.sources.release import publish_table
-from loadcast.sources.scratch import materialize, scratch_scope
+from loadcast.sources.scratch import scratch_scope
 from loadcast.sources.tables import MEASURES, OFFER_MONTHS, OFFERS, PRODUCTS, USAGE_PROFILE, UTILITIES, VARIABLE_CURVE
 from loadcast.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ def read_hedged_load(
     books: Warehouse, offers: DataFrame, run_time: datetime, calendar: MonthRange, full: bool
 ) -> DataFrame:
     """The unlabelled hedged load of some of the books' :func:`hedgeable_offers`."""
-    contracts = materialize(contracts_to_forecast(books, offers, calendar, full))
+    contracts = contracts_to_forecast(books, offers, calendar, full)
     return hedged_load(contracts, books.read(USAGE_PROFILE), books.read(VARIABLE_CURVE), run_time).drop("row_id")
 
 
@@ -89,7 +89,7 @@ def label_offer_months(load: DataFrame, contracts: DataFrame, run_time: datetime
 
 def compute_offer_months(books: Warehouse, run_time: datetime, calendar: MonthRange, full: bool) -> DataFrame:
     """The rows of ``offer_months`` for a run."""
-    contracts = materialize(contracts_to_forecast(books, hedgeable_offers(books), calendar, full))
+    contracts = contracts_to_forecast(books, hedgeable_offers(books), calendar, full)
     load = hedged_load(contracts, books.read(USAGE_PROFILE), books.read(VARIABLE_CURVE), run_time)
     return label_offer_months(load, contracts, run_time)
 

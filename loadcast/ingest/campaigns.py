@@ -1,6 +1,6 @@
 """Matching contracts to the campaigns that they were sold under."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.terms import is_open_ended, is_renewal
@@ -32,20 +32,24 @@ def with_campaign_id(rows: DataFrame, utilities: DataFrame, campaigns: DataFrame
     return lookup(seeking, on_sale, [*sought, "load_zone"]).drop(*sought).fillna({"campaign_id": UNRESOLVED_CAMPAIGN})
 
 
+def is_unresolved() -> Column:
+    """Whether no campaign has been found for a contract yet."""
+    return F.col("campaign_id") == UNRESOLVED_CAMPAIGN
+
+
 def backfill_moves(contracts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The ``row_id`` and new ``campaign_id`` of unresolved contracts whose deal is sold in some zone."""
+    """The unresolved contracts whose deal is sold in some zone, each with its new ``campaign_id``."""
     anywhere = campaigns.groupBy("campaign", "offer").agg(F.min("campaign_id").alias("campaign_id"))
-    unresolved = contracts.where(F.col("campaign_id") == UNRESOLVED_CAMPAIGN).select("row_id", "campaign", "offer")
-    return lookup(unresolved, anywhere, ["campaign", "offer"], "inner").select("row_id", "campaign_id")
+    return lookup(contracts.where(is_unresolved()).drop("campaign_id"), anywhere, ["campaign", "offer"], "inner")
 
 
 def apply_moves(contracts: DataFrame, moves: DataFrame) -> DataFrame:
     """The contracts, with those named in ``moves`` in their new campaigns.
 
     Moves are worked out on a few columns of the few contracts concerned. The full table only
-    meets them here, on its unique id.
+    meets them here, on its unique key.
     """
-    return update_rows(contracts, moves, ["row_id"])
+    return update_rows(contracts, moves.select(*CONTRACTS.key, "campaign_id"), CONTRACTS.key)
 
 
 def publish_moves(books: Warehouse, output: str | None, job: str, moves: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from loadcast.ingest.campaigns import with_campaign_id
 from loadcast.ingest.feed import normalize, ranked_row, with_utility
 from loadcast.ingest.hedge_versions import with_version_in_force
 from loadcast.operators.joins import lookup
-from loadcast.operators.merge import replace_rows
+from loadcast.operators.merge import union_all, update_rows
 from loadcast.operators.ordered import OrderedGroups
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, NEVER
 from loadcast.sources.release import publish_table
 from loadcast.sources.scratch import materialize, scratch_scope
@@ -24,6 +25,9 @@ from loadcast.sources.warehouse import Warehouse
 # What the feed may change in a stored contract, besides its modification time.
 FED_COLUMNS = ("ldc", "campaign_id", "campaign", "offer", "account", "startdate", "enddate", "dropdate", "hrr_id")
 
+# What the feed sets only in a new contract.
+INITIAL_COLUMNS = ("auto_renew", "term", "muni_agg", "date_provisioned")
+
 # Filled in later, from the utility's usage report.
 USAGE_REPORT_COLUMNS = ("hu_id", "rate_code", "load_profile", "hu_date")
 
@@ -42,70 +46,73 @@ def summarize_feed(enrollments: DataFrame, utilities: DataFrame, hedge_ratios: D
     )
 
 
-def fed_contracts(
+def feed_changes(
     summary: DataFrame, contracts: DataFrame, utilities: DataFrame, campaigns: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The whole contract row that each row of the feed's summary results in; ``row_id`` is null if it is new.
+    """What the merge writes for each row of the feed's summary; ``row_id`` is null for a new contract.
 
-    A stored renewal keeps its end unless the feed rolls it on, and an update leaves ``auto_renew``,
-    ``term`` and ``recalc`` as they are.
+    A stored renewal stays one whatever the feed says, and keeps its end unless the feed rolls it on.
     """
-    stored = F.col("stored")
-    stored_as_renewal = stored["auto_renew"].eqNullSafe(1)
+    stored = contracts.select("acct_prod_id", "row_id", F.struct("auto_renew", "enddate").alias("stored"))
+    stored_as_renewal = F.col("stored.auto_renew").eqNullSafe(1)
+    keeps_end = stored_as_renewal & ~is_renewal()
     rows = (
         normalize(summary, F.lit(month_of(run_time)))
-        .join(contracts.select("acct_prod_id", F.struct(*CONTRACTS.columns).alias("stored")), "acct_prod_id", "left")
+        .join(stored, "acct_prod_id", "left")
         .withColumns(
             {
                 "renewing": is_renewal() | stored_as_renewal,
-                "enddate": F.when(stored_as_renewal & ~is_renewal(), stored["enddate"]).otherwise(F.col("enddate")),
-                "muni_agg_hold": F.lit(0),
-                "date_added": local_time(run_time),
+                "enddate": F.when(keeps_end, F.col("stored.enddate")).otherwise(F.col("enddate")),
+                "auto_renew": F.coalesce("stored.auto_renew", "auto_renew"),
                 "date_modified": local_time(run_time),
-                "date_dropped": local_time(NEVER),
-                "is_current": F.lit(1),
-                "recalc": F.lit(1),
-                **dict.fromkeys(("row_id", *USAGE_REPORT_COLUMNS), F.lit(None)),
             }
         )
     )
-    retained = {
-        name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name])
-        for name in CONTRACTS.columns
-        if name not in (*CONTRACTS.key, *FED_COLUMNS, "date_modified")
-    }
-    return CONTRACTS.conform(with_campaign_id(rows, utilities, campaigns).withColumns(retained))
+    resolved = with_campaign_id(rows, utilities, campaigns)
+    return resolved.select("row_id", "acct_prod_id", *FED_COLUMNS, "date_modified", *INITIAL_COLUMNS)
+
+
+def read_feed_changes(books: Warehouse, run_time: datetime) -> DataFrame:
+    """The changes that the books' pending feed asks for, stored for repeated reading."""
+    utilities = books.read(UTILITIES)
+    summary = summarize_feed(books.read(ENROLLMENTS), utilities, books.read(HEDGE_RATIOS))
+    return materialize(feed_changes(summary, books.read(CONTRACTS), utilities, books.read(CAMPAIGNS), run_time))
+
+
+def updated_contracts(contracts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored contracts with their changes applied. An update raises no ``recalc`` flag."""
+    updates = changes.where(F.isnotnull("row_id")).select(*CONTRACTS.key, *FED_COLUMNS, "date_modified")
+    return update_rows(contracts, updates, CONTRACTS.key)
 
 
-def number_new_contracts(fed: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The rows of ``fed`` that lack a ``row_id``, numbered on from the highest in ``contracts``.
+def number_new_contracts(changes: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The stored ``changes`` that lack a ``row_id``, numbered on from the highest in ``contracts``.
 
     Ids follow ``acct_prod_id`` without gaps, so a repeated run hands out the same ones. That
-    matters because usage profiles are attached by ``row_id``.
+    matters because usage profiles are attached by ``row_id``. The rows without an id form one
+    group, which is sliced like any other hot group when it is large.
     """
     highest = contracts.agg(F.max("row_id")).first()[0] or 0
-    new = OrderedGroups.of(fed.where(F.isnull("row_id")), keys=["row_id"], order=["acct_prod_id"])
+    new = OrderedGroups.of(changes.where(F.isnull("row_id")), keys=["row_id"], order=["acct_prod_id"])
     return new.with_position("place").rows.withColumn("row_id", F.col("place") + highest).drop("place")
 
 
-def with_row_ids(fed: DataFrame, contracts: DataFrame) -> DataFrame:
-    """All rows of ``fed``, each with a ``row_id``."""
-    fed = materialize(fed)
-    return fed.where(F.isnotnull("row_id")).unionByName(number_new_contracts(fed, contracts))
-
-
-def read_fed_contracts(books: Warehouse, run_time: datetime) -> DataFrame:
-    """The contract rows that the books' pending feed results in, before new ones are numbered."""
-    utilities = books.read(UTILITIES)
-    summary = summarize_feed(books.read(ENROLLMENTS), utilities, books.read(HEDGE_RATIOS))
-    return fed_contracts(summary, books.read(CONTRACTS), utilities, books.read(CAMPAIGNS), run_time)
+def as_new_contracts(changes: DataFrame) -> DataFrame:
+    """Changes as whole contract rows that are current and ask for a forecast."""
+    defaults = {
+        "muni_agg_hold": F.lit(0),
+        "date_added": F.col("date_modified"),
+        "date_dropped": local_time(NEVER),
+        "is_current": F.lit(1),
+        "recalc": F.lit(1),
+        **dict.fromkeys(USAGE_REPORT_COLUMNS, F.lit(None)),
+    }
+    return CONTRACTS.conform(changes.withColumns(defaults))
 
 
-def merge_feed(books: Warehouse, run_time: datetime) -> DataFrame:
-    """The contract table with the pending feed merged in. Reading it again costs little."""
-    contracts = books.read(CONTRACTS)
-    fed = materialize(with_row_ids(read_fed_contracts(books, run_time), contracts))
-    return replace_rows(contracts, fed, CONTRACTS.key)
+def merge_changes(contracts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of the merged table: the stored contracts, updated, and the new ones, numbered."""
+    return updated_contracts(contracts, changes), as_new_contracts(number_new_contracts(changes, contracts))
 
 
 def upsert_contracts(
@@ -114,7 +121,8 @@ def upsert_contracts(
     """Insert the pending feed's new contracts and update the known ones. Returns the written table."""
     books = Warehouse(spark, folder)
     with scratch_scope():
-        return publish_table(books, output, "merge", CONTRACTS, merge_feed(books, run_time))
+        parts = merge_changes(books.read(CONTRACTS), read_feed_changes(books, run_time))
+        return publish_table(books, output, "merge", CONTRACTS, union_all(parts))
 
 
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +130,9 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     books = Warehouse(spark, folder)
     contracts = books.read(CONTRACTS)
     pending = with_utility(books.read(ENROLLMENTS), books.read(UTILITIES)).where(is_pending())
-    fed = pending.select("acct_prod_id").distinct().join(contracts.select("acct_prod_id", "row_id"), "acct_prod_id", "left")
-    return number_new_contracts(materialize(fed), contracts)
+    stored_ids = contracts.select("acct_prod_id", "row_id")
+    fed_ids = pending.select("acct_prod_id").distinct().join(stored_ids, "acct_prod_id", "left")
+    return number_new_contracts(materialize_unless_small(fed_ids), contracts)
 
 
 def contract_change_log(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -134,18 +143,17 @@ def contract_change_log(spark: SparkSession, folder: str, run_time: datetime = D
     """
     books = Warehouse(spark, folder)
     contracts = books.read(CONTRACTS)
-    fed = materialize(read_fed_contracts(books, run_time))
-    refreshed = flagged_campaigns(replace_rows(contracts, fed, CONTRACTS.key)).withColumn("refreshed", F.lit(True))
+    changes = read_feed_changes(books, run_time)
+    is_known = F.isnotnull("row_id")
+    merged = updated_contracts(contracts, changes).unionByName(as_new_contracts(changes.where(~is_known)))
+    refreshed = flagged_campaigns(merged).withColumn("refreshed", F.lit(True))
     before = contracts.select("acct_prod_id", F.struct(*FED_COLUMNS).alias("before"))
-    is_known = F.isnotnull("before")
-    changes = names_where({name: is_known & ~F.col(name).eqNullSafe(F.col("before")[name]) for name in FED_COLUMNS})
+    differing = names_where({name: is_known & ~F.col(name).eqNullSafe(F.col("before")[name]) for name in FED_COLUMNS})
     is_update = F.col("changed_columns") != ""
-    compared = fed.join(before, "acct_prod_id", "left").select(
-        "acct_prod_id", "campaign_id", is_known.alias("is_known"), changes.alias("changed_columns")
-    )
+    compared = changes.join(before, "acct_prod_id", "left").withColumn("changed_columns", differing)
     return lookup(compared, refreshed, "campaign_id").select(
         "acct_prod_id",
-        first_name_where({"insert": ~F.col("is_known"), "update": is_update}, "unchanged").alias("change_type"),
+        first_name_where({"insert": ~is_known, "update": is_update}, "unchanged").alias("change_type"),
         "changed_columns",
         (is_update & F.isnull("refreshed")).alias("missed_by_refresh"),
     )

@@ -8,6 +8,7 @@ from loadcast.functions.terms import effective_end, is_fixed_term, is_renewal
 from loadcast.functions.values import first_name_where
 from loadcast.ingest.campaigns import publish_moves
 from loadcast.operators.joins import lookup
+from loadcast.operators.sizes import fits_broadcast
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, OFFERS, PRODUCTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 
@@ -48,28 +49,22 @@ def green_targets(campaigns: DataFrame, offers: DataFrame, utilities: DataFrame,
     return candidates.groupBy("load_zone").agg(F.min("campaign_id").alias("campaign_id"))
 
 
-def green_moves(
-    contracts: DataFrame,
-    campaigns: DataFrame,
-    offers: DataFrame,
-    utilities: DataFrame,
-    products: DataFrame,
-    include_green_only: bool = False,
-) -> DataFrame:
-    """The ``row_id`` and new ``campaign_id`` of the renewals that follow an account's last green term.
+def green_moves(contracts: DataFrame, standing: DataFrame, books: Warehouse, include_green_only: bool) -> DataFrame:
+    """The ``acct_prod_id`` and new ``campaign_id`` of the renewals that follow an account's last green term.
 
     Accounts that never had a brown term are passed over unless ``include_green_only`` is set.
     """
+    utilities = books.read(UTILITIES)
     statuses = ["eligible", "green_only"] if include_green_only else ["eligible"]
-    accounts = green_standing(contracts, campaigns, offers).where(F.col("status").isin(statuses))
-    renewals = (
-        contracts.where(is_renewal() & (F.col("startdate") != F.col("enddate")))
-        .join(utilities.select("ldc", "load_zone"), "ldc")
-        .select("row_id", "account", "startdate", "load_zone")
+    renewals = contracts.where(is_renewal() & (F.col("startdate") != F.col("enddate"))).join(utilities, "ldc")
+    after_green = (
+        lookup(renewals, standing.where(F.col("status").isin(statuses)), "account", "inner")
+        .where(F.col("startdate") >= F.col("green_end"))
+        .select("acct_prod_id", "load_zone")
     )
-    after_green = lookup(renewals, accounts, "account", "inner").where(F.col("startdate") >= F.col("green_end"))
-    targets = green_targets(campaigns, offers, utilities, products)
-    return lookup(after_green, targets, "load_zone", "inner").select("row_id", "campaign_id")
+    targets = green_targets(books.read(CAMPAIGNS), books.read(OFFERS), utilities, books.read(PRODUCTS))
+    # There is at most one target per utility, however many campaigns it is chosen from.
+    return after_green.join(F.broadcast(targets) if fits_broadcast(utilities) else targets, "load_zone").drop("load_zone")
 
 
 def green_after_brown(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,5 +91,6 @@ def green_rollover(
     Writes the contracts, and returns each one's campaign before and after.
     """
     books = Warehouse(spark, folder)
-    moves = green_moves(*map(books.read, (CONTRACTS, CAMPAIGNS, OFFERS, UTILITIES, PRODUCTS)), include_green_only)
-    return publish_moves(books, output, "rollover", moves)
+    contracts = books.read(CONTRACTS)
+    standing = green_standing(contracts, books.read(CAMPAIGNS), books.read(OFFERS))
+    return publish_moves(books, output, "rollover", green_moves(contracts, standing, books, include_green_only))

@@ -28,15 +28,18 @@ def with_version_in_force(rows: DataFrame, hedge_ratios: DataFrame) -> DataFrame
     sorts by date and then state, so its maximum over a contract's rows is the contract's version.
     """
     periods = version_periods(hedge_ratios).select(
-        F.struct("version_date", "state", "hrr_id").alias("version"), "superseded_on"
+        F.col("state").alias("version_state"),
+        F.col("version_date").cast("timestamp_ntz").alias("since"),
+        F.col("superseded_on").cast("timestamp_ntz").alias("until"),
+        F.struct("version_date", "state", "hrr_id").alias("version"),
     )
-    day = F.to_date("date_provisioned")
+    issued = F.col("date_provisioned")
     in_force = [
-        F.col("state") == F.col("version.state"),
-        day >= F.col("version.version_date"),
-        F.isnull("superseded_on") | (day < F.col("superseded_on")),
+        F.col("state") == F.col("version_state"),
+        issued >= F.col("since"),
+        F.isnull("until") | (issued < F.col("until")),
     ]
-    return rows.join(periods, in_force, "left").drop("superseded_on")
+    return rows.join(periods, in_force, "left").drop("version_state", "since", "until")
 
 
 def assign_hedge_version(spark: SparkSession, folder: str) -> DataFrame:

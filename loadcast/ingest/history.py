@@ -8,8 +8,8 @@ from loadcast.functions.terms import is_renewal
 from loadcast.functions.values import without_apostrophes
 from loadcast.ingest.feed import normalize, ranked_row, with_utility
 from loadcast.operators.ordered import OrderedGroups
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.release import publish_table
-from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import ENROLLMENTS, UTILITIES, Table
 from loadcast.sources.warehouse import Warehouse
 
@@ -70,7 +70,7 @@ def term_versions(enrollments: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*TRACKED_TERMS)).alias("terms"))
     )
     versions = (
-        OrderedGroups.of(materialize(statements), keys=["acct_prod_id"], order=["valid_from"])
+        OrderedGroups.of(materialize_unless_small(statements), keys=["acct_prod_id"], order=["valid_from"])
         .with_previous(earlier_terms="terms")
         .where(~F.col("terms").eqNullSafe(F.col("earlier_terms")))
         .with_position("version_no")

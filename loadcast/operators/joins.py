@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.operators.sizes import fits_broadcast
 from loadcast.operators.skew import hot_keys
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on equally named keys, leaving adaptive execution free to split hot ones.
+    """Join ``rows`` to ``table`` on equally named keys, by broadcast if the table is small enough.
 
+    A larger table is shuffled in a way that leaves adaptive execution free to split hot keys.
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     afterwards relies on its partitioning. That fails in the commonest case, when the table was
     just grouped by the join key. Null-safe equality partitions by other expressions than the bare
-    key, which keeps the join apart from its neighbours. A table that proves small is broadcast.
+    key, which keeps the join apart from its neighbours.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    candidates = table if match_nulls else table.dropna(subset=keys)
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(candidates.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    candidates = (table if match_nulls else table.dropna(subset=keys)).withColumnsRenamed(aliases)
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    joined = rows.join(F.broadcast(candidates) if fits_broadcast(table) else candidates, same_key, how)
+    return joined.drop(*aliases.values())
 
 
 def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -40,9 +43,3 @@ def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFr
     is_hot = F.col(key).isin(*hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key)
     return rows.where(~is_hot).join(table, key).unionByName(in_place)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

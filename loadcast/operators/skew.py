@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.operators.sizes import input_bytes
+
 HOT_KEY_ROWS = "spark.loadcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -16,6 +18,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 _PROBES_AT_LIMIT = 32
+_STORED_BYTES_PER_ROW = 32
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,8 +32,13 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> dict[object, int]:
-    """The hot non-null values of ``key``, each with its estimated number of rows."""
+    """The hot non-null values of ``key``, each with its estimated number of rows.
+
+    Inputs that are too small to trouble one task even as a whole are not sampled.
+    """
     limit = hot_key_rows(rows.sparkSession)
+    if input_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+        return {}
     fraction = min(1.0, _PROBES_AT_LIMIT / limit)
     hottest = (
         rows.select(key.alias("key"))

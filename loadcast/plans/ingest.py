@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.ingest.accounts import merge_accounts
 from loadcast.ingest.campaigns import apply_moves, backfill_moves
-from loadcast.ingest.contracts import merge_feed
-from loadcast.ingest.green import green_moves
+from loadcast.ingest.contracts import FED_COLUMNS, merge_changes, read_feed_changes
+from loadcast.ingest.green import green_moves, green_standing
+from loadcast.operators.merge import latest_changes, replace_rows, union_all
+from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.release import Release
+from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import (
     ACCOUNTS,
     CAMPAIGNS,
@@ -22,6 +25,9 @@ from loadcast.sources.tables import (
 )
 from loadcast.sources.warehouse import Warehouse
 
+# As much of a contract as it takes to correct its campaign.
+_OUTLINE = (*CONTRACTS.key, *FED_COLUMNS, "auto_renew")
+
 
 class IngestJob:
     """One attempt at an ingest run. Another attempt with the same arguments carries on from it."""
@@ -47,17 +53,25 @@ class IngestJob:
 
     def run(self) -> Warehouse:
         """Write both tables and publish them together."""
-        self.write_contracts()
-        self.write_accounts()
+        run_together(self._books.spark, self.write_contracts, self.write_accounts)
         return self.release.publish()
 
     def _next_contracts(self) -> DataFrame:
-        """Each correction sees the one before: a backfilled campaign can make an account green."""
-        campaigns, offers, utilities, products = map(self._books.read, (CAMPAIGNS, OFFERS, UTILITIES, PRODUCTS))
-        merged = merge_feed(self._books, self._run_time)
-        resolved = apply_moves(merged, backfill_moves(merged, campaigns))
-        to_green = green_moves(resolved, campaigns, offers, utilities, products, self._include_green_only)
-        return apply_moves(resolved, to_green)
+        """Changes and moves share the table's key, so its full width goes through one shuffle at most."""
+        contracts = self._books.read(CONTRACTS)
+        changes = read_feed_changes(self._books, self._run_time)
+        outline = replace_rows(contracts.select(*_OUTLINE), changes.select(*_OUTLINE), CONTRACTS.key)
+        moves = materialize(self._campaign_moves(outline))
+        return union_all(apply_moves(part, moves) for part in merge_changes(contracts, changes))
+
+    def _campaign_moves(self, merged: DataFrame) -> DataFrame:
+        """The rollover follows the backfill: it sees backfilled campaigns, and it has the last word."""
+        books = self._books
+        campaigns = books.read(CAMPAIGNS)
+        backfilled = backfill_moves(merged, campaigns)
+        standing = green_standing(apply_moves(merged, backfilled), campaigns, books.read(OFFERS))
+        to_green = green_moves(merged, standing, books, self._include_green_only)
+        return latest_changes([backfilled.select(*to_green.columns), to_green], CONTRACTS.key)
 
 
 def ingest_enrollments(

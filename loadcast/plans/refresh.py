@@ -9,6 +9,7 @@ from loadcast.forecast.publication import flag_offers, next_forecast, replaced_o
 from loadcast.forecast.rollups import compute_offer_months
 from loadcast.forecast.snapshots import stage_history
 from loadcast.functions.months import MonthRange
+from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, SNAPSHOT_RETENTION_MONTHS
 from loadcast.sources.release import Release
 from loadcast.sources.tables import (
@@ -74,9 +75,14 @@ class RefreshJob:
         summary = release.compute(
             OFFER_MONTHS, lambda: compute_offer_months(books, self._run_time, self._calendar, self._full)
         )
-        replaced = release.replace(REPLACED_OFFERS, replaced_offers(summary))
-        release.replace(OFFERS, flag_offers(offers, replaced, self._run_time))
-        release.replace(FORECAST, next_forecast(books.read(FORECAST), summary, offers, self._keep_stale_months))
+        replaced = replaced_offers(summary)
+        forecast = next_forecast(books.read(FORECAST), summary, offers, self._keep_stale_months)
+        run_together(
+            books.spark,
+            lambda: release.replace(REPLACED_OFFERS, replaced),
+            lambda: release.replace(OFFERS, flag_offers(offers, replaced, self._run_time)),
+            lambda: release.replace(FORECAST, forecast),
+        )
 
     def write_cleared_flags(self) -> None:
         """Write the contracts with no flag left."""
@@ -84,8 +90,7 @@ class RefreshJob:
 
     def run(self) -> Warehouse:
         """Write all six tables and publish them together."""
-        self.write_backup()
-        self.write_forecast()
+        run_together(self._books.spark, self.write_backup, self.write_forecast)
         self.write_cleared_flags()
         return self.release.publish()
 

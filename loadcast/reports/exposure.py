@@ -19,8 +19,8 @@ from loadcast.functions.hedging import months_of_churn, retained_share
 from loadcast.functions.months import MonthRange, each_month, month_of, period, year_and_month
 from loadcast.functions.terms import effective_end, has_service, is_active, is_fixed_term
 from loadcast.operators.joins import lookup
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
-from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, HEDGE_RATIOS, USAGE_PROFILE, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 from loadcast.usage.profiles import with_annual_kwh
@@ -42,7 +42,7 @@ def hedge_sensitivity(
     books = Warehouse(spark, folder)
     run_month = month_of(run_time)
     fixed_offers = hedgeable_offers(books).where(~F.col("is_variable"))
-    contracts = materialize(contracts_to_forecast(books, fixed_offers, calendar.since(run_month), full=True))
+    contracts = contracts_to_forecast(books, fixed_offers, calendar.since(run_month), full=True)
     retention = F.greatest(1 - (1 - F.col("retention")) * F.col("churn_percent") / 100, F.lit(0.0))
     return (
         prorated_usage(contracts, books.read(USAGE_PROFILE))
@@ -81,9 +81,10 @@ def held_campaign_load(
     books = Warehouse(spark, folder)
     coming = with_service_months(books.read(CONTRACTS), calendar.since(month_of(run_time)))
     held = lookup(coming, books.read(CAMPAIGNS).where(is_on_hold()), "campaign_id", "left_semi")
+    contracts = materialize_unless_small(held.select("row_id", "campaign_id", *SERVICE_MONTHS))
     sums = [F.sum(measure).alias(measure) for measure in ("tot_usg", "cap_plc")]
     return (
-        prorated_usage(materialize(held.select("row_id", "campaign_id", *SERVICE_MONTHS)), books.read(USAGE_PROFILE))
+        prorated_usage(contracts, books.read(USAGE_PROFILE))
         .groupBy("campaign_id", *year_and_month())
         .agg(F.count_distinct("row_id").alias("n_contracts"), *sums)
     )

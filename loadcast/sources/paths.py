@@ -33,19 +33,12 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
-    def file_count(self) -> int:
-        """The number of files at or below this path."""
-        return self._storage.getContentSummary(self._path).getFileCount()
-
-    def size(self) -> int:
-        """The bytes at or below this path."""
-        return self._storage.getContentSummary(self._path).getLength()
-
     def fingerprint(self) -> str:
         """Text that changes when files are added here, removed or rewritten."""
         if not self.exists():
             return f"{self} absent"
-        return f"{self} {self.size()} {self._storage.getFileStatus(self._path).getModificationTime()}"
+        size = self._storage.getContentSummary(self._path).getLength()
+        return f"{self} {size} {self._storage.getFileStatus(self._path).getModificationTime()}"
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -70,10 +63,14 @@ class SharedPath:
         if target.exists() or not self._storage.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}")
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._storage.mkdirs(self._path)
+
     def make_temporary_folder(self, label: str) -> TemporaryFolder:
         """Create a folder of a new name in this one, to last until the application ends."""
         folder = TemporaryFolder(self._spark, f"{self}/{label}-{uuid4().hex}")
-        self._storage.mkdirs(folder._path)
+        folder.make_folder()
         self._storage.deleteOnExit(folder._path)
         return folder
 

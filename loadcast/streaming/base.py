@@ -38,6 +38,7 @@ class TableStream(ABC):
         self.spark = books.spark
         self.run_time = run_time
         self.baseline = self._open(books, output)
+        self._home = self.baseline.root / f"_streams/{self.name}"
 
     def prepare(self, release: Release) -> None:
         """Write the tables that the stream starts from. By default that is an empty target."""
@@ -59,12 +60,12 @@ class TableStream(ABC):
         """Poll the inbox at an ``interval`` such as "1 minute", or without one, take what is there and stop."""
         arriving = inbox.read(self._session(inbox), self.source)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = f"{self.baseline.folder}/_streams/{self.name}"
-        return self.sink(self.transform(arriving)).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = self.sink(self.transform(arriving)).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self._home}/checkpoint")
 
     def catch_up(self, inbox: str | None = None) -> DataFrame:
         """Process the new files in ``inbox``, or without one, replay the stored source table. Returns the target."""
-        for arrivals in [Inbox(inbox)] if inbox else replay(self.baseline, self.source):
+        for arrivals in [Inbox(inbox)] if inbox else replay(self.baseline.read(self.source), self._home / "replay"):
             self.start(arrivals).awaitTermination()
         return self.result()
 
@@ -94,7 +95,8 @@ class AppendStream(TableStream):
         release.attach(self.target, self._sink_folder(str(release.root)))
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return self.target.conform(rows).writeStream.format("parquet").option("path", self._sink_folder(self.baseline.folder))
+        folder = self._sink_folder(self.baseline.folder)
+        return self.target.conform(rows).writeStream.format("parquet").option("path", folder)
 
     def _sink_folder(self, output: str) -> str:
         return f"{output}/{self.target.name}/{self.name}"

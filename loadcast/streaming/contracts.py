@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.ingest.accounts import enrolled_accounts
-from loadcast.ingest.contracts import fed_contracts, summarize_feed, with_row_ids
+from loadcast.ingest.contracts import (
+    as_new_contracts,
+    feed_changes,
+    number_new_contracts,
+    summarize_feed,
+    updated_contracts,
+)
+from loadcast.operators.joins import lookup
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize
@@ -39,10 +46,17 @@ class ContractStream(MergeStream):
         stored, utilities, campaigns = map(self.baseline.read, (CONTRACTS, UTILITIES, CAMPAIGNS))
         current = release.source.read(CONTRACTS)
         # Narrowed to the batch first, so that a small batch is broadcast and the table isn't shuffled.
-        concerned = stored.join(summary, "acct_prod_id", "left_semi")
-        given_ids = current.join(summary, "acct_prod_id", "left_semi").select("acct_prod_id", "row_id")
-        fed = fed_contracts(summary, concerned, utilities, campaigns, self.run_time)
-        release.upsert(CONTRACTS, with_row_ids(fed.drop("row_id").join(given_ids, "acct_prod_id", "left"), current))
+        concerned = lookup(stored, summary, CONTRACTS.key, "left_semi")
+        given_ids = lookup(current, summary, CONTRACTS.key, "left_semi").select(*CONTRACTS.key, "row_id")
+        changes = materialize(
+            feed_changes(summary, concerned, utilities, campaigns, self.run_time)
+            .withColumn("is_new", F.isnull("row_id"))
+            .drop("row_id")
+            .join(given_ids, list(CONTRACTS.key), "left")
+        )
+        new = changes.where("is_new")
+        numbered = new.where(F.isnotnull("row_id")).unionByName(number_new_contracts(new, current))
+        release.upsert(CONTRACTS, updated_contracts(concerned, changes).unionByName(as_new_contracts(numbered)))
 
 
 class AccountStream(MergeStream):

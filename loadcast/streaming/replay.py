@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.sources.scratch import scratch_folder
+from loadcast.operators.sizes import input_bytes
+from loadcast.sources.paths import SharedPath
 from loadcast.sources.tables import Table
-from loadcast.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
@@ -35,21 +36,26 @@ class Inbox:
         return spark.readStream.schema(table.schema).options(**options).parquet(self.folder)
 
 
-def replay(books: Warehouse, table: Table) -> Iterator[Inbox]:
-    """Deliver all rows of a stored table, unchanged, in several batches, yielding whenever files have arrived.
+def replay(rows: DataFrame, folder: SharedPath) -> Iterator[Inbox]:
+    """Deliver all ``rows``, unchanged, into ``folder`` in several batches, yielding whenever files have arrived.
 
     The last batch comes after the stream has caught up and stopped, so a replay also shows that
-    the stream resumes on this cluster and storage.
+    the stream resumes on this cluster and storage. The files are made once: repeating a replay,
+    finished or not, delivers only what is still waiting.
     """
-    scratch = scratch_folder(books.spark, "replay")
-    waiting, inbox = scratch / "waiting", scratch.make_temporary_folder("inbox")
-    dealt = books.read(table).withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
-    dealt.write.partitionBy("batch").parquet(str(waiting))
+    spark = rows.sparkSession
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    if not waiting.exists():
+        draft = folder / f"draft-{uuid4().hex}"
+        dealt = rows.withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
+        dealt.write.partitionBy("batch").parquet(str(draft))
+        inbox.make_folder()
+        draft.rename(waiting)
 
     batches = [name for name in waiting.names() if name.startswith("batch=")]
-    files_per_batch = max((len((waiting / name).names()) for name in batches), default=1)
-    needed = max(_MIN_STATE_PARTITIONS, math.ceil(waiting.size() / _BYTES_PER_STATE_PARTITION))
-    partitions = min(needed, int(books.spark.conf.get("spark.sql.shuffle.partitions")))
+    files_per_batch = max((len((waiting / name).names()) for name in batches), default=Inbox.files_per_batch)
+    needed = max(_MIN_STATE_PARTITIONS, math.ceil(input_bytes(rows) / _BYTES_PER_STATE_PARTITION))
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for arriving in (batches[:-1], batches[-1:]):
         for name in arriving:
             (waiting / name).rename(inbox / name)

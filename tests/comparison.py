@@ -1,6 +1,7 @@
 """Running plain SQL over a folder of tables, and comparing results regardless of row order."""
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_close, found.values(), wanted.values())), f"{found} is not {wanted}"
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns as sorted tuples, with dates as ISO text and doubles rounded, to compare with literals."""
+    found = [tuple(map(_plain, row)) for row in rows.select(*columns).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def _plain(value: object) -> object:
+    if isinstance(value, date):
+        return str(value).removesuffix(" 00:00:00")
+    return round(value, 6) if isinstance(value, float) else value
+
+
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in rows.schema]
 
