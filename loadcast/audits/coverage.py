@@ -90,7 +90,7 @@ def _campaign_facts(books: Warehouse) -> DataFrame:
         .join(hedgeable_offers(books).join(curves, "offer_state", "left"), "offercode", "left")
     )
     campaigns = books.read(CAMPAIGNS).select("campaign_id", "offercode", is_on_hold().alias("on_hold"))
-    return lookup(campaigns, offers, "offercode").select("campaign_id", "on_hold", "has_offer", "is_variable", "periods")
+    return lookup(campaigns, offers.select("offercode", "has_offer", "is_variable", "periods"), "offercode")
 
 
 def _in_profile(month: Column) -> Column:
@@ -165,6 +165,7 @@ def hedge_ratio_coverage(spark: SparkSession, folder: str, run_time: datetime =
     """Active fixed-term contracts and their load by state and term, and why any of them gets no churn decay."""
     books = Warehouse(spark, folder)
     ratios = books.read(HEDGE_RATIOS)
+    versions = ratios.select("hrr_id", "state", F.lit(True).alias("has_version")).distinct()
     status = first_name_where(
         {
             "no_state": F.isnull("state"),
@@ -179,7 +180,7 @@ def hedge_ratio_coverage(spark: SparkSession, folder: str, run_time: datetime =
         books.read(CONTRACTS)
         .where(is_active(run_time) & is_fixed_term())
         .join(books.read(UTILITIES), "ldc", "left")
-        .join(ratios.select("hrr_id", "state", F.lit(True).alias("has_version")).distinct(), ["hrr_id", "state"], "left")
+        .join(versions, ["hrr_id", "state"], "left")
         .join(ratios.withColumn("has_term", F.lit(True)), list(HEDGE_RATIOS.key), "left")
         .select("row_id", "state", "term", status.alias("status"))
     )

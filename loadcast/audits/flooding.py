@@ -9,11 +9,14 @@ from loadcast.functions.values import without_apostrophes
 from loadcast.sources.tables import ENROLLMENTS
 from loadcast.sources.warehouse import Warehouse
 
-# Counters kept for each value that could be frequent. The sketch miscounts by at most 3.5 rows
-# per counter in every N, which is then under a tenth of the frequency sought.
+# A sketch with c counters miscounts by at most 3.5/c of all rows. This many counters for each
+# value that could be frequent keep the error under a tenth of the share that is sought.
 _COUNTERS_PER_VALUE = 40
 _REPORTING_MARGIN = 0.8
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 256
+
 
 def approx_frequent_feed_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Every account and campaign on more than ``share`` of the feed's rows, with an estimated count.
@@ -21,21 +24,21 @@ def approx_frequent_feed_keys(spark: SparkSession, folder: str, share: float = 0
     Values a little below that share may appear too. Each task keeps a frequent-items sketch of
     fixed size, so the feed is read once and its many distinct accounts are never shuffled.
     """
-    reported_share = share * _REPORTING_MARGIN
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("feed_value"),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(_COUNTERS_PER_VALUE / share)),
-    )
-    return (
+    counters, candidates = F.lit(math.ceil(_COUNTERS_PER_VALUE / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "feed_value", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    sketches = (
         Warehouse(spark, folder)
         .read(ENROLLMENTS)
-        .select(without_apostrophes("account").alias("account"), "campaign")
-        .unpivot([], ["account", "campaign"], "feed_column", "feed_value")
+        .withColumns({"account": without_apostrophes("account"), "group": F.spark_partition_id() % _MERGE_GROUPS})
+        .unpivot("group", ["account", "campaign"], "feed_column", "feed_value")
         .where(F.isnotnull("feed_value"))
+        .groupBy("feed_column", "group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         .groupBy("feed_column")
-        .agg(leaders.alias("leaders"), F.count("*").alias("n_total"))
-        .select("feed_column", F.inline("leaders").alias("feed_value", "estimated_rows"), "n_total")
-        .where(F.col("estimated_rows") >= reported_share * F.col("n_total"))
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+    )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates))
+    return sketches.select("feed_column", leaders.alias("feed_value", "estimated_rows"), "n_total").where(
+        F.col("estimated_rows") >= share * _REPORTING_MARGIN * F.col("n_total")
     )

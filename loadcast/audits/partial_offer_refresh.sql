@@ -4,7 +4,8 @@ WITH members AS (
     WHERE k.muni_agg_hold = 0
 )
 SELECT offercode,
-    count(DISTINCT campaign_id) FILTER (flagged) AS n_flagged, count(DISTINCT campaign_id) FILTER (NOT flagged) AS n_clean,
+    count(DISTINCT campaign_id) FILTER (flagged) AS n_flagged,
+    count(DISTINCT campaign_id) FILTER (NOT flagged) AS n_clean,
     count(*) AS n_contracts, count(*) FILTER (NOT flagged) AS n_left_out,
     sum(annual_kwh) FILTER (NOT flagged) AS left_out_kwh
 FROM members

@@ -8,7 +8,8 @@ WITH links(source_column, held, known) AS (
         (SELECT list(campaign_id::TEXT) FROM contracts), (SELECT list(campaign_id::TEXT) FROM campaigns)),
     ('contracts.hrr_id', (SELECT list(hrr_id::TEXT) FROM contracts), (SELECT list(hrr_id::TEXT) FROM hedge_ratios)),
     ('contracts.row_id', (SELECT list(row_id::TEXT) FROM contracts), (SELECT list(row_id::TEXT) FROM usage_profile)),
-    ('usage_profile.row_id', (SELECT list(row_id::TEXT) FROM usage_profile), (SELECT list(row_id::TEXT) FROM contracts)),
+    ('usage_profile.row_id',
+        (SELECT list(row_id::TEXT) FROM usage_profile), (SELECT list(row_id::TEXT) FROM contracts)),
     ('campaigns.offercode', (SELECT list(offercode) FROM campaigns), (SELECT list(offercode) FROM offers)),
     ('forecast.offercode', (SELECT list(offercode) FROM forecast), (SELECT list(offercode) FROM offers))
 ), dangling AS (

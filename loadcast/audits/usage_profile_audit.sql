@@ -1,7 +1,8 @@
 WITH profiles AS (
     SELECT row_id, count(*) AS n_rows, count(*) - count(DISTINCT p) AS n_repeats,
         count(*) FILTER (mo IS NULL OR mo < 1 OR mo > 12) AS n_bad_month,
-        count(*) FILTER (kwh + on_kwh + off_kwh + peak_demand + net_plc + cap_plc + s_pr + e_pr IS NULL) AS n_incomplete,
+        count(*) FILTER (kwh + on_kwh + off_kwh + peak_demand + net_plc + cap_plc + s_pr + e_pr IS NULL)
+            AS n_incomplete,
         count(*) FILTER (abs(kwh - (on_kwh + off_kwh)) > 0.5) AS n_unbalanced,
         list(DISTINCT mo) AS present
     FROM usage_profile p

@@ -40,7 +40,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         required = parameter.default is parameter.empty or parameter.annotation is datetime
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_READERS[parameter.annotation])
-    command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of previewing it")
+    command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,6 +1,7 @@
 -- The counts that the sketches estimate.
 SELECT load_zone, yr, mo,
-    count(DISTINCT account) FILTER (end_month >= month_start) AS month_accounts, count(DISTINCT account) AS year_accounts
+    count(DISTINCT account) FILTER (end_month >= month_start) AS month_accounts,
+    count(DISTINCT account) AS year_accounts
 FROM $served_terms t
 JOIN utilities USING (ldc)
 JOIN $calendar_months m ON month_start BETWEEN start_month AND end_month + INTERVAL 11 MONTHS

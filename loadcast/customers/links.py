@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.values import without_apostrophes
 from loadcast.operators.graphs import connected_components
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import join_sparing_hot_keys
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import CONTRACTS, ENROLLMENTS
 from loadcast.sources.warehouse import Warehouse
@@ -30,9 +31,9 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """
     books = Warehouse(spark, folder)
     mentions = materialize(account_mentions(books.read(ENROLLMENTS), books.read(CONTRACTS)))
-    lowest = materialize(mentions.groupBy("acct_prod_id").agg(F.min("account").alias("lower")))
+    lowest = materialize_unless_small(mentions.groupBy("acct_prod_id").agg(F.min("account").alias("lower")))
     edges = (
-        lookup(mentions, lowest, "acct_prod_id", "inner")
+        join_sparing_hot_keys(mentions, lowest, "acct_prod_id")
         .where(F.col("account") != F.col("lower"))
         .select(F.col("account").alias("node"), "lower")
     )
@@ -42,11 +43,11 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     credits = mentions.select("account", F.lit(0).alias("n")).unionByName(
         lowest.select(F.col("lower").alias("account"), F.lit(1).alias("n"))
     )
-    accounts = materialize(
+    accounts = materialize_unless_small(
         credits.groupBy("account")
         .agg(F.sum("n").alias("n"))
         .join(groups, "account", "left")
         .select("account", F.coalesce("lowest", "account").alias("group_account"), "n")
     )
     sizes = accounts.groupBy("group_account").agg(F.count("*").alias("n_accounts"), F.sum("n").alias("n_contracts"))
-    return lookup(accounts.drop("n"), sizes, "group_account", "inner")
+    return join_sparing_hot_keys(accounts, sizes, "group_account").select("account", *sizes.columns)

@@ -38,9 +38,10 @@ def is_unresolved() -> Column:
 
 
 def backfill_moves(contracts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The unresolved contracts whose deal is sold in some zone, each with its new ``campaign_id``."""
+    """The unresolved contracts, with a new ``campaign_id`` if their deal is sold in any zone."""
     anywhere = campaigns.groupBy("campaign", "offer").agg(F.min("campaign_id").alias("campaign_id"))
-    return lookup(contracts.where(is_unresolved()).drop("campaign_id"), anywhere, ["campaign", "offer"], "inner")
+    unresolved = contracts.where(is_unresolved()).drop("campaign_id")
+    return lookup(unresolved, anywhere, ["campaign", "offer"]).fillna({"campaign_id": UNRESOLVED_CAMPAIGN})
 
 
 def apply_moves(contracts: DataFrame, moves: DataFrame) -> DataFrame:

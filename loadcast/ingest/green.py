@@ -63,8 +63,10 @@ def green_moves(contracts: DataFrame, standing: DataFrame, books: Warehouse, inc
         .select("acct_prod_id", "load_zone")
     )
     targets = green_targets(books.read(CAMPAIGNS), books.read(OFFERS), utilities, books.read(PRODUCTS))
-    # There is at most one target per utility, however many campaigns it is chosen from.
-    return after_green.join(F.broadcast(targets) if fits_broadcast(utilities) else targets, "load_zone").drop("load_zone")
+    if fits_broadcast(utilities):
+        # There is at most one target per utility, however many campaigns it is chosen from.
+        targets = F.broadcast(targets)
+    return after_green.join(targets, "load_zone").drop("load_zone")
 
 
 def green_after_brown(spark: SparkSession, folder: str) -> DataFrame:

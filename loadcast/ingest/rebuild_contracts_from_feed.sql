@@ -11,7 +11,8 @@ WITH RECURSIVE winners AS (
     ) = 1
 ), steps AS (
     SELECT acct_prod_id, feed_day, is_open, ldc, replace(account, '''', '') AS account, startdate, dropdate,
-        if(is_open, startdate::DATE + to_months(date_diff('month', startdate::DATE, feed_day)::INT + 6), enddate) AS row_end,
+        if(is_open, startdate::DATE + to_months(date_diff('month', startdate::DATE, feed_day)::INT + 6), enddate)
+            AS row_end,
         row_number() OVER (PARTITION BY acct_prod_id ORDER BY feed_day) AS step
     FROM winners
 ), replay AS (

@@ -35,4 +35,5 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    leading_parameters = list(inspect.signature(function).parameters)[:2]
+    return leading_parameters == ["spark", "folder"] and not function.__name__.startswith("_")

@@ -15,6 +15,7 @@ STATUSES = ("term", "renewal", "none")
 OBSERVED_MOVES = 12
 
 _OBSERVATIONS = OBSERVED_MOVES + 1
+_MOVES = [(origin, target) for origin in STATUSES for target in STATUSES]
 
 
 def status_history(contracts: DataFrame, run_month: int) -> DataFrame:
@@ -25,8 +26,8 @@ def status_history(contracts: DataFrame, run_month: int) -> DataFrame:
     """
 
     def observations_before(moment: Column) -> Column:
-        count = F.greatest(F.least(next_month_start(moment) - run_month + OBSERVED_MOVES, F.lit(_OBSERVATIONS)), F.lit(0))
-        return F.call_function("shiftleft", F.lit(1), count) - 1
+        count = next_month_start(moment) - run_month + OBSERVED_MOVES
+        return F.call_function("shiftleft", F.lit(1), F.greatest(F.least(count, F.lit(_OBSERVATIONS)), F.lit(0))) - 1
 
     serving = F.when(has_service(), observations_before(effective_end()) - observations_before(F.col("startdate")))
     customers = (
@@ -49,8 +50,7 @@ def transition_rates(history: DataFrame) -> DataFrame:
         F.array(*(F.sum(F.shiftright(status, OBSERVED_MOVES)).cast("double") for status in STATUSES)).alias("current"),
         *(
             F.sum(F.bit_count(F.col(origin).bitwiseAND(F.shiftright(target, 1)))).alias(f"{origin}_{target}")
-            for origin in STATUSES
-            for target in STATUSES
+            for origin, target in _MOVES
         ),
     )
 
@@ -58,7 +58,7 @@ def transition_rates(history: DataFrame) -> DataFrame:
         departures = sum(F.col(f"{origin}_{status}") for status in STATUSES)
         return F.coalesce(F.try_divide(f"{origin}_{target}", departures), F.lit(float(origin == target)))
 
-    return counted.withColumns({f"{origin}_{target}": share(origin, target) for origin in STATUSES for target in STATUSES})
+    return counted.withColumns({f"{origin}_{target}": share(origin, target) for origin, target in _MOVES})
 
 
 def project_account_mix(

@@ -5,7 +5,7 @@ worse, so the result is never worse than that rule of thumb, and it involves no
 step is one aggregation that returns a row per cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +54,12 @@ def fit_clusters(shapes: DataFrame) -> Column:
     assignment, cost = _peak_season(), float("inf")
     for _ in range(MAX_STEPS):
         clusters = describe_clusters(shapes, assignment).collect()
+        if not clusters:
+            break
         earlier_cost, cost = cost, sum(cluster["cost"] for cluster in clusters)
-        centres = _fill_empty_clusters(shapes, _centres(clusters))
-        if len(centres) == len(clusters) and (not centres or cost >= earlier_cost * (1 - MIN_IMPROVEMENT)):
+        means = {cluster["cluster_no"]: [cluster[share] for share in SHARES] for cluster in clusters}
+        centres = _fill_empty_clusters(shapes, means)
+        if centres == means and cost >= earlier_cost * (1 - MIN_IMPROVEMENT):
             break
         assignment = _nearest(centres)["cluster_no"]
     return assignment
@@ -80,11 +83,11 @@ def cluster_load_shapes(spark: SparkSession, folder: str, output: str | None = N
     shapes = materialize(load_shapes(books.read(USAGE_PROFILE)))
     assignment = fit_clusters(shapes)
     clusters = publish_table(books, output, "cluster", LOAD_SHAPE_CLUSTERS, describe_clusters(shapes, assignment))
-    means = clusters.select("cluster_no", F.array(*SHARES).alias("mean"))
+    means = {share: f"mean_{share}" for share in SHARES}
     return (
         shapes.withColumn("cluster_no", assignment)
-        .join(F.broadcast(means), "cluster_no")
-        .select("row_id", "annual_kwh", "cluster_no", _squared_distance(F.col("mean")).alias("sq_distance"))
+        .join(F.broadcast(clusters.withColumnsRenamed(means)), "cluster_no")
+        .select("row_id", "annual_kwh", "cluster_no", _squared_distance(means.values()).alias("sq_distance"))
     )
 
 
@@ -94,14 +97,10 @@ def _peak_season() -> Column:
     return F.floor(peak_month % 12 / 3).cast("int")
 
 
-def _centres(clusters: Sequence[Mapping]) -> dict[int, list[float]]:
-    return {cluster["cluster_no"]: [cluster[share] for share in SHARES] for cluster in clusters}
-
-
 def _fill_empty_clusters(shapes: DataFrame, centres: Centres) -> Centres:
     """Centre each empty cluster on the shape that is farthest from all centres, while there is one."""
     filled = dict(centres)
-    for empty in sorted(set(range(N_CLUSTERS)) - set(centres)) if centres else []:
+    for empty in sorted(set(range(N_CLUSTERS)) - set(centres)):
         distance, *shape = shapes.agg(F.max(F.struct(_nearest(filled)["distance"], *SHARES))).first()[0]
         if distance > _SAME_SHAPE_DISTANCE:
             filled[empty] = shape
@@ -109,12 +108,12 @@ def _fill_empty_clusters(shapes: DataFrame, centres: Centres) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [
-        F.struct(_squared_distance(F.lit(list(centre))).alias("distance"), F.lit(number).alias("cluster_no"))
-        for number, centre in centres.items()
-    ]
+    """The ``distance`` and ``cluster_no`` of the closest centre; the lowest number wins a tie."""
+    distances = {number: _squared_distance(f"{share!r}D" for share in centre) for number, centre in centres.items()}
+    options = [F.struct(gap.alias("distance"), F.lit(number).alias("cluster_no")) for number, gap in distances.items()]
     return F.least(*options) if len(options) > 1 else options[0]
 
 
-def _squared_distance(centre: Column) -> Column:
-    return sum((F.col(share) - centre[place]) ** 2 for place, share in enumerate(SHARES))
+def _squared_distance(centre: Iterable[str]) -> Column:
+    """From a row's shares to a centre whose coordinates are SQL expressions."""
+    return F.expr(" + ".join(f"pow({share} - {other}, 2)" for share, other in zip(SHARES, centre, strict=True)))

@@ -19,7 +19,8 @@ WITH RECURSIVE observed AS (
     FROM (SELECT *, unnest(['term', 'renewal', 'none']) AS target FROM statuses) LEFT JOIN moves USING (ldc, status)
     GROUP BY ldc, status, target
 ), projected AS (
-    SELECT ldc, 0 AS months_ahead, status, (count(*) FILTER (month_start = DATE '2016-06-01'))::DOUBLE AS expected_accounts
+    SELECT ldc, 0 AS months_ahead, status,
+        (count(*) FILTER (month_start = DATE '2016-06-01'))::DOUBLE AS expected_accounts
     FROM statuses LEFT JOIN observed USING (ldc, status)
     GROUP BY ldc, status
     UNION ALL

@@ -6,8 +6,9 @@ Each pass is materialized, so plans stay short and a lost executor costs one pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.operators.merge import union_all
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.scratch import materialize
 
 # Enough doublings for any depth that an int can hold.
@@ -27,7 +28,7 @@ def find_roots(links: DataFrame) -> DataFrame:
             F.col("node").alias("root"), F.struct("root", "depth", "done").alias("onward")
         )
         paths = materialize(
-            lookup(unfinished, onward, "root").select(
+            join_sparing_hot_keys(unfinished, onward, "root", "left").select(
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -49,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014): the edges never grow in number, and no neighbourhood is ever gathered in one place.
     """
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize_unless_small(_large_star(edges))))
         if _only_stars(edges):
             return edges.withColumnRenamed("lower", "lowest")
 
@@ -61,13 +62,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return lookup(edges, onward, "lower").select("node", F.coalesce("lowest", "lower").alias("lower"))
+    handed = join_sparing_hot_keys(edges, onward, "lower", "left")
+    return handed.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    tied = lookup(edges, _lowest_neighbours(edges), "node", "inner")
+    tied = join_sparing_hot_keys(edges, _lowest_neighbours(edges), "node")
     return tied.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

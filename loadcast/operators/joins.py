@@ -28,18 +28,18 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
-def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join to a table with one row per ``key``, without shuffling the rows of hot keys at all.
+def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table with one row per ``key``, without shuffling the rows of hot keys at all.
 
     A table within the session's broadcast limit is broadcast whole. Of a larger one, only the
     rows of the hot keys are, and the remaining keys are shuffled. Both sides are then read more
-    than once, so they should be stored tables.
+    than once, so they should come from stored tables by cheap steps.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, F.col(key))
     if not hot:
-        return rows.join(table, key)
+        return rows.join(table, key, how)
     is_hot = F.col(key).isin(*hot)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key)
-    return rows.where(~is_hot).join(table, key).unionByName(in_place)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot | F.isnull(key)).join(table.where(~is_hot), key, how).unionByName(in_place)

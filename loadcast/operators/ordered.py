@@ -114,11 +114,12 @@ class OrderedGroups:
         slice_key = [*self.keys, _SLICE]
         inside = Window.partitionBy(*slice_key).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        from_other_slices = F.struct(*(look(F.col(name), across).alias(name) for name in columns))
         outside = (
             self._rows.where(F.isnotnull(_SLICE))
             .groupBy(*slice_key)
             .agg(*(summarize(value).alias(name) for name, value in columns.items()))
-            .select(*slice_key, F.struct(*(look(F.col(name), across).alias(name) for name in columns)).alias("_outside"))
+            .select(*slice_key, from_other_slices.alias("_outside"))
         )
         scanned = lookup(self._rows, F.broadcast(outside), slice_key, match_nulls=True).withColumns(
             {name: combine(look(value, inside), F.col("_outside")[name]) for name, value in columns.items()}

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.ingest.accounts import merge_accounts
-from loadcast.ingest.campaigns import apply_moves, backfill_moves
+from loadcast.ingest.campaigns import apply_moves, backfill_moves, is_unresolved
 from loadcast.ingest.contracts import FED_COLUMNS, merge_changes, read_feed_changes
 from loadcast.ingest.green import green_moves, green_standing
 from loadcast.operators.merge import latest_changes, replace_rows, union_all
@@ -35,7 +35,7 @@ class IngestJob:
     INPUTS = (ENROLLMENTS, CONTRACTS, ACCOUNTS, UTILITIES, CAMPAIGNS, OFFERS, PRODUCTS, HEDGE_RATIOS)
 
     def __init__(self, books: Warehouse, output: str | None, run_time: datetime, include_green_only: bool = False):
-        books.check_schema(ENROLLMENTS)
+        books.check_schema(ENROLLMENTS, exact_types=False)
         self._books = books
         self._run_time = run_time
         self._include_green_only = include_green_only
@@ -69,7 +69,8 @@ class IngestJob:
         books = self._books
         campaigns = books.read(CAMPAIGNS)
         backfilled = backfill_moves(merged, campaigns)
-        standing = green_standing(apply_moves(merged, backfilled), campaigns, books.read(OFFERS))
+        resolved = merged.where(~is_unresolved()).unionByName(backfilled)
+        standing = green_standing(resolved, campaigns, books.read(OFFERS))
         to_green = green_moves(merged, standing, books, self._include_green_only)
         return latest_changes([backfilled.select(*to_green.columns), to_green], CONTRACTS.key)
 

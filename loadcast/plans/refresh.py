@@ -54,7 +54,7 @@ class RefreshJob:
         full: bool = False,
         keep_stale_months: bool = False,
     ):
-        books.check_schema(USAGE_PROFILE)
+        books.check_schema(USAGE_PROFILE, exact_types=False)
         self._books = books
         self._run_time = run_time
         self._calendar = calendar

@@ -1,5 +1,6 @@
 WITH rungs AS (
-    SELECT load_zone, strftime(effective_end, '%Y%m')::INT AS end_period, count(*) AS n_ending, sum(annual_kwh) AS ending_kwh
+    SELECT load_zone, strftime(effective_end, '%Y%m')::INT AS end_period,
+        count(*) AS n_ending, sum(annual_kwh) AS ending_kwh
     FROM $sized_contracts c LEFT JOIN utilities USING (ldc)
     WHERE is_active AND auto_renew = 0
     GROUP BY ALL

@@ -1,6 +1,8 @@
 """A Spark session set up the way the jobs are meant to run."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +13,34 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task holds a sketch per utility and month; beyond this many groups Spark would sort its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One job compiles more than the 100 classes that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overriding = threading.RLock()
+
 
 def build_session(name: str = "loadcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition count come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and put back what was there before."""
+    with _overriding:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

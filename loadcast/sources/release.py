@@ -46,7 +46,7 @@ class Release:
 
         ``partition_by`` names an extra column of ``rows``; each of its values gets its own folder.
         """
-        folder = self._write(table, rows, partition_by)
+        folder = self._finished(table) or self._write(table, rows, partition_by)
         if partition_by:
             folders = [f"{folder}/{name}" for name in folder.names() if name.startswith(f"{partition_by}=")]
         else:
@@ -60,21 +60,28 @@ class Release:
         with scratch_scope():
             return self.replace(table, rows())
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table without a key, and return the whole table."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without a key."""
         if table.key:
             raise ValueError(f"appending could repeat a key of {table.name}; upsert instead")
-        return self.replace(table, rows, keeping=self._locate(table).folders)
+        self.replace(table, rows, keeping=self._locate(table).folders)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with their keys, and return the whole table.
+        """Put ``rows`` in place of all stored rows with their keys, and return just them as read back.
 
         Only ``rows`` are written, so that a small batch doesn't pay for a large table.
         """
         stored = self._locate(table)
-        if len(stored.changes) >= MAX_CHANGE_SETS:
-            return self.replace(table, replace_rows(stored.read(self.spark, table), table.conform(rows), table.key))
-        return self._assign(table, Location(stored.folders, [*stored.changes, str(self._write(table, rows))]))
+        change_set = str(self._write(table, rows))
+        changed = Location(stored.folders, [*stored.changes, change_set])
+        if len(changed.changes) > MAX_CHANGE_SETS:
+            changed = Location([str(self._write(table, changed.read(self.spark, table)))])
+        self._written[table.name] = changed
+        return Location([change_set]).read(self.spark, table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it will be published."""
+        return self._locate(table).read(self.spark, table)
 
     def clear(self, table: Table) -> None:
         """Make the table empty."""
@@ -106,11 +113,9 @@ class Release:
 
     def _assign(self, table: Table, location: Location) -> DataFrame:
         self._written[table.name] = location
-        return location.read(self.spark, table)
+        return self.read(table)
 
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> SharedPath:
-        if finished := self._finished(table):
-            return finished
         folder = self.root / f"{table.name}/{self._run}-{uuid4().hex[:12]}"
         extra = [partition_by] if partition_by else []
         table.conform(rows, *extra).write.partitionBy(*extra).parquet(str(folder))

@@ -17,6 +17,9 @@ from loadcast.operators.merge import latest_changes, replace_rows
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.tables import Table
 
+# Ends the name of a mark that holds the version from which a stream reads its static tables.
+BASELINE_MARK = ".baseline"
+
 _VERSIONS = "_versions"
 _PLAIN_SUFFIX = ".parquet"
 
@@ -32,6 +35,11 @@ class Location:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
+    @property
+    def all_folders(self) -> list[str]:
+        """Every folder that a reader needs."""
+        return self.folders + self.changes
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The rows stored here under the table's declared schema, with the changes applied."""
         reader = spark.read.schema(table.schema)
@@ -111,18 +119,17 @@ class Warehouse:
 
     def fingerprint(self, tables: Sequence[Table]) -> list[str]:
         """A value that changes when any of these tables does."""
-        places = [self.locate(table) for table in tables]
-        folders = [folder for place in places for folder in place.folders + place.changes]
+        folders = [folder for table in tables for folder in self.locate(table).all_folders]
         return [SharedPath(self.spark, folder).fingerprint() for folder in folders]
 
-    def check_schema(self, table: Table) -> None:
-        """Raise unless the files hold every declared column, as a missing one would read as null."""
+    def check_schema(self, table: Table, exact_types: bool = True) -> None:
+        """Raise unless the files hold every declared column. A missing one would silently read as null."""
         for folder in self.locate(table).folders:
-            stored = dict(self.spark.read.option("mergeSchema", True).parquet(folder).dtypes)
+            stored = dict(self.spark.read.parquet(folder).dtypes)
             faults = [
                 f"{name} is {stored.get(name, 'missing')}, expected {kind}"
                 for name, kind in table.types.items()
-                if stored.get(name) != kind
+                if name not in stored or (exact_types and stored[name] != kind)
             ]
             if faults:
                 raise SchemaMismatch(f"{table.name} in {folder}: {'; '.join(faults)}")

@@ -7,9 +7,9 @@ from loadcast.functions.months import day_block
 from loadcast.functions.terms import drops_early
 from loadcast.functions.values import local_time, without_apostrophes
 from loadcast.operators.joins import lookup
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import NEVER
 from loadcast.sources.release import Release
-from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import Warehouse
 from loadcast.streaming.base import AppendStream, MergeStream
@@ -86,9 +86,9 @@ class BurstStream(MergeStream):
         )
 
     def merge(self, batch: DataFrame, release: Release) -> None:
-        revised = materialize(batch, self.spark)
-        concerned = lookup(release.upsert(ACCOUNT_SIGHTINGS, revised), revised.select("account").distinct(), "account", "inner")
-        release.upsert(ACCOUNT_BURSTS, find_bursts(concerned))
+        accounts = release.upsert(ACCOUNT_SIGHTINGS, batch).select("account").distinct()
+        concerned = lookup(release.read(ACCOUNT_SIGHTINGS), accounts, "account", "inner")
+        release.upsert(ACCOUNT_BURSTS, find_bursts(materialize_unless_small(concerned)))
 
 
 class EarlyDropStream(AppendStream):
@@ -113,8 +113,9 @@ class EarlyDropStream(AppendStream):
         own_block = day_block("signed_at", EARLY_NOTICE_DAYS)
         waiting = first_occurrences(signups).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         noticed = first_occurrences(notices).withColumn("block", day_block("noticed_at", EARLY_NOTICE_DAYS))
-        deadline = F.col("signed_at") + F.make_dt_interval(F.lit(EARLY_NOTICE_DAYS))
-        return waiting.join(noticed, ["acct_prod_id", "block"]).where(F.col("noticed_at").between(F.col("signed_at"), deadline))
+        signed_at = F.col("signed_at")
+        in_time = F.col("noticed_at").between(signed_at, signed_at + F.make_dt_interval(F.lit(EARLY_NOTICE_DAYS)))
+        return waiting.join(noticed, ["acct_prod_id", "block"]).where(in_time)
 
 
 def stream_account_bursts(

@@ -4,14 +4,15 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadcast.rules import DEFAULT_RUN_TIME
+from loadcast.session import overridden
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import scratch_scope
 from loadcast.sources.tables import ENROLLMENTS, Table
-from loadcast.sources.warehouse import Warehouse
+from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
 from loadcast.streaming.replay import Inbox, replay
 
 # Used where the session doesn't say otherwise.
@@ -58,10 +59,14 @@ class TableStream(ABC):
 
     def start(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         """Poll the inbox at an ``interval`` such as "1 minute", or without one, take what is there and stop."""
-        arriving = inbox.read(self._session(inbox), self.source)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.sink(self.transform(arriving)).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self._home}/checkpoint")
+        writer = self.sink(self.transform(inbox.read(self.spark, self.source))).trigger(**trigger)
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if inbox.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)
+        # A query copies the session's settings as it starts.
+        with overridden(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self._home}/checkpoint")
 
     def catch_up(self, inbox: str | None = None) -> DataFrame:
         """Process the new files in ``inbox``, or without one, replay the stored source table. Returns the target."""
@@ -70,23 +75,13 @@ class TableStream(ABC):
         return self.result()
 
     def _open(self, books: Warehouse, output: str | None) -> Warehouse:
-        mark = f"{self.name}.opened"
+        mark = self.name + BASELINE_MARK
         if output and (version := Warehouse(self.spark, output).version.marks.get(mark)):
             return Warehouse(self.spark, output, version)
         release = Release(books, output, self.name)
         self.prepare(release)
         return release.publish({mark: release.number})
 
-    def _session(self, inbox: Inbox) -> SparkSession:
-        """A copy of the session for the query, whose settings then affect nothing else."""
-        session = self.spark.newSession()
-        for key, value in (STATE_SETTINGS | self.spark.conf.getAll).items():
-            if session.conf.isModifiable(key) or key in STATE_SETTINGS:
-                session.conf.set(key, value)
-        if inbox.state_partitions:
-            session.conf.set("spark.sql.shuffle.partitions", inbox.state_partitions)
-        return session
-
 
 class AppendStream(TableStream):
     """A stream whose rows are final once emitted. Spark's file sink writes each of them exactly once."""

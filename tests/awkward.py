@@ -117,11 +117,10 @@ class _Draw(random.Random):
         return self.choice([None, 0.0, -2.0, 0.5, 1.0, 1.0, 1.5, 2.0, 2.0, 2.5, 3.0, 4.0, 512.0])
 
     def dates(self) -> Row:
-        return {
-            "startdate": self.moment(self.choice([DAYS] * 7 + [LATER_DAYS])),
-            "enddate": self.choice([self.moment(), self.moment(), self.moment(LATER_DAYS), OPEN_ENDED + self.choice(OFFSETS)]),
-            "dropdate": self.choice([NEVER, NEVER, NEVER + self.choice(OFFSETS), self.moment(), self.moment(LATER_DAYS)]),
-        }
+        start = self.moment(self.choice([DAYS] * 7 + [LATER_DAYS]))
+        end = self.choice([self.moment(), self.moment(), self.moment(LATER_DAYS), OPEN_ENDED + self.choice(OFFSETS)])
+        drop = self.choice([NEVER, NEVER, NEVER + self.choice(OFFSETS), self.moment(), self.moment(LATER_DAYS)])
+        return {"startdate": start, "enddate": end, "dropdate": drop}
 
     def ratio(self, hrr_id: int, state: str, term: int) -> Row:
         day = self.choice([None, "2015-06-01", "2016-06-01", "2016-06-02", "2017-01-01"])

@@ -9,12 +9,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadcast.operators.skew import HOT_KEY_ROWS
-from loadcast.session import build_session
+from loadcast.session import build_session, overridden
 from tests.awkward import write_awkward_books
 from tests.books import write_books
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Many short queries finish sooner without the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+# Sends small tables the way of huge ones: nothing fits a broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "8"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -26,8 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
-            # Many short queries finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -40,27 +45,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for the length of one test."""
-    earlier: dict[str, str | None] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Send small tables the way of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "8"})
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with overridden(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

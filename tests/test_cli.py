@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from loadcast.cli import build_parser, main
@@ -8,9 +10,10 @@ from tests.books import contract, profile
 from tests.comparison import values
 
 
-def test_every_job_is_offered():
+def test_every_job_is_offered_and_documented():
     listing = build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if name not in listing or f"`{name}`" not in readme] == []
 
 
 def test_options_reach_the_job(spark, books, output):

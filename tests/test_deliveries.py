@@ -11,8 +11,10 @@ from tests.comparison import assert_same_rows, values
 HEADER = ",".join(ENROLLMENTS.columns)
 DATES = "2016-07-01 00:00:00,2017-07-01 00:00:00,,2016-06-10 08:15:00"
 AWKWARD_TEXTS = [
-    None, "", " ", " x ", "007", "'", '"', '""', 'say "hi"', ",", "\\", '\\"', "\\N", "null", "#", "\t", "\0",
-    "\n", "\r", "\r\n", "a\n\nb", "a\r\nb", "a\rb", "﻿x", "Côte ’ø \U0001f3e0", "town, " * 2000,
+    *(None, "", " ", " x ", "007", "\\N", "null", "#"),
+    *("'", '"', '""', 'say "hi"', ",", "\\", '\\"'),
+    *("\t", "\0", "\n", "\r", "\r\n", "a\n\nb", "a\r\nb", "a\rb"),
+    *("\N{BYTE ORDER MARK}x", "Côte ’ø \N{HOUSE BUILDING}", "town, " * 2000),
 ]
 
 
@@ -27,7 +29,8 @@ def deliver(tmp_path):
 
 
 def test_every_value_survives_export_and_load(spark, books, tmp_path, output):
-    rows = [enrollment(None, account=text, muni_agg=text, startdate="2016-03-13 02:30:00.000001") for text in AWKWARD_TEXTS]
+    skipped_hour = "2016-03-13 02:30:00.000001"
+    rows = [enrollment(None, account=text, muni_agg=text, startdate=skipped_hour) for text in AWKWARD_TEXTS]
     extremes = enrollment(-(2**63), startdate="0001-01-01", enddate="9999-12-31 23:59:59.999999", dropdate="1582-10-10")
     feed = Warehouse(spark, books(enrollments=[*rows, *rows, extremes, {}])).read(ENROLLMENTS)
     feed.write.options(**CSV_FORMAT).csv(str(tmp_path / "delivery"))

@@ -61,7 +61,7 @@ def test_frequent_values_are_all_found(spark, folder):
 
 def test_every_stratum_gives_an_exact_and_even_sample(spark, folder):
     active = f"({plain_sql('dated_contracts')}) WHERE is_active"
-    strata = grouped(folder, f"SELECT ldc, rate_code, list(acct_prod_id ORDER BY acct_prod_id) FROM {active} GROUP BY ALL")
+    strata = grouped(folder, f"SELECT ldc, rate_code, list_sort(list(acct_prod_id)) FROM {active} GROUP BY ALL")
     sample = sample_load_research(spark, folder).collect()
     quotas = {stratum: math.ceil(len(members) / 20) for stratum, members in strata.items()}
     assert Counter((row.ldc, row.rate_code) for row in set(sample)) == quotas

@@ -53,7 +53,7 @@ def test_meters_add_up_and_unknown_values_are_skipped(spark, books):
 
 def test_contract_months_are_stored_in_order(spark, sample_books):
     files = sorted(contract_month_usage(spark, sample_books).inputFiles())
-    keys = [tuple(row) for file in files for row in spark.read.parquet(file).select("acct_prod_id", "yr", "mo").collect()]
+    keys = [(row.acct_prod_id, row.yr, row.mo) for file in files for row in spark.read.parquet(file).collect()]
     assert keys == sorted(set(keys))
 
 
@@ -91,4 +91,5 @@ def test_only_offers_that_yield_rows_are_repriced(spark, books, output):
     folder = books(contracts=[contract(1), contract(2, campaign_id=GREEN)], usage_profile=profile(1, kwh=None))
     flagged = flag_reprice(spark, folder, output).where("reprice IS NOT NULL")
     assert values(flagged, "offercode", "reprice", "date_modified") == [("BROWN_FIXED", 1, "2016-06-27 18:30:00")]
-    assert values(Warehouse(spark, output).read(REPLACED_OFFERS), "offercode", "dropdate") == [("BROWN_FIXED", "2099-12-31")]
+    replaced = Warehouse(spark, output).read(REPLACED_OFFERS)
+    assert values(replaced, "offercode", "dropdate") == [("BROWN_FIXED", "2099-12-31")]

@@ -13,6 +13,7 @@ from loadcast.ingest.feed import prepare_enrollments
 from loadcast.ingest.green import green_after_brown, green_rollover
 from loadcast.ingest.hedge_versions import assign_hedge_version
 from loadcast.ingest.history import rebuild_contracts_from_feed
+from loadcast.ingest.spelling import standardize_enrollments
 from loadcast.ingest.validation import ACCEPTED_ENROLLMENTS, REJECTED_ENROLLMENTS, validate_enrollments
 from loadcast.sources.warehouse import SchemaMismatch, Warehouse
 from tests.books import GREEN, GREEN_RENEWAL, MARKET, RENEWAL, STANDARD, campaign, contract, enrollment
@@ -66,7 +67,8 @@ def test_a_hedge_version_is_in_force_from_midnight(spark, books):
             enrollment(4, date_provisioned="2016-06-02", complete=1),
         ]
     )
-    assert values(assign_hedge_version(spark, folder), "acct_prod_id", "hrr_id") == [(1, 11), (2, 10), (3, None), (4, 11)]
+    versions = values(assign_hedge_version(spark, folder), "acct_prod_id", "hrr_id")
+    assert versions == [(1, 11), (2, 10), (3, None), (4, 11)]
 
 
 def test_renewals_go_to_the_renewal_campaign(spark, books):
@@ -119,7 +121,12 @@ def test_the_change_log_shows_what_the_refresh_would_miss(spark, books):
     as_fed = {"startdate": "2016-07-01", "enddate": "2017-07-01", "hrr_id": 11, "recalc": 0}
     folder = books(
         contracts=[contract(number, **as_fed) for number in (1, 2, 3)],
-        enrollments=[enrollment(1), enrollment(2, dropdate=None), enrollment(3, campaign="ECO", offer="G12"), enrollment(4)],
+        enrollments=[
+            enrollment(1),
+            enrollment(2, dropdate=None),
+            enrollment(3, campaign="ECO", offer="G12"),
+            enrollment(4),
+        ],
     )
     log = contract_change_log(spark, folder)
     assert values(log, *log.columns) == [
@@ -132,7 +139,11 @@ def test_the_change_log_shows_what_the_refresh_would_miss(spark, books):
 
 def test_the_backfill_ignores_zones_but_not_null_offers(spark, books):
     folder = books(
-        campaigns=[campaign(9, "FAR", "F12", None), campaign(8, "FAR", "F12", None, zone=None), campaign(7, "FAR", None, None)],
+        campaigns=[
+            campaign(9, "FAR", "F12", None),
+            campaign(8, "FAR", "F12", None, zone=None),
+            campaign(7, "FAR", None, None),
+        ],
         contracts=[
             contract(1, campaign_id=-1, campaign="FAR"),
             contract(2, campaign_id=-1, campaign="FAR", offer=""),
@@ -196,9 +207,23 @@ def test_accounts_are_registered_as_they_are_spelled(spark, books):
 
 def test_a_replayed_renewal_keeps_its_last_rolled_end(spark, books):
     days = [("2015-01-10", OPEN), ("2015-08-20", OPEN), ("2015-09-01", "2015-10-01")]
-    folder = books(enrollments=[enrollment(1, startdate="2015-01-31", date_provisioned=day, enddate=end) for day, end in days])
-    rebuilt = values(rebuild_contracts_from_feed(spark, folder), "enddate", "auto_renew", "term", "first_day", "last_day")
-    assert rebuilt == [("2016-02-29", 1, 6, "2015-01-10", "2015-09-01")]
+    feed = [enrollment(1, startdate="2015-01-31", date_provisioned=day, enddate=end) for day, end in days]
+    rebuilt = rebuild_contracts_from_feed(spark, books(enrollments=feed))
+    assert values(rebuilt, "enddate", "auto_renew", "term", "first_day", "last_day") == [
+        ("2016-02-29", 1, 6, "2015-01-10", "2015-09-01")
+    ]
+
+
+def test_names_are_respelled_only_where_there_is_no_doubt(spark, books):
+    folder = books(
+        campaigns=[*MARKET["campaigns"], campaign(9, "Eco", "G12", None)],
+        enrollments=[
+            enrollment(1, ldc=" north ", campaign="std ", offer="f12"),
+            enrollment(2, ldc="south", campaign="eco", offer=None),
+        ],
+    )
+    respelled = values(standardize_enrollments(spark, folder), "ldc", "campaign", "offer")
+    assert respelled == [("NORTH", "STD", "F12"), ("south", "eco", None)]
 
 
 def test_validation_sets_rejected_rows_aside_whole(spark, books, output):
@@ -218,6 +243,7 @@ def test_validation_sets_rejected_rows_aside_whole(spark, books, output):
 def test_validation_refuses_a_feed_with_other_columns(spark, books):
     folder = books(enrollments=[enrollment(1)])
     path = f"{folder}/enrollments.parquet"
-    pq.write_table(pq.read_table(path).drop_columns(["dropdate", "account"]).append_column("account", pa.array([1])), path)
+    altered = pq.read_table(path).drop_columns(["dropdate", "account"]).append_column("account", pa.array([1]))
+    pq.write_table(altered, path)
     with pytest.raises(SchemaMismatch, match="account is bigint, expected string; dropdate is missing"):
         validate_enrollments(spark, folder)

@@ -32,8 +32,8 @@ def test_scored_contracts_do_not_teach_the_drop_model(spark, awkward_books, book
         row | {"dropdate": row["startdate"]} if row["startdate"] and row["startdate"] >= DEFAULT_TRAINING_END else row
         for row in stored_rows(awkward_books, "contracts")
     ]
-    scores = [predict_early_drop(spark, folder).drop("dropped") for folder in (awkward_books, books(contracts=all_dropped))]
-    assert_same_rows(*scores)
+    folders = (awkward_books, books(contracts=all_dropped))
+    assert_same_rows(*(predict_early_drop(spark, folder).drop("dropped") for folder in folders))
 
 
 def test_drops_are_labelled_even_with_nothing_to_learn_from(spark, books):
@@ -88,7 +88,7 @@ def test_only_one_reading_for_each_month_makes_a_label(spark, books):
 @pytest.mark.parametrize("source", ["sample_books", "awkward_books"])
 def test_clusters_fit_at_least_as_well_as_seasons(spark, request, output, source):
     folder = request.getfixturevalue(source)
-    sums = run_sql(folder, "SELECT row_id, mo, sum(kwh) AS kwh FROM usage_profile WHERE row_id IS NOT NULL GROUP BY ALL")
+    sums = run_sql(folder, "SELECT row_id, mo, sum(kwh) AS kwh FROM usage_profile GROUP BY ALL").drop_null()
     monthly = sums.to_pandas().pivot(index="row_id", columns="mo", values="kwh")[list(range(1, 13))]
     monthly = monthly[(monthly >= 0).all(axis=1) & (monthly.sum(axis=1) > 0)]
     shapes = monthly.div(monthly.sum(axis=1), axis=0)

@@ -17,6 +17,7 @@ from loadcast.operators.merge import latest_changes, replace_rows, update_rows,
 from loadcast.operators.ordered import OrderedGroups
 from loadcast.operators.sizes import fits_broadcast
 from loadcast.operators.skew import HOT_KEY_ROWS, hot_keys
+from loadcast.session import overridden
 from loadcast.sources.scratch import materialize
 from tests.comparison import values
 
@@ -40,24 +41,24 @@ def frame(spark):
 def skewed(spark):
     """Stored rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20_000 + 1)
-    return materialize(spark.range(0, SKEWED_ROWS, 1, 16).select("id", key.alias("key"), F.xxhash64("id").alias("load")))
+    return materialize(spark.range(0, SKEWED_ROWS, 1, 16).withColumns({"key": key, "load": F.xxhash64("id")}))
 
 
 @pytest.fixture
-def small_cluster(configure):
+def small_cluster(spark):
     """Limits scaled down so that the skewed rows are as awkward as terabytes would be."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.files.minPartitionNum": "16",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-            HOT_KEY_ROWS: "10000",
-        }
-    )
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        HOT_KEY_ROWS: "10000",
+    }
+    with overridden(spark, limits):
+        yield
 
 
 def busiest_task_share(rows) -> float:
@@ -72,10 +73,11 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_does_not(skewed, small_cluste
     assert busiest_task_share(lookup(skewed, sizes, "key")) < 0.1
 
 
-def test_hot_keys_are_joined_where_they_lie(skewed, small_cluster, configure):
-    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+def test_hot_keys_are_joined_where_they_lie(spark, skewed, small_cluster):
+    sizes = materialize(skewed.groupBy("key").count())
     assert list(hot_keys(skewed, F.col("key"))) == [0]
-    assert busiest_task_share(join_sparing_hot_keys(skewed, materialize(skewed.groupBy("key").count()), "key")) < 0.1
+    with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert busiest_task_share(join_sparing_hot_keys(skewed, sizes, "key")) < 0.1
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, small_cluster):
@@ -84,11 +86,11 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed, small_cluster):
     assert numbered.where((F.col("key") == 0) & (F.col("place") != F.col("id") / 3 + 1)).isEmpty()
 
 
-def test_only_small_inputs_fit_a_broadcast(skewed, configure):
+def test_only_small_inputs_fit_a_broadcast(spark, skewed):
     derived = skewed.join(skewed.groupBy("key").count(), "key")
     assert fits_broadcast(derived)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
-    assert not fits_broadcast(derived)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert not fits_broadcast(derived)
 
 
 @FEW_EXAMPLES

@@ -1,50 +1,73 @@
-"""Every job with a fixed result is held to its plain SQL."""
+"""Every job with a fixed result is held to its plain SQL.
+
+Small jobs mostly wait for planning, so they run a few at a time, each in a session of its own.
+"""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from loadcast.jobs import all_jobs
 from loadcast.plain_sql import has_plain_sql, plain_sql
+from loadcast.sources.tables import BOOKS
+from tests.books import write_books
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 
 STATED = [name for name in all_jobs() if has_plain_sql(name)]
+SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 # All pairs, Python in the executors, and a window without partition columns.
 UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Pandas|windowspecdefinition\((specified|[^,]* (ASC|DESC) )")
 
 
-@pytest.fixture
-def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
-    """Everything that is written during the test, intermediate results included."""
-    frames, write = [], DataFrameWriter.parquet
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def folders(sample_books, awkward_books, tmp_path_factory):
+    empty_books = write_books(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in BOOKS})
+    return {"sample": sample_books, "awkward": awkward_books, "empty": empty_books}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """For each selected case, a future of the job's rows and of the plans of all that it wrote and returned."""
+    written, write = defaultdict(list), DataFrameWriter.parquet
 
     def recording_write(writer, *arguments, **options):
-        frames.append(writer._df)
+        written[writer._spark].append(writer._df)
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return frames
-
+    def run(kind, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[kind].items():
+            session.conf.set(key, value)
+        result = all_jobs()[name](session, folders[kind])
+        return result.toArrow(), [plan_of(rows) for rows in [*written.pop(session, []), result]]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_books(spark, sample_books, name):
-    expected = run_sql(sample_books, plain_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, sample_books), expected)
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        yield {(case["kind"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_books_by_the_routes_for_large_tables(spark, awkward_books, as_if_large, written, name):
-    result = all_jobs()[name](spark, awkward_books)
-    assert_same_rows(result, run_sql(awkward_books, plain_sql(name)))
-    for rows in [*written, result]:
-        assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+@pytest.mark.parametrize("kind", SETTINGS)
+def test_a_job_returns_what_its_sql_states(outcomes, folders, kind, name):
+    rows, plans = outcomes[kind, name].result()
+    assert_same_rows(rows, run_sql(folders[kind], plain_sql(name)))
+    assert rows.num_rows > 0 or kind != "sample"
+    assert not any(map(UNSCALABLE.search, plans))
 
 
 @pytest.mark.parametrize(
     "statement", ["SELECT * FROM range(9) a, range(9) b", "SELECT sum(id) OVER (ORDER BY id) FROM range(9)"]
 )
 def test_unscalable_plans_are_recognized(spark, statement):
-    assert UNSCALABLE.search(spark.sql(statement)._jdf.queryExecution().sparkPlan().toString())
+    assert UNSCALABLE.search(plan_of(spark.sql(statement)))

@@ -10,6 +10,7 @@ from loadcast.functions.months import MonthRange
 from loadcast.reports.peak_load import PLC_FACTORS, daily_plc_obligation, planning_year, scale_plc_by_zone
 from loadcast.reports.revisions import forecast_drift
 from loadcast.usage.gaps import fill_missing_profiles
+from loadcast.usage.proration import refresh_proration
 from tests.books import HELD, MARKET, RENEWAL, campaign, contract, enrollment, forecast_row, profile, write_table
 from tests.comparison import values
 
@@ -101,6 +102,18 @@ def test_gaps_are_filled_from_the_closest_peers(spark, books):
     assert estimates == [(1, 10, "rate", 1), (2, 20, "utility", 1), (3, 60, "book", 1), (4, None, "none", 0)]
 
 
+def test_shares_follow_the_contract_dates_that_are_known(spark, books):
+    folder = books(
+        contracts=[
+            contract(1, startdate="2016-06-07", dropdate="2016-09-04"),
+            contract(2, startdate=None, enddate=None),
+        ],
+        usage_profile=[*profile(1, [1]), *profile(2, [1]), *profile(None, [1])],
+    )
+    shares = values(refresh_proration(spark, folder), "row_id", "s_pr", "e_pr")
+    assert shares == [(None, 0.5, 0.25), (1, 0.8, 0.1), (2, 0.5, 0.25)]
+
+
 def test_touching_is_no_overlap_and_a_day_is_no_break(spark, books):
     folder = books(
         contracts=[
@@ -142,4 +155,4 @@ def test_placeholders_link_no_accounts(spark, books):
     mentions = [(1, " 'c "), (1, "b"), (2, "b"), (2, "a"), (2, "'000"), (3, "000"), (3, "d\t"), (None, "e")]
     folder = books(enrollments=[enrollment(number, account=account) for number, account in mentions])
     groups = linked_accounts(spark, folder)
-    assert values(groups, *groups.columns) == [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d\t", "d\t", 1, 1)]
+    assert values(groups, *groups.columns) == [*((account, "a", 3, 2) for account in "abc"), ("d\t", "d\t", 1, 1)]

@@ -11,6 +11,8 @@ from loadcast.forecast.snapshots import (
     restore_forecast,
     rotate_forecast_snapshots,
 )
+from loadcast.sources.housekeeping import unused_folders
+from loadcast.sources.warehouse import Warehouse
 from tests.books import forecast_row
 from tests.comparison import values
 
@@ -33,7 +35,8 @@ def folder(books):
 def test_retention_counts_calendar_months(spark, folder):
     history = values(rotate_forecast_snapshots(spark, folder), "snapshot_name", "tot_usg")
     assert history == [(MARCH, 3), (MAY, 5), (THIS_RUN, 6), (BY_HAND, 0)]
-    assert values(list_expired_snapshots(spark, folder, retention_months=1), "snapshot_names") == [(f"{FEBRUARY},{MARCH}",)]
+    after_one_month = list_expired_snapshots(spark, folder, retention_months=1)
+    assert values(after_one_month, "snapshot_names") == [(f"{FEBRUARY},{MARCH}",)]
     assert list_expired_snapshots(spark, folder, retention_months=4).isEmpty()
 
 
@@ -47,6 +50,13 @@ def test_later_rotations_write_only_their_own_snapshot(spark, folder, output):
     assert values(expire_snapshots(spark, output, output, datetime(2030, 1, 1)), "snapshot_name") == [(BY_HAND,)]
 
 
+def test_expired_backups_are_offered_for_removal(spark, folder, output):
+    june = set(rotate_forecast_snapshots(spark, folder, output).inputFiles())
+    [march] = june - set(rotate_forecast_snapshots(spark, output, output, datetime(2016, 7, 1)).inputFiles())
+    assert [Path(unused) for unused in unused_folders(Warehouse(spark, output))] == [Path(march).parent]
+    assert unused_folders(Warehouse(spark, output), keep_versions=2) == []
+
+
 def test_the_first_backup_starts_the_history(spark, folder):
     Path(folder, "forecast_history.parquet").unlink()
     assert values(rotate_forecast_snapshots(spark, folder), "snapshot_name") == [(THIS_RUN,)]

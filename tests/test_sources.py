@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from loadcast.sources import release as release_module
+from loadcast.sources.housekeeping import unused_folders
 from loadcast.sources.release import Release, publish_table
 from loadcast.sources.scratch import materialize, scratch_folder, scratch_scope
 from loadcast.sources.tables import ACCOUNTS, UTILITIES
-from loadcast.sources.warehouse import Warehouse
+from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
 from tests.books import to_arrow
 from tests.comparison import values
 
@@ -70,6 +71,16 @@ def test_upserts_pile_up_and_are_then_folded_in(source, accounts, monkeypatch):
     assert piles == [1, 2, 0, 1]
 
 
+def test_replaced_tables_are_unused_unless_a_stream_reads_them(source, accounts):
+    books, written = source, []
+    for marks in ({f"stream{BASELINE_MARK}": 1}, {}, {}):
+        release = Release(books, books.folder, "test")
+        release.replace(ACCOUNTS, accounts(a=1))
+        books = release.publish(marks)
+        written += books.locate(ACCOUNTS).folders
+    assert unused_folders(books) == [written[1]]
+
+
 def test_keyed_tables_are_not_appended_to(source, accounts):
     with pytest.raises(ValueError, match="upsert instead"):
         Release(source, None, "test").append(ACCOUNTS, accounts(a=1))

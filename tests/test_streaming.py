@@ -58,7 +58,8 @@ def test_a_better_row_replaces_a_new_contract_but_not_its_id(books, deliver, out
 
     forget_last_batch(output, ContractStream)
     later = [enrollment(9, date_provisioned="2016-03-01"), enrollment(9, complete=1), enrollment(5)]
-    assert values(deliver(ContractStream, output, later), *columns)[1:] == [(2, 9, 0, STANDARD, 11), (3, 5, 0, STANDARD, 11)]
+    second = deliver(ContractStream, output, later)
+    assert values(second, *columns)[1:] == [(2, 9, 0, STANDARD, 11), (3, 5, 0, STANDARD, 11)]
 
 
 def test_an_inserted_account_stays_inserted(spark, books, deliver, output):
@@ -98,8 +99,10 @@ def test_a_late_row_fuses_two_bursts(books, deliver):
 def test_a_notice_may_arrive_before_its_signup(books, deliver):
     moments = ["2016-01-31 23:59:59", "2016-02-01", "2016-04-01", "2016-04-01 00:00:00.000001"]
     folder, signup = books(), enrollment(1, date_provisioned="2016-02-01")
-    assert deliver(EarlyDropStream, folder, [enrollment(1, dropdate="2016-08-01", date_provisioned=at) for at in moments]).isEmpty()
-    assert values(deliver(EarlyDropStream, folder, [signup, signup]), "noticed_at") == [("2016-02-01",), ("2016-04-01",)]
+    notices = [enrollment(1, dropdate="2016-08-01", date_provisioned=moment) for moment in moments]
+    assert deliver(EarlyDropStream, folder, notices).isEmpty()
+    matches = deliver(EarlyDropStream, folder, [signup, signup])
+    assert values(matches, "noticed_at") == [("2016-02-01",), ("2016-04-01",)]
 
 
 def test_a_running_stream_publishes_after_each_batch(spark, books, tmp_path, output):
