@@ -16,7 +16,7 @@ hedged AS (
         FROM variable_curve v WHERE v.state = p.state AND v.period = if(months_ahead > 6, -1, months_ahead)
     )
 ),
-judged AS (
+classified AS (
     SELECT acct_prod_id, n,
         CASE
             WHEN NOT has_utility THEN 'unknown_utility'
@@ -32,4 +32,4 @@ judged AS (
         END AS reason
     FROM traced LEFT JOIN (SELECT row_id, count(*) AS n FROM hedged GROUP BY row_id) USING (row_id)
 )
-SELECT acct_prod_id, reason, if(reason = 'included', n, 0)::INT AS n_months FROM judged
+SELECT acct_prod_id, reason, if(reason = 'included', n, 0)::INT AS n_months FROM classified

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT u.state, c.term, annual_kwh,
         CASE
             WHEN u.state IS NULL THEN 'no_state'
@@ -13,4 +13,4 @@ WITH judged AS (
     LEFT JOIN hedge_ratios h ON h.hrr_id = c.hrr_id AND h.state = u.state AND h.term = c.term
     WHERE is_active AND auto_renew = 0
 )
-SELECT state, term, status, count(*) AS n_contracts, sum(annual_kwh) AS annual_kwh FROM judged GROUP BY ALL
+SELECT state, term, status, count(*) AS n_contracts, sum(annual_kwh) AS annual_kwh FROM classified GROUP BY ALL

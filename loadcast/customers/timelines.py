@@ -11,7 +11,7 @@ from loadcast.catalog import campaign_colours
 from loadcast.functions.terms import effective_end, has_service, is_renewal
 from loadcast.functions.values import first_name_where
 from loadcast.operators.graphs import find_roots
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import join_sparing_hot_keys, lookup
 from loadcast.operators.ordered import OrderedGroups
 from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.scratch import materialize
@@ -24,10 +24,10 @@ CUSTOMER = ("ldc", "account")
 LONGEST_BREAK_HOURS = 24
 
 
-def served_terms(contracts: DataFrame) -> DataFrame:
-    """The contracts that serve a known account for any time, with their ``effective_end``."""
+def served_terms(contracts: DataFrame, *extra: str) -> DataFrame:
+    """The contracts that serve a known account for any time, with their ``effective_end`` and ``extra`` columns."""
     return contracts.where(F.isnotnull("account") & has_service()).select(
-        "acct_prod_id", *CUSTOMER, "startdate", effective_end().alias("effective_end")
+        "acct_prod_id", *CUSTOMER, "startdate", effective_end().alias("effective_end"), *extra
     )
 
 
@@ -114,15 +114,18 @@ def renewal_links(terms: DataFrame) -> DataFrame:
 
 def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each served contract with the first contract of its unbroken chain of renewals: where the customer was won."""
-    contracts = Warehouse(spark, folder).read(CONTRACTS)
-    terms = served_terms(contracts)
+    terms = served_terms(Warehouse(spark, folder).read(CONTRACTS), "campaign_id")
     links = materialize(renewal_links(terms))
     roots = find_roots(links.toDF("node", "parent")).withColumnRenamed("node", "acct_prod_id")
-    chained = terms.join(links.join(roots, "acct_prod_id"), "acct_prod_id", "left").select(
-        "acct_prod_id",
-        "previous_id",
-        F.coalesce("root", "acct_prod_id").alias("root_id"),
-        F.coalesce("depth", F.lit(0)).alias("depth"),
+    origin = F.struct(
+        F.col("acct_prod_id").alias("root_id"),
+        F.col("campaign_id").alias("root_campaign_id"),
+        F.col("startdate").alias("customer_since"),
+    )
+    origins = terms.select(F.col("acct_prod_id").alias("root"), origin.alias("origin"))
+    traced = join_sparing_hot_keys(roots, origins, "root").join(links, "acct_prod_id")
+    return (
+        terms.join(traced, "acct_prod_id", "left")
+        .withColumns({"origin": F.coalesce("origin", origin), "depth": F.coalesce("depth", F.lit(0))})
+        .select(*links.columns, "origin.root_id", "depth", "origin.root_campaign_id", "origin.customer_since")
     )
-    origins = contracts.select("acct_prod_id", "campaign_id", "startdate")
-    return lookup(chained, origins.toDF("root_id", "root_campaign_id", "customer_since"), "root_id")

@@ -47,10 +47,13 @@ def load_feed_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     Loading the same delivery again adds nothing.
     """
     books = Warehouse(spark, output)
-    release = Release(books, output, "load", resume_key=[SharedPath(spark, folder).fingerprint()])
+    receipt = f"loaded {SharedPath(spark, folder).fingerprint()}"
+    if receipt in books.version.marks:
+        return books.read(ENROLLMENTS)
+    release = Release(books, output, "load")
     with scratch_scope():
         # Stored first, because Spark notices a bad value only in the columns that a query reads.
         records = materialize(parse_delivery(spark, folder))
         release.append(QUARANTINED_RECORDS, records.where(F.isnotnull("raw_record")))
         release.append(ENROLLMENTS, records.where(F.isnull("raw_record")))
-    return release.publish().read(ENROLLMENTS)
+    return release.publish({receipt: release.number}).read(ENROLLMENTS)

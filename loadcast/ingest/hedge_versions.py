@@ -12,12 +12,11 @@ def version_periods(hedge_ratios: DataFrame) -> DataFrame:
 
     Of two versions that take effect on the same day, the lower id is the one in force.
     """
-    successor = F.lead("version_date").over(Window.partitionBy("state").orderBy("version_date"))
+    succession = Window.partitionBy("state").orderBy("version_date", F.desc("hrr_id"))
     return (
         hedge_ratios.where(F.isnotnull("version_date"))
-        .groupBy("state", "version_date")
-        .agg(F.min("hrr_id").alias("hrr_id"))
-        .withColumn("superseded_on", successor)
+        .select("state", "version_date", "hrr_id", F.lead("version_date").over(succession).alias("superseded_on"))
+        .where(~F.col("version_date").eqNullSafe(F.col("superseded_on")))
     )
 
 

@@ -38,7 +38,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         finished.append(paths.where("done"))
         unfinished = paths.where(~F.col("done"))
         if unfinished.isEmpty():
-            return union_all(finished).drop("done")
+            return union_all(finished).select("node", "root", "depth")
     raise ValueError("the links contain a cycle")
 
 

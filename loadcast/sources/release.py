@@ -6,14 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from loadcast.operators.merge import replace_rows
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.scratch import scratch_folder, scratch_scope
 from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import Location, Version, Warehouse
 
-# Readers apply at most this many sets of changes; the next upsert folds them into the table.
+# Readers apply this many sets of changes and list this many folders at most. The write that would
+# exceed either limit folds the table into one folder.
 MAX_CHANGE_SETS = 16
+MAX_APPENDED_FOLDERS = 1024
 
 
 class Release:
@@ -51,7 +52,7 @@ class Release:
             folders = [f"{folder}/{name}" for name in folder.names() if name.startswith(f"{partition_by}=")]
         else:
             folders = [str(folder)]
-        return self._assign(table, Location(list(dict.fromkeys([*keeping, *folders]))))
+        return self._assign(table, Location([*keeping, *folders]))
 
     def compute(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
         """Like :meth:`replace`, for rows that take work to prepare: a resumed run doesn't even ask for them."""
@@ -60,24 +61,22 @@ class Release:
         with scratch_scope():
             return self.replace(table, rows())
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without a key."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without a key, and return just them as read back."""
         if table.key:
             raise ValueError(f"appending could repeat a key of {table.name}; upsert instead")
-        self.replace(table, rows, keeping=self._locate(table).folders)
+        added = str(self._write(table, rows))
+        self._extend(table, Location([*self._locate(table).folders, added]))
+        return Location([added]).read(self.spark, table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return just them as read back.
 
         Only ``rows`` are written, so that a small batch doesn't pay for a large table.
         """
-        stored = self._locate(table)
-        change_set = str(self._write(table, rows))
-        changed = Location(stored.folders, [*stored.changes, change_set])
-        if len(changed.changes) > MAX_CHANGE_SETS:
-            changed = Location([str(self._write(table, changed.read(self.spark, table)))])
-        self._written[table.name] = changed
-        return Location([change_set]).read(self.spark, table)
+        stored, added = self._locate(table), str(self._write(table, rows))
+        self._extend(table, Location(stored.folders, [*stored.changes, added]))
+        return Location([added]).read(self.spark, table)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it will be published."""
@@ -115,6 +114,11 @@ class Release:
         self._written[table.name] = location
         return self.read(table)
 
+    def _extend(self, table: Table, location: Location) -> None:
+        if len(location.changes) > MAX_CHANGE_SETS or len(location.folders) > MAX_APPENDED_FOLDERS:
+            location = Location([str(self._write(table, location.read(self.spark, table)))])
+        self._written[table.name] = location
+
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> SharedPath:
         folder = self.root / f"{table.name}/{self._run}-{uuid4().hex[:12]}"
         extra = [partition_by] if partition_by else []

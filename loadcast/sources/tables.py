@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,11 @@ class Table:
         """This table's columns, taken from ``rows`` by name and cast to their types, then ``extra``."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()), *extra)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """This table without rows, in a form that the optimizer removes from joins and unions."""
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
 
 # Each forecast measure, and the usage profile column that it is summed from.
 MEASURES = {

@@ -8,8 +8,8 @@ a job's output folder can be read, or fed to the next job, just like a plain one
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +40,14 @@ class Location:
         """Every folder that a reader needs."""
         return self.folders + self.changes
 
+    def renamed(self, rename: Callable[[str], str]) -> Location:
+        """The same location with every folder's address rewritten."""
+        return Location(list(map(rename, self.folders)), list(map(rename, self.changes)))
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The rows stored here under the table's declared schema, with the changes applied."""
         reader = spark.read.schema(table.schema)
-        rows = reader.parquet(*self.folders) if self.folders else spark.createDataFrame([], table.schema).limit(0)
+        rows = reader.parquet(*self.folders) if self.folders else table.empty(spark)
         if not self.changes:
             return rows
         changed = latest_changes([reader.parquet(folder) for folder in self.changes], table.key)
@@ -52,7 +56,7 @@ class Location:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a folder. ``marks`` is where streams note how far they have come."""
+    """One published state of a folder. ``marks`` is where loads and streams note how far they have come."""
 
     number: int = 0
     job: str = ""
@@ -68,11 +72,22 @@ class Version:
         if number == 0:
             return cls()
         note = json.loads(_note_path(root, number).read_text())
-        return cls(**{**note, "tables": {name: Location(**place) for name, place in note["tables"].items()}})
+        version = cls(**{**note, "tables": {name: Location(**place) for name, place in note["tables"].items()}})
+        return version._rebased("./", f"{root}/")
 
     def save(self, root: SharedPath) -> None:
-        """Make this version the folder's current one. Fails if another job took its number."""
-        _note_path(root, self.number).create_text(json.dumps(asdict(self), indent=2))
+        """Make this version the folder's current one. Fails if another job took its number.
+
+        The folder's own files are noted relative to it, so that it can be moved or copied.
+        """
+        note = asdict(self._rebased(f"{root}/", "./"))
+        _note_path(root, self.number).create_text(json.dumps(note, indent=2))
+
+    def _rebased(self, old: str, new: str) -> Version:
+        def rebase(folder: str) -> str:
+            return new + folder.removeprefix(old) if folder.startswith(old) else folder
+
+        return replace(self, tables={name: place.renamed(rebase) for name, place in self.tables.items()})
 
 
 def _note_path(root: SharedPath, number: int) -> SharedPath:
@@ -86,6 +101,7 @@ class Warehouse:
         self.spark = spark
         self.root = SharedPath(spark, folder)
         self.version = Version.load(self.root, version)
+        self._listed: dict[Table, DataFrame] = {}
 
     @property
     def folder(self) -> str:
@@ -93,8 +109,10 @@ class Warehouse:
         return str(self.root)
 
     def read(self, table: Table) -> DataFrame:
-        """The table under its declared schema."""
-        return self.locate(table).read(self.spark, table)
+        """The table under its declared schema. Its files are listed once, however often it is asked for."""
+        if table not in self._listed:
+            self._listed.setdefault(table, self.locate(table).read(self.spark, table))
+        return self._listed[table]
 
     def locate(self, table: Table) -> Location:
         """Where the table lies: as published, or else under its plain name."""

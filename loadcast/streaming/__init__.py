@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as feed and profile files arrive.
 
-Feed rows come months late and must still count, so no stream has a watermark. State lives in
-RocksDB and in the output folder, never only on an executor.
+Feed rows come months late and must still count, so no stream has a watermark. What a stream
+remembers lies in its checkpoint or in tables of its output folder, never only on an executor.
 """

@@ -10,10 +10,10 @@ from loadcast.operators.joins import lookup
 from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import NEVER
 from loadcast.sources.release import Release
+from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import Warehouse
-from loadcast.streaming.base import AppendStream, MergeStream
-from loadcast.streaming.feed import first_occurrences
+from loadcast.streaming.base import MergeStream
 
 BURST_GAP_DAYS = 7
 EARLY_NOTICE_DAYS = 60
@@ -29,6 +29,9 @@ ACCOUNT_BURSTS = Table(
     "account string, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint, n_contracts bigint",
     key=("account",),
 )
+SIGNUPS_AND_NOTICES = Table(
+    "signups_and_notices", "acct_prod_id bigint, date_provisioned timestamp_ntz, dropdate timestamp_ntz"
+)
 EARLY_DROPS = Table(
     "early_drops", "acct_prod_id bigint, signed_at timestamp_ntz, noticed_at timestamp_ntz, dropdate timestamp_ntz"
 )
@@ -60,6 +63,27 @@ def find_bursts(sightings: DataFrame) -> DataFrame:
     )
 
 
+def match_early_drops(events: DataFrame) -> DataFrame:
+    """Each sign-up with each notice that follows it in time, if either of the two ``is_new``.
+
+    Both are keyed by contract and 60-day block. A sign-up looks in its own block and the next, so
+    it meets only the notices near it in time, and a busy contract is spread over many tasks.
+    """
+    is_signup, issued = F.col("dropdate") == local_time(NEVER), F.col("date_provisioned")
+    block = day_block(issued, EARLY_NOTICE_DAYS)
+    signups = events.where(is_signup).select(
+        "acct_prod_id", F.explode(F.array(block, block + 1)).alias("block"), issued.alias("signed_at"), "is_new"
+    )
+    notices = events.where(~is_signup).withColumns({"block": block, "noticed_at": issued})
+    signed_at = F.col("signed_at")
+    in_time = F.col("noticed_at").between(signed_at, signed_at + F.make_dt_interval(F.lit(EARLY_NOTICE_DAYS)))
+    return (
+        signups.join(notices.withColumnRenamed("is_new", "is_new_notice"), ["acct_prod_id", "block"])
+        .where(in_time & (F.col("is_new") | F.col("is_new_notice")))
+        .select(*EARLY_DROPS.columns)
+    )
+
+
 class BurstStream(MergeStream):
     """Notes when each account was seen under each contract, and revises the bursts of the accounts in a batch."""
 
@@ -91,31 +115,37 @@ class BurstStream(MergeStream):
         release.upsert(ACCOUNT_BURSTS, find_bursts(materialize_unless_small(concerned)))
 
 
-class EarlyDropStream(AppendStream):
-    """Joins sign-ups and drop notices, whichever arrives first.
+class EarlyDropStream(MergeStream):
+    """Remembers every distinct sign-up and notice, and appends the matches that a batch completes.
 
-    Both sides are keyed by contract and 60-day block. A sign-up waits in its own block and the
-    next, so it is only ever compared with the notices near it in time.
+    They are kept in a table. Without a watermark, a stream-to-stream join would hold just as
+    many, fetch them from its state one by one, and be unable to split a hot contract.
     """
 
     name = "early-drops"
     target = EARLY_DROPS
 
+    def prepare(self, release: Release) -> None:
+        super().prepare(release)
+        release.clear(SIGNUPS_AND_NOTICES)
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        issued = rows.dropna(subset=["acct_prod_id", "date_provisioned"])
-        never = local_time(NEVER)
-        signups = issued.where(F.col("dropdate") == never).select(
-            "acct_prod_id", F.col("date_provisioned").alias("signed_at")
-        )
-        notices = issued.where((F.col("dropdate") < never) & drops_early()).select(
-            "acct_prod_id", F.col("date_provisioned").alias("noticed_at"), "dropdate"
+        drop, never = F.col("dropdate"), local_time(NEVER)
+        events = rows.where((drop == never) | ((drop < never) & drops_early()))
+        return SIGNUPS_AND_NOTICES.conform(events).dropna()
+
+    def merge(self, batch: DataFrame, release: Release) -> None:
+        arrived = materialize(batch.distinct(), self.spark)
+        contracts = arrived.select("acct_prod_id").distinct()
+        known = lookup(release.read(SIGNUPS_AND_NOTICES), contracts, "acct_prod_id", "inner")
+        events = materialize_unless_small(
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.every("is_new").alias("is_new"))
         )
-        own_block = day_block("signed_at", EARLY_NOTICE_DAYS)
-        waiting = first_occurrences(signups).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        noticed = first_occurrences(notices).withColumn("block", day_block("noticed_at", EARLY_NOTICE_DAYS))
-        signed_at = F.col("signed_at")
-        in_time = F.col("noticed_at").between(signed_at, signed_at + F.make_dt_interval(F.lit(EARLY_NOTICE_DAYS)))
-        return waiting.join(noticed, ["acct_prod_id", "block"]).where(in_time)
+        release.append(SIGNUPS_AND_NOTICES, events.where("is_new"))
+        release.append(EARLY_DROPS, match_early_drops(events))
 
 
 def stream_account_bursts(

@@ -70,7 +70,7 @@ class TableStream(ABC):
 
     def catch_up(self, inbox: str | None = None) -> DataFrame:
         """Process the new files in ``inbox``, or without one, replay the stored source table. Returns the target."""
-        for arrivals in [Inbox(inbox)] if inbox else replay(self.baseline.read(self.source), self._home / "replay"):
+        for arrivals in [Inbox(inbox)] if inbox else replay(self.baseline, self.source, self._home / "replay"):
             self.start(arrivals).awaitTermination()
         return self.result()
 
@@ -98,7 +98,7 @@ class AppendStream(TableStream):
 
 
 class MergeStream(TableStream):
-    """A stream that revises rows. Each batch is published together with its number, so none counts twice."""
+    """A stream that works each batch into tables. They are published with its number, so none counts twice."""
 
     def merge(self, batch: DataFrame, release: Release) -> None:
         """Write one batch of transformed rows. By default they replace the target's rows of their keys."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadcast.operators.sizes import input_bytes
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.tables import Table
+from loadcast.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
@@ -36,17 +37,27 @@ class Inbox:
         return spark.readStream.schema(table.schema).options(**options).parquet(self.folder)
 
 
-def replay(rows: DataFrame, folder: SharedPath) -> Iterator[Inbox]:
-    """Deliver all ``rows``, unchanged, into ``folder`` in several batches, yielding whenever files have arrived.
+def replay(books: Warehouse, table: Table, workspace: SharedPath) -> Iterator[Inbox]:
+    """Offer all rows of a stored table, unchanged, in several batches, yielding whenever files have arrived.
 
-    The last batch comes after the stream has caught up and stopped, so a replay also shows that
-    the stream resumes on this cluster and storage. The files are made once: repeating a replay,
-    finished or not, delivers only what is still waiting.
+    A folder of enough files is streamed from where it lies. Any other table is first dealt into
+    files under ``workspace``. Repeating a replay, finished or not, delivers no row twice.
     """
-    spark = rows.sparkSession
-    waiting, inbox = folder / "waiting", folder / "inbox"
+    rows, location = books.read(table), books.locate(table)
+    needed = max(_MIN_STATE_PARTITIONS, math.ceil(input_bytes(rows) / _BYTES_PER_STATE_PARTITION))
+    partitions = min(needed, int(books.spark.conf.get("spark.sql.shuffle.partitions")))
+    n_files = len(rows.inputFiles())
+    if len(location.all_folders) == 1 and n_files >= REPLAY_BATCHES and not workspace.exists():
+        yield Inbox(location.all_folders[0], math.ceil(n_files / REPLAY_BATCHES), partitions)
+    else:
+        yield from _deal(rows, workspace, partitions)
+
+
+def _deal(rows: DataFrame, workspace: SharedPath, state_partitions: int) -> Iterator[Inbox]:
+    """The last batch comes after the stream has caught up and stopped, which shows that it resumes."""
+    waiting, inbox = workspace / "waiting", workspace / "inbox"
     if not waiting.exists():
-        draft = folder / f"draft-{uuid4().hex}"
+        draft = workspace / f"draft-{uuid4().hex}"
         dealt = rows.withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
         dealt.write.partitionBy("batch").parquet(str(draft))
         inbox.make_folder()
@@ -54,9 +65,7 @@ def replay(rows: DataFrame, folder: SharedPath) -> Iterator[Inbox]:
 
     batches = [name for name in waiting.names() if name.startswith("batch=")]
     files_per_batch = max((len((waiting / name).names()) for name in batches), default=Inbox.files_per_batch)
-    needed = max(_MIN_STATE_PARTITIONS, math.ceil(input_bytes(rows) / _BYTES_PER_STATE_PARTITION))
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for arriving in (batches[:-1], batches[-1:]):
         for name in arriving:
             (waiting / name).rename(inbox / name)
-        yield Inbox(str(inbox), files_per_batch, partitions)
+        yield Inbox(str(inbox), files_per_batch, state_partitions)

@@ -49,6 +49,13 @@ def test_an_output_folder_also_offers_the_untouched_tables(spark, source, accoun
     assert registry(Warehouse(spark, output)) == {"c": 1}
 
 
+def test_a_folder_can_be_moved(spark, source, accounts, tmp_path):
+    publish_table(source, source.folder, "test", ACCOUNTS, accounts(c=1))
+    moved = Warehouse(spark, str(Path(urlparse(source.folder).path).rename(tmp_path / "moved")))
+    assert registry(moved) == {"c": 1}
+    assert moved.read(UTILITIES).count() == 1
+
+
 def test_the_slower_of_two_writers_fails(spark, source, accounts, output):
     slower = Release(source, output, "slow")
     slower.replace(ACCOUNTS, accounts(slow=1))

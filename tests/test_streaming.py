@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.plain_sql import plain_sql
-from loadcast.sources.tables import ACCOUNTS, CONTRACTS
+from loadcast.sources.tables import ACCOUNTS, CONTRACTS, ENROLLMENTS
 from loadcast.sources.warehouse import Warehouse
 from loadcast.streaming.alerts import BurstStream, EarlyDropStream
 from loadcast.streaming.contracts import AccountStream, ContractStream, stream_upsert_contracts
@@ -96,12 +96,14 @@ def test_a_late_row_fuses_two_bursts(books, deliver):
     assert values(deliver(BurstStream, folder, sightings(9, 1, 25)), *columns) == [("2016-03-01", "2016-03-17", 6, 5)]
 
 
-def test_a_notice_may_arrive_before_its_signup(books, deliver):
+def test_a_notice_may_arrive_before_its_signup(books, deliver, output):
     moments = ["2016-01-31 23:59:59", "2016-02-01", "2016-04-01", "2016-04-01 00:00:00.000001"]
     folder, signup = books(), enrollment(1, date_provisioned="2016-02-01")
     notices = [enrollment(1, dropdate="2016-08-01", date_provisioned=moment) for moment in moments]
     assert deliver(EarlyDropStream, folder, notices).isEmpty()
-    matches = deliver(EarlyDropStream, folder, [signup, signup])
+    deliver(EarlyDropStream, folder, [signup, signup])
+    forget_last_batch(output, EarlyDropStream)
+    matches = deliver(EarlyDropStream, folder, [signup, *notices])
     assert values(matches, "noticed_at") == [("2016-02-01",), ("2016-04-01",)]
 
 
@@ -121,8 +123,14 @@ def test_a_running_stream_publishes_after_each_batch(spark, books, tmp_path, out
     assert spark.conf.getAll == settings
 
 
-def test_a_replay_comes_in_batches_and_counts_once_however_often_it_runs(spark, books, output):
-    folder = books(enrollments=[enrollment(number) for number in range(9)])
+@pytest.mark.parametrize("n_files", [1, 9])
+def test_a_replay_comes_in_batches_and_counts_once_however_often_it_runs(spark, books, output, n_files):
+    folder = books()
+    feed = Path(folder, "enrollments.parquet")
+    feed.unlink()
+    for part in range(n_files):
+        write_table(feed / f"{part}.parquet", ENROLLMENTS, map(enrollment, range(part, 9, n_files)))
     for _ in range(2):
         assert stream_daily_enrollments(spark, folder, output).agg(F.sum("n_rows")).first()[0] == 9
     assert Warehouse(spark, output).version.marks[f"{DailyCountStream.name}.batch"] == REPLAY_BATCHES - 1
+    assert Path(output, "_streams", DailyCountStream.name, "replay").exists() == (n_files == 1)
