@@ -30,7 +30,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows, in a form that the optimizer removes from joins and unions."""
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.range(0).selectExpr(*nulls).where("false")
 
 
 # Each forecast measure, and the usage profile column that it is summed from.

@@ -63,7 +63,7 @@ def test_a_job_returns_what_its_sql_states(outcomes, folders, kind, name):
     rows, plans = outcomes[kind, name].result()
     assert_same_rows(rows, run_sql(folders[kind], plain_sql(name)))
     assert rows.num_rows > 0 or kind != "sample"
-    assert not any(map(UNSCALABLE.search, plans))
+    assert [step for plan in plans for step in plan.splitlines() if UNSCALABLE.search(step)] == []
 
 
 @pytest.mark.parametrize(
