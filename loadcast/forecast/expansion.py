@@ -15,17 +15,9 @@ from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
 from loadcast.sources.release import publish_table
 from loadcast.sources.scratch import scratch_scope
-from loadcast.sources.tables import (
-    CAMPAIGNS,
-    CONTRACT_MONTHS,
-    CONTRACTS,
-    HEDGE_RATIOS,
-    MEASURES,
-    OFFERS,
-    USAGE_PROFILE,
-    UTILITIES,
-)
+from loadcast.sources.tables import CAMPAIGNS, CONTRACT_MONTHS, CONTRACTS, HEDGE_RATIOS, MEASURES, OFFERS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
+from loadcast.usage.compaction import read_profile_for_sums
 
 # The columns that with_service_months adds and prorated_usage needs.
 SERVICE_MONTHS = ("has_service", "start_month", "end_month", "first_month", "last_month")
@@ -129,7 +121,7 @@ def contract_month_usage(
     with scratch_scope():
         contracts = contracts_to_forecast(books, books.read(OFFERS).select("offercode"), calendar, full)
         months = (
-            prorated_usage(contracts, books.read(USAGE_PROFILE))
+            prorated_usage(contracts, read_profile_for_sums(books))
             .groupBy("acct_prod_id", "offercode", "month")
             .agg(
                 *(F.sum(measure).alias(measure) for measure in MEASURES),

@@ -19,8 +19,9 @@ from loadcast.rules import (
 )
 from loadcast.sources.release import publish_table
 from loadcast.sources.scratch import scratch_scope
-from loadcast.sources.tables import MEASURES, OFFER_MONTHS, OFFERS, PRODUCTS, USAGE_PROFILE, UTILITIES, VARIABLE_CURVE
+from loadcast.sources.tables import MEASURES, OFFER_MONTHS, OFFERS, PRODUCTS, UTILITIES, VARIABLE_CURVE
 from loadcast.sources.warehouse import Warehouse
+from loadcast.usage.compaction import read_profile_for_sums
 
 
 def hedgeable_offers(books: Warehouse) -> DataFrame:
@@ -65,7 +66,7 @@ def read_hedged_load(
 ) -> DataFrame:
     """The unlabelled hedged load of some of the books' :func:`hedgeable_offers`."""
     contracts = contracts_to_forecast(books, offers, calendar, full)
-    return hedged_load(contracts, books.read(USAGE_PROFILE), books.read(VARIABLE_CURVE), run_time).drop("row_id")
+    return hedged_load(contracts, read_profile_for_sums(books), books.read(VARIABLE_CURVE), run_time).drop("row_id")
 
 
 def label_offer_months(load: DataFrame, contracts: DataFrame, run_time: datetime) -> DataFrame:
@@ -90,7 +91,7 @@ def label_offer_months(load: DataFrame, contracts: DataFrame, run_time: datetime
 def compute_offer_months(books: Warehouse, run_time: datetime, calendar: MonthRange, full: bool) -> DataFrame:
     """The rows of ``offer_months`` for a run."""
     contracts = contracts_to_forecast(books, hedgeable_offers(books), calendar, full)
-    load = hedged_load(contracts, books.read(USAGE_PROFILE), books.read(VARIABLE_CURVE), run_time)
+    load = hedged_load(contracts, read_profile_for_sums(books), books.read(VARIABLE_CURVE), run_time)
     return label_offer_months(load, contracts, run_time)
 
 

@@ -23,6 +23,7 @@ from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, HEDGE_RATIOS, USAGE_PROFILE, UTILITIES
 from loadcast.sources.warehouse import Warehouse
+from loadcast.usage.compaction import read_profile_for_sums
 from loadcast.usage.profiles import with_annual_kwh
 
 ENERGY_MEASURES = ("tot_usg", "on_pk_usg", "off_pk_usg")
@@ -45,7 +46,7 @@ def hedge_sensitivity(
     contracts = contracts_to_forecast(books, fixed_offers, calendar.since(run_month), full=True)
     retention = F.greatest(1 - (1 - F.col("retention")) * F.col("churn_percent") / 100, F.lit(0.0))
     return (
-        prorated_usage(contracts, books.read(USAGE_PROFILE))
+        prorated_usage(contracts, read_profile_for_sums(books))
         .groupBy(F.col("offer_state").alias("state"), "month", "retention", months_of_churn(run_month).alias("exposed"))
         .agg(*(F.sum(measure).alias(measure) for measure in ENERGY_MEASURES))
         .withColumn("churn_percent", F.explode(F.lit(sorted(set(churn_percents)))))
@@ -84,7 +85,7 @@ def held_campaign_load(
     contracts = materialize_unless_small(held.select("row_id", "campaign_id", *SERVICE_MONTHS))
     sums = [F.sum(measure).alias(measure) for measure in ("tot_usg", "cap_plc")]
     return (
-        prorated_usage(contracts, books.read(USAGE_PROFILE))
+        prorated_usage(contracts, read_profile_for_sums(books))
         .groupBy("campaign_id", *year_and_month())
         .agg(F.count_distinct("row_id").alias("n_contracts"), *sums)
     )

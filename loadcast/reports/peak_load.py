@@ -21,8 +21,9 @@ from loadcast.functions.values import sum_or_zero
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
 from loadcast.sources.scratch import materialize
-from loadcast.sources.tables import CONTRACTS, USAGE_PROFILE, UTILITIES, Table
+from loadcast.sources.tables import CONTRACTS, UTILITIES, Table
 from loadcast.sources.warehouse import Warehouse
+from loadcast.usage.compaction import read_profile_for_sums
 from loadcast.usage.profiles import is_real_month
 
 # The grid's planning year begins in June, and its peak is set in the summer.
@@ -61,7 +62,7 @@ def daily_plc_obligation(spark: SparkSession, folder: str, run_time: datetime =
         .select("row_id", "ldc", "first_month", "last_month", "from_day", "to_day")
     )
     heads = contracts.withColumn("month", each_month("first_month", "last_month")).withColumn("n_contracts", F.lit(1))
-    loads = join_sparing_hot_keys(books.read(USAGE_PROFILE).where(is_real_month()), contracts, "row_id").withColumn(
+    loads = join_sparing_hot_keys(read_profile_for_sums(books).where(is_real_month()), contracts, "row_id").withColumn(
         "month", year.first + F.pmod(F.col("mo") - PLANNING_YEAR_START, F.lit(12))
     )
     sums = [sum_or_zero(name).alias(name) for name in ("n_contracts", *FACTOR_OF)]
@@ -84,7 +85,7 @@ def zone_peak_load(books: Warehouse, calendar: MonthRange) -> DataFrame:
     """The prorated ``pk_demand``, ``net_plc`` and ``cap_plc`` of all contracts by ``load_zone`` and ``month``."""
     contracts = with_service_months(books.read(CONTRACTS), calendar).select("row_id", "ldc", *SERVICE_MONTHS)
     return (
-        prorated_usage(contracts, books.read(USAGE_PROFILE))
+        prorated_usage(contracts, read_profile_for_sums(books))
         .join(books.read(UTILITIES).where(F.isnotnull("load_zone")), "ldc")
         .groupBy("load_zone", "month")
         .agg(*(F.sum(name).alias(name) for name in ("pk_demand", *FACTOR_OF)))

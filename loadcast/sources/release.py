@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from loadcast.sources.buckets import write_buckets
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.scratch import scratch_folder, scratch_scope
 from loadcast.sources.tables import Table
@@ -61,6 +62,12 @@ class Release:
         with scratch_scope():
             return self.replace(table, rows())
 
+    def replace_bucketed(self, table: Table, rows: DataFrame, buckets: int, derived_from: list[str]) -> None:
+        """Make the table ``rows`` in hash buckets, noting the fingerprint of what they were made from."""
+        folder = str(self._new_folder(table))
+        write_buckets(rows, table, folder, buckets)
+        self._written[table.name] = Location([folder], buckets=buckets, derived_from=derived_from)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key, and return just them as read back."""
         if table.key:
@@ -119,8 +126,11 @@ class Release:
             location = Location([str(self._write(table, location.read(self.spark, table)))])
         self._written[table.name] = location
 
+    def _new_folder(self, table: Table) -> SharedPath:
+        return self.root / f"{table.name}/{self._run}-{uuid4().hex[:12]}"
+
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> SharedPath:
-        folder = self.root / f"{table.name}/{self._run}-{uuid4().hex[:12]}"
+        folder = self._new_folder(table)
         extra = [partition_by] if partition_by else []
         table.conform(rows, *extra).write.partitionBy(*extra).parquet(str(folder))
         return folder

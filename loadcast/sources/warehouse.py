@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators.merge import latest_changes, replace_rows
+from loadcast.sources.buckets import read_buckets
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.tables import Table
 
@@ -30,10 +31,15 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Location:
-    """The folders with a table's rows, and later sets of changed rows, oldest first."""
+    """The folders with a table's rows, and later sets of changed rows, oldest first.
+
+    A bucketed copy of another table has one folder, and notes the fingerprint that it is ``derived_from``.
+    """
 
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    buckets: int = 0
+    derived_from: list[str] = field(default_factory=list)
 
     @property
     def all_folders(self) -> list[str]:
@@ -42,10 +48,12 @@ class Location:
 
     def renamed(self, rename: Callable[[str], str]) -> Location:
         """The same location with every folder's address rewritten."""
-        return Location(list(map(rename, self.folders)), list(map(rename, self.changes)))
+        return replace(self, folders=list(map(rename, self.folders)), changes=list(map(rename, self.changes)))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The rows stored here under the table's declared schema, with the changes applied."""
+        if self.buckets:
+            return read_buckets(spark, table, self.folders[0], self.buckets)
         reader = spark.read.schema(table.schema)
         rows = reader.parquet(*self.folders) if self.folders else table.empty(spark)
         if not self.changes:

@@ -110,7 +110,10 @@ class MergeStream(TableStream):
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         mark = f"{self.name}.batch"
         current = Warehouse(self.spark, self.baseline.folder)
-        if current.version.marks.get(mark, -1) >= batch_id:
+        published = current.version.marks.get(mark, -1)
+        if batch_id < published:
+            raise RuntimeError(f"the checkpoint in {self._home} is behind the published batch {published}")
+        if batch_id == published:
             # Published just before a stop. Running it again only brings the stream's state up to date.
             batch.write.format("noop").mode("append").save()
             return
