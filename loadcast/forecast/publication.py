@@ -13,7 +13,7 @@ from loadcast.operators.joins import lookup
 from loadcast.operators.merge import update_rows, upsert_rows
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, FORECAST_VALID_FROM, NEVER
 from loadcast.sources.release import Release, publish_table
-from loadcast.sources.scratch import scratch_scope
+from loadcast.sources.scratch import materialize, scratch_scope
 from loadcast.sources.tables import FORECAST, OFFERS, REPLACED_OFFERS
 from loadcast.sources.warehouse import Warehouse
 
@@ -45,11 +45,6 @@ def forecast_rows(offer_months: DataFrame, offers: DataFrame) -> DataFrame:
     return FORECAST.conform(rows)
 
 
-def retire_forecast_rows(forecast: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The forecast without any row of the replaced offers."""
-    return lookup(forecast, replaced, "offercode", "left_anti")
-
-
 def next_forecast(
     forecast: DataFrame, offer_months: DataFrame, offers: DataFrame, keep_stale_months: bool = False
 ) -> DataFrame:
@@ -61,7 +56,7 @@ def next_forecast(
     rows = forecast_rows(offer_months, offers)
     if keep_stale_months:
         return upsert_rows(forecast, rows, FORECAST.key, keep=KEPT_ON_UPSERT)
-    return retire_forecast_rows(forecast, replaced_offers(offer_months)).unionByName(rows)
+    return lookup(forecast, replaced_offers(offer_months), "offercode", "left_anti").unionByName(rows)
 
 
 def list_replaced_offers(
@@ -75,6 +70,20 @@ def list_replaced_offers(
     return replaced_offers(read_hedged_load(books, hedgeable_offers(books), run_time, calendar, full=False))
 
 
+def retire_forecast_rows(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    calendar: MonthRange = FORECAST_CALENDAR,
+) -> DataFrame:
+    """Dry run of a refresh: the published rows that it would remove without a successor, whose hedges must go."""
+    books = Warehouse(spark, folder)
+    load = read_hedged_load(books, hedgeable_offers(books), run_time, calendar, full=False)
+    months = materialize(load.select(*FORECAST.key))
+    replaced = lookup(books.read(FORECAST), replaced_offers(months), "offercode", "left_semi")
+    return lookup(replaced, months, FORECAST.key, "left_anti")
+
+
 def flag_reprice(
     spark: SparkSession,
     folder: str,

@@ -65,19 +65,23 @@ def stage_history(
     sorted into monthly folders the first time that anything can expire.
     """
     books = release.source
-    kept = books.locate(FORECAST_HISTORY).folders if books.has(FORECAST_HISTORY) else []
+    folders = books.locate(FORECAST_HISTORY).folders if books.has(FORECAST_HISTORY) else []
     name = snapshot_name(run_time)
-    stored = Location(kept).read(books.spark, FORECAST_HISTORY)
-    is_due = back_up and stored.where(F.col("snapshot_name") == name).isEmpty()
-    rows = books.read(FORECAST).withColumn("snapshot_name", F.lit(name)).where(F.lit(is_due))
+
+    def history_in(some_folders: list[str]) -> DataFrame:
+        return Location(some_folders).read(books.spark, FORECAST_HISTORY)
+
+    to_write = FORECAST_HISTORY.empty(books.spark)
+    if back_up and history_in(folders).where(F.col("snapshot_name") == name).isEmpty():
+        to_write = books.read(FORECAST).withColumn("snapshot_name", F.lit(name))
     if retention_months is not None:
+        unsorted = [folder for folder in folders if _folder_period(folder) is None]
+        to_write = to_write.unionByName(history_in(unsorted).where(~is_expired(run_time, retention_months)))
         oldest = _oldest_kept_period(run_time, retention_months)
-        unsorted = [folder for folder in kept if _folder_period(folder) is None]
-        kept = [folder for folder in kept if folder not in unsorted and _folder_period(folder) >= oldest]
-        to_sort = Location(unsorted).read(books.spark, FORECAST_HISTORY)
-        rows = rows.unionByName(to_sort.where(~is_expired(run_time, retention_months)))
-    rows = rows.withColumn(_PARTITION, F.coalesce(snapshot_period(), F.lit(_NO_EXPIRY)))
-    release.replace(FORECAST_HISTORY, rows, keeping=kept, partition_by=_PARTITION)
+        folders = [folder for folder in folders if folder not in unsorted and _folder_period(folder) >= oldest]
+
+    by_month = to_write.withColumn(_PARTITION, F.coalesce(snapshot_period(), F.lit(_NO_EXPIRY)))
+    release.replace(FORECAST_HISTORY, by_month, keeping=folders, partition_by=_PARTITION)
 
 
 def _folder_period(folder: str) -> int | None:

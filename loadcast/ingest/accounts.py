@@ -12,14 +12,20 @@ from loadcast.sources.tables import ACCOUNTS, ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 
 
+def unexpired(enrollments: DataFrame, run_time: datetime) -> DataFrame:
+    """The feed rows that end after the day of the run, whether or not they were merged or dropped."""
+    return enrollments.where(F.to_date("enddate") > F.lit(run_time.date()))
+
+
 def enrolled_accounts(enrollments: DataFrame, utilities: DataFrame, run_time: datetime) -> DataFrame:
-    """The registry row of every account with a feed row that ends after the day of the run.
+    """The registry row of every account with an unexpired feed row.
 
     The registry spells accounts exactly as they are fed. An account that is fed by several
     utilities gets the highest of their ids.
     """
     return (
-        enrollments.where(F.isnotnull("account") & (F.to_date("enddate") > F.lit(run_time.date())))
+        unexpired(enrollments, run_time)
+        .where(F.isnotnull("account"))
         .join(utilities.where(F.isnotnull("ldc_id")), "ldc")
         .groupBy(F.col("account").alias("acct_no"))
         .agg(F.max("ldc_id").alias("ldc_id"))
@@ -32,6 +38,11 @@ def merge_accounts(books: Warehouse, run_time: datetime) -> DataFrame:
     return upsert_rows(books.read(ACCOUNTS), enrolled, ACCOUNTS.key)
 
 
+def active_enrollments(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The unexpired feed rows, from which the account registry is kept up."""
+    return unexpired(Warehouse(spark, folder).read(ENROLLMENTS), run_time)
+
+
 def upsert_accounts(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -1,4 +1,4 @@
 SELECT account AS acct_no, max(ldc_id) AS ldc_id
-FROM enrollments JOIN utilities USING (ldc)
-WHERE account IS NOT NULL AND ldc_id IS NOT NULL AND enddate >= TIMESTAMP '2016-06-28'
+FROM $active_enrollments e JOIN utilities USING (ldc)
+WHERE account IS NOT NULL AND ldc_id IS NOT NULL
 GROUP BY account
