@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -47,6 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
     name, destination = options.pop("job"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("loadcast").setLevel(logging.INFO)
     result = all_jobs()[name](build_session(f"loadcast {name}"), **options)
     if destination:
         result.write.parquet(destination)

@@ -74,7 +74,7 @@ def contracts_to_forecast(books: Warehouse, offers: DataFrame, calendar: MonthRa
         campaigns = campaigns.join(flagged_campaigns(contracts), "campaign_id", "left_semi")
     dated = with_retention(with_service_months(contracts, calendar), books.read(UTILITIES), books.read(HEDGE_RATIOS))
     terms = dated.select("row_id", "acct_prod_id", "campaign_id", "rate_code", "dropdate", "retention", *SERVICE_MONTHS)
-    offered = lookup(campaigns, offers, "offercode", "inner")
+    offered = materialize_unless_small(lookup(campaigns, offers, "offercode", "inner"))
     return materialize_unless_small(lookup(terms, offered, "campaign_id", "inner"))
 
 

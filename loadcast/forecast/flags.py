@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.merge import update_rows
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.release import publish_table
 from loadcast.sources.tables import CONTRACTS
 from loadcast.sources.warehouse import Warehouse
@@ -16,7 +17,8 @@ def flagged_campaigns(contracts: DataFrame) -> DataFrame:
 
 def spread_flags(contracts: DataFrame) -> DataFrame:
     """The contracts, with every member of a flagged campaign flagged."""
-    return update_rows(contracts, flagged_campaigns(contracts).withColumn("recalc", F.lit(1)), ["campaign_id"])
+    flagged = materialize_unless_small(flagged_campaigns(contracts))
+    return update_rows(contracts, flagged.withColumn("recalc", F.lit(1)), ["campaign_id"])
 
 
 def clear_flags(contracts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from loadcast.functions.months import MonthRange, period
 from loadcast.functions.values import local_time
 from loadcast.operators.joins import lookup
 from loadcast.operators.merge import update_rows, upsert_rows
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, FORECAST_VALID_FROM, NEVER
 from loadcast.sources.release import Release, publish_table
 from loadcast.sources.scratch import materialize, scratch_scope
@@ -56,7 +57,8 @@ def next_forecast(
     rows = forecast_rows(offer_months, offers)
     if keep_stale_months:
         return upsert_rows(forecast, rows, FORECAST.key, keep=KEPT_ON_UPSERT)
-    return lookup(forecast, replaced_offers(offer_months), "offercode", "left_anti").unionByName(rows)
+    replaced = materialize_unless_small(replaced_offers(offer_months))
+    return lookup(forecast, replaced, "offercode", "left_anti").unionByName(rows)
 
 
 def list_replaced_offers(

@@ -7,6 +7,7 @@ from loadcast.functions.terms import is_open_ended, is_renewal
 from loadcast.ingest.feed import latest_pending
 from loadcast.operators.joins import lookup
 from loadcast.operators.merge import update_rows
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import RENEWAL_CAMPAIGN, UNRESOLVED_CAMPAIGN
 from loadcast.sources.release import publish_table
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, ENROLLMENTS, UTILITIES
@@ -56,7 +57,7 @@ def apply_moves(contracts: DataFrame, moves: DataFrame) -> DataFrame:
 def publish_moves(books: Warehouse, output: str | None, job: str, moves: DataFrame) -> DataFrame:
     """Write the contracts with ``moves`` applied, and list each one's campaign before and after."""
     stored = books.read(CONTRACTS)
-    written = publish_table(books, output, job, CONTRACTS, apply_moves(stored, moves))
+    written = publish_table(books, output, job, CONTRACTS, apply_moves(stored, materialize_unless_small(moves)))
     before = stored.select("row_id", F.col("campaign_id").alias("old_campaign_id"))
     return written.join(before, "row_id").select("acct_prod_id", "old_campaign_id", "campaign_id")
 
@@ -84,4 +85,5 @@ def backfill_campaign(spark: SparkSession, folder: str, output: str | None = Non
     Writes the contracts, and returns each one's campaign before and after.
     """
     books = Warehouse(spark, folder)
-    return publish_moves(books, output, "backfill", backfill_moves(books.read(CONTRACTS), books.read(CAMPAIGNS)))
+    moves = backfill_moves(books.read(CONTRACTS), books.read(CAMPAIGNS)).select(*CONTRACTS.key, "campaign_id")
+    return publish_moves(books, output, "backfill", moves)

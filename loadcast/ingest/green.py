@@ -8,7 +8,7 @@ from loadcast.functions.terms import effective_end, is_fixed_term, is_renewal
 from loadcast.functions.values import first_name_where
 from loadcast.ingest.campaigns import publish_moves
 from loadcast.operators.joins import lookup
-from loadcast.operators.sizes import fits_broadcast
+from loadcast.operators.sizes import fits_broadcast, materialize_unless_small
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, OFFERS, PRODUCTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 
@@ -56,9 +56,10 @@ def green_moves(contracts: DataFrame, standing: DataFrame, books: Warehouse, inc
     """
     utilities = books.read(UTILITIES)
     statuses = ["eligible", "green_only"] if include_green_only else ["eligible"]
+    eligible = materialize_unless_small(standing.where(F.col("status").isin(statuses)).select("account", "green_end"))
     renewals = contracts.where(is_renewal() & (F.col("startdate") != F.col("enddate"))).join(utilities, "ldc")
     after_green = (
-        lookup(renewals, standing.where(F.col("status").isin(statuses)), "account", "inner")
+        lookup(renewals, eligible, "account", "inner")
         .where(F.col("startdate") >= F.col("green_end"))
         .select("acct_prod_id", "load_zone")
     )

@@ -5,14 +5,14 @@ row before fitting, so the fit iterates over cells and not over the book. Featur
 which needs no vocabulary and lets a null or unseen value simply add nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.months import MONTHS_OF_YEAR
@@ -30,8 +30,9 @@ TEST_FOLDS = 5
 
 _HASHED_FEATURES = 1 << 12
 
-# The ridge penalty is worth this many contracts, so it steadies a small book and fades in a large one.
-_PRIOR_CONTRACTS = 5.0
+# Ridge penalties, divided by the number of contracts: they steady a small book and fade in a large one.
+_DROP_PENALTY = 5.0
+_USAGE_PENALTY = 1.0
 
 
 def predict_early_drop(
@@ -69,7 +70,7 @@ def predict_early_drop(
         probability = F.lit((outcomes.get(1, 0) + 1) / (total + 2))
     else:
         learner = LogisticRegression(
-            labelCol="dropped", weightCol="count", regParam=_PRIOR_CONTRACTS / total, standardization=False, tol=1e-4
+            labelCol="dropped", weightCol="count", regParam=_DROP_PENALTY / total, standardization=False, tol=1e-4
         )
         scored = learner.fit(_with_feature_vector(cells, features)).transform(scored)
         probability = vector_to_array(F.col("probability"))[1]
@@ -95,7 +96,7 @@ def predict_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
     logarithm. Every fifth contract with a complete profile is held out as ``test``.
     """
     books = Warehouse(spark, folder)
-    features = {name: F.col(name) for name in ("ldc", "rate_code", "load_profile")}
+    features = ("ldc", "rate_code", "load_profile")
     split = first_name_where(
         {"unlabelled": F.isnull("actual_kwh"), "test": F.col("acct_prod_id") % TEST_FOLDS == 0}, "train"
     )
@@ -117,12 +118,17 @@ def predict_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
         prediction = F.coalesce(F.exp(F.lit(lowest)), F.lit(0.0))
     else:
         learner = LinearRegression(
-            labelCol="log_kwh", weightCol="count", regParam=1 / total, standardization=False, solver="l-bfgs", tol=1e-4
+            labelCol="log_kwh",
+            weightCol="count",
+            regParam=_USAGE_PENALTY / total,
+            standardization=False,
+            solver="l-bfgs",
+            tol=1e-4,
         )
         scored = learner.fit(_with_feature_vector(cells, features)).transform(scored)
         prediction = F.exp("prediction")
     return scored.select("acct_prod_id", "split_name", "actual_kwh", prediction.alias("predicted_kwh"))
 
 
-def _with_feature_vector(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+def _with_feature_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)

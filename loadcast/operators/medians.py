@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.joins import lookup
 from loadcast.operators.ordered import OrderedGroups
+from loadcast.operators.sizes import materialize_unless_small
 
 
 def medians(histogram: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -15,7 +16,7 @@ def medians(histogram: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     Further columns in ``order`` only break ties. With an even number of values, the median is the
     mean of the two in the middle. Spark's own ``median`` would hold a whole group in one buffer.
     """
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
+    sizes = materialize_unless_small(histogram.groupBy(*keys).agg(F.sum("count").alias("size")))
     ranked = OrderedGroups.of(histogram, keys, order).with_sum_before(below="count").rows
     reaches_middle = F.col("size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count")))
     return (

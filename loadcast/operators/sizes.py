@@ -22,5 +22,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def materialize_unless_small(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` for repeated reading, unless their inputs are so small that recomputing is cheaper."""
+    """Store ``rows``, unless their inputs are so small that recomputing them is cheaper.
+
+    This serves rows that are read repeatedly, and summaries of a large table: once their true size
+    is known, they can often be broadcast.
+    """
     return rows if fits_broadcast(rows) else materialize(rows)

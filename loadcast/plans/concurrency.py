@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once, so that one's tasks fill the cluster while another waits for its last.
 
-    All steps are waited for. Then the first failure, if there is any, is raised.
+    Returns their results. All steps are waited for before the first failure, if any, is raised.
+    They keep the caller's job group and scratch scope.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

@@ -61,8 +61,12 @@ class IngestJob:
         contracts = self._books.read(CONTRACTS)
         changes = read_feed_changes(self._books, self._run_time)
         outline = replace_rows(contracts.select(*_OUTLINE), changes.select(*_OUTLINE), CONTRACTS.key)
-        moves = materialize(self._campaign_moves(outline))
-        return union_all(apply_moves(part, moves) for part in merge_changes(contracts, changes))
+        parts, moves = run_together(
+            self._books.spark,
+            lambda: merge_changes(contracts, changes),
+            lambda: materialize(self._campaign_moves(outline)),
+        )
+        return union_all(apply_moves(part, moves) for part in parts)
 
     def _campaign_moves(self, merged: DataFrame) -> DataFrame:
         """The rollover follows the backfill: it sees backfilled campaigns, and it has the last word."""

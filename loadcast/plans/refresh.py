@@ -1,6 +1,7 @@
 """The forecast refresh job."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +77,12 @@ class RefreshJob:
             OFFER_MONTHS, lambda: compute_offer_months(books, self._run_time, self._calendar, self._full)
         )
         replaced = replaced_offers(summary)
-        forecast = next_forecast(books.read(FORECAST), summary, offers, self._keep_stale_months)
+        forecast = partial(next_forecast, books.read(FORECAST), summary, offers, self._keep_stale_months)
         run_together(
             books.spark,
             lambda: release.replace(REPLACED_OFFERS, replaced),
             lambda: release.replace(OFFERS, flag_offers(offers, replaced, self._run_time)),
-            lambda: release.replace(FORECAST, forecast),
+            lambda: release.compute(FORECAST, forecast),
         )
 
     def write_cleared_flags(self) -> None:

@@ -1,5 +1,6 @@
 """Writing tables so that they take effect together, and so that a stopped job can carry on."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
 from uuid import uuid4
@@ -17,6 +18,8 @@ from loadcast.sources.warehouse import Location, Version, Warehouse
 MAX_CHANGE_SETS = 16
 MAX_APPENDED_FOLDERS = 1024
 
+_log = logging.getLogger(__name__)
+
 
 class Release:
     """The next version of an output folder: the source's tables, with some of them rewritten.
@@ -112,6 +115,7 @@ class Release:
         """Make every written table, and ``marks``, visible at once. Fails if another job published meanwhile."""
         tables = self._inherited | self._written
         Version(self.number, self._job, tables, {**self._previous.marks, **(marks or {})}).save(self.root)
+        _log.info("%s published %s as version %d of %s", self._job, sorted(self._written), self.number, self.root)
         return Warehouse(self.spark, str(self.root), self.number)
 
     def _locate(self, table: Table) -> Location:
@@ -133,6 +137,7 @@ class Release:
         folder = self._new_folder(table)
         extra = [partition_by] if partition_by else []
         table.conform(rows, *extra).write.partitionBy(*extra).parquet(str(folder))
+        _log.info("%s wrote %s", self._job, folder)
         return folder
 
     def _finished(self, table: Table) -> SharedPath | None:
@@ -140,8 +145,11 @@ class Release:
         if not self._resumes:
             return None
         parent = self.root / table.name
-        attempts = (parent / name for name in parent.names() if name.startswith(self._run))
-        return next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
+        for attempt in (parent / name for name in parent.names() if name.startswith(self._run)):
+            if (attempt / "_SUCCESS").exists():
+                _log.info("%s takes over %s from an earlier attempt", self._job, attempt)
+                return attempt
+        return None
 
 
 def publish_table(source: Warehouse, output: str | None, job: str, table: Table, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from loadcast.sources.release import Release
 from loadcast.sources.scratch import scratch_scope
 from loadcast.sources.tables import ENROLLMENTS, Table
 from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
-from loadcast.streaming.replay import Inbox, replay
+from loadcast.streaming.inbox import Inbox, replay
 
 # Used where the session doesn't say otherwise.
 STATE_SETTINGS = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.terms import is_active
 from loadcast.operators.joins import lookup
 from loadcast.operators.ordered import OrderedGroups
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.tables import CONTRACTS
 from loadcast.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ def sample_load_research(
     thus of exact size and the same however the table is ordered or split.
     """
     active = Warehouse(spark, folder).read(CONTRACTS).where(is_active(run_time)).select("acct_prod_id", *STRATUM)
-    sizes = active.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
+    sizes = materialize_unless_small(active.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size")))
     lots = active.withColumn("lot", F.xxhash64(F.lit(seed), "acct_prod_id"))
     ranked = OrderedGroups.of(lots, STRATUM, order=["lot", "acct_prod_id"]).with_position("place").rows
     quota = F.ceil(F.col("stratum_size") / one_in)

@@ -1,9 +1,11 @@
 """Streams under late rows, stops and repeated batches. Their final results are held to SQL elsewhere."""
 
+import shutil
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadcast.plain_sql import plain_sql
@@ -12,7 +14,7 @@ from loadcast.sources.warehouse import Warehouse
 from loadcast.streaming.alerts import BurstStream, EarlyDropStream
 from loadcast.streaming.contracts import AccountStream, ContractStream, stream_upsert_contracts
 from loadcast.streaming.feed import DailyCountStream, DedupeStream, stream_daily_enrollments
-from loadcast.streaming.replay import REPLAY_BATCHES, Inbox
+from loadcast.streaming.inbox import REPLAY_BATCHES, Inbox
 from loadcast.streaming.usage import OfferUsageStream
 from tests.books import RENEWAL, STANDARD, contract, enrollment, profile, write_table
 from tests.comparison import assert_same_rows, run_sql, values
@@ -78,6 +80,15 @@ def test_a_repeated_batch_adds_no_usage_twice(books, deliver, output):
     assert values(totals, "mo", "n_readings", "kwh", "on_kwh") == [(7, 2, 2000, 600), (8, 1, 1000, None)]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_guess(books, deliver, output):
+    folder = books()
+    for number in (1, 2):
+        deliver(DailyCountStream, folder, [enrollment(number)])
+    shutil.rmtree(Path(output, "_streams", DailyCountStream.name, "checkpoint"))
+    with pytest.raises(StreamingQueryException, match="behind the published batch 1"):
+        deliver(DailyCountStream, folder, [enrollment(3)])
+
+
 def test_a_resent_row_is_passed_on_once(books, deliver, output):
     folder, undated = books(), enrollment(None, date_provisioned=None)
     deliver(DedupeStream, folder, [undated, undated, enrollment(1)])
