@@ -22,6 +22,15 @@ _READERS = {
     Sequence[int]: {"type": int, "nargs": "+"},
 }
 
+# The parameters that many jobs share. A job's description explains the others.
+_HELP = {
+    "output": "the folder to publish to, which may be the one that is read; without it nothing is kept",
+    "run_time": "the moment that counts as now",
+    "calendar": "the first and last month that can be forecast",
+    "full": "cover every campaign, flagged or not",
+    "inbox": "the folder in which files arrive; without it the stored table is replayed",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -39,8 +48,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         # A scheduled run must say what time it is, rather than fall back on the library's default.
         required = parameter.default is parameter.empty or parameter.annotation is datetime
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_READERS[parameter.annotation])
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            required=required,
+            default=argparse.SUPPRESS,
+            help=_HELP.get(parameter.name),
+            **_READERS[parameter.annotation],
+        )
     command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
 
 

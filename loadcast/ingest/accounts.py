@@ -32,9 +32,9 @@ def enrolled_accounts(enrollments: DataFrame, utilities: DataFrame, run_time: da
     )
 
 
-def merge_accounts(books: Warehouse, run_time: datetime) -> DataFrame:
+def merge_accounts(books: Warehouse, enrollments: DataFrame, run_time: datetime) -> DataFrame:
     """The registry with the feed's unexpired accounts added or refreshed."""
-    enrolled = enrolled_accounts(books.read(ENROLLMENTS), books.read(UTILITIES), run_time)
+    enrolled = enrolled_accounts(enrollments, books.read(UTILITIES), run_time)
     return upsert_rows(books.read(ACCOUNTS), enrolled, ACCOUNTS.key)
 
 
@@ -48,4 +48,4 @@ def upsert_accounts(
 ) -> DataFrame:
     """Register the accounts of unexpired enrollments with their utility. Returns the written registry."""
     books = Warehouse(spark, folder)
-    return publish_table(books, output, "register", ACCOUNTS, merge_accounts(books, run_time))
+    return publish_table(books, output, "register", ACCOUNTS, merge_accounts(books, books.read(ENROLLMENTS), run_time))

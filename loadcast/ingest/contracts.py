@@ -72,10 +72,10 @@ def feed_changes(
     return resolved.select("row_id", "acct_prod_id", *FED_COLUMNS, "date_modified", *INITIAL_COLUMNS)
 
 
-def read_feed_changes(books: Warehouse, run_time: datetime) -> DataFrame:
-    """The changes that the books' pending feed asks for, stored for repeated reading."""
+def read_feed_changes(books: Warehouse, enrollments: DataFrame, run_time: datetime) -> DataFrame:
+    """The changes to the books that the pending ``enrollments`` ask for, stored for repeated reading."""
     utilities = books.read(UTILITIES)
-    summary = summarize_feed(books.read(ENROLLMENTS), utilities, books.read(HEDGE_RATIOS))
+    summary = summarize_feed(enrollments, utilities, books.read(HEDGE_RATIOS))
     return materialize(feed_changes(summary, books.read(CONTRACTS), utilities, books.read(CAMPAIGNS), run_time))
 
 
@@ -121,7 +121,7 @@ def upsert_contracts(
     """Insert the pending feed's new contracts and update the known ones. Returns the written table."""
     books = Warehouse(spark, folder)
     with scratch_scope():
-        parts = merge_changes(books.read(CONTRACTS), read_feed_changes(books, run_time))
+        parts = merge_changes(books.read(CONTRACTS), read_feed_changes(books, books.read(ENROLLMENTS), run_time))
         return publish_table(books, output, "merge", CONTRACTS, union_all(parts))
 
 
@@ -143,7 +143,7 @@ def contract_change_log(spark: SparkSession, folder: str, run_time: datetime = D
     """
     books = Warehouse(spark, folder)
     contracts = books.read(CONTRACTS)
-    changes = read_feed_changes(books, run_time)
+    changes = read_feed_changes(books, books.read(ENROLLMENTS), run_time)
     is_known = F.isnotnull("row_id")
     merged = updated_contracts(contracts, changes).unionByName(as_new_contracts(changes.where(~is_known)))
     refreshed = flagged_campaigns(merged).withColumn("refreshed", F.lit(True))

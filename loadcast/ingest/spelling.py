@@ -1,7 +1,7 @@
 """Repairing names that the feed spells in another case or with padding.
 
 The jobs match text exactly. Books that come from a database which ignores case and trailing
-spaces need this step before ingest, or such rows are left out or stay unresolved.
+spaces need this repair during ingest, or such rows are left out or stay unresolved.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.joins import lookup
 from loadcast.sources.release import publish_table
-from loadcast.sources.tables import CAMPAIGNS, ENROLLMENTS, UTILITIES
+from loadcast.sources.tables import CAMPAIGNS, ENROLLMENTS, UTILITIES, Table
 from loadcast.sources.warehouse import Warehouse
 
+STANDARDIZED_ENROLLMENTS = Table("standardized_enrollments", ENROLLMENTS.schema)
+
 # Each feed column that names something, and the table that knows how to spell it.
 SPELLED_AS_IN = {"ldc": UTILITIES, "campaign": CAMPAIGNS, "offer": CAMPAIGNS}
 
@@ -31,10 +33,15 @@ def _folded(column: str) -> Column:
     return F.upper(F.trim(column))
 
 
-def standardize_enrollments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Spell the feed's utilities, campaigns and offers as the books do. Returns the written feed."""
-    books = Warehouse(spark, folder)
+def read_standardized_feed(books: Warehouse) -> DataFrame:
+    """The feed with its utilities, campaigns and offers spelled as the books spell them."""
     feed = books.read(ENROLLMENTS)
     for column, table in SPELLED_AS_IN.items():
         feed = respell(feed, column, books.read(table))
-    return publish_table(books, output, "standardize", ENROLLMENTS, feed)
+    return feed
+
+
+def standardize_enrollments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the feed with its names respelled, as an ingest with ``ignore_case`` sees it, to a table of its own."""
+    books = Warehouse(spark, folder)
+    return publish_table(books, output, "standardize", STANDARDIZED_ENROLLMENTS, read_standardized_feed(books))

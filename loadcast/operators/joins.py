@@ -23,7 +23,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
     candidates = (table if match_nulls else table.dropna(subset=keys)).withColumnsRenamed(aliases)
-    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     joined = rows.join(F.broadcast(candidates) if fits_broadcast(table) else candidates, same_key, how)
     return joined.drop(*aliases.values())
 

@@ -1,5 +1,6 @@
 """Telling small inputs from large ones before any row is read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from loadcast.sources.scratch import materialize
@@ -8,17 +9,18 @@ from loadcast.sources.scratch import materialize
 def input_bytes(rows: DataFrame) -> int:
     """The size of the stored tables that ``rows`` derive from. An input of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(_estimated_bytes(leaves.apply(place)) for place in range(leaves.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, by either of two measures.
 
-    That bounds whatever filters, aggregates and lookups make of them, though not an explode.
-    Spark's own estimate for a join is the product of its sides, so it would shuffle a large
-    table before it notices that the other side is tiny.
+    The size of all their inputs bounds whatever filters, aggregates and lookups make of them,
+    though not an explode. Spark's own estimate allows for unread columns, but takes a join for the
+    product of its sides: by that alone, a large table is shuffled before the other proves tiny.
     """
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
+    return input_bytes(rows) <= limit or _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def materialize_unless_small(rows: DataFrame) -> DataFrame:
@@ -27,4 +29,12 @@ def materialize_unless_small(rows: DataFrame) -> DataFrame:
     This serves rows that are read repeatedly, and summaries of a large table: once their true size
     is known, they can often be broadcast.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if input_bytes(rows) <= _broadcast_limit(rows) else materialize(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

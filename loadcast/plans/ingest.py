@@ -8,6 +8,7 @@ from loadcast.ingest.accounts import merge_accounts
 from loadcast.ingest.campaigns import apply_moves, backfill_moves, is_unresolved
 from loadcast.ingest.contracts import FED_COLUMNS, merge_changes, read_feed_changes
 from loadcast.ingest.green import green_moves, green_standing
+from loadcast.ingest.spelling import read_standardized_feed
 from loadcast.operators.merge import latest_changes, replace_rows, union_all
 from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME
@@ -34,12 +35,20 @@ class IngestJob:
 
     INPUTS = (ENROLLMENTS, CONTRACTS, ACCOUNTS, UTILITIES, CAMPAIGNS, OFFERS, PRODUCTS, HEDGE_RATIOS)
 
-    def __init__(self, books: Warehouse, output: str | None, run_time: datetime, include_green_only: bool = False):
+    def __init__(
+        self,
+        books: Warehouse,
+        output: str | None,
+        run_time: datetime,
+        include_green_only: bool = False,
+        ignore_case: bool = False,
+    ):
         books.check_schema(ENROLLMENTS, exact_types=False)
         self._books = books
+        self._feed = read_standardized_feed(books) if ignore_case else books.read(ENROLLMENTS)
         self._run_time = run_time
         self._include_green_only = include_green_only
-        resume_key = [run_time, include_green_only, books.fingerprint(self.INPUTS)]
+        resume_key = [run_time, include_green_only, ignore_case, books.fingerprint(self.INPUTS)]
         self.release = Release(books, output, "ingest", resume_key)
         self.release.show_source()
 
@@ -49,7 +58,7 @@ class IngestJob:
 
     def write_accounts(self) -> None:
         """Write the next account registry, out of readers' sight."""
-        self.release.compute(ACCOUNTS, lambda: merge_accounts(self._books, self._run_time))
+        self.release.compute(ACCOUNTS, lambda: merge_accounts(self._books, self._feed, self._run_time))
 
     def run(self) -> Warehouse:
         """Write both tables and publish them together."""
@@ -59,7 +68,7 @@ class IngestJob:
     def _next_contracts(self) -> DataFrame:
         """Changes and moves share the table's key, so its full width goes through one shuffle at most."""
         contracts = self._books.read(CONTRACTS)
-        changes = read_feed_changes(self._books, self._run_time)
+        changes = read_feed_changes(self._books, self._feed, self._run_time)
         outline = replace_rows(contracts.select(*_OUTLINE), changes.select(*_OUTLINE), CONTRACTS.key)
         parts, moves = run_together(
             self._books.spark,
@@ -85,11 +94,15 @@ def ingest_enrollments(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     include_green_only: bool = False,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Bring contracts and accounts up to date with the pending feed. Returns the written contracts.
 
     The feed is merged, unresolved campaigns are retried, green customers' renewals are kept
     green, and accounts are registered. The feed itself is left as it is: its owner marks rows as
     complete, and merging them again does no harm.
+
+    With ``include_green_only``, accounts that were never brown stay green too. With ``ignore_case``,
+    names in the feed match whatever their case and padding.
     """
-    return IngestJob(Warehouse(spark, folder), output, run_time, include_green_only).run().read(CONTRACTS)
+    return IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case).run().read(CONTRACTS)

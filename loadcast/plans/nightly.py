@@ -19,11 +19,14 @@ def ingest_then_refresh(
     run_time: datetime = DEFAULT_RUN_TIME,
     calendar: MonthRange = FORECAST_CALENDAR,
     full: bool = False,
+    keep_stale_months: bool = False,
+    include_green_only: bool = False,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Ingest the feed, then refresh the forecast from what ingest published. Returns the written forecast.
 
     A failed ingest raises before the refresh starts. A failed refresh leaves the ingest
-    published, with its contracts still flagged.
+    published, with its contracts still flagged. The options are those of the two jobs.
     """
-    ingested = IngestJob(Warehouse(spark, folder), output, run_time).run()
-    return RefreshJob(ingested, ingested.folder, run_time, calendar, full).run().read(FORECAST)
+    ingested = IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case).run()
+    return RefreshJob(ingested, ingested.folder, run_time, calendar, full, keep_stale_months).run().read(FORECAST)

@@ -105,19 +105,24 @@ class MergeStream(TableStream):
         release.upsert(self.target, batch)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.outputMode("update").foreachBatch(self._publish_batch)
+        current = Warehouse(self.spark, self.baseline.folder)
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            nonlocal current
+            current = self._publish_batch(current, batch, batch_id)
 
-    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+        return rows.writeStream.outputMode("update").foreachBatch(advance)
+
+    def _publish_batch(self, current: Warehouse, batch: DataFrame, batch_id: int) -> Warehouse:
         mark = f"{self.name}.batch"
-        current = Warehouse(self.spark, self.baseline.folder)
         published = current.version.marks.get(mark, -1)
         if batch_id < published:
             raise RuntimeError(f"the checkpoint in {self._home} is behind the published batch {published}")
         if batch_id == published:
             # Published just before a stop. Running it again only brings the stream's state up to date.
             batch.write.format("noop").mode("append").save()
-            return
+            return current
         release = Release(current, current.folder, self.name)
         with scratch_scope():
             self.merge(batch, release)
-        release.publish({mark: batch_id})
+        return release.publish({mark: batch_id})

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from loadcast.functions.terms import effective_end
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.sources.release import publish_table
-from loadcast.sources.tables import CONTRACTS, USAGE_PROFILE
+from loadcast.sources.tables import CONTRACTS, USAGE_PROFILE, Table
 from loadcast.sources.warehouse import Warehouse
 
+CORRECTED_PROFILE = Table("corrected_profile", USAGE_PROFILE.schema)
+
 
 def share_of_month_before(moment: Column) -> Column:
     """The share of a month's days that lie before the day of ``moment``."""
@@ -30,11 +32,11 @@ def with_current_shares(usage_profile: DataFrame, contracts: DataFrame) -> DataF
 
 
 def refresh_proration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Recompute the served share of each contract's first and last month. Returns the written profile.
+    """Recompute the served share of each contract's first and last month, into ``corrected_profile``.
 
     Ingest moves dates but leaves the profile alone, so after a drop notice the forecast would
-    weight the new last month by the old end's share.
+    weight the new last month by the old end's share. The profile's owner can take this table over.
     """
     books = Warehouse(spark, folder)
     profile = with_current_shares(books.read(USAGE_PROFILE), books.read(CONTRACTS))
-    return publish_table(books, output, "prorate", USAGE_PROFILE, profile)
+    return publish_table(books, output, "prorate", CORRECTED_PROFILE, profile)

@@ -64,6 +64,15 @@ def test_ingest_corrects_campaigns_in_order(spark, books):
     assert campaigns[1:] == [(2, GREEN), (3, GREEN_RENEWAL), (4, GREEN_RENEWAL)]
 
 
+def test_ingest_can_ignore_case_and_leaves_the_feed_as_it_is(spark, books, output):
+    folder = books(enrollments=[enrollment(1, ldc="north ", campaign="eco", offer="g12")])
+    contracts = ingest_enrollments(spark, folder, output, ignore_case=True)
+    assert values(contracts, "ldc", "campaign", "campaign_id") == [("NORTH", "ECO", GREEN)]
+    written = Warehouse(spark, output)
+    assert values(written.read(ACCOUNTS), "acct_no") == [("A1",)]
+    assert values(written.read(ENROLLMENTS), "ldc") == [("north ",)]
+
+
 def test_a_second_ingest_changes_nothing(spark, awkward_books, output):
     inputs = {path: path.read_bytes() for path in Path(awkward_books).iterdir()}
     ingest_enrollments(spark, awkward_books, output)
