@@ -10,9 +10,9 @@ from loadcast.sources import release as release_module
 from loadcast.sources.housekeeping import unused_folders
 from loadcast.sources.release import Release, publish_table
 from loadcast.sources.scratch import materialize, scratch_folder, scratch_scope
-from loadcast.sources.tables import ACCOUNTS, UTILITIES
+from loadcast.sources.tables import ACCOUNTS, ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
-from tests.books import to_arrow
+from tests.books import enrollment, to_arrow
 from tests.comparison import values
 
 
@@ -88,6 +88,17 @@ def test_replaced_tables_are_unused_unless_a_stream_reads_them(source, accounts)
     assert unused_folders(books) == [written[1]]
 
 
+def test_appends_pile_up_and_are_then_folded_in(spark, source, monkeypatch):
+    monkeypatch.setattr(release_module, "MAX_APPENDED_FOLDERS", 2)
+    books, piles = source, []
+    for _ in range(3):
+        release = Release(books, books.folder, "test")
+        release.append(ENROLLMENTS, spark.createDataFrame(to_arrow(ENROLLMENTS, [enrollment(1)]), ENROLLMENTS.schema))
+        books = release.publish()
+        piles.append((len(books.locate(ENROLLMENTS).folders), books.read(ENROLLMENTS).count()))
+    assert piles == [(2, 1), (1, 2), (2, 3)]
+
+
 def test_keyed_tables_are_not_appended_to(source, accounts):
     with pytest.raises(ValueError, match="upsert instead"):
         Release(source, None, "test").append(ACCOUNTS, accounts(a=1))
