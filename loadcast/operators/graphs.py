@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.operators.merge import union_all
 from loadcast.operators.sizes import materialize_unless_small
-from loadcast.sources.scratch import materialize
+from loadcast.sources.scratch import free_all_but, frees_scratch, materialize
 
 # Enough doublings for any depth that an int can hold.
 _MAX_JUMPS = 30
@@ -42,6 +42,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     raise ValueError("the links contain a cycle")
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """From ``(node, lower)`` edges, each ``node`` with the ``lowest`` node of its component.
 
@@ -51,6 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = materialize(_small_star(materialize_unless_small(_large_star(edges))))
+        free_all_but(edges)
         if _only_stars(edges):
             return edges.withColumnRenamed("lower", "lowest")
 

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +47,37 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.discard()
+
+
+def frees_scratch(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function free, when it returns, whatever it materialized and its result doesn't read."""
+
+    @wraps(function)
+    def tidy(*arguments, **options) -> DataFrame:
+        enclosing = _made_in_scope.get()
+        with scratch_scope():
+            result = function(*arguments, **options)
+            free_all_but(result)
+            still_read = _made_in_scope.get()
+            if enclosing is not None:
+                enclosing.extend(still_read)
+            still_read.clear()
+        return result
+
+    return tidy
+
+
+def free_all_but(*needed: DataFrame) -> None:
+    """Free what the innermost scope has materialized so far, except the tables that ``needed`` read."""
+    made = _made_in_scope.get()
+    read = {folder for rows in needed for folder in _folders_read(rows)}
+    for folder in [folder for folder in made if str(folder) not in read]:
+        made.remove(folder)
+        folder.discard()
+
+
+def _folders_read(rows: DataFrame) -> Iterator[str]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield from leaf.relation().location().rootPaths().mkString("\n").splitlines()
