@@ -23,6 +23,16 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the address."""
+        return self._address.rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        """The address with special characters escaped, for readers other than Spark."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._path)
@@ -40,20 +50,20 @@ class SharedPath:
         size = self._storage.getContentSummary(self._path).getLength()
         return f"{self} {size} {self._storage.getFileStatus(self._path).getModificationTime()}"
 
-    def read_text(self) -> str:
-        """The content of a small text file."""
+    def read(self) -> bytes:
+        """The content of a small file."""
         stream = self._storage.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small text file that readers see whole or not at all."""
+    def create(self, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
         stream = self._storage.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

@@ -79,7 +79,7 @@ class Version:
             number = max((int(name.removesuffix(".json")) for name in notes), default=0)
         if number == 0:
             return cls()
-        note = json.loads(_note_path(root, number).read_text())
+        note = json.loads(_note_path(root, number).read())
         version = cls(**{**note, "tables": {name: Location(**place) for name, place in note["tables"].items()}})
         return version._rebased("./", f"{root}/")
 
@@ -89,7 +89,7 @@ class Version:
         The folder's own files are noted relative to it, so that it can be moved or copied.
         """
         note = asdict(self._rebased(f"{root}/", "./"))
-        _note_path(root, self.number).create_text(json.dumps(note, indent=2))
+        _note_path(root, self.number).create(json.dumps(note, indent=2).encode())
 
     def _rebased(self, old: str, new: str) -> Version:
         def rebase(folder: str) -> str:
