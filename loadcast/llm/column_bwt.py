@@ -53,7 +53,7 @@ class CollectionIndex:
         with ExitStack() as on_failure:
             on_failure.push(self)
             numbers, ones = np.arange(self._count), np.ones(self._count, self._depth_type)
-            insertions = _Insertions(numbers, numbers, ones, ones)
+            insertions = _Insertions(numbers, numbers, ones * (numbers > 0), ones)
             for length in range(self._length + 1):
                 insertions = self._insert(length, insertions)
             on_failure.pop_all()
@@ -69,7 +69,7 @@ class CollectionIndex:
             read = self._reader(files, self._length)
             for start in range(0, total, self._chunk_rows):
                 symbols, depths = read(min(self._chunk_rows, total - start))
-                yield symbols, depths - 1
+                yield symbols, np.maximum(depths, 1) - 1
 
     def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffix array at these rows, as string and column, found by undoing the rounds."""
