@@ -1,9 +1,11 @@
 """Running array code inside Spark tasks, and storing what it finds.
 
 A piece of work takes Arrow data and yields dictionaries of columns, which may be numpy arrays,
-Arrow arrays or lists. They are bound to the declared schema by name.
+Arrow arrays or lists. They are bound to the declared schema by name, and those left out are null.
 """
 
+import ctypes
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
@@ -23,10 +25,17 @@ from loadcast.sources.scratch import materialize, scratch_folder
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
 
+# Spark's default would hand a worker 10,000 whole documents at once.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 21
 _SLICE_BYTES = 1 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
 
+# The options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C allocator, in bytes.
+_HEAP_LIMITS = {-1: 1 << 28, -3: 1 << 25}
+
 # Text shrinks far more under zstandard, and nothing reads a finished step's shuffle files again.
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -36,14 +45,14 @@ _STORING = {
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.mapInArrow(lambda batches: _as_batches(work(batches), layout), schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each value of ``key``. The caller keeps these groups bounded."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.groupBy(key).applyInArrow(lambda group: _as_table(work(group), layout), schema)
 
@@ -52,7 +61,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the rows of two tables that share a value of ``key``. Either side may be empty."""
-    _ship_package(left.sparkSession)
+    _prepare(left.sparkSession)
     layout = _arrow_schema(schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: _as_table(work(ours, theirs), layout), schema)
@@ -66,10 +75,11 @@ def text_function(
     The model is broadcast, so its size must not depend on that of the data.
     """
     spark = SparkSession.active()
-    _ship_package(spark)
+    _prepare(spark)
     shared, arrow_type = spark.sparkContext.broadcast(model), _arrow_schema(f"result {result_type}").types[0]
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _keep_freed_memory()
         function = build(*shared.value)
         for texts in columns:
             slices = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
@@ -109,14 +119,32 @@ def _arrow_schema(schema: str) -> pa.Schema:
 
 
 def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Batches:
+    _keep_freed_memory()
     for columns in results:
-        yield from pa.table({name: columns[name] for name in layout.names}, layout).to_batches()
+        nulls = pa.nulls(len(next(iter(columns.values()))))
+        yield from pa.table({name: columns.get(name, nulls) for name in layout.names}, layout).to_batches()
 
 
 def _as_table(results: Iterable[Columns], layout: pa.Schema) -> pa.Table:
     return pa.Table.from_batches(_as_batches(results, layout), layout)
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Let a worker reuse one batch's memory for the next, instead of returning it and faulting it in again."""
+    if platform.libc_ver()[0] == "glibc":
+        for option, limit in _HEAP_LIMITS.items():
+            ctypes.CDLL(None).mallopt(option, limit)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for work in Python tasks. It keeps any batch size that it was given."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import the library. One that was submitted as an archive has reached them already."""
     context = spark.sparkContext
