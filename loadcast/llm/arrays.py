@@ -76,6 +76,36 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of true flags, none of which crosses one of the offsets."""
+    is_joined = np.zeros(len(flags) + 1, bool)
+    is_joined[1:-1] = flags[:-1] & flags[1:]
+    is_joined[offsets] = False
+    return np.flatnonzero(flags & ~is_joined[:-1]), np.flatnonzero(flags & ~is_joined[1:]) + 1
+
+
+def is_repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    order = np.argsort(keys)
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    repeated = np.zeros(len(keys), bool)
+    repeated[order[equal]] = repeated[order[equal + 1]] = True
+    return repeated
+
+
+def is_surplus(keys: np.ndarray) -> np.ndarray:
+    """Marks all but two occurrences of each key."""
+    order = np.argsort(keys)
+    in_order, surplus = keys[order], np.zeros(len(keys), bool)
+    surplus[order[2:][in_order[2:] == in_order[:-2]]] = True
+    return surplus
+
+
+def number_rows(rows: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of a byte matrix from 0, in order of first appearance."""
+    return split_bytes(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).dictionary_encode().indices.to_numpy()
+
+
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     """For each byte, the 64-bit little-endian number that starts there, with zeros beyond the end."""
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loadcast.llm.arrays import offsets_of, ranges, scrambled, split_bytes, words_at_every_byte
+from loadcast.llm.arrays import is_repeated, number_rows, ranges, scrambled, words_at_every_byte
 
 # So many windows are hashed at once that their arrays stay in the processor's cache.
 _STRIDE = 1 << 14
@@ -44,6 +43,11 @@ class Cutter:
         """The windows in the longest piece."""
         return self.window - self.gram + 1
 
+    @property
+    def width(self) -> int:
+        """One more than the bytes in the longest piece."""
+        return self.window + self.most_windows
+
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> Pieces:
         """Pieces that hold every window of every text once. They depend on their own text alone."""
         sizes = np.diff(offsets)
@@ -57,18 +61,20 @@ class Cutter:
         start = starts[run] + ranges(np.zeros_like(starts), n_pieces) * self.most_windows
         return Pieces(text[run], start, np.minimum(ends[run] - start, self.most_windows), scrambled(anchors)[run])
 
-    def content(self, data: np.ndarray, start: np.ndarray, n_windows: np.ndarray) -> pa.Array:
-        """The bytes of each piece."""
-        longest, sizes = self.most_windows + self.window - 1, n_windows + self.window - 1
-        padded = sliding_window_view(np.concatenate([data, np.zeros(longest, np.uint8)]), longest)[start]
-        return split_bytes(padded[np.arange(longest) < sizes[:, None]], offsets_of(sizes))
+    def content(self, data: np.ndarray, pieces: Pieces) -> np.ndarray:
+        """A row for each piece: its bytes, then a one and zeros, so that only equal pieces have equal rows."""
+        rows = sliding_window_view(np.concatenate([data, np.zeros(self.width, np.uint8)]), self.width)[pieces.start]
+        last = pieces.n_windows - 1
+        rows[:, self.window :] *= np.tri(self.most_windows, k=-1, dtype=np.uint8)[last]
+        rows[np.arange(len(rows)), self.window + last] = 1
+        return rows
 
     def first_copies(self, data: np.ndarray, pieces: Pieces) -> np.ndarray:
         """For each piece, the number of the first piece of the same text with the same bytes."""
         keys = pieces.anchor + pieces.text.astype(np.uint64)
         suspects = np.flatnonzero(is_repeated(keys))
         alike = pieces.where(suspects)
-        codes = self.content(data, alike.start, alike.n_windows).dictionary_encode().indices.to_numpy()
+        codes = number_rows(self.content(data, alike))
         _, first, kind = np.unique(alike.text << 32 | codes, return_index=True, return_inverse=True)
         firsts = np.arange(len(keys))
         firsts[suspects] = suspects[first[kind]]
@@ -99,20 +105,3 @@ class Cutter:
         while step := min(covered, self.most_windows - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         return least
-
-
-def is_repeated(keys: np.ndarray) -> np.ndarray:
-    """Whether each key occurs more than once."""
-    order = np.argsort(keys)
-    equal = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated = np.zeros(len(keys), bool)
-    repeated[order[equal]] = repeated[order[equal + 1]] = True
-    return repeated
-
-
-def is_surplus(keys: np.ndarray) -> np.ndarray:
-    """Marks all but two occurrences of each key."""
-    order = np.argsort(keys)
-    in_order, surplus = keys[order], np.zeros(len(keys), bool)
-    surplus[order[2:][in_order[2:] == in_order[:-2]]] = True
-    return surplus

@@ -25,53 +25,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import (
+    is_repeated,
+    is_surplus,
     joined_bytes,
-    joined_values,
+    number_rows,
     offsets_of,
     ranges,
     run_bounds,
     split_bytes,
     split_values,
     text_slices,
+    true_runs,
 )
 from loadcast.llm.column_bwt import CollectionIndex
-from loadcast.llm.minimizers import Cutter, Pieces, is_repeated, is_surplus
+from loadcast.llm.minimizers import Cutter
+from loadcast.llm.post import MAX_DIRECT_BOXES, PARCELS, Post
 from loadcast.llm.tasks import Batches, Columns, map_batches, map_cogroups, map_groups, parts, stored
-from loadcast.llm.windows import (
-    BUNDLE,
-    bundled,
-    covered,
-    lots,
-    mask,
-    parts_of,
-    placed,
-    runs_of,
-    sent_home,
-    unbundled,
-    with_home,
-)
+from loadcast.llm.windows import RUN, covered, home_address, lots, mask, parts_of, placed, runs_of, with_home
 from loadcast.operators.merge import union_all
 from loadcast.sources.scratch import free_all_but, frees_scratch, scratch_folder
 
 MIN_BYTES = 50
 
 # Bounds what is collected and sent to tasks. An anchor that misses the list has at most this share of the pieces.
-MAX_CROWDED_ANCHORS = 1 << 20
+MAX_CROWDED_ANCHORS = 1 << 18
 
 _PROBES_AT_LIMIT = 32
 _ROW_BYTES = 64
-_PIECES = "text array<binary>, anchor array<int>, spread array<boolean>"
+_SLICE_BYTES = 1 << 21
 _STRETCHES = "doc_id long, text_key int, start int, text binary"
+_ANCHOR = ("anchor", "<u4")
 
 
 @dataclass(frozen=True)
 class Portions:
     """How much a task holds at once. No result depends on these."""
 
-    text_bytes: int = 1 << 22
-    anchors: int = 1 << 19
-    pieces: int = 1 << 17
+    text_bytes: int = 1 << 21
+    anchors: int = 1 << 18
+    pieces: int = 1 << 16
     pieces_of_one_anchor: int = 1 << 13
+    indexed_strings: int = 1 << 13
+    direct_boxes: int = MAX_DIRECT_BOXES
 
 
 @frees_scratch
@@ -93,50 +88,51 @@ def remove_repeats(
     cutter = Cutter(min_bytes, gram=half - half % 8 or half or 1)
     others = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), others.alias("others"))
-    n_bytes = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-    n_homes = parts(n_bytes, portions.text_bytes)
-    texts = with_home(texts, n_homes)
+    n_bytes = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    home = Post(RUN, parts(n_bytes, portions.text_bytes), portions.direct_boxes)
+    texts = with_home(texts, home.n_boxes)
     known = texts.dropna(subset=["doc_id", "text"]).drop("others").withColumn("start", F.lit(0))
 
-    suspects = stored(_with_shared_anchor(known, cutter, parts(_n_pieces(n_bytes, cutter), portions.anchors), n_homes))
-    stretches = stored(map_cogroups(known, suspects, "home", partial(_stretches, cutter), _STRETCHES))
+    suspects = stored(_with_shared_anchor(known, n_bytes, cutter, portions, home))
+    stretches = stored(map_cogroups(known, suspects, "box", partial(_stretches, cutter, home), _STRETCHES))
     free_all_but(stretches)
-    repeated = union_all(list(_repeated_windows(stretches, cutter, portions, n_homes)))
+    repeated = home.deliver(union_all(_repeated_windows(stretches, cutter, portions, home)))
 
     schema = f"""doc_id long, kept binary, removed array<struct<start: long, end: long>>,
         {texts.select("others").schema.toNullable().toDDL()}"""
-    return map_cogroups(texts, repeated, "home", partial(_cut_out, cutter, whole_characters), schema)
+    return map_cogroups(texts, repeated, "box", partial(_cut_out, cutter, home, whole_characters), schema)
 
 
-def _with_shared_anchor(texts: DataFrame, cutter: Cutter, n_buckets: int, n_homes: int) -> DataFrame:
-    """The windows of all pieces whose anchor another piece has too, by the ``home`` of their document.
+def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions: Portions, home: Post) -> DataFrame:
+    """The windows of all pieces whose anchor another piece has too, delivered to their documents.
 
     A piece that its own document repeats is sent once; :func:`_cut_out` treats the copies alike.
-    Of an anchor that is frequent in a batch, two pieces go to its bucket and the rest anywhere.
+    Of an anchor that is frequent in a batch, two pieces go to its box and the rest anywhere.
     """
+    n_pieces = 2 * n_bytes // (cutter.most_windows + 1)
+    post = Post((*RUN, ("surplus", "?"), _ANCHOR), parts(n_pieces, portions.anchors), portions.direct_boxes)
 
     def deal(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, Portions.text_bytes):
+        for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = joined_bytes(batch["text"])
             pieces = cutter.cut(data, offsets)
             pieces = pieces.where(cutter.first_copies(data, pieces) == np.arange(len(pieces.start)))
-            windows, surplus = runs_of(batch, offsets, pieces), is_surplus(pieces.anchor)
-            buckets = np.where(surplus, lots(windows), pieces.anchor) % np.uint64(n_buckets)
-            yield bundled("bucket", buckets, {**windows, "anchor": pieces.anchor.view(np.int64), "surplus": surplus})
+            runs, surplus = runs_of(batch, offsets, pieces), is_surplus(pieces.anchor)
+            addresses = np.where(surplus, lots(runs), pieces.anchor)
+            yield post.send(addresses, {**runs, "surplus": surplus, "anchor": pieces.anchor >> 32})
 
-    def sift(bucket: pa.Table) -> Iterator[Columns]:
-        found = unbundled(bucket)
-        shared = found["surplus"] | is_repeated(found["anchor"])
-        yield sent_home({name: column[shared] for name, column in found.items()}, n_homes)
+    def sift(parcels: pa.Table) -> Iterator[Columns]:
+        runs = post.open(parcels)
+        shared = runs.compress(runs["surplus"] | is_repeated(runs["anchor"].copy()))
+        yield home.send(home_address(shared), shared)
 
-    dealt = map_batches(texts, deal, f"bucket long, {BUNDLE}, anchor array<long>, surplus array<boolean>")
-    return map_groups(dealt, "bucket", sift, f"home long, {BUNDLE}")
+    return home.deliver(map_groups(post.deliver(map_batches(texts, deal, PARCELS)), "box", sift, PARCELS))
 
 
-def _stretches(cutter: Cutter, texts: pa.Table, suspects: pa.Table) -> Iterator[Columns]:
+def _stretches(cutter: Cutter, home: Post, texts: pa.Table, suspects: pa.Table) -> Iterator[Columns]:
     """The runs of bytes under suspect windows."""
     data, offsets = joined_bytes(texts["text"])
-    text, start, end = covered(*placed(suspects, texts, offsets), cutter.window, offsets)
+    text, start, end = covered(*placed(home.open(suspects), texts, offsets), cutter.window, offsets)
     yield {
         "doc_id": texts["doc_id"].take(text),
         "text_key": texts["text_key"].take(text),
@@ -145,21 +141,21 @@ def _stretches(cutter: Cutter, texts: pa.Table, suspects: pa.Table) -> Iterator[
     }
 
 
-def _repeated_windows(stretches: DataFrame, cutter: Cutter, portions: Portions, n_homes: int) -> Iterator[DataFrame]:
+def _repeated_windows(stretches: DataFrame, cutter: Cutter, portions: Portions, home: Post) -> Iterator[DataFrame]:
     """The windows that an earlier document has too, from one meeting of the undecided ones after the other."""
     workspace = scratch_folder(stretches.sparkSession, "columns")
     while True:
         n_pieces, spread = _census(stretches, cutter, portions.pieces_of_one_anchor)
-        deal = partial(_deal_pieces, cutter, parts(n_pieces, portions.pieces), spread)
-        dealt = map_batches(stretches, deal, f"bucket long, {BUNDLE}, {_PIECES}")
-        compare = partial(_compare_pieces, cutter, workspace.uri, n_homes)
-        found = stored(map_groups(dealt, "bucket", compare, f"home long, {BUNDLE}, text array<binary>"))
-        yield found.where(F.isnull("text")).drop("text")
+        fields = (*RUN, ("spread", "?"), _ANCHOR, ("content", "u1", cutter.width))
+        post = Post(fields, parts(n_pieces, portions.pieces), portions.direct_boxes)
+        dealt = post.deliver(map_batches(stretches, partial(_deal_pieces, cutter, post, spread), PARCELS))
+        compare = partial(_compare_pieces, cutter, post, home, portions.indexed_strings, workspace.uri)
+        found = stored(map_groups(dealt, "box", compare, f"{PARCELS}, {_STRETCHES}"))
+        yield found.select("box", "parcel").dropna()
         if spread.num_rows == 0:
-            return workspace.discard()
-        undecided = found.where(F.isnotnull("text"))
-        stretches = undecided.select(F.inline(F.arrays_zip("doc_id", "text_key", "start", "text")))
-        cutter = Cutter(cutter.window, gram=cutter.window)
+            break
+        stretches, cutter = found.drop("box", "parcel").dropna(), Cutter(cutter.window, gram=cutter.window)
+    workspace.discard()
 
 
 def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.Table]:
@@ -167,11 +163,10 @@ def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.T
     one_in = max(1, crowd // _PROBES_AT_LIMIT)
 
     def probe(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, Portions.text_bytes):
+        for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = joined_bytes(batch["text"])
             pieces = cutter.cut(data, offsets)
-            drawn = lots(runs_of(batch, offsets, pieces)) % np.uint64(one_in) == 0
-            yield {"anchor": pieces.anchor[drawn].view(np.int64)}
+            yield {"anchor": pieces.anchor[lots(runs_of(batch, offsets, pieces)) % one_in == 0].view(np.int64)}
 
     probes = stored(map_batches(stretches, probe, "anchor long"))
     ways = probes.groupBy("anchor").agg(F.ceil(F.count("*") * one_in / max(crowd, 2)).alias("ways"))
@@ -179,74 +174,65 @@ def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.T
     return probes.count() * one_in, crowded.toArrow()
 
 
-def _deal_pieces(cutter: Cutter, n_buckets: int, spread: pa.Table, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, Portions.text_bytes // 2):
+def _deal_pieces(cutter: Cutter, post: Post, spread: pa.Table, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches, _SLICE_BYTES):
         data, offsets = joined_bytes(batch["text"])
         pieces = cutter.cut(data, offsets)
-        windows = runs_of(batch, offsets, pieces)
+        runs = runs_of(batch, offsets, pieces)
         listed = pc.index_in(pieces.anchor.view(np.int64), spread["anchor"])
         ways = spread["ways"].take(listed).fill_null(1).to_numpy().astype(np.uint64)
-        buckets = (pieces.anchor + lots(windows) % ways) % np.uint64(n_buckets)
-        content = cutter.content(data, pieces.start, pieces.n_windows)
-        anchors = (pieces.anchor >> np.uint64(32)).astype(np.int32)
-        yield bundled("bucket", buckets, {**windows, "text": content, "anchor": anchors, "spread": ways > 1})
-
-
-def _compare_pieces(cutter: Cutter, workspace: str, n_homes: int, bucket: pa.Table) -> Iterator[Columns]:
-    """A collection's repeated windows, and with their ``text`` those that may have equals in other collections."""
-    pieces = unbundled(bucket.drop_columns("text"))
-    distinct = joined_values(bucket["text"])[0].dictionary_encode()
-    string, (data, offsets) = distinct.indices.to_numpy(), joined_bytes(distinct.dictionary)
-    first_holders, anchors = np.full(len(offsets) - 1, np.iinfo(np.int64).max), np.empty(len(offsets) - 1, np.int32)
-    np.minimum.at(first_holders, string, pieces["doc_id"])
-    anchors[string] = pieces["anchor"]
-
-    # Equal pieces are one string of the collection. A string that has its anchor to itself has no
-    # window in common with another, so the index would learn nothing from it.
-    earliest = np.repeat(first_holders[:, None], cutter.most_windows, axis=1)
-    indexed = np.flatnonzero(is_repeated(anchors))
-    if len(indexed):
-        holder, place, first = _shared_windows(distinct.dictionary.take(indexed), first_holders[indexed], cutter, workspace)
-        earliest[indexed[holder], place] = first
-
-    is_window = np.arange(cutter.most_windows) < pieces["n_windows"][:, None]
-    is_later = np.column_stack([column[string] < pieces["doc_id"] for column in earliest.T])
+        details = {"spread": ways > 1, "anchor": pieces.anchor >> 32, "content": cutter.content(data, pieces)}
+        yield post.send(pieces.anchor + lots(runs) % ways, {**runs, **details})
+
+
+def _compare_pieces(
+    cutter: Cutter, post: Post, home: Post, indexed_strings: int, workspace: str, parcels: pa.Table
+) -> Iterator[Columns]:
+    """Sends a box's repeated windows home. Those that may have equals in other boxes become stretches again."""
+    pieces = post.open(parcels)
+    string = number_rows(pieces["content"])
+    example, first_holder = np.empty(string.max() + 1, np.intp), np.full(string.max() + 1, np.iinfo(np.int64).max)
+    example[string] = np.arange(len(pieces))
+    np.minimum.at(first_holder, string, pieces["doc_id"].copy())
+
+    # Equal pieces are one string of a collection. A string that has its anchor to itself has no
+    # window in common with another, so an index would learn nothing from it.
+    earliest, anchors = np.repeat(first_holder[:, None], cutter.most_windows, axis=1), pieces["anchor"][example]
+    related = np.flatnonzero(is_repeated(anchors))
+    collection = anchors[related] % parts(len(related), indexed_strings)
+    for members in (related[collection == number] for number in np.unique(collection)):
+        with CollectionIndex(pieces["content"][example[members], :-1], workspace) as index:
+            member, place, kind = index.repeats(cutter.window)
+        is_window = place < pieces["n_windows"][example[members[member]]]
+        holder, place, bounds = members[member[is_window]], place[is_window], run_bounds(kind[is_window])
+        earliest[holder, place] = np.repeat(np.minimum.reduceat(first_holder[holder], bounds[:-1]), np.diff(bounds))
+
+    is_window = np.tri(cutter.most_windows, dtype=bool)[pieces["n_windows"] - 1]
+    is_later = earliest[string] < pieces["doc_id"][:, None]
     piece, edge = np.nonzero(np.diff(is_window & is_later, prepend=False, append=False))
-    repeated = sent_home(parts_of(pieces, piece[::2], edge[::2], edge[1::2] - edge[::2]), n_homes)
-    yield {**repeated, "text": pa.nulls(len(repeated["home"]))}
+    repeated = parts_of(pieces, piece[::2], edge[::2], edge[1::2] - edge[::2])
+    yield home.send(home_address(repeated), repeated)
 
     piece, place = np.nonzero(is_window & ~is_later & pieces["spread"][:, None])
-    undecided = parts_of(pieces, piece, place, np.ones_like(place))
-    content = cutter.content(data, offsets[string[piece]] + place, undecided["n_windows"])
-    yield sent_home({**undecided, "text": content}, n_homes)
-
-
-def _shared_windows(
-    strings: pa.Array, doc_ids: np.ndarray, cutter: Cutter, workspace: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window that occurs twice in the strings: its string, its place there, and the earliest document with it."""
-    data, offsets = joined_bytes(strings)
-    sizes = np.diff(offsets)
-    # Strings are aligned at their ends, and whatever lies before the shorter ones pads them.
-    aligned = sliding_window_view(np.concatenate([np.zeros(sizes.max(), np.uint8), data]), sizes.max())[offsets[1:]]
-    with CollectionIndex(aligned, workspace) as index:
-        holder, column, kind = index.repeats(cutter.window)
-    place = column - (sizes.max() - sizes[holder])
-    holder, place, bounds = holder[place >= 0], place[place >= 0], run_bounds(kind[place >= 0])
-    return holder, place, np.repeat(np.minimum.reduceat(doc_ids[holder], bounds[:-1]), np.diff(bounds))
-
-
-def _cut_out(cutter: Cutter, whole_characters: bool, texts: pa.Table, repeated: pa.Table) -> Iterator[Columns]:
+    windows = sliding_window_view(pieces["content"], cutter.window, axis=1)[piece, place]
+    text = split_bytes(windows.ravel(), np.arange(len(piece) + 1) * cutter.window)
+    yield {**parts_of(pieces, piece, place, np.ones_like(place)), "text": text}
+
+
+def _cut_out(
+    cutter: Cutter, home: Post, whole_characters: bool, texts: pa.Table, repeated: pa.Table
+) -> Iterator[Columns]:
     data, offsets = joined_bytes(texts["text"].fill_null(b""))
-    is_repeat = mask(*covered(*placed(repeated, texts, offsets), 1, offsets)[1:], len(data))
+    start, n_windows = placed(home.open(repeated), texts, offsets)
+    is_repeat = mask(start, start + n_windows, len(data))
     pieces = cutter.cut(data, offsets)
     originals = pieces.start[cutter.first_copies(data, pieces)]
     is_copy = originals != pieces.start
     sizes = pieces.n_windows[is_copy]
     is_repeat[ranges(pieces.start[is_copy], sizes)] = is_repeat[ranges(originals[is_copy], sizes)]
 
-    edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
-    text, start, end = covered(edges[::2], edges[1::2] - edges[::2], cutter.window, offsets)
+    start, end = true_runs(is_repeat, offsets)
+    text, start, end = covered(start, end - start, cutter.window, offsets)
     if whole_characters:
         start, end = _widened(data, start, end, offsets[text], offsets[text + 1])
         text, start, end = covered(start, end - start, 1, offsets)
@@ -269,7 +255,3 @@ def _widened(
         start = start - ((start > floor) & (data[start] >> 6 == 0b10))
         end = end + ((end < ceiling) & (data.take(end, mode="clip") >> 6 == 0b10))
     return start, end
-
-
-def _n_pieces(n_bytes: int | None, cutter: Cutter) -> int:
-    return 2 * (n_bytes or 0) // (cutter.most_windows + 1)

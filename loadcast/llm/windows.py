@@ -1,48 +1,33 @@
-"""Runs of byte windows on their way between tasks, and back to the documents that they lie in.
+"""Runs of byte windows, and finding their place in the documents again.
 
 A run names its document by ``doc_id`` and ``text_key``, a hash that tells rows with the same id
-apart, and has a ``start`` and ``n_windows``. Documents are gathered in numbered homes of bounded
-size. There are hundreds of runs to a document, so those of one batch travel in bundles: one row
-of arrays for each destination.
+apart, and has a ``start`` and ``n_windows``.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.arrays import joined_values, ranges, run_bounds, scrambled, split_values
+from loadcast.llm.arrays import ranges, scrambled
 from loadcast.llm.minimizers import Pieces
-from loadcast.llm.tasks import Columns
 
-Runs = dict[str, np.ndarray]
+Runs = Mapping[str, np.ndarray] | np.ndarray
 
-BUNDLE = "doc_id array<long>, text_key array<int>, start array<int>, n_windows array<short>"
+RUN = (("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("n_windows", "<i2"))
 
 
 def with_home(texts: DataFrame, n_homes: int) -> DataFrame:
-    """Add the ``text_key`` and the ``home`` to which :func:`sent_home` addresses a document's runs."""
+    """Add each document's ``text_key``, and the ``box`` that the :func:`home_address` of its runs leads to."""
     keyed = texts.withColumn("text_key", F.hash("text"))
-    return keyed.withColumn("home", F.pmod(F.expr("coalesce(doc_id, 0) ^ text_key"), F.lit(n_homes)))
-
-
-def sent_home(runs: Columns, n_homes: int) -> Columns:
-    """The runs in bundles by the ``home`` of their documents."""
-    return bundled("home", (runs["doc_id"] ^ runs["text_key"]) % n_homes, runs)
-
-
-def bundled(name: str, destinations: np.ndarray, runs: Columns) -> Columns:
-    """One row for each destination, which is in the column ``name``, with an array for each column of ``runs``."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-    bounds = run_bounds(destinations[order])
-    arrays = {column: split_values(values.take(order), bounds) for column, values in runs.items()}
-    return {name: destinations[order[bounds[:-1]]].astype(np.int64), **arrays}
+    return keyed.withColumn("box", F.pmod(F.expr("coalesce(doc_id, 0) ^ text_key"), F.lit(n_homes)))
 
 
-def unbundled(bundles: pa.Table) -> Runs:
-    """The runs of all these bundles."""
-    arrays = [column.name for column in bundles.schema if pa.types.is_list(column.type)]
-    return {name: joined_values(bundles[name])[0].to_numpy(zero_copy_only=False) for name in arrays}
+def home_address(runs: Runs) -> np.ndarray:
+    """Where to send runs so that they meet their documents."""
+    return runs["doc_id"] ^ runs["text_key"]
 
 
 def runs_of(texts: pa.RecordBatch, offsets: np.ndarray, pieces: Pieces) -> Runs:
@@ -67,9 +52,8 @@ def lots(runs: Runs) -> np.ndarray:
     return scrambled(scrambled(runs["doc_id"]) + runs["start"].astype(np.uint64))
 
 
-def placed(bundles: pa.Table, texts: pa.Table, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def placed(runs: Runs, texts: pa.Table, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs that reached a home, in order: where each starts among the joined ``texts``, and its windows."""
-    runs = unbundled(bundles)
     rows = np.flatnonzero(texts["doc_id"].is_valid().to_numpy())
     keys = _owner_keys(texts["doc_id"].drop_null().to_numpy(), texts["text_key"].to_numpy()[rows])
     rows, keys = rows[np.argsort(keys)], np.sort(keys)
