@@ -23,6 +23,9 @@ MIN_MARGIN = 0.01
 
 # A long text would soon be its own best dictionary, so it is compressed in short parts.
 _PART_BYTES = 2048
+# This tail makes even a few words worth compressing, which would otherwise be stored as they are.
+_TAIL = bytes(32)
+_SETTINGS = {"level": 6, "min_match": 4, "search_log": 2, "source_size": _PART_BYTES}
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.whitespace)
 _TO_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -47,16 +50,18 @@ class LanguageModel:
         slack = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
         excerpt = F.substr("text", F.pmod(F.hash("text"), slack + 1) + 1, F.lit(EXCERPT_CHARACTERS))
         excerpts = documents.select("doc_id", "lang", excerpt.cast("binary").alias("text"))
-        samples = defaultdict(dict)
+        samples, last_lots = defaultdict(dict), {}
         for row in sample_per_class(excerpts, "lang", documents_per_language).collect():
             if words := _letters(row.text or b"").split():
                 samples[row.lang][b" ".join(dict.fromkeys(words))] = None
-        return cls({lang: b" ".join(samples[lang])[:dictionary_bytes] for lang in sorted(samples)})
+                last_lots[row.lang] = row.lot
+        commonest_first = sorted(samples, key=lambda lang: (last_lots[lang] / len(samples[lang]), lang))
+        return cls({lang: b" ".join(samples[lang])[:dictionary_bytes] for lang in commonest_first})
 
     def judge(self, text: Column, min_margin: float = MIN_MARGIN) -> Column:
         """A struct of ``lang_pred``, ``score``, ``margin`` and ``accepted`` for the whole text.
 
-        The language is the one under which the text is smallest; on a tie the first by name.
+        The language is the one under which the text is smallest; on a tie the commoner one.
         ``margin`` is the share of bytes that it saves over the runner-up, and below ``min_margin``
         the text is not accepted. ``score`` grows with the margin from 0 to 1.
 
@@ -72,7 +77,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: f
 
     Repeated rows and rows without id are judged like any other, and other columns are ignored.
     """
-    return documents.select("doc_id", model.judge(F.col("text"), min_margin).alias("verdict")).select("doc_id", "verdict.*")
+    judged = documents.select("doc_id", model.judge(F.col("text"), min_margin).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 class _Judge:
@@ -91,13 +97,12 @@ class _Judge:
         sizes = [sum(len(compressor.compress(part)) for part in _parts(letters)) for compressor in self._compressors]
         smallest, runner_up, *_ = sorted([*sizes, np.inf])
         margin = 1 - smallest / runner_up
-        return self._languages[sizes.index(smallest)], 1 - 0.5 ** (margin / MIN_MARGIN), margin, margin >= self._min_margin
+        score = margin / (margin + MIN_MARGIN)
+        return self._languages[sizes.index(smallest)], score, margin, margin >= self._min_margin
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=_PART_BYTES, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS
-    )
+    settings = zstandard.ZstdCompressionParameters.from_level(**_SETTINGS, dict_size=DICTIONARY_BYTES)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -110,4 +115,4 @@ def _letters(text: bytes) -> bytes:
 
 
 def _parts(letters: bytes) -> Iterator[bytes]:
-    return (letters[start : start + _PART_BYTES] for start in range(0, len(letters), _PART_BYTES))
+    return (letters[start : start + _PART_BYTES] + _TAIL for start in range(0, len(letters), _PART_BYTES))
