@@ -18,10 +18,10 @@ _TEMPERATURES = np.geomspace(0.25, 16, 97)
 
 @dataclass(frozen=True)
 class Network:
-    """Standardizes features, applies one rectified hidden layer, and divides the logit by ``temperature``."""
+    """Centres and scales features, applies one rectified hidden layer, and divides the logit by ``temperature``."""
 
     centre: np.ndarray
-    scale: np.ndarray
+    scale: float
     weights: list[np.ndarray]
     temperature: float = 1.0
 
@@ -59,9 +59,10 @@ class Network:
         first_layer = draws.standard_normal((width, HIDDEN_UNITS)) / np.sqrt(width)
         weights = [first_layer, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), np.array([prior])]
         if len(np.unique(labels)) < 2:
-            return cls(np.zeros(width), np.ones(width), weights)
+            return cls(np.zeros(width), 1.0, weights)
 
-        centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+        # One scale serves all features, so that those which barely vary aren't blown up into noise.
+        centre, scale = features.mean(axis=0), float(np.sqrt(features.var(axis=0).mean())) or 1.0
         moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in weights]
         for step in range(1, _STEPS + 1):
             rows = draws.integers(len(labels), size=_BATCH_ROWS)
@@ -75,9 +76,14 @@ class Network:
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits that gives the least cross entropy."""
-    against = np.where(labels == 1, -logits, logits)
-    return float(min(_TEMPERATURES, key=lambda temperature: np.logaddexp(0, against / temperature).sum()))
+    """The divisor of the logits that gives the least cross entropy.
+
+    Labels are smoothed as Platt does, so that a few rows without an error don't pass for certainty.
+    """
+    n_ones = labels.sum()
+    targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (len(labels) - n_ones + 2))
+    losses = [(np.logaddexp(0, logits / heat) - targets * logits / heat).sum() for heat in _TEMPERATURES]
+    return float(_TEMPERATURES[np.argmin(losses)])
 
 
 def _forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.arrays import joined_bytes, scrambled, text_slices, words_at_every_byte
+from loadcast.llm.arrays import joined_bytes, scrambled, text_slices, true_runs, words_at_every_byte
 from loadcast.llm.tasks import Batches, Columns, map_batches, utf8
 
 SLOTS = 1 << 15
 WIDTH = 64
 REACH = 2
-N_FEATURES = 2 * WIDTH + 3
+N_FEATURES = WIDTH + REACH + 2
 
 _SIGNS_PER_CODE = 2
 _SLICE_BYTES = 1 << 19
@@ -76,39 +76,38 @@ class WordVectors:
         return cls(_unit(_unit(own) + _unit(contexts - contexts @ average.T * average)).astype(np.float32))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean and spread of its word vectors, the mean's length, and the likeness of near words.
+        """For each text, the mean of its word vectors and how alike they are.
 
-        A text without words has all zeros.
+        After the mean come the mean cosines of all pairs of words, of neighbours and of words two
+        apart, and last the mean's standard error. A text without words has all zeros.
         """
         slots, offsets = word_slots(texts)
-        features = np.zeros((len(texts), N_FEATURES))
-        for row, (first, end) in zip(features, pairwise(offsets.tolist()), strict=True):
+        sums, near = np.zeros((len(texts), WIDTH)), np.zeros((len(texts), REACH))
+        gaps, n_words = np.arange(1, REACH + 1), np.diff(offsets)[:, None]
+        for text, (first, end) in enumerate(pairwise(offsets.tolist())):
             for start in range(first, end, _WORDS_AT_ONCE):
-                reached = self.table[slots[start : min(start + _WORDS_AT_ONCE + 2, end)]]
-                vectors = reached[:_WORDS_AT_ONCE]
-                row[:WIDTH] += np.einsum("wa->a", vectors)
-                row[WIDTH : 2 * WIDTH] += np.einsum("wa,wa->a", vectors, vectors)
-                for gap in (1, 2):
-                    later = reached[gap : _WORDS_AT_ONCE + gap]
-                    row[-gap] += np.vdot(vectors[: len(later)], later)
-        features /= np.maximum(np.diff(offsets), 1)[:, None]
-        means, squares = features[:, :WIDTH], features[:, WIDTH : 2 * WIDTH]
-        squares[:] = np.sqrt(np.maximum(squares - means**2, 0))
-        features[:, 2 * WIDTH] = np.linalg.norm(means, axis=1)
-        return features.astype(np.float32)
+                vectors = self.table[slots[start : min(start + _WORDS_AT_ONCE + REACH, end)]]
+                sums[text] += np.einsum("wa->a", vectors[:_WORDS_AT_ONCE])
+                for gap in gaps:
+                    later = vectors[gap : _WORDS_AT_ONCE + gap]
+                    near[text, gap - 1] += np.vdot(vectors[: len(later)], later)
+        all_pairs = (sums**2).sum(axis=1, keepdims=True) - n_words
+        totals = [
+            (sums, n_words),
+            (all_pairs, n_words * (n_words - 1)),
+            (near, n_words - gaps),
+            (n_words**0.5, n_words),
+        ]
+        return np.hstack([total / np.maximum(count, 1) for total, count in totals], dtype=np.float32)
 
 
 def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The slot of each word of the texts, and the offset of each text's words followed by the total."""
     data, offsets = joined_bytes(texts)
-    in_word = ~_IS_SPACE[data]
-    is_joined = np.zeros(len(data) + 1, bool)
-    is_joined[1:-1] = in_word[:-1] & in_word[1:]
-    is_joined[offsets] = False
-    first, last = np.flatnonzero(in_word & ~is_joined[:-1]), np.flatnonzero(in_word & ~is_joined[1:])
+    first, end = true_runs(~_IS_SPACE[data], offsets)
 
     # The spelling is hashed from eight bytes at either end, which is all of nearly every word.
-    sizes, chunks = last - first + 1, words_at_every_byte(data)
+    last, sizes, chunks = end - 1, end - first, words_at_every_byte(data)
     unused_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
     spelling = scrambled(scrambled(chunks[first] << unused_bits) + (chunks[np.maximum(last - 7, first)] << unused_bits))
     shape = _OPENING[data[first]] << 4 | _CLOSING[data[last]] << 2 | np.minimum((sizes + 2) // 4, 3)
