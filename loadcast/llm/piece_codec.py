@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from loadcast.llm.arrays import joined_bytes, joined_values, split_bytes, split_values, text_slices
+from loadcast.llm.arrays import joined_bytes, joined_values, offsets_of, split_bytes, split_values, text_slices
 from loadcast.llm.piece_model import MARKER, Kind, PieceModel
 from loadcast.llm.tasks import Batches, Columns, map_batches
 from loadcast.llm.vocabularies import Vocabulary, valid_text
@@ -31,12 +31,16 @@ class PieceCodec:
         surfaces = model.surfaces()
         # The second half of the table serves a text's first piece, whose marker is the dummy prefix.
         strips = model.dummy_prefix or model.squeeze_spaces
-        opening = [text[strips and piece.text.startswith(MARKER) :] for text, piece in zip(surfaces, model.pieces, strict=True)]
+        opening = [
+            text[strips and piece.text.startswith(MARKER) :] for text, piece in zip(surfaces, model.pieces, strict=True)
+        ]
         self._surfaces = pa.array(surfaces + opening, pa.binary())
         self._sizes = np.array(list(map(len, surfaces)), np.int16)
+        self._bare_marker = next((number for number, piece in enumerate(model.pieces) if piece.text == MARKER), -1)
         self._words = None
         if model.byte_fallback and not (model.is_unigram or model.character_map or model.squeeze_spaces):
-            model, self._words = replace(model, dummy_prefix=False), WordCache(self._tokenize, self._sizes, _cuts(model))
+            self._words = WordCache(self._tokenize, self._sizes, _cuts(model))
+            model = replace(model, dummy_prefix=False)
         self._tokenizer = model.tokenizer()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -55,6 +59,9 @@ class PieceCodec:
         ids = ids.fill_null(-1).to_numpy()
         is_shown = (ids >= 0) & (ids < len(self._sizes))
         is_shown[is_shown] = self._sizes[ids[is_shown]] > 0
+        if self._model.squeeze_spaces:
+            words_so_far = offsets_of(is_shown & (ids != self._bare_marker))
+            is_shown &= words_so_far[1:] > np.repeat(words_so_far[offsets[:-1]], np.diff(offsets))
         ids, offsets = ids[is_shown], offsets - np.searchsorted(np.flatnonzero(~is_shown), offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._sizes)
         data, starts = joined_bytes(self._surfaces.take(ids))
@@ -63,8 +70,8 @@ class PieceCodec:
     def verify(self, texts: pa.Array, id_lists: pa.Array) -> list[bool]:
         """Whether the sentencepiece library gives each whole text the same ids."""
         ids, offsets = joined_values(id_lists)
-        expected = self._original.encode(texts.to_pylist(), num_threads=1)
-        return [ours.tolist() == theirs for ours, theirs in zip(np.split(ids.to_numpy(), offsets[1:-1]), expected, strict=True)]
+        expected = self._original.encode_as_numpy(texts.to_pylist(), num_threads=1)
+        return list(map(np.array_equal, np.split(ids.to_numpy(), offsets[1:-1]), expected))
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

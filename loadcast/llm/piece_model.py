@@ -66,7 +66,9 @@ class PieceModel:
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
         return cls(
             pieces=[
-                Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), Kind(entry.get(_KIND, 1)))
+                Piece(
+                    entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), Kind(entry.get(_KIND, 1))
+                )
                 for entry in entries
             ],
             is_unigram=algorithm == _UNIGRAM,
@@ -93,23 +95,27 @@ class PieceModel:
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+            steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(" "))
         tokenizer.normalizer = normalizers.Sequence(steps)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        splitters = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            # A text that spells out the name of a byte piece must not be taken for that byte.
+            splitters.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splitters)
         return tokenizer
 
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        """Texts must not match the names of reserved pieces. No marked text holds a space, and no path takes the low score."""
+        """Reserved pieces get a space in their names, which no marked text can match."""
         scores = [piece.score for piece in self.pieces if piece.kind == Kind.NORMAL]
         entries = []
         for text, score, kind in self.pieces:
             if kind == Kind.BYTE:
-                score = len(text) * (min(scores) - 10)
+                score = min(scores)
             elif kind == Kind.USER_DEFINED:
                 score = len(text) * max(*scores, 0) - 0.1
             elif kind != Kind.NORMAL:
