@@ -105,8 +105,8 @@ def top_inner_products(
     own_group = F.pmod(F.xxhash64(F.floor(F.col("vec_id") / block_rows)), F.lit(candidate_groups))
     offered = candidates.withColumns({"is_query": F.lit(False), "column": own_group})
     asked = queries.withColumns({"is_query": F.lit(True), "row": F.pmod(F.xxhash64("vec_id"), F.lit(query_groups))})
-    cells = offered.withColumn("row", _each(query_groups)).unionByName(asked.withColumn("column", _each(candidate_groups)))
-    cells = cells.select(
+    offered, asked = offered.withColumn("row", _each(query_groups)), asked.withColumn("column", _each(candidate_groups))
+    cells = offered.unionByName(asked).select(
         (F.col("row") * candidate_groups + F.col("column")).alias("cell"), "is_query", "vec_id", "embedding"
     )
     schema = "query_id long, vec_id long, score long"

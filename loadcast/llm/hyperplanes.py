@@ -68,8 +68,8 @@ def group_similar_vectors(
     """
     vector = F.col("embedding").cast("array<double>")
     can_link = F.isnotnull("label") & is_sound(vector) & (largest_magnitude(vector) > 0)
-    digest = F.unhex(F.sha2(F.to_json(F.struct("label", vector.alias("vector"))), 256))
-    rows = stored(embeddings.select("vec_id", "label", vector.alias("vector"), F.when(can_link, digest).alias("digest")))
+    digest = F.when(can_link, F.unhex(F.sha2(F.to_json(F.struct("label", vector.alias("vector"))), 256)))
+    rows = stored(embeddings.select("vec_id", "label", vector.alias("vector"), digest.alias("digest")))
 
     tables = HashTables.sized(rows.count(), min_cosine, miss_rate, seed)
     nodes = stored(_hashed(rows.dropna(subset="digest"), tables))

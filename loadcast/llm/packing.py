@@ -99,7 +99,8 @@ def byte_level_encoder(definition: bytes) -> WordCache:
     """
     tokenizer = Tokenizer.from_buffer(definition)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+    splits_plainly = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not splits_plainly:
         raise ValueError("the tokenizer must be a plain byte-level one")
     can_cut = np.zeros((256, 256), bool)
     can_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True

@@ -61,7 +61,8 @@ def write_shards(rows: DataFrame, assignment: DataFrame, folder: str) -> None:
 
     Their own columns ``shard`` and ``slot``, if any, are replaced.
     """
-    placed = lookup(rows.drop("shard", "slot"), assignment.select("doc_id", "shard", "slot"), "doc_id", match_nulls=True)
+    places = assignment.select("doc_id", "shard", "slot")
+    placed = lookup(rows.drop("shard", "slot"), places, "doc_id", match_nulls=True)
     placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
