@@ -1,11 +1,14 @@
 """General column expressions that Spark lacks or defines differently."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Turns a text into the form in which it is compared.
+MatchKey = Callable[[Column | str], Column]
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""

@@ -1,11 +1,12 @@
 """Landing delivered CSV files in the feed table."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.sources.paths import SharedPath
+from loadcast.sources.paths import as_pattern, data_files
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize, scratch_scope
 from loadcast.sources.tables import ENROLLMENTS, Table
@@ -22,10 +23,11 @@ CSV_FORMAT = {
 }
 
 QUARANTINED_RECORDS = Table("quarantined_records", "source_file string, raw_record string")
+LOADED_FILES = Table("loaded_files", "path string, length bigint, modified bigint")
 
 
-def parse_delivery(spark: SparkSession, delivery: str) -> DataFrame:
-    """The records of a folder of files, with ``source_file``, and ``raw_record`` where one doesn't parse.
+def parse_delivery(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The records of the files, with ``source_file``, and ``raw_record`` where one doesn't parse.
 
     Values may hold line breaks, so each file is read by one task: deliver many moderate files.
     A file whose header names other columns fails the read.
@@ -35,7 +37,7 @@ def parse_delivery(spark: SparkSession, delivery: str) -> DataFrame:
         .options(**CSV_FORMAT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="raw_record")
         # Spark reads both an empty field and this text as null. The default would swallow "" too.
         .option("nullValue", uuid4().hex)
-        .csv(delivery)
+        .csv(list(map(as_pattern, files)))
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
 
@@ -44,16 +46,18 @@ def load_feed_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Append a folder of enrollment files to the feed in ``output``, and return the whole feed.
 
     A record with any value that doesn't parse goes to the quarantine table as it was delivered.
-    Loading the same delivery again adds nothing.
+    Each file is loaded once, however the folder grows. One that is rewritten counts as a new file.
     """
     books = Warehouse(spark, output)
-    receipt = f"loaded {SharedPath(spark, folder).fingerprint()}"
-    if receipt in books.version.marks:
-        return books.read(ENROLLMENTS)
     release = Release(books, output, "load")
     with scratch_scope():
+        unseen = materialize(data_files(spark, [folder]).join(release.read(LOADED_FILES), LOADED_FILES.columns, "anti"))
+        paths = [file.path for file in unseen.collect()]
+        if not paths:
+            return release.read(ENROLLMENTS)
         # Stored first, because Spark notices a bad value only in the columns that a query reads.
-        records = materialize(parse_delivery(spark, folder))
+        records = materialize(parse_delivery(spark, paths))
         release.append(QUARANTINED_RECORDS, records.where(F.isnotnull("raw_record")))
         release.append(ENROLLMENTS, records.where(F.isnull("raw_record")))
-    return release.publish({receipt: release.number}).read(ENROLLMENTS)
+        release.append(LOADED_FILES, unseen)
+    return release.publish().read(ENROLLMENTS)

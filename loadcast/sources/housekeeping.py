@@ -1,8 +1,17 @@
-"""Telling an operator what storage can be reclaimed. The library itself deletes no table data."""
+"""Tidying tables, and telling an operator what storage can be reclaimed. The library itself deletes no table data."""
 
+from loadcast.sources.release import Release
+from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import BASELINE_MARK, Version, Warehouse
 
 
+def fold_changes(books: Warehouse, table: Table) -> Warehouse:
+    """Rewrite a table with its sets of changes applied, so that readers needn't. Stop its stream meanwhile."""
+    release = Release(books, books.folder, "fold")
+    release.replace(table, books.read(table))
+    return release.publish()
+
+
 def unused_folders(books: Warehouse, keep_versions: int = 1) -> list[str]:
     """The folders that jobs wrote here and that neither the newest versions nor any stream still reads.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -37,18 +40,19 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._storage.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
-    def fingerprint(self) -> str:
-        """Text that changes when files are added here, removed or rewritten."""
-        if not self.exists():
-            return f"{self} absent"
-        size = self._storage.getContentSummary(self._path).getLength()
-        return f"{self} {size} {self._storage.getFileStatus(self._path).getModificationTime()}"
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._storage.getContentSummary(self._path).getLength()
 
     def read(self) -> bytes:
         """The content of a small file."""
@@ -92,3 +96,14 @@ class TemporaryFolder(SharedPath):
         """Remove the folder now rather than when the application ends."""
         self._storage.delete(self._path, True)
         self._storage.cancelDeleteOnExit(self._path)
+
+
+def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and microsecond ``modified`` of the data files at any depth. None is opened."""
+    files = spark.read.load(list(folders), format="binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def as_pattern(address: str) -> str:
+    """A path pattern that matches this address alone."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", address)

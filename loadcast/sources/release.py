@@ -13,14 +13,18 @@ from loadcast.sources.scratch import scratch_folder, scratch_scope
 from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import Location, Version, Warehouse
 
-# Readers apply this many sets of changes and list this many folders at most. The write that would
-# exceed either limit folds the table into one folder.
+# Readers apply this many sets of changes and list this many folders at most. Beyond the first
+# limit, sets of changes are merged with each other; beyond the second, appended folders are.
 MAX_CHANGE_SETS = 16
 MAX_APPENDED_FOLDERS = 1024
 
 _log = logging.getLogger(__name__)
 
 
+class StaleSource(RuntimeError):
+    """A job read older tables than its output folder holds."""
+
+
 class Release:
     """The next version of an output folder: the source's tables, with some of them rewritten.
 
@@ -43,6 +47,7 @@ class Release:
         self._previous = source.version if in_place else Version.load(self.root)
         self._inherited = self._previous.tables | source.locations()
         self._written: dict[str, Location] = {}
+        self.marks: dict[str, int] = {}
 
     def replace(
         self, table: Table, rows: DataFrame, *, keeping: Sequence[str] = (), partition_by: str | None = None
@@ -76,16 +81,24 @@ class Release:
         if table.key:
             raise ValueError(f"appending could repeat a key of {table.name}; upsert instead")
         added = str(self._write(table, rows))
-        self._extend(table, Location([*self._locate(table).folders, added]))
+        folders = [*self._locate(table).folders, added]
+        if len(folders) > MAX_APPENDED_FOLDERS:
+            folders = self._merge_newest(table, folders, lambda some: Location(some).read(self.spark, table))
+        self._written[table.name] = Location(folders)
         return Location([added]).read(self.spark, table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return just them as read back.
 
-        Only ``rows`` are written, so that a small batch doesn't pay for a large table.
+        The stored rows are never rewritten, so that a small batch doesn't pay for a large table.
         """
         stored, added = self._locate(table), str(self._write(table, rows))
-        self._extend(table, Location(stored.folders, [*stored.changes, added]))
+        changes = [*stored.changes, added]
+        if len(changes) > MAX_CHANGE_SETS:
+            changes = self._merge_newest(
+                table, changes, lambda some: Location([], some).read_changes(self.spark, table)
+            )
+        self._written[table.name] = Location(stored.folders, changes)
         return Location([added]).read(self.spark, table)
 
     def read(self, table: Table) -> DataFrame:
@@ -112,9 +125,20 @@ class Release:
         return self._previous.number + 1
 
     def publish(self, marks: Mapping[str, int] | None = None) -> Warehouse:
-        """Make every written table, and ``marks``, visible at once. Fails if another job published meanwhile."""
+        """Make every written table and mark visible at once.
+
+        Fails if another job published meanwhile, or if the source's copy of a table would take the
+        place of one that an earlier job wrote to the output folder.
+        """
         tables = self._inherited | self._written
-        Version(self.number, self._job, tables, {**self._previous.marks, **(marks or {})}).save(self.root)
+        reverted = [
+            name
+            for name, place in self._previous.tables.items()
+            if name not in self._written and tables[name] != place and self._is_own(place)
+        ]
+        if reverted:
+            raise StaleSource(f"{self._job} would undo {sorted(reverted)} in {self.root}; read that folder instead")
+        Version(self.number, self._job, tables, {**self._previous.marks, **self.marks, **(marks or {})}).save(self.root)
         _log.info("%s published %s as version %d of %s", self._job, sorted(self._written), self.number, self.root)
         return Warehouse(self.spark, str(self.root), self.number)
 
@@ -125,10 +149,16 @@ class Release:
         self._written[table.name] = location
         return self.read(table)
 
-    def _extend(self, table: Table, location: Location) -> None:
-        if len(location.changes) > MAX_CHANGE_SETS or len(location.folders) > MAX_APPENDED_FOLDERS:
-            location = Location([str(self._write(table, location.read(self.spark, table)))])
-        self._written[table.name] = location
+    def _is_own(self, location: Location) -> bool:
+        return any(folder.startswith(f"{self.root}/") for folder in location.all_folders)
+
+    def _merge_newest(self, table: Table, folders: list[str], read: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Rewrite the newer half of the folders as one, with each older one that is no larger than all after it."""
+        sizes = [SharedPath(self.spark, folder).size() for folder in folders]
+        first = len(folders) // 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return [*folders[:first], str(self._write(table, read(folders[first:])))]
 
     def _new_folder(self, table: Table) -> SharedPath:
         return self.root / f"{table.name}/{self._run}-{uuid4().hex[:12]}"

@@ -85,6 +85,11 @@ HEDGE_RATIOS = Table(
     key=("hrr_id", "state", "term"),
 )
 VARIABLE_CURVE = Table("variable_curve", "state string, period int, scale double", key=("state", "period"))
+PLC_FACTORS = Table(
+    "plc_factors",
+    "load_zone string, eff_period int, net_factor double, cap_factor double",
+    key=("load_zone", "eff_period"),
+)
 FORECAST = Table(
     "forecast",
     f"""deal_id bigint, offercode string, ldc string, account string, acct_name string, rate_code string,
@@ -107,6 +112,7 @@ BOOKS = (
     PRODUCTS,
     HEDGE_RATIOS,
     VARIABLE_CURVE,
+    PLC_FACTORS,
     FORECAST,
     FORECAST_HISTORY,
 )

@@ -11,11 +11,13 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadcast.operators.merge import latest_changes, replace_rows
+from loadcast.functions.values import as_column
+from loadcast.operators.merge import latest_changes, replace_rows, union_all
 from loadcast.sources.buckets import read_buckets
-from loadcast.sources.paths import SharedPath
+from loadcast.sources.paths import SharedPath, data_files
 from loadcast.sources.tables import Table
 
 # Ends the name of a mark that holds the version from which a stream reads its static tables.
@@ -46,6 +48,16 @@ class Location:
         """Every folder that a reader needs."""
         return self.folders + self.changes
 
+    @property
+    def delivered(self) -> list[str]:
+        """The plain file or folder that the table came as, if its rows still count."""
+        return [folder for folder in self.folders if folder.endswith(_PLAIN_SUFFIX)]
+
+    @property
+    def written(self) -> list[str]:
+        """The folders that jobs wrote, without the sets of changes."""
+        return [folder for folder in self.folders if not folder.endswith(_PLAIN_SUFFIX)]
+
     def renamed(self, rename: Callable[[str], str]) -> Location:
         """The same location with every folder's address rewritten."""
         return replace(self, folders=list(map(rename, self.folders)), changes=list(map(rename, self.changes)))
@@ -54,12 +66,15 @@ class Location:
         """The rows stored here under the table's declared schema, with the changes applied."""
         if self.buckets:
             return read_buckets(spark, table, self.folders[0], self.buckets)
+        # A delivered table is read apart, because it may keep some columns in the names of its subfolders.
         reader = spark.read.schema(table.schema)
-        rows = reader.parquet(*self.folders) if self.folders else table.empty(spark)
-        if not self.changes:
-            return rows
-        changed = latest_changes([reader.parquet(folder) for folder in self.changes], table.key)
-        return replace_rows(rows, changed, table.key)
+        parts = [reader.parquet(*paths).select(table.columns) for paths in (self.delivered, self.written) if paths]
+        rows = union_all(parts) if parts else table.empty(spark)
+        return replace_rows(rows, self.read_changes(spark, table), table.key) if self.changes else rows
+
+    def read_changes(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The latest rows of every key that the sets of changes mention."""
+        return latest_changes([spark.read.schema(table.schema).parquet(folder) for folder in self.changes], table.key)
 
 
 @dataclass(frozen=True)
@@ -122,6 +137,14 @@ class Warehouse:
             self._listed.setdefault(table, self.locate(table).read(self.spark, table))
         return self._listed[table]
 
+    def read_as_spelled(self, table: Table) -> DataFrame:
+        """The table with its texts as stored. Plain books match texts exactly, so :meth:`read` gives the same."""
+        return self.read(table)
+
+    def match_key(self, text: Column | str) -> Column:
+        """What a text from elsewhere must become to be matched with those that :meth:`read` gives."""
+        return as_column(text)
+
     def locate(self, table: Table) -> Location:
         """Where the table lies: as published, or else under its plain name."""
         return self.version.tables.get(table.name) or Location([self.plain_path(table)])
@@ -144,9 +167,12 @@ class Warehouse:
         return table.name in self.version.tables or SharedPath(self.spark, self.plain_path(table)).exists()
 
     def fingerprint(self, tables: Sequence[Table]) -> list[str]:
-        """A value that changes when any of these tables does."""
-        folders = [folder for table in tables for folder in self.locate(table).all_folders]
-        return [SharedPath(self.spark, folder).fingerprint() for folder in folders]
+        """A value that changes when a file of any of these tables is added, removed or rewritten."""
+        folders = [folder for table in tables if self.has(table) for folder in self.locate(table).all_folders]
+        if not folders:
+            return []
+        digest = F.bit_xor(F.xxhash64("path", "length", "modified"))
+        return [*folders, str(data_files(self.spark, folders).agg(digest).first()[0])]
 
     def check_schema(self, table: Table, exact_types: bool = True) -> None:
         """Raise unless the files hold every declared column. A missing one would silently read as null."""

@@ -1,5 +1,6 @@
 """Small, made-up books for the tests: hand-written rows on top of plain defaults."""
 
+import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
@@ -41,6 +42,14 @@ def write_table(path: Path, table: Table, rows: Iterable[Row]) -> None:
     pq.write_table(to_arrow(table, rows), path)
 
 
+def correct_in_place(path: Path, table: Table, rows: Iterable[Row]) -> None:
+    """Rewrite a file inside a table's folder so that nothing changes but its content and its own time."""
+    before = path.stat()
+    write_table(path, table, rows)
+    assert path.stat().st_size == before.st_size
+    os.utime(path, (before.st_atime, before.st_mtime + 1))
+
+
 def write_books(folder: Path, **rows: Iterable[Row]) -> str:
     """A folder with all tables: the given ones, a one-utility market, and otherwise no rows."""
     assert set(rows) <= {table.name for table in BOOKS}

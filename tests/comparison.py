@@ -35,6 +35,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def all_values(rows: DataFrame) -> list[tuple]:
+    """The :func:`values` of all columns."""
+    return values(rows, *rows.columns)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, date):
         return str(value).removesuffix(" 00:00:00")

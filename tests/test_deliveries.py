@@ -1,5 +1,7 @@
 """Landing CSV files. The records, the corrupted ones included, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from loadcast.ingest.deliveries import CSV_FORMAT, QUARANTINED_RECORDS, load_feed_files
@@ -59,6 +61,13 @@ def test_deliveries_add_up_but_none_counts_twice(spark, deliver, output):
     assert values(feeds[-1], "acct_prod_id") == [(1,), (2,)]
 
 
+def test_a_grown_delivery_loads_only_its_new_files(spark, deliver, output):
+    delivery = deliver("daily", f"1,N,A,C,O,T,{DATES},0")
+    load_feed_files(spark, delivery, output)
+    Path(delivery, "late [2] é%.csv").write_text(f"{HEADER}\n2,N,A,C,O,T,{DATES},0\n")
+    assert values(load_feed_files(spark, delivery, output), "acct_prod_id") == [(1,), (2,)]
+
+
 def test_swapped_columns_are_refused(spark, deliver, output):
     swapped = HEADER.replace("ldc,account", "account,ldc")
     with pytest.raises(Exception, match="header does not conform"):

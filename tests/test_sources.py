@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 
 from loadcast.sources import release as release_module
-from loadcast.sources.housekeeping import unused_folders
-from loadcast.sources.release import Release, publish_table
-from loadcast.sources.scratch import materialize, scratch_folder, scratch_scope
+from loadcast.sources.housekeeping import fold_changes, unused_folders
+from loadcast.sources.release import Release, StaleSource, publish_table
+from loadcast.sources.scratch import frees_scratch, materialize, scratch_folder, scratch_scope
 from loadcast.sources.tables import ACCOUNTS, ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
 from tests.books import enrollment, to_arrow
@@ -65,7 +65,16 @@ def test_the_slower_of_two_writers_fails(spark, source, accounts, output):
     assert registry(Warehouse(spark, output)) == {"fast": 1}
 
 
-def test_upserts_pile_up_and_are_then_folded_in(source, accounts, monkeypatch):
+def test_a_job_cannot_undo_another_one_s_table(spark, source, accounts, output):
+    for _ in range(2):
+        publish_table(source, output, "first", ACCOUNTS, accounts(c=1))
+    with pytest.raises(StaleSource, match="accounts"):
+        publish_table(source, output, "second", UTILITIES, UTILITIES.empty(spark))
+    publish_table(Warehouse(spark, output), output, "second", UTILITIES, UTILITIES.empty(spark))
+    assert registry(Warehouse(spark, output)) == {"c": 1}
+
+
+def test_upserts_are_merged_with_each_other_and_folded_in_on_request(source, accounts, monkeypatch):
     monkeypatch.setattr(release_module, "MAX_CHANGE_SETS", 2)
     books, expected, piles = source, {"a": 0, "b": 0}, []
     for change in ({"a": 1, "c": 1}, {"a": None}, {"c": 3}, {"d": 4}):
@@ -74,8 +83,11 @@ def test_upserts_pile_up_and_are_then_folded_in(source, accounts, monkeypatch):
         books = release.publish()
         expected |= change
         assert registry(books) == expected
+        assert books.locate(ACCOUNTS).folders == source.locate(ACCOUNTS).folders
         piles.append(len(books.locate(ACCOUNTS).changes))
-    assert piles == [1, 2, 0, 1]
+    assert (piles[:2], max(piles)) == ([1, 2], 2)
+    folded = fold_changes(books, ACCOUNTS)
+    assert (registry(folded), folded.locate(ACCOUNTS).changes) == (expected, [])
 
 
 def test_replaced_tables_are_unused_unless_a_stream_reads_them(source, accounts):
@@ -113,6 +125,22 @@ def test_a_scope_frees_only_what_was_made_in_it(spark):
     assert outside.count() == 3
 
 
+def test_a_function_keeps_only_the_scratch_that_its_result_reads(spark):
+    folders = []
+
+    @frees_scratch
+    def in_two_steps():
+        first = materialize(spark.range(3))
+        second = materialize(first)
+        folders.extend(Path(urlparse(rows.inputFiles()[0]).path).parent for rows in (first, second))
+        return second.where("id > 0")
+
+    with scratch_scope():
+        assert in_two_steps().count() == 2
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(urlparse(str(scratch_folder(spark, "test"))).path).parent == Path(urlparse(shared).path)
