@@ -4,7 +4,7 @@ The history is stored in one folder per month of backup. A run therefore writes
 snapshot, and expiry only leaves folders out of the table, without reading or moving a row.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,15 @@ def forecast_as_of(forecast: DataFrame, history: DataFrame, moment: datetime) ->
     return forecast if name is None else history.where(F.col("snapshot_name") == name).drop("snapshot_name")
 
 
+def free_backup_time(forecast: DataFrame, history: DataFrame, run_time: datetime) -> datetime:
+    """The first second from ``run_time`` on whose snapshot is either missing or equal to the forecast."""
+    while True:
+        taken = history.where(F.col("snapshot_name") == snapshot_name(run_time)).drop("snapshot_name")
+        if taken.isEmpty() or (taken.count() == forecast.count() and taken.exceptAll(forecast).isEmpty()):
+            return run_time
+        run_time += timedelta(seconds=1)
+
+
 def snapshot_forecast(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -166,10 +175,12 @@ def restore_forecast(
 ) -> DataFrame:
     """Put the forecast back to what was published at ``target_time``, and return it.
 
-    The forecast that is replaced is backed up first, so the restore can be undone in turn.
+    The forecast that is replaced is backed up first, so the restore can be undone in turn. If
+    another backup has this run's stamp, it takes the next free one.
     """
     books = Warehouse(spark, folder)
     release = Release(books, output, "restore")
-    stage_history(release, run_time)
-    release.replace(FORECAST, forecast_as_of(books.read(FORECAST), books.read(FORECAST_HISTORY), target_time))
+    forecast, history = books.read(FORECAST), books.read(FORECAST_HISTORY)
+    stage_history(release, free_backup_time(forecast, history, run_time))
+    release.replace(FORECAST, forecast_as_of(forecast, history, target_time))
     return release.publish().read(FORECAST)

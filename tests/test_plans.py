@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from loadcast.forecast.snapshots import restore_forecast
 from loadcast.plans.ingest import IngestJob, ingest_enrollments
 from loadcast.plans.nightly import ingest_then_refresh
 from loadcast.plans.refresh import RefreshJob, refresh_forecast, refresh_forecast_full
@@ -19,7 +20,17 @@ from loadcast.sources.tables import (
     REPLACED_OFFERS,
 )
 from loadcast.sources.warehouse import Warehouse
-from tests.books import GREEN, GREEN_RENEWAL, HELD, contract, enrollment, forecast_row, profile, write_table
+from tests.books import (
+    GREEN,
+    GREEN_RENEWAL,
+    HELD,
+    contract,
+    correct_in_place,
+    enrollment,
+    forecast_row,
+    profile,
+    write_table,
+)
 from tests.comparison import assert_same_rows, values
 
 THIS_RUN = "forecast_snapshot_20160627183000"
@@ -102,6 +113,23 @@ def test_a_restart_starts_over_if_the_feed_has_changed(spark, folder):
     assert values(ingest_enrollments(spark, folder, folder), "row_id", "acct_prod_id")[3:] == [(4, 40), (5, 50)]
 
 
+def test_a_restart_notices_a_correction_of_the_same_size_inside_a_folder(spark, folder):
+    feed = Path(folder, "enrollments.parquet")
+    feed.unlink()
+    write_table(feed / "part.parquet", ENROLLMENTS, [enrollment(50)])
+    IngestJob(Warehouse(spark, folder), folder, DEFAULT_RUN_TIME).write_contracts()
+    correct_in_place(feed / "part.parquet", ENROLLMENTS, [enrollment(40)])
+    assert values(ingest_enrollments(spark, folder, folder), "row_id", "acct_prod_id")[3:] == [(4, 40)]
+
+
+def test_a_restore_backs_up_although_its_stamp_is_taken(spark, folder, output):
+    refresh_forecast(spark, folder, output)
+    assert load(restore_forecast(spark, output, output)) == STORED_FORECAST
+    history = Warehouse(spark, output).read(FORECAST_HISTORY)
+    assert load(history.where(history.snapshot_name == THIS_RUN)) == STORED_FORECAST
+    assert load(history.where(history.snapshot_name == "forecast_snapshot_20160627183001")) == REFRESHED_FORECAST
+
+
 def test_a_refresh_writes_six_tables_and_can_be_repeated(spark, folder, output):
     assert load(refresh_forecast(spark, folder, output)) == REFRESHED_FORECAST
     written = Warehouse(spark, output)
