@@ -25,7 +25,7 @@ LOAD_SHAPE_CLUSTERS = Table(
 )
 
 N_CLUSTERS = 4
-MAX_STEPS = 30
+MAX_STEPS = 1000
 MIN_IMPROVEMENT = 0.001
 
 # A mean of equal shapes can differ from them by rounding, but not by this much.
@@ -50,19 +50,22 @@ def load_shapes(usage_profile: DataFrame) -> DataFrame:
 
 
 def fit_clusters(shapes: DataFrame) -> Column:
-    """The expression that gives each of ``shapes`` its cluster number."""
+    """The expression that gives each of ``shapes`` its cluster number.
+
+    Steps go on until one gains less than ``MIN_IMPROVEMENT``. Not settling in ``MAX_STEPS`` is an error.
+    """
     assignment, cost = _peak_season(), float("inf")
     for _ in range(MAX_STEPS):
         clusters = describe_clusters(shapes, assignment).collect()
         if not clusters:
-            break
+            return assignment
         earlier_cost, cost = cost, sum(cluster["cost"] for cluster in clusters)
         means = {cluster["cluster_no"]: [cluster[share] for share in SHARES] for cluster in clusters}
         centres = _fill_empty_clusters(shapes, means)
         if centres == means and cost >= earlier_cost * (1 - MIN_IMPROVEMENT):
-            break
+            return assignment
         assignment = _nearest(centres)["cluster_no"]
-    return assignment
+    raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")
 
 
 def describe_clusters(shapes: DataFrame, assignment: Column) -> DataFrame:

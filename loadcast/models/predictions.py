@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.months import MONTHS_OF_YEAR
@@ -93,7 +93,8 @@ def predict_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
     """A typical annual usage for every contract, from its utility, rate and load class.
 
     Usage is roughly a product of such effects with a long upper tail, so the regression is on its
-    logarithm. Every fifth contract with a complete profile is held out as ``test``.
+    logarithm, mirrored for homes that export more than they draw. Every fifth contract with a
+    complete profile is held out as ``test``, and all the others are fitted.
     """
     books = Warehouse(spark, folder)
     features = ("ldc", "rate_code", "load_profile")
@@ -106,16 +107,16 @@ def predict_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
         .select("acct_prod_id", split.alias("split_name"), "actual_kwh", *features)
     )
     cells = materialize(
-        contracts.where((F.col("split_name") == "train") & (F.col("actual_kwh") > 0))
+        contracts.where(F.col("split_name") == "train")
         .groupBy(*features)
-        .agg(F.avg(F.log("actual_kwh")).alias("log_kwh"), F.count("*").alias("count"))
+        .agg(F.avg(_signed_log(F.col("actual_kwh"))).alias("log_kwh"), F.count("*").alias("count"))
     )
     total, lowest, highest = cells.agg(F.sum("count"), F.min("log_kwh"), F.max("log_kwh")).first()
 
     scored = _with_feature_vector(contracts, features)
     if lowest == highest:
         # All cells agree, or there are none.
-        prediction = F.coalesce(F.exp(F.lit(lowest)), F.lit(0.0))
+        prediction = _signed_exp(F.lit(lowest or 0.0))
     else:
         learner = LinearRegression(
             labelCol="log_kwh",
@@ -126,9 +127,17 @@ def predict_annual_usage(spark: SparkSession, folder: str) -> DataFrame:
             tol=1e-4,
         )
         scored = learner.fit(_with_feature_vector(cells, features)).transform(scored)
-        prediction = F.exp("prediction")
+        prediction = _signed_exp(F.col("prediction"))
     return scored.select("acct_prod_id", "split_name", "actual_kwh", prediction.alias("predicted_kwh"))
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _signed_exp(value: Column) -> Column:
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
 def _with_feature_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
