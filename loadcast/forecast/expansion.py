@@ -67,8 +67,8 @@ def contracts_to_forecast(books: Warehouse, offers: DataFrame, calendar: MonthRa
     usage profile is never shuffled.
     """
     contracts = books.read(CONTRACTS)
-    campaigns = open_campaigns(books.read(CAMPAIGNS)).select(
-        "campaign_id", "offercode", F.col("campaign").alias("campaign_code")
+    campaigns = open_campaigns(books.read_as_spelled(CAMPAIGNS)).select(
+        "campaign_id", books.match_key("offercode").alias("offercode"), F.col("campaign").alias("campaign_code")
     )
     if not full:
         campaigns = campaigns.join(flagged_campaigns(contracts), "campaign_id", "left_semi")

@@ -33,10 +33,9 @@ def propagate_recalc(spark: SparkSession, folder: str, output: str | None = None
     write: it selects by campaign directly.
     """
     books = Warehouse(spark, folder)
-    stored = books.read(CONTRACTS)
-    written = publish_table(books, output, "propagate", CONTRACTS, spread_flags(stored))
-    before = stored.select("row_id", F.col("recalc").alias("old_recalc"))
-    return written.join(before, "row_id").select("acct_prod_id", "campaign_id", "old_recalc", "recalc")
+    flagged = spread_flags(books.read(CONTRACTS).withColumn("old_recalc", F.col("recalc")))
+    publish_table(books, output, "propagate", CONTRACTS, flagged)
+    return flagged.select("acct_prod_id", "campaign_id", "old_recalc", "recalc")
 
 
 def reset_recalc(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

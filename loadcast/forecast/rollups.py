@@ -1,14 +1,16 @@
 """Adding contracts up to the load to hedge for each offer and month."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.catalog import classify_offers
+from loadcast.catalog import classify_offers, open_campaigns
 from loadcast.forecast.expansion import contracts_to_forecast, prorated_usage
 from loadcast.functions.hedging import curve_period, retained_share
 from loadcast.functions.months import MonthRange, month_of, year_and_month
+from loadcast.operators.joins import lookup
 from loadcast.rules import (
     ACCOUNT_NAME,
     DEFAULT_RUN_TIME,
@@ -19,7 +21,7 @@ from loadcast.rules import (
 )
 from loadcast.sources.release import publish_table
 from loadcast.sources.scratch import scratch_scope
-from loadcast.sources.tables import MEASURES, OFFER_MONTHS, OFFERS, PRODUCTS, UTILITIES, VARIABLE_CURVE
+from loadcast.sources.tables import CAMPAIGNS, MEASURES, OFFER_MONTHS, OFFERS, PRODUCTS, UTILITIES, VARIABLE_CURVE
 from loadcast.sources.warehouse import Warehouse
 from loadcast.usage.compaction import read_profile_for_sums
 
@@ -30,6 +32,12 @@ def hedgeable_offers(books: Warehouse) -> DataFrame:
     return offers.select("offercode", "ldc", "product", "is_variable", "offer_state")
 
 
+def hedged_campaigns(books: Warehouse) -> DataFrame:
+    """Each ``campaign_id`` that is forecast, with its ``offercode``, ``is_variable`` and ``offer_state``."""
+    campaigns = open_campaigns(books.read(CAMPAIGNS)).select("campaign_id", "offercode")
+    return lookup(campaigns, hedgeable_offers(books).drop("ldc", "product"), "offercode", "inner")
+
+
 def hedged_load(
     contracts: DataFrame, usage_profile: DataFrame, variable_curve: DataFrame, run_time: datetime
 ) -> DataFrame:
@@ -52,12 +60,22 @@ def hedged_load(
             F.min_by("row_id", "acct_prod_id").alias("row_id"),
         )
     )
+    scaled = on_variable_curve(totals, variable_curve, run_month, MEASURES)
+    return scaled.select("offercode", *year_and_month(), *MEASURES, "row_id")
+
+
+def on_variable_curve(
+    totals: DataFrame, variable_curve: DataFrame, run_month: int, amounts: Iterable[str]
+) -> DataFrame:
+    """Scale the ``amounts`` of variable offers' months by their state's curve, and drop the months that it lacks."""
+    is_variable = F.col("is_variable")
     on_curve = [F.col("offer_state") == F.col("state"), curve_period(F.col("month"), run_month) == F.col("period")]
     scale = F.when(is_variable, F.col("scale")).otherwise(1.0)
     return (
         totals.join(variable_curve, on_curve, "left")
         .where(~is_variable | F.isnotnull("period"))
-        .select("offercode", *year_and_month(), *((F.col(name) * scale).alias(name) for name in MEASURES), "row_id")
+        .withColumns({name: F.col(name) * scale for name in amounts})
+        .select(totals.columns)
     )
 
 
@@ -88,10 +106,13 @@ def label_offer_months(load: DataFrame, contracts: DataFrame, run_time: datetime
     return OFFER_MONTHS.conform(labelled)
 
 
-def compute_offer_months(books: Warehouse, run_time: datetime, calendar: MonthRange, full: bool) -> DataFrame:
-    """The rows of ``offer_months`` for a run."""
+def compute_offer_months(
+    books: Warehouse, run_time: datetime, calendar: MonthRange, full: bool, usage_profile: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``offer_months`` for a run, from the books' own profile unless another is given."""
+    usage_profile = read_profile_for_sums(books) if usage_profile is None else usage_profile
     contracts = contracts_to_forecast(books, hedgeable_offers(books), calendar, full)
-    load = hedged_load(contracts, read_profile_for_sums(books), books.read(VARIABLE_CURVE), run_time)
+    load = hedged_load(contracts, usage_profile, books.read(VARIABLE_CURVE), run_time)
     return label_offer_months(load, contracts, run_time)
 
 

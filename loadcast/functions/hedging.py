@@ -6,7 +6,7 @@ They read the month indexes ``month``, ``start_month`` and ``end_month`` of an e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadcast.functions.months import days_in_month
+from loadcast.functions.months import days_in_month, month_index
 from loadcast.rules import CURVE_MONTHS, CURVE_TAIL, LOAD_FACTOR_SHARE
 
 
@@ -20,7 +20,19 @@ def served_share() -> Column:
     )
 
 
-def months_of_churn(run_month: int) -> Column:
+def served_energy(energy: Column, end: Column) -> Column:
+    """The kWh of one month of a contract's yearly ``energy``, if service stops at ``end``; null after that."""
+    month, end_month = F.col("month"), month_index(end)
+    return (
+        F.when(month > end_month, None)
+        .when(end <= F.col("startdate"), 0.0)
+        .when(month == F.col("start_month"), energy["first"])
+        .when(month == end_month, energy["last"])
+        .otherwise(energy["whole"])
+    )
+
+
+def months_of_churn(run_month: int | Column) -> Column:
     """For how many months customers can have left.
 
     Churn counts from the run month, but not before a contract's first full month is over.
@@ -29,7 +41,7 @@ def months_of_churn(run_month: int) -> Column:
     return F.greatest(F.col("month") - last_whole_month, F.lit(0))
 
 
-def retained_share(run_month: int) -> Column:
+def retained_share(run_month: int | Column) -> Column:
     """The share of a fixed-price contract's load expected to remain, at its monthly ``retention``."""
     return F.pow("retention", months_of_churn(run_month))
 

@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators.merge import upsert_rows
+from loadcast.operators.joins import lookup
+from loadcast.operators.merge import update_rows, upsert_rows
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import DEFAULT_RUN_TIME
+from loadcast.sources.caseless import CaselessBooks
 from loadcast.sources.release import publish_table
 from loadcast.sources.tables import ACCOUNTS, ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
@@ -38,6 +41,18 @@ def merge_accounts(books: Warehouse, enrollments: DataFrame, run_time: datetime)
     return upsert_rows(books.read(ACCOUNTS), enrolled, ACCOUNTS.key)
 
 
+def merge_caseless_accounts(books: CaselessBooks, enrollments: DataFrame, run_time: datetime) -> DataFrame:
+    """Like :func:`merge_accounts`: every stored spelling is refreshed, and a new account gets its lowest one."""
+    fed = enrolled_accounts(enrollments.withColumn("ldc", books.match_key("ldc")), books.read(UTILITIES), run_time)
+    key = books.match_key("acct_no").alias("key")
+    enrolled = materialize_unless_small(
+        fed.groupBy(key).agg(F.min("acct_no").alias("acct_no"), F.max("ldc_id").alias("ldc_id"))
+    )
+    stored = books.read(ACCOUNTS).select(key, "*")
+    new = lookup(enrolled, stored.select("key"), "key", "left_anti")
+    return update_rows(stored, enrolled.drop("acct_no"), ["key"]).unionByName(new).drop("key")
+
+
 def active_enrollments(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The unexpired feed rows, from which the account registry is kept up."""
     return unexpired(Warehouse(spark, folder).read(ENROLLMENTS), run_time)

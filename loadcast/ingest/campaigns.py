@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.terms import is_open_ended, is_renewal
-from loadcast.ingest.feed import latest_pending
+from loadcast.functions.values import MatchKey, as_column
+from loadcast.ingest.feed import latest_pending, with_utility
 from loadcast.operators.joins import lookup
 from loadcast.operators.merge import update_rows
-from loadcast.operators.sizes import materialize_unless_small
 from loadcast.rules import RENEWAL_CAMPAIGN, UNRESOLVED_CAMPAIGN
 from loadcast.sources.release import publish_table
+from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import CAMPAIGNS, CONTRACTS, ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 
 
-def with_campaign_id(rows: DataFrame, utilities: DataFrame, campaigns: DataFrame) -> DataFrame:
+def with_campaign_id(
+    rows: DataFrame, utilities: DataFrame, campaigns: DataFrame, key: MatchKey = as_column
+) -> DataFrame:
     """Add the utility's ``load_zone`` and the ``campaign_id`` that sells the row's campaign and offer there.
 
     Rows marked ``renewing`` go to the zone's renewal campaign, whatever they were sold as.
@@ -26,10 +29,10 @@ def with_campaign_id(rows: DataFrame, utilities: DataFrame, campaigns: DataFrame
     ).agg(F.min("campaign_id").alias("campaign_id"))
     renewal = F.when(F.col("renewing"), RENEWAL_CAMPAIGN)
     sought = {
-        "sought_campaign": F.coalesce(renewal, "campaign"),
-        "sought_offer": F.coalesce(renewal, "offer", F.lit("")),
+        "sought_campaign": key(F.coalesce(renewal, "campaign")),
+        "sought_offer": key(F.coalesce(renewal, "offer", F.lit(""))),
     }
-    seeking = rows.join(utilities.select("ldc", "load_zone"), "ldc").withColumns(sought)
+    seeking = with_utility(rows, utilities, key).drop("state").withColumns(sought)
     return lookup(seeking, on_sale, [*sought, "load_zone"]).drop(*sought).fillna({"campaign_id": UNRESOLVED_CAMPAIGN})
 
 
@@ -55,11 +58,14 @@ def apply_moves(contracts: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def publish_moves(books: Warehouse, output: str | None, job: str, moves: DataFrame) -> DataFrame:
-    """Write the contracts with ``moves`` applied, and list each one's campaign before and after."""
-    stored = books.read(CONTRACTS)
-    written = publish_table(books, output, job, CONTRACTS, apply_moves(stored, materialize_unless_small(moves)))
-    before = stored.select("row_id", F.col("campaign_id").alias("old_campaign_id"))
-    return written.join(before, "row_id").select("acct_prod_id", "old_campaign_id", "campaign_id")
+    """Write the contracts with ``moves`` applied, and list each one's campaign before and after.
+
+    The moves name each contract's ``old_campaign_id``, so the old table needn't be joined to the new.
+    """
+    moves = materialize(moves.select(*CONTRACTS.key, "old_campaign_id", "campaign_id"))
+    written = publish_table(books, output, job, CONTRACTS, apply_moves(books.read(CONTRACTS), moves))
+    before = F.coalesce("old_campaign_id", "campaign_id").alias("old_campaign_id")
+    return lookup(written, moves.drop("campaign_id"), CONTRACTS.key).select("acct_prod_id", before, "campaign_id")
 
 
 def resolve_campaign(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,5 +91,5 @@ def backfill_campaign(spark: SparkSession, folder: str, output: str | None = Non
     Writes the contracts, and returns each one's campaign before and after.
     """
     books = Warehouse(spark, folder)
-    moves = backfill_moves(books.read(CONTRACTS), books.read(CAMPAIGNS)).select(*CONTRACTS.key, "campaign_id")
-    return publish_moves(books, output, "backfill", moves)
+    moves = backfill_moves(books.read(CONTRACTS), books.read(CAMPAIGNS)).where(~is_unresolved())
+    return publish_moves(books, output, "backfill", moves.withColumn("old_campaign_id", F.lit(UNRESOLVED_CAMPAIGN)))

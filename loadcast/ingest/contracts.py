@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadcast.forecast.flags import flagged_campaigns
 from loadcast.functions.months import month_of
 from loadcast.functions.terms import is_pending, is_renewal
-from loadcast.functions.values import first_name_where, local_time, names_where
+from loadcast.functions.values import MatchKey, as_column, first_name_where, local_time, names_where
 from loadcast.ingest.campaigns import with_campaign_id
 from loadcast.ingest.feed import normalize, ranked_row, with_utility
 from loadcast.ingest.hedge_versions import with_version_in_force
@@ -32,13 +32,15 @@ INITIAL_COLUMNS = ("auto_renew", "term", "muni_agg", "date_provisioned")
 USAGE_REPORT_COLUMNS = ("hu_id", "rate_code", "load_profile", "hu_date")
 
 
-def summarize_feed(enrollments: DataFrame, utilities: DataFrame, hedge_ratios: DataFrame) -> DataFrame:
+def summarize_feed(
+    enrollments: DataFrame, utilities: DataFrame, hedge_ratios: DataFrame, key: MatchKey = as_column
+) -> DataFrame:
     """For each pending contract, the raw row that counts and the ``hrr_id`` given by all its rows.
 
     Both are maxima, so one scan and one shuffle find them, in a batch or on a stream.
     """
     return (
-        with_version_in_force(with_utility(enrollments, utilities), hedge_ratios)
+        with_version_in_force(with_utility(enrollments, utilities, key), hedge_ratios, key)
         .groupBy("acct_prod_id")
         .agg(F.max(F.when(is_pending(), ranked_row())).alias("row"), F.max("version").alias("version"))
         .where(F.isnotnull("row"))
@@ -47,7 +49,12 @@ def summarize_feed(enrollments: DataFrame, utilities: DataFrame, hedge_ratios: D
 
 
 def feed_changes(
-    summary: DataFrame, contracts: DataFrame, utilities: DataFrame, campaigns: DataFrame, run_time: datetime
+    summary: DataFrame,
+    contracts: DataFrame,
+    utilities: DataFrame,
+    campaigns: DataFrame,
+    run_time: datetime,
+    key: MatchKey = as_column,
 ) -> DataFrame:
     """What the merge writes for each row of the feed's summary; ``row_id`` is null for a new contract.
 
@@ -68,15 +75,15 @@ def feed_changes(
             }
         )
     )
-    resolved = with_campaign_id(rows, utilities, campaigns)
+    resolved = with_campaign_id(rows, utilities, campaigns, key)
     return resolved.select("row_id", "acct_prod_id", *FED_COLUMNS, "date_modified", *INITIAL_COLUMNS)
 
 
 def read_feed_changes(books: Warehouse, enrollments: DataFrame, run_time: datetime) -> DataFrame:
     """The changes to the books that the pending ``enrollments`` ask for, stored for repeated reading."""
-    utilities = books.read(UTILITIES)
-    summary = summarize_feed(enrollments, utilities, books.read(HEDGE_RATIOS))
-    return materialize(feed_changes(summary, books.read(CONTRACTS), utilities, books.read(CAMPAIGNS), run_time))
+    utilities, key = books.read(UTILITIES), books.match_key
+    summary = summarize_feed(enrollments, utilities, books.read_as_spelled(HEDGE_RATIOS), key)
+    return materialize(feed_changes(summary, books.read(CONTRACTS), utilities, books.read(CAMPAIGNS), run_time, key))
 
 
 def updated_contracts(contracts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -85,14 +92,18 @@ def updated_contracts(contracts: DataFrame, changes: DataFrame) -> DataFrame:
     return update_rows(contracts, updates, CONTRACTS.key)
 
 
-def number_new_contracts(changes: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The stored ``changes`` that lack a ``row_id``, numbered on from the highest in ``contracts``.
+def highest_row_id(contracts: DataFrame) -> int:
+    """The id after which new contracts are numbered."""
+    return contracts.agg(F.max("row_id")).first()[0] or 0
+
+
+def number_new_contracts(changes: DataFrame, highest: int) -> DataFrame:
+    """The stored ``changes`` that lack a ``row_id``, numbered on from the ``highest`` so far.
 
     Ids follow ``acct_prod_id`` without gaps, so a repeated run hands out the same ones. That
     matters because usage profiles are attached by ``row_id``. The rows without an id form one
     group, which is sliced like any other hot group when it is large.
     """
-    highest = contracts.agg(F.max("row_id")).first()[0] or 0
     new = OrderedGroups.of(changes.where(F.isnull("row_id")), keys=["row_id"], order=["acct_prod_id"])
     return new.with_position("place").rows.withColumn("row_id", F.col("place") + highest).drop("place")
 
@@ -112,7 +123,8 @@ def as_new_contracts(changes: DataFrame) -> DataFrame:
 
 def merge_changes(contracts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two parts of the merged table: the stored contracts, updated, and the new ones, numbered."""
-    return updated_contracts(contracts, changes), as_new_contracts(number_new_contracts(changes, contracts))
+    new = number_new_contracts(changes, highest_row_id(contracts))
+    return updated_contracts(contracts, changes), as_new_contracts(new)
 
 
 def upsert_contracts(
@@ -132,7 +144,7 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     pending = with_utility(books.read(ENROLLMENTS), books.read(UTILITIES)).where(is_pending())
     stored_ids = contracts.select("acct_prod_id", "row_id")
     fed_ids = pending.select("acct_prod_id").distinct().join(stored_ids, "acct_prod_id", "left")
-    return number_new_contracts(materialize_unless_small(fed_ids), contracts)
+    return number_new_contracts(materialize_unless_small(fed_ids), highest_row_id(contracts))
 
 
 def contract_change_log(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

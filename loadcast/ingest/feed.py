@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.months import month_of
 from loadcast.functions.terms import is_open_ended, is_pending, rolled_end, term_months
-from loadcast.functions.values import without_apostrophes
+from loadcast.functions.values import MatchKey, as_column, without_apostrophes
 from loadcast.rules import DEFAULT_RUN_TIME, NO_TOWN
 from loadcast.sources.tables import ENROLLMENTS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
@@ -26,9 +26,10 @@ def ranked_row() -> Column:
     return F.struct(*PRECEDENCE)
 
 
-def with_utility(enrollments: DataFrame, utilities: DataFrame) -> DataFrame:
+def with_utility(enrollments: DataFrame, utilities: DataFrame, key: MatchKey = as_column) -> DataFrame:
     """The feed rows that name a contract and a known utility, with its ``state`` and ``load_zone``."""
-    return enrollments.where(F.isnotnull("acct_prod_id")).join(utilities.select("ldc", "state", "load_zone"), "ldc")
+    places = utilities.select(F.col("ldc").alias("utility"), "state", "load_zone")
+    return enrollments.where(F.isnotnull("acct_prod_id")).join(places, key("ldc") == F.col("utility")).drop("utility")
 
 
 def latest_pending(enrollments: DataFrame, utilities: DataFrame) -> DataFrame:

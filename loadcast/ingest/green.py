@@ -50,7 +50,7 @@ def green_targets(campaigns: DataFrame, offers: DataFrame, utilities: DataFrame,
 
 
 def green_moves(contracts: DataFrame, standing: DataFrame, books: Warehouse, include_green_only: bool) -> DataFrame:
-    """The ``acct_prod_id`` and new ``campaign_id`` of the renewals that follow an account's last green term.
+    """The ``old_campaign_id`` and new ``campaign_id`` of each renewal that follows an account's last green term.
 
     Accounts that never had a brown term are passed over unless ``include_green_only`` is set.
     """
@@ -61,7 +61,7 @@ def green_moves(contracts: DataFrame, standing: DataFrame, books: Warehouse, inc
     after_green = (
         lookup(renewals, eligible, "account", "inner")
         .where(F.col("startdate") >= F.col("green_end"))
-        .select("acct_prod_id", "load_zone")
+        .select("acct_prod_id", F.col("campaign_id").alias("old_campaign_id"), "load_zone")
     )
     targets = green_targets(books.read(CAMPAIGNS), books.read(OFFERS), utilities, books.read(PRODUCTS))
     if fits_broadcast(utilities):

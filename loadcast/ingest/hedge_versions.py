@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.values import MatchKey, as_column
 from loadcast.sources.tables import ENROLLMENTS, HEDGE_RATIOS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 
 
-def version_periods(hedge_ratios: DataFrame) -> DataFrame:
+def version_periods(hedge_ratios: DataFrame, key: MatchKey = as_column) -> DataFrame:
     """Each state's versions, in force from ``version_date`` until ``superseded_on``.
 
     Of two versions that take effect on the same day, the lower id is the one in force.
     """
-    succession = Window.partitionBy("state").orderBy("version_date", F.desc("hrr_id"))
+    succession = Window.partitionBy(key("state")).orderBy("version_date", "state", F.desc("hrr_id"))
     return (
         hedge_ratios.where(F.isnotnull("version_date"))
         .select("state", "version_date", "hrr_id", F.lead("version_date").over(succession).alias("superseded_on"))
@@ -20,14 +21,14 @@ def version_periods(hedge_ratios: DataFrame) -> DataFrame:
     )
 
 
-def with_version_in_force(rows: DataFrame, hedge_ratios: DataFrame) -> DataFrame:
+def with_version_in_force(rows: DataFrame, hedge_ratios: DataFrame, key: MatchKey = as_column) -> DataFrame:
     """Add the ``version`` of each feed row's ``state`` on the day it was provisioned, or null.
 
     The periods don't overlap, so the join never multiplies rows. ``version`` is a struct that
     sorts by date and then state, so its maximum over a contract's rows is the contract's version.
     """
-    periods = version_periods(hedge_ratios).select(
-        F.col("state").alias("version_state"),
+    periods = version_periods(hedge_ratios, key).select(
+        key("state").alias("version_state"),
         F.col("version_date").cast("timestamp_ntz").alias("since"),
         F.col("superseded_on").cast("timestamp_ntz").alias("until"),
         F.struct("version_date", "state", "hrr_id").alias("version"),

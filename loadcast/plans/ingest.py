@@ -4,14 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.ingest.accounts import merge_accounts
+from loadcast.ingest.accounts import merge_accounts, merge_caseless_accounts
 from loadcast.ingest.campaigns import apply_moves, backfill_moves, is_unresolved
 from loadcast.ingest.contracts import FED_COLUMNS, merge_changes, read_feed_changes
 from loadcast.ingest.green import green_moves, green_standing
 from loadcast.ingest.spelling import read_standardized_feed
 from loadcast.operators.merge import latest_changes, replace_rows, union_all
+from loadcast.operators.sizes import materialize_unless_small
 from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME
+from loadcast.sources.caseless import MATCHED_TEXTS, CaselessBooks
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import (
@@ -30,6 +32,36 @@ from loadcast.sources.warehouse import Warehouse
 _OUTLINE = (*CONTRACTS.key, *FED_COLUMNS, "auto_renew")
 
 
+def next_contracts(
+    books: Warehouse, feed: DataFrame, run_time: datetime, include_green_only: bool = False
+) -> DataFrame:
+    """The contracts as ingest leaves them.
+
+    Changes and moves share the table's key, so its full width goes through one shuffle at most.
+    """
+    contracts = books.read_as_spelled(CONTRACTS)
+    changes = read_feed_changes(books, feed, run_time)
+    outline = replace_rows(contracts.select(*_OUTLINE), changes.select(*_OUTLINE), CONTRACTS.key)
+    outline = outline.withColumns({name: books.match_key(name) for name in MATCHED_TEXTS[CONTRACTS]})
+    parts, moves = run_together(
+        books.spark,
+        lambda: merge_changes(contracts, changes),
+        lambda: materialize(_campaign_moves(books, materialize_unless_small(outline), include_green_only)),
+    )
+    return union_all(apply_moves(part, moves) for part in parts)
+
+
+def _campaign_moves(books: Warehouse, merged: DataFrame, include_green_only: bool) -> DataFrame:
+    """The rollover follows the backfill: it sees backfilled campaigns, and it has the last word."""
+    campaigns = books.read(CAMPAIGNS)
+    backfilled = backfill_moves(merged, campaigns)
+    resolved = merged.where(~is_unresolved()).unionByName(backfilled)
+    to_green = green_moves(merged, green_standing(resolved, campaigns, books.read(OFFERS)), books, include_green_only)
+    return latest_changes(
+        [moves.select(*CONTRACTS.key, "campaign_id") for moves in (backfilled, to_green)], CONTRACTS.key
+    )
+
+
 class IngestJob:
     """One attempt at an ingest run. Another attempt with the same arguments carries on from it."""
 
@@ -42,51 +74,33 @@ class IngestJob:
         run_time: datetime,
         include_green_only: bool = False,
         ignore_case: bool = False,
+        caseless: bool = False,
     ):
         books.check_schema(ENROLLMENTS, exact_types=False)
-        self._books = books
+        self._books = CaselessBooks(books) if caseless else books
+        self._merge_accounts = merge_caseless_accounts if caseless else merge_accounts
         self._feed = read_standardized_feed(books) if ignore_case else books.read(ENROLLMENTS)
         self._run_time = run_time
         self._include_green_only = include_green_only
-        resume_key = [run_time, include_green_only, ignore_case, books.fingerprint(self.INPUTS)]
+        resume_key = [run_time, include_green_only, ignore_case, caseless, books.fingerprint(self.INPUTS)]
         self.release = Release(books, output, "ingest", resume_key)
         self.release.show_source()
 
     def write_contracts(self) -> None:
         """Write the next contract table, out of readers' sight."""
-        self.release.compute(CONTRACTS, self._next_contracts)
+        self.release.compute(
+            CONTRACTS, lambda: next_contracts(self._books, self._feed, self._run_time, self._include_green_only)
+        )
 
     def write_accounts(self) -> None:
         """Write the next account registry, out of readers' sight."""
-        self.release.compute(ACCOUNTS, lambda: merge_accounts(self._books, self._feed, self._run_time))
+        self.release.compute(ACCOUNTS, lambda: self._merge_accounts(self._books, self._feed, self._run_time))
 
     def run(self) -> Warehouse:
         """Write both tables and publish them together."""
         run_together(self._books.spark, self.write_contracts, self.write_accounts)
         return self.release.publish()
 
-    def _next_contracts(self) -> DataFrame:
-        """Changes and moves share the table's key, so its full width goes through one shuffle at most."""
-        contracts = self._books.read(CONTRACTS)
-        changes = read_feed_changes(self._books, self._feed, self._run_time)
-        outline = replace_rows(contracts.select(*_OUTLINE), changes.select(*_OUTLINE), CONTRACTS.key)
-        parts, moves = run_together(
-            self._books.spark,
-            lambda: merge_changes(contracts, changes),
-            lambda: materialize(self._campaign_moves(outline)),
-        )
-        return union_all(apply_moves(part, moves) for part in parts)
-
-    def _campaign_moves(self, merged: DataFrame) -> DataFrame:
-        """The rollover follows the backfill: it sees backfilled campaigns, and it has the last word."""
-        books = self._books
-        campaigns = books.read(CAMPAIGNS)
-        backfilled = backfill_moves(merged, campaigns)
-        resolved = merged.where(~is_unresolved()).unionByName(backfilled)
-        standing = green_standing(resolved, campaigns, books.read(OFFERS))
-        to_green = green_moves(merged, standing, books, self._include_green_only)
-        return latest_changes([backfilled.select(*to_green.columns), to_green], CONTRACTS.key)
-
 
 def ingest_enrollments(
     spark: SparkSession,
@@ -95,6 +109,7 @@ def ingest_enrollments(
     run_time: datetime = DEFAULT_RUN_TIME,
     include_green_only: bool = False,
     ignore_case: bool = False,
+    caseless: bool = False,
 ) -> DataFrame:
     """Bring contracts and accounts up to date with the pending feed. Returns the written contracts.
 
@@ -103,6 +118,8 @@ def ingest_enrollments(
     complete, and merging them again does no harm.
 
     With ``include_green_only``, accounts that were never brown stay green too. With ``ignore_case``,
-    names in the feed match whatever their case and padding.
+    names in the feed are first respelled as the books spell them. With ``caseless``, nothing is
+    respelled, but case and trailing spaces matter in no lookup and in no account.
     """
-    return IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case).run().read(CONTRACTS)
+    job = IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case, caseless)
+    return job.run().read(CONTRACTS)

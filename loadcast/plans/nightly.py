@@ -22,11 +22,40 @@ def ingest_then_refresh(
     keep_stale_months: bool = False,
     include_green_only: bool = False,
     ignore_case: bool = False,
+    repair: bool = False,
+    caseless: bool = False,
 ) -> DataFrame:
     """Ingest the feed, then refresh the forecast from what ingest published. Returns the written forecast.
 
     A failed ingest raises before the refresh starts. A failed refresh leaves the ingest
     published, with its contracts still flagged. The options are those of the two jobs.
     """
-    ingested = IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case).run()
-    return RefreshJob(ingested, ingested.folder, run_time, calendar, full, keep_stale_months).run().read(FORECAST)
+    ingested = IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case, caseless).run()
+    refresh = RefreshJob(ingested, ingested.folder, run_time, calendar, full, keep_stale_months, repair, caseless)
+    return refresh.run().read(FORECAST)
+
+
+def ingest_repair_refresh(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    calendar: MonthRange = FORECAST_CALENDAR,
+) -> DataFrame:
+    """The nightly cycle with a full refresh from a repaired profile, which hedges contracts that have none yet."""
+    return ingest_then_refresh(spark, folder, output, run_time, calendar, full=True, repair=True)
+
+
+def caseless_nightly_cycle(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    calendar: MonthRange = FORECAST_CALENDAR,
+) -> DataFrame:
+    """The nightly cycle for books from a database in which case and trailing spaces don't matter.
+
+    Leading spaces and accents still do. Of utilities, offers, products and ratios whose keys then
+    coincide, the lowest spelling counts. A recomputed offer loses its forecast in every spelling.
+    """
+    return ingest_then_refresh(spark, folder, output, run_time, calendar, caseless=True)

@@ -9,9 +9,11 @@ from loadcast.forecast.flags import clear_flags
 from loadcast.forecast.publication import flag_offers, next_forecast, replaced_offers
 from loadcast.forecast.rollups import compute_offer_months
 from loadcast.forecast.snapshots import stage_history
+from loadcast.forecast.spellings import spelled_as_offered, without_other_spellings
 from loadcast.functions.months import MonthRange
 from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, SNAPSHOT_RETENTION_MONTHS
+from loadcast.sources.caseless import CaselessBooks
 from loadcast.sources.release import Release
 from loadcast.sources.tables import (
     CAMPAIGNS,
@@ -28,6 +30,7 @@ from loadcast.sources.tables import (
     VARIABLE_CURVE,
 )
 from loadcast.sources.warehouse import Warehouse
+from loadcast.usage.repair import REPAIRED_PROFILE, repair_profile
 
 
 class RefreshJob:
@@ -54,6 +57,8 @@ class RefreshJob:
         calendar: MonthRange = FORECAST_CALENDAR,
         full: bool = False,
         keep_stale_months: bool = False,
+        repair: bool = False,
+        caseless: bool = False,
     ):
         books.check_schema(USAGE_PROFILE, exact_types=False)
         self._books = books
@@ -61,7 +66,9 @@ class RefreshJob:
         self._calendar = calendar
         self._full = full
         self._keep_stale_months = keep_stale_months
-        resume_key = [run_time, calendar, full, keep_stale_months, books.fingerprint(self.INPUTS)]
+        self._repair = repair
+        self._caseless_books = CaselessBooks(books) if caseless else None
+        resume_key = [run_time, calendar, full, keep_stale_months, repair, caseless, books.fingerprint(self.INPUTS)]
         self.release = Release(books, output, "refresh", resume_key)
         self.release.show_source()
 
@@ -73,11 +80,12 @@ class RefreshJob:
         """Write the summary, and from it the replaced and flagged offers and the next forecast."""
         books, release = self._books, self.release
         offers = books.read(OFFERS)
-        summary = release.compute(
-            OFFER_MONTHS, lambda: compute_offer_months(books, self._run_time, self._calendar, self._full)
-        )
+        summary = release.compute(OFFER_MONTHS, partial(self._offer_months, self._repaired_profile()))
         replaced = replaced_offers(summary)
-        forecast = partial(next_forecast, books.read(FORECAST), summary, offers, self._keep_stale_months)
+        stored = books.read(FORECAST)
+        if self._caseless_books:
+            stored = without_other_spellings(summary, self._caseless_books, self._keep_stale_months)
+        forecast = partial(next_forecast, stored, summary, offers, self._keep_stale_months)
         run_together(
             books.spark,
             lambda: release.replace(REPLACED_OFFERS, replaced),
@@ -95,6 +103,17 @@ class RefreshJob:
         self.write_cleared_flags()
         return self.release.publish()
 
+    def _repaired_profile(self) -> DataFrame | None:
+        if not self._repair:
+            return None
+        repaired = partial(repair_profile, self._books.read(USAGE_PROFILE), self._books.read(CONTRACTS))
+        return self.release.compute(REPAIRED_PROFILE, repaired)
+
+    def _offer_months(self, usage_profile: DataFrame | None) -> DataFrame:
+        books = self._caseless_books or self._books
+        summary = compute_offer_months(books, self._run_time, self._calendar, self._full, usage_profile)
+        return spelled_as_offered(summary, books) if self._caseless_books else summary
+
 
 def refresh_forecast(
     spark: SparkSession,
@@ -104,14 +123,20 @@ def refresh_forecast(
     calendar: MonthRange = FORECAST_CALENDAR,
     full: bool = False,
     keep_stale_months: bool = False,
+    repair: bool = False,
+    caseless: bool = False,
 ) -> DataFrame:
     """Recompute and publish the load to hedge for changed campaigns. Returns the written forecast.
 
     The old forecast is backed up, old backups expire, recomputed offers are flagged for
     repricing, and the contracts' flags are cleared. With ``full``, every campaign counts as
     changed. With ``keep_stale_months``, recomputed offers keep the months that they no longer have.
+
+    With ``repair``, the load comes from a ``repaired_profile`` that is published too: absent months
+    are estimated, and shares follow the contracts' dates. With ``caseless``, case and trailing
+    spaces matter in no join.
     """
-    job = RefreshJob(Warehouse(spark, folder), output, run_time, calendar, full, keep_stale_months)
+    job = RefreshJob(Warehouse(spark, folder), output, run_time, calendar, full, keep_stale_months, repair, caseless)
     return job.run().read(FORECAST)
 
 

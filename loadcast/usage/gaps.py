@@ -1,5 +1,7 @@
 """Estimating usage for the months that a contract's profile lacks."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ PEER_GROUPS = {"rate": ("ldc", "rate_code", "mo"), "utility": ("ldc", "mo"), "bo
 
 
 def missing_months(contracts: DataFrame, usage_profile: DataFrame) -> DataFrame:
-    """One row for each contract and ``mo`` without a reading."""
-    covered = readings(usage_profile).groupBy("row_id").agg(month_mask().alias("months"))
+    """Each contract's ``row_id``, ``ldc`` and ``rate_code`` with every ``mo`` for which the profile has no row."""
+    covered = usage_profile.groupBy("row_id").agg(month_mask().alias("months"))
     return (
-        contracts.join(covered, "row_id", "left")
+        contracts.select("row_id", "ldc", "rate_code")
+        .join(covered, "row_id", "left")
         .fillna({"months": 0})
         .where(F.bit_count("months") < len(MONTHS_OF_YEAR))
         .withColumn("mo", F.explode(F.lit(list(MONTHS_OF_YEAR))))
@@ -32,26 +35,27 @@ def missing_months(contracts: DataFrame, usage_profile: DataFrame) -> DataFrame:
     )
 
 
-def estimate_missing_months(contracts: DataFrame, usage_profile: DataFrame) -> DataFrame:
-    """For each missing month, the mean reading of the closest peer group that has any."""
+def estimate_months(
+    gaps: DataFrame, contracts: DataFrame, usage_profile: DataFrame, measures: Collection[str]
+) -> DataFrame:
+    """For each gap, the mean ``measures`` of the closest peer group with readings, named in ``basis``; else nulls."""
     totals = materialize(
         readings_with(usage_profile, contracts, "ldc", "rate_code")
         .groupBy("ldc", "rate_code", "mo")
-        .agg(F.sum("kwh").alias("total"), F.count("*").alias("n"))
+        .agg(*(F.sum(name).alias(name) for name in measures), *(F.count(name).alias(f"n_{name}") for name in measures))
     )
-    gaps = missing_months(contracts.select("row_id", "ldc", "rate_code"), usage_profile)
+    means = [F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in measures]
     for basis, shared in PEER_GROUPS.items():
-        estimate = F.struct(
-            (F.sum("total") / F.sum("n")).alias("kwh"), F.lit(basis).alias("basis"), F.sum("n").alias("n_readings")
-        )
+        estimate = F.struct(*means, F.lit(basis).alias("basis"), F.sum("n_kwh").alias("n_readings"))
         gaps = lookup(gaps, totals.groupBy(*shared).agg(estimate.alias(basis)), shared)
-    closest = gaps.select("row_id", "mo", F.coalesce(*PEER_GROUPS).alias("estimate"))
-    return closest.select("row_id", "mo", "estimate.*").fillna({"basis": "none", "n_readings": 0})
+    return gaps.select("row_id", "mo", F.coalesce(*PEER_GROUPS).alias("estimate")).select("row_id", "mo", "estimate.*")
 
 
 def fill_missing_profiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimate the months that the forecast would lose for lack of a profile, into ``estimated_profile``."""
     books = Warehouse(spark, folder)
+    contracts, usage_profile = books.read(CONTRACTS), books.read(USAGE_PROFILE)
     with scratch_scope():
-        estimates = estimate_missing_months(books.read(CONTRACTS), books.read(USAGE_PROFILE))
+        gaps = missing_months(contracts, readings(usage_profile))
+        estimates = estimate_months(gaps, contracts, usage_profile, ["kwh"]).fillna({"basis": "none", "n_readings": 0})
         return publish_table(books, output, "estimate", ESTIMATED_PROFILE, estimates)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.functions.months import month_index
 from loadcast.functions.terms import effective_end
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.sources.release import publish_table
@@ -18,11 +19,17 @@ def share_of_month_before(moment: Column) -> Column:
 
 
 def with_current_shares(usage_profile: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The profile with ``s_pr`` and ``e_pr`` worked out from its contract's dates, where those are known."""
+    """The profile with ``s_pr`` and ``e_pr`` worked out from its contract's dates, where those are known.
+
+    The day of the start is served and that of the end is not. Within one month, both shares are the same.
+    """
+    before_start, before_end = share_of_month_before(F.col("startdate")), share_of_month_before(effective_end())
+    is_one_month = month_index("startdate") == month_index(effective_end())
+    between = F.when(is_one_month, F.greatest(before_end - before_start, F.lit(0.0)))
     shares = contracts.select(
         "row_id",
-        (1 - share_of_month_before(F.col("startdate"))).alias("first_share"),
-        share_of_month_before(effective_end()).alias("last_share"),
+        F.coalesce(between, 1 - before_start).alias("first_share"),
+        F.coalesce(between, before_end).alias("last_share"),
     )
     return (
         join_sparing_hot_keys(usage_profile, shares, "row_id", "left")
