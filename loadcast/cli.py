@@ -28,7 +28,7 @@ _HELP = {
     "run_time": "the moment that counts as now",
     "calendar": "the first and last month that can be forecast",
     "full": "cover every campaign, flagged or not",
-    "inbox": "the folder in which files arrive; without it the stored table is replayed",
+    "inbox": "the folder in which files arrive; without it, the files of the stored table are taken",
 }
 
 

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.operators.sizes import fits_broadcast
 from loadcast.operators.skew import hot_keys
 
+# Bounds the keys that are collected to become part of a scan's filter.
+MAX_LISTED_KEYS = 256
+
+TILE_ROWS = 2000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -43,3 +48,40 @@ def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str
     is_hot = F.col(key).isin(*hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot | F.isnull(key)).join(table.where(~is_hot), key, how).unionByName(in_place)
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is among the stored ``keys``, reading as little of it as may be.
+
+    A few keys, or else their range, become a filter of the scan, so that files and row groups
+    without them are skipped.
+    """
+    wanted = keys.select(key).distinct()
+    listed = [value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin(listed))
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return lookup(table.where(in_range), wanted, key, "left_semi")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Inner join of two stored tables that may both have many rows of one key.
+
+    Each side of such a key is cut into slices of about ``tile_rows``, and each pair of slices is
+    joined apart. Adaptive execution wouldn't do that: the rows are few, and only their pairs are many.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    ways = [F.ceil(F.count_if(side) / tile_rows) for side in (F.col("is_left"), ~F.col("is_left"))]
+    grids = sides.groupBy(*keys).agg(F.array(*ways).alias("_grid")).where(F.array_max("_grid") > 1)
+
+    def slices(side: int) -> Column:
+        return F.greatest(F.col("_grid")[side], F.lit(1))
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(*rows.columns), slices(side)).alias(f"_slice{side}")
+        facing = F.explode(F.sequence(F.lit(0), slices(1 - side) - 1)).alias(f"_slice{1 - side}")
+        return lookup(rows, grids, keys).select(*rows.columns, own, facing).repartition(partitions, *tile)
+
+    tile = [*keys, "_slice0", "_slice1"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled(left, 0).join(tiled(right, 1), tile).drop("_slice0", "_slice1")

@@ -1,13 +1,12 @@
 """Suspicious patterns in the arriving feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.months import day_block
 from loadcast.functions.terms import drops_early
 from loadcast.functions.values import local_time, without_apostrophes
-from loadcast.operators.joins import lookup
-from loadcast.operators.sizes import materialize_unless_small
+from loadcast.operators.joins import join_in_tiles, lookup, rows_with_keys
 from loadcast.rules import NEVER
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize
@@ -18,16 +17,13 @@ from loadcast.streaming.base import MergeStream
 BURST_GAP_DAYS = 7
 EARLY_NOTICE_DAYS = 60
 
-ACCOUNT_SIGHTINGS = Table(
-    "account_sightings",
-    "account string, week bigint, acct_prod_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint",
-    key=("account", "week", "acct_prod_id"),
-)
-# Keyed by account alone: a late row can fuse two bursts, so an account's bursts are replaced together.
+ACCOUNT_SIGHTINGS = Table("account_sightings", "account string, week bigint, acct_prod_id bigint")
+# Every run of rows, also those of one contract, which may yet grow. A run that a late row has made
+# part of an earlier one stays behind with counts of 0.
 ACCOUNT_BURSTS = Table(
     "account_bursts",
     "account string, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint, n_contracts bigint",
-    key=("account",),
+    key=("account", "first_at"),
 )
 SIGNUPS_AND_NOTICES = Table(
     "signups_and_notices", "acct_prod_id bigint, date_provisioned timestamp_ntz, dropdate timestamp_ntz"
@@ -37,55 +33,75 @@ EARLY_DROPS = Table(
 )
 
 
-def find_bursts(sightings: DataFrame) -> DataFrame:
-    """The runs of sightings without a gap of over a week that involve more than one contract.
+def _week(moment: Column | str) -> Column:
+    return day_block(moment, BURST_GAP_DAYS)
+
 
-    No gap within one week can be that long. Runs are therefore found among an account's weeks,
-    which even for the busiest account are just 52 a year.
+def touched_runs(weeks: DataFrame, runs: DataFrame) -> DataFrame:
+    """A batch's weeks and the stored runs within a gap of them, each with the ``opened_at`` of its new run.
+
+    No gap within one week is long enough to end a run, so an account has 52 parts a year at most.
     """
-    timeline = Window.partitionBy("account").orderBy("week")
-    continues = F.col("first_at") <= F.lag("last_at").over(timeline) + F.make_dt_interval(F.lit(BURST_GAP_DAYS))
-    weeks = (
-        sightings.groupBy("account", "week")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    timeline, run = Window.partitionBy("account").orderBy("first_at"), Window.partitionBy("account", "opened_at")
+    reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_at") <= reached + F.make_dt_interval(F.lit(BURST_GAP_DAYS))
+    return (
+        weeks.withColumns({"n_contracts": F.lit(0), "is_stored": F.lit(False)})
+        .unionByName(runs.where(F.col("n_rows") > 0).withColumn("is_stored", F.lit(True)))
         .withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select("account", "week", F.max("opened_at").over(timeline).alias("opened_at"))
+        .withColumn("opened_at", F.max("opened_at").over(timeline))
+        .withColumns({"fuses": F.count_if("is_stored").over(run) > 1, "untouched": F.every("is_stored").over(run)})
+        .where(~F.col("untouched"))
     )
-    return (
-        lookup(sightings, weeks, ["account", "week"], "inner")
+
+
+def revise_runs(parts: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The runs that :func:`touched_runs` make up, and the stored ones that they replace.
+
+    A run has the contracts of its stored parts, less those counted twice, plus the unseen ones of
+    the ``new`` sightings. So ``stored`` needs only the sightings of those contracts, and of runs that fuse.
+    """
+    each_week = F.explode(F.sequence(_week("first_at"), _week("last_at")))
+    weeks = parts.select("account", each_week.alias("week"), "is_stored", "first_at", "opened_at")
+    sightings = new.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    gains = (
+        lookup(sightings, materialize(weeks), ["account", "week", "is_stored"], "inner")
+        .groupBy("account", "opened_at", "acct_prod_id")
+        .agg((1 - F.count_distinct(F.when(F.col("is_stored"), F.col("first_at")))).alias("n_contracts"))
+    )
+    revised = (
+        parts.unionByName(gains, allowMissingColumns=True)
         .groupBy("account", F.col("opened_at").alias("first_at"))
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("acct_prod_id").alias("n_contracts"),
-        )
-        .where(F.col("n_contracts") > 1)
+        .agg(F.max("last_at").alias("last_at"), *(F.sum(count).alias(count) for count in ("n_rows", "n_contracts")))
     )
+    replaced = parts.where(F.col("is_stored") & (F.col("first_at") != F.col("opened_at")))
+    return revised.union(replaced.select("account", "first_at", "last_at", F.lit(0), F.lit(0)))
 
 
 def match_early_drops(events: DataFrame) -> DataFrame:
     """Each sign-up with each notice that follows it in time, if either of the two ``is_new``.
 
     Both are keyed by contract and 60-day block. A sign-up looks in its own block and the next, so
-    it meets only the notices near it in time, and a busy contract is spread over many tasks.
+    it meets only the notices near it in time. An old sign-up looks only among the new notices, so
+    old pairs are never visited again.
     """
     is_signup, issued = F.col("dropdate") == local_time(NEVER), F.col("date_provisioned")
     block = day_block(issued, EARLY_NOTICE_DAYS)
-    signups = events.where(is_signup).select(
-        "acct_prod_id", F.explode(F.array(block, block + 1)).alias("block"), issued.alias("signed_at"), "is_new"
+    sought = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    signups = (
+        events.where(is_signup)
+        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .select("acct_prod_id", "block", F.explode(sought).alias("is_new"), issued.alias("signed_at"))
     )
     notices = events.where(~is_signup).withColumns({"block": block, "noticed_at": issued})
     signed_at = F.col("signed_at")
     in_time = F.col("noticed_at").between(signed_at, signed_at + F.make_dt_interval(F.lit(EARLY_NOTICE_DAYS)))
-    return (
-        signups.join(notices.withColumnRenamed("is_new", "is_new_notice"), ["acct_prod_id", "block"])
-        .where(in_time & (F.col("is_new") | F.col("is_new_notice")))
-        .select(*EARLY_DROPS.columns)
-    )
+    pairs = join_in_tiles(signups, notices, ["acct_prod_id", "block", "is_new"])
+    return pairs.where(in_time).select(*EARLY_DROPS.columns)
 
 
 class BurstStream(MergeStream):
-    """Notes when each account was seen under each contract, and revises the bursts of the accounts in a batch."""
+    """Notes in which weeks each account was seen under each contract, and revises the runs that a batch touches."""
 
     name = "account-bursts"
     target = ACCOUNT_BURSTS
@@ -95,24 +111,27 @@ class BurstStream(MergeStream):
         release.clear(ACCOUNT_SIGHTINGS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.dropna(subset=["acct_prod_id", "account", "date_provisioned"])
-            .groupBy(
-                without_apostrophes("account").alias("account"),
-                day_block("date_provisioned", BURST_GAP_DAYS).alias("week"),
-                "acct_prod_id",
-            )
-            .agg(
-                F.min("date_provisioned").alias("first_at"),
-                F.max("date_provisioned").alias("last_at"),
-                F.count("*").alias("n_rows"),
-            )
-        )
+        cleaned = {"account": without_apostrophes("account"), "week": _week("date_provisioned")}
+        return rows.select("acct_prod_id", "account", "date_provisioned").dropna().withColumns(cleaned)
 
     def merge(self, batch: DataFrame, release: Release) -> None:
-        accounts = release.upsert(ACCOUNT_SIGHTINGS, batch).select("account").distinct()
-        concerned = lookup(release.read(ACCOUNT_SIGHTINGS), accounts, "account", "inner")
-        release.upsert(ACCOUNT_BURSTS, find_bursts(materialize_unless_small(concerned)))
+        span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_rows").alias("n_rows")]
+        issued = F.col("date_provisioned")
+        rows = batch.withColumns({"first_at": issued, "last_at": issued, "n_rows": F.lit(1)})
+        new = materialize(rows.groupBy(ACCOUNT_SIGHTINGS.columns).agg(*span), self.spark)
+        runs = rows_with_keys(release.read(ACCOUNT_BURSTS), new, "account")
+        parts = materialize(touched_runs(new.groupBy("account", "week").agg(*span).drop("week"), runs))
+
+        first, last = parts.agg(_week(F.min("first_at")), _week(F.max("last_at"))).first()
+        sightings = release.read(ACCOUNT_SIGHTINGS).where(F.col("week").between(first, last))
+        in_fusing_runs = rows_with_keys(sightings, parts.where("fuses"), "account")
+        needed = rows_with_keys(sightings, new, "acct_prod_id").union(in_fusing_runs)
+        seen = release.append(ACCOUNT_SIGHTINGS, new)
+        release.upsert(ACCOUNT_BURSTS, revise_runs(parts, seen, needed))
+
+    def result(self) -> DataFrame:
+        """The runs that involve more than one contract."""
+        return super().result().where(F.col("n_contracts") > 1)
 
 
 class EarlyDropStream(MergeStream):
@@ -136,9 +155,11 @@ class EarlyDropStream(MergeStream):
 
     def merge(self, batch: DataFrame, release: Release) -> None:
         arrived = materialize(batch.distinct(), self.spark)
-        contracts = arrived.select("acct_prod_id").distinct()
-        known = lookup(release.read(SIGNUPS_AND_NOTICES), contracts, "acct_prod_id", "inner")
-        events = materialize_unless_small(
+        block = day_block("date_provisioned", EARLY_NOTICE_DAYS)
+        near = arrived.select("acct_prod_id", F.explode(F.sequence(block - 1, block + 1)).alias("block")).distinct()
+        stored = rows_with_keys(release.read(SIGNUPS_AND_NOTICES), arrived, "acct_prod_id").withColumn("block", block)
+        known = lookup(stored, near, near.columns, "left_semi").drop("block")
+        events = materialize(
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(known.withColumn("is_new", F.lit(False)))
             .groupBy(*arrived.columns)

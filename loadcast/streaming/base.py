@@ -13,7 +13,7 @@ from loadcast.sources.release import Release
 from loadcast.sources.scratch import scratch_scope
 from loadcast.sources.tables import ENROLLMENTS, Table
 from loadcast.sources.warehouse import BASELINE_MARK, Warehouse
-from loadcast.streaming.inbox import Inbox, replay
+from loadcast.streaming.inbox import Inbox
 
 # Used where the session doesn't say otherwise.
 STATE_SETTINGS = {
@@ -37,6 +37,7 @@ class TableStream(ABC):
 
     def __init__(self, books: Warehouse, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME):
         self.spark = books.spark
+        self._books = books
         self.run_time = run_time
         self.baseline = self._open(books, output)
         self._home = self.baseline.root / f"_streams/{self.name}"
@@ -69,11 +70,21 @@ class TableStream(ABC):
             return writer.start(checkpointLocation=f"{self._home}/checkpoint")
 
     def catch_up(self, inbox: str | None = None) -> DataFrame:
-        """Process the new files in ``inbox``, or without one, replay the stored source table. Returns the target."""
-        for arrivals in [Inbox(inbox)] if inbox else replay(self.baseline, self.source, self._home / "replay"):
-            self.start(arrivals).awaitTermination()
+        """Process the new files in ``inbox``, or without one, those of the stored source table. Returns the target."""
+        self.start(Inbox(inbox) if inbox else self._stored_source()).awaitTermination()
         return self.result()
 
+    def _stored_source(self) -> Inbox:
+        """Spark knows files by name, so it would take the rows of a rewritten table for new ones."""
+        folders, notes = self._books.locate(self.source).folders, self._home / "sources"
+        earlier = [name for name in notes.names() if name.isdigit()]
+        streamed = (notes / earlier[-1]).read().decode().splitlines() if earlier else []
+        if folders[: len(streamed)] != streamed:
+            raise RuntimeError(f"{self.source.name} was rewritten since {self.name} last ran; give it a new output")
+        if folders != streamed:
+            (notes / f"{len(folders):08d}").create("\n".join(folders).encode())
+        return Inbox.of_table(self._books, self.source)
+
     def _open(self, books: Warehouse, output: str | None) -> Warehouse:
         mark = self.name + BASELINE_MARK
         if output and (version := Warehouse(self.spark, output).version.marks.get(mark)):

@@ -9,11 +9,13 @@ from loadcast.ingest.accounts import enrolled_accounts
 from loadcast.ingest.contracts import (
     as_new_contracts,
     feed_changes,
+    highest_row_id,
     number_new_contracts,
     summarize_feed,
     updated_contracts,
 )
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import lookup, rows_with_keys
+from loadcast.operators.merge import update_rows
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize
@@ -21,8 +23,9 @@ from loadcast.sources.tables import ACCOUNTS, CAMPAIGNS, CONTRACTS, HEDGE_RATIOS
 from loadcast.sources.warehouse import Warehouse
 from loadcast.streaming.base import MergeStream
 
-# The registry with one more column, which rows that the stream never wrote read as null.
-TRACED_ACCOUNTS = Table(ACCOUNTS.name, f"{ACCOUNTS.schema}, origin string", ACCOUNTS.key)
+# What the two streams remember of their own work.
+GIVEN_ROW_IDS = Table("given_row_ids", "acct_prod_id bigint, row_id bigint")
+ACCOUNT_ORIGINS = Table("account_origins", "acct_no string, origin string", ACCOUNTS.key)
 
 
 class ContractStream(MergeStream):
@@ -35,8 +38,11 @@ class ContractStream(MergeStream):
     name = "contract-merge"
     target = CONTRACTS
 
+    _HIGHEST_ID = f"{name}.highest_id"
+
     def prepare(self, release: Release) -> None:
         """Start from the stored contracts."""
+        release.clear(GIVEN_ROW_IDS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return summarize_feed(rows, self.baseline.read(UTILITIES), self.baseline.read(HEDGE_RATIOS))
@@ -44,41 +50,54 @@ class ContractStream(MergeStream):
     def merge(self, batch: DataFrame, release: Release) -> None:
         summary = materialize(batch, self.spark)
         stored, utilities, campaigns = map(self.baseline.read, (CONTRACTS, UTILITIES, CAMPAIGNS))
-        current = release.source.read(CONTRACTS)
-        # Narrowed to the batch first, so that a small batch is broadcast and the table isn't shuffled.
-        concerned = lookup(stored, summary, CONTRACTS.key, "left_semi")
-        given_ids = lookup(current, summary, CONTRACTS.key, "left_semi").select(*CONTRACTS.key, "row_id")
+        concerned = materialize(rows_with_keys(stored, summary, "acct_prod_id"))
         changes = materialize(
             feed_changes(summary, concerned, utilities, campaigns, self.run_time)
             .withColumn("is_new", F.isnull("row_id"))
             .drop("row_id")
-            .join(given_ids, list(CONTRACTS.key), "left")
+            .join(self._known_ids(summary, concerned, release), "acct_prod_id", "left")
         )
-        new = changes.where("is_new")
-        numbered = new.where(F.isnotnull("row_id")).unionByName(number_new_contracts(new, current))
-        release.upsert(CONTRACTS, updated_contracts(concerned, changes).unionByName(as_new_contracts(numbered)))
+        highest = self._highest_id(release.source)
+        given = release.append(GIVEN_ROW_IDS, number_new_contracts(changes, highest))
+        release.marks[self._HIGHEST_ID] = highest + given.count()
+        new = update_rows(changes.where("is_new"), given, CONTRACTS.key)
+        release.upsert(CONTRACTS, updated_contracts(concerned, changes).unionByName(as_new_contracts(new)))
+
+    def _known_ids(self, summary: DataFrame, concerned: DataFrame, release: Release) -> DataFrame:
+        given = rows_with_keys(release.read(GIVEN_ROW_IDS), summary, "acct_prod_id")
+        return given.unionByName(GIVEN_ROW_IDS.conform(concerned))
+
+    def _highest_id(self, current: Warehouse) -> int:
+        """The table is searched only at first, and after another job has written to the folder."""
+        if current.version.job == self.name and self._HIGHEST_ID in current.version.marks:
+            return current.version.marks[self._HIGHEST_ID]
+        return highest_row_id(current.read(CONTRACTS))
 
 
 class AccountStream(MergeStream):
     """Registers accounts. The state is the highest utility id that each account was fed with."""
 
     name = "account-registry"
-    target = TRACED_ACCOUNTS
+    target = ACCOUNTS
 
     def prepare(self, release: Release) -> None:
         """Start from the stored registry."""
+        release.clear(ACCOUNT_ORIGINS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return enrolled_accounts(rows, self.baseline.read(UTILITIES), self.run_time)
 
     def merge(self, batch: DataFrame, release: Release) -> None:
         enrolled = materialize(batch, self.spark)
-        known = self.baseline.read(ACCOUNTS).join(enrolled, "acct_no", "left_semi")
+        known = rows_with_keys(self.baseline.read(ACCOUNTS), enrolled, "acct_no")
         traced = enrolled.join(known.select("acct_no", F.lit("refreshed").alias("origin")), "acct_no", "left")
-        release.upsert(TRACED_ACCOUNTS, traced.fillna({"origin": "inserted"}))
+        release.upsert(ACCOUNTS, enrolled)
+        release.upsert(ACCOUNT_ORIGINS, traced.fillna({"origin": "inserted"}))
 
     def result(self) -> DataFrame:
-        return super().result().fillna({"origin": "kept"})
+        """The registry, with each account's ``origin`` relative to the registry that this stream started from."""
+        current = Warehouse(self.spark, self.baseline.folder)
+        return lookup(current.read(ACCOUNTS), current.read(ACCOUNT_ORIGINS), "acct_no").fillna({"origin": "kept"})
 
 
 def stream_upsert_contracts(

@@ -21,11 +21,13 @@ _SALTS = 256
 def first_occurrences(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, for as long as the stream lives.
 
-    Streaming deduplication doesn't combine before it shuffles, so a row that is resent endlessly
-    would swamp one task. A first pass, salted by input partition, leaves a few copies at most.
+    The state holds a SHA-256 digest of each row, in which null differs from any text. Streaming
+    deduplication doesn't combine before it shuffles, so a row that is resent endlessly would swamp
+    one task. A first pass, salted by input partition, leaves a few copies at most.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+    as_text = F.to_json(F.struct(*(F.col(name).cast("string") for name in rows.columns)))
+    keyed = rows.withColumns({"_digest": F.unhex(F.sha2(as_text, 256)), "_salt": F.spark_partition_id() % _SALTS})
+    return keyed.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).select(rows.columns)
 
 
 class DedupeStream(AppendStream):

@@ -1,19 +1,20 @@
-"""Where a stream's files arrive, and playing a stored table into such a place for a backfill."""
+"""Where a stream's files arrive: a folder of their own, or the stored table itself."""
+
+from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from uuid import uuid4
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loadcast.operators.merge import union_all
 from loadcast.operators.sizes import input_bytes
-from loadcast.sources.paths import SharedPath
+from loadcast.sources.paths import SharedPath, as_pattern
 from loadcast.sources.tables import Table
 from loadcast.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+BACKLOG_BATCHES = 3
 
 _MIN_STATE_PARTITIONS = 4
 _BYTES_PER_STATE_PARTITION = 4 << 20
@@ -21,51 +22,43 @@ _BYTES_PER_STATE_PARTITION = 4 << 20
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive, at any depth, and how to portion the work.
+    """A folder in which Parquet files arrive, and how to portion the work.
 
-    A stream keeps the ``state_partitions`` of its first start; the default is the session's
-    number of shuffle partitions.
+    It is read as a batch job would read it, with ``column=value`` subfolders. ``appended`` is a
+    pattern of further folders. A stream keeps the ``state_partitions`` of its first start; the
+    default is the session's number of shuffle partitions.
     """
 
     folder: str
     files_per_batch: int = 1000
     state_partitions: int | None = None
+    appended: str | None = None
+
+    @classmethod
+    def of_table(cls, books: Warehouse, table: Table) -> Inbox:
+        """The files of a stored table where they lie, both delivered and appended ones, in several batches."""
+        rows, location = books.read(table), books.locate(table)
+        delivered = SharedPath(books.spark, (location.delivered or [books.plain_path(table)])[0])
+        needed = max(_MIN_STATE_PARTITIONS, math.ceil(input_bytes(rows) / _BYTES_PER_STATE_PARTITION))
+        return cls(
+            # Spark streams from a single file only if a pattern names it.
+            folder=str(delivered) if delivered.is_folder() else _any_of([str(delivered)]),
+            files_per_batch=max(1, min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), cls.files_per_batch)),
+            state_partitions=min(needed, int(books.spark.conf.get("spark.sql.shuffle.partitions"))),
+            appended=_any_of(location.written or [f"{books.folder}/{table.name}/none"]),
+        )
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows as a stream, under the table's declared schema."""
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.schema(table.schema).options(**options).parquet(self.folder)
-
-
-def replay(books: Warehouse, table: Table, workspace: SharedPath) -> Iterator[Inbox]:
-    """Offer all rows of a stored table, unchanged, in several batches, yielding whenever files have arrived.
-
-    A folder of enough files is streamed from where it lies. Any other table is first dealt into
-    files under ``workspace``. Repeating a replay, finished or not, delivers no row twice.
-    """
-    rows, location = books.read(table), books.locate(table)
-    needed = max(_MIN_STATE_PARTITIONS, math.ceil(input_bytes(rows) / _BYTES_PER_STATE_PARTITION))
-    partitions = min(needed, int(books.spark.conf.get("spark.sql.shuffle.partitions")))
-    n_files = len(rows.inputFiles())
-    if len(location.all_folders) == 1 and n_files >= REPLAY_BATCHES and not workspace.exists():
-        yield Inbox(location.all_folders[0], math.ceil(n_files / REPLAY_BATCHES), partitions)
-    else:
-        yield from _deal(rows, workspace, partitions)
-
-
-def _deal(rows: DataFrame, workspace: SharedPath, state_partitions: int) -> Iterator[Inbox]:
-    """The last batch comes after the stream has caught up and stopped, which shows that it resumes."""
-    waiting, inbox = workspace / "waiting", workspace / "inbox"
-    if not waiting.exists():
-        draft = workspace / f"draft-{uuid4().hex}"
-        dealt = rows.withColumn("batch", F.monotonically_increasing_id() % REPLAY_BATCHES)
-        dealt.write.partitionBy("batch").parquet(str(draft))
-        inbox.make_folder()
-        draft.rename(waiting)
-
-    batches = [name for name in waiting.names() if name.startswith("batch=")]
-    files_per_batch = max((len((waiting / name).names()) for name in batches), default=Inbox.files_per_batch)
-    for arriving in (batches[:-1], batches[-1:]):
-        for name in arriving:
-            (waiting / name).rename(inbox / name)
-        yield Inbox(str(inbox), files_per_batch, state_partitions)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        reader = spark.readStream.schema(table.schema).options(**options)
+        return union_all(reader.parquet(path).select(table.columns) for path in (self.folder, self.appended) if path)
+
+
+def _any_of(addresses: list[str]) -> str:
+    """A pattern that matches just these addresses, which are on one storage system."""
+    scheme, host, *_ = urlsplit(addresses[0])
+    root = f"{scheme}://{host}/" if host else f"{scheme}:/"
+    if not all(address.startswith(root) for address in addresses):
+        raise ValueError(f"the appended folders of a streamed table must all be in {root}")
+    return root + "{" + ",".join(as_pattern(address.removeprefix(root)) for address in addresses) + "}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.catalog import open_campaigns
 from loadcast.functions.terms import is_active
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import lookup, rows_with_keys
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.release import Release
 from loadcast.sources.scratch import materialize
@@ -40,15 +40,17 @@ class OfferUsageStream(MergeStream):
         books = release.source
         offered = open_campaigns(books.read(CAMPAIGNS)).select("campaign_id", "offercode").dropna()
         active = books.read(CONTRACTS).where(is_active(self.run_time))
-        release.replace(ACTIVE_OFFERS, lookup(active, offered, "campaign_id", "inner"))
+        release.replace(ACTIVE_OFFERS, lookup(active, offered, "campaign_id", "inner").sortWithinPartitions("row_id"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_real_month()).withColumn("n_readings", F.lit(1))
 
     def merge(self, batch: DataFrame, release: Release) -> None:
-        per_contract = _totals(batch, "row_id").join(self.baseline.read(ACTIVE_OFFERS), "row_id")
-        added = materialize(_totals(per_contract, "offercode"), self.spark)
-        so_far = release.source.read(OFFER_USAGE).join(added, list(OFFER_USAGE.key), "left_semi")
+        per_contract = materialize(_totals(batch, "row_id"), self.spark)
+        offers = rows_with_keys(self.baseline.read(ACTIVE_OFFERS), per_contract, "row_id")
+        added = materialize(_totals(per_contract.join(offers, "row_id"), "offercode"))
+        touched = rows_with_keys(release.source.read(OFFER_USAGE), added, "offercode")
+        so_far = touched.join(added, list(OFFER_USAGE.key), "left_semi")
         release.upsert(OFFER_USAGE, _totals(so_far.unionByName(added), "offercode"))
 
 

@@ -3,20 +3,33 @@
 import shutil
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from loadcast.plain_sql import plain_sql
+from loadcast.jobs import all_jobs
+from loadcast.plain_sql import has_plain_sql, plain_sql
+from loadcast.sources import release as release_module
+from loadcast.sources.release import Release, publish_table
+from loadcast.sources.scratch import materialize
 from loadcast.sources.tables import ACCOUNTS, CONTRACTS, ENROLLMENTS
 from loadcast.sources.warehouse import Warehouse
-from loadcast.streaming.alerts import BurstStream, EarlyDropStream
-from loadcast.streaming.contracts import AccountStream, ContractStream, stream_upsert_contracts
+from loadcast.streaming import contracts as contract_streams
+from loadcast.streaming.alerts import ACCOUNT_BURSTS, BurstStream, EarlyDropStream, match_early_drops
+from loadcast.streaming.contracts import (
+    AccountStream,
+    ContractStream,
+    stream_register_accounts,
+    stream_upsert_contracts,
+)
 from loadcast.streaming.feed import DailyCountStream, DedupeStream, stream_daily_enrollments
-from loadcast.streaming.inbox import REPLAY_BATCHES, Inbox
+from loadcast.streaming.inbox import BACKLOG_BATCHES, Inbox
 from loadcast.streaming.usage import OfferUsageStream
-from tests.books import RENEWAL, STANDARD, contract, enrollment, profile, write_table
+from tests.books import RENEWAL, STANDARD, contract, enrollment, profile, to_arrow, write_table
 from tests.comparison import assert_same_rows, run_sql, values
 
 
@@ -134,14 +147,97 @@ def test_a_running_stream_publishes_after_each_batch(spark, books, tmp_path, out
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("n_files", [1, 9])
-def test_a_replay_comes_in_batches_and_counts_once_however_often_it_runs(spark, books, output, n_files):
+def lay_out(folder: Path, rows: pa.Table, n_files: int, partition_by: list[str] | None = None) -> None:
+    """Add the rows to a table's folder."""
+    for part in range(n_files):
+        pq.write_to_dataset(rows.take(list(range(part, len(rows), n_files))), folder, partition_by)
+
+
+@pytest.mark.parametrize(("n_files", "n_batches"), [(1, 1), (2, 2), (9, BACKLOG_BATCHES)])
+def test_a_stored_table_counts_once_in_any_number_of_files_and_may_grow(spark, books, output, n_files, n_batches):
     folder = books()
     feed = Path(folder, "enrollments.parquet")
     feed.unlink()
-    for part in range(n_files):
-        write_table(feed / f"{part}.parquet", ENROLLMENTS, map(enrollment, range(part, 9, n_files)))
+    lay_out(feed, to_arrow(ENROLLMENTS, map(enrollment, range(9))), n_files)
     for _ in range(2):
-        assert stream_daily_enrollments(spark, folder, output).agg(F.sum("n_rows")).first()[0] == 9
-    assert Warehouse(spark, output).version.marks[f"{DailyCountStream.name}.batch"] == REPLAY_BATCHES - 1
-    assert Path(output, "_streams", DailyCountStream.name, "replay").exists() == (n_files == 1)
+        assert values(stream_daily_enrollments(spark, folder, output), "n_rows") == [(9,)]
+    assert Warehouse(spark, output).version.marks[f"{DailyCountStream.name}.batch"] == n_batches - 1
+    lay_out(feed, to_arrow(ENROLLMENTS, [enrollment(9)]), 1)
+    assert values(stream_daily_enrollments(spark, folder, output), "n_rows") == [(10,)]
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_partitioned_table_that_grows_between_runs_ends_like_the_batch_job(
+    spark, awkward_books, tmp_path, output, name
+):
+    table, column = ("usage_profile", "mo") if name == "stream_offer_usage" else ("enrollments", "complete")
+    folder = shutil.copytree(awkward_books, tmp_path / "books", ignore=shutil.ignore_patterns(f"{table}.*"))
+    rows = pq.read_table(Path(awkward_books, f"{table}.parquet"))
+    for delivery in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+        lay_out(folder / f"{table}.parquet", delivery, 1, [column])
+        streamed = all_jobs()[name](spark, str(folder), output).drop("row_id")
+    expected = run_sql(awkward_books, plain_sql(name if has_plain_sql(name) else "upsert_contracts"))
+    assert_same_rows(streamed, expected.select(streamed.columns))
+
+
+def test_rows_that_a_job_appends_are_streamed_but_a_rewritten_table_is_refused(spark, books, output):
+    folder, more = books(enrollments=[enrollment(1)]), Warehouse(
+        spark, books(enrollments=[enrollment(2)])
+    ).read(ENROLLMENTS)
+    for n_rows in (1, 2, 3):
+        assert values(stream_daily_enrollments(spark, folder, output), "n_rows") == [(n_rows,)]
+        release = Release(Warehouse(spark, folder), folder, "load")
+        release.append(ENROLLMENTS, more)
+        release.publish()
+    publish_table(Warehouse(spark, folder), folder, "tidy", ENROLLMENTS, more)
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        stream_daily_enrollments(spark, folder, output)
+
+
+def test_origins_are_relative_to_the_stream_s_own_start(spark, books, deliver, output, tmp_path):
+    deliver(AccountStream, books(), [enrollment(1), enrollment(2)])
+    write_table(tmp_path / "later/0.parquet", ENROLLMENTS, [enrollment(2)])
+    registry = stream_register_accounts(spark, output, inbox=str(tmp_path / "later"))
+    assert values(registry, "acct_no", "origin") == [("A1", "kept"), ("A2", "refreshed")]
+
+
+def test_small_batches_neither_rewrite_the_contracts_nor_search_them_for_ids(
+    spark, books, tmp_path, output, monkeypatch
+):
+    search = Mock(wraps=contract_streams.highest_row_id)
+    monkeypatch.setattr(contract_streams, "highest_row_id", search)
+    monkeypatch.setattr(release_module, "MAX_CHANGE_SETS", 2)
+    stored = Warehouse(spark, books(contracts=[contract(1)]))
+    lay_out(tmp_path / "inbox", to_arrow(ENROLLMENTS, map(enrollment, range(1, 7))), 6)
+    stream = ContractStream(stored, output)
+    stream.start(Inbox(str(tmp_path / "inbox"), files_per_batch=1, state_partitions=1)).awaitTermination()
+    assert values(stream.result(), "row_id") == [(row_id,) for row_id in range(1, 7)]
+    assert Warehouse(spark, output).locate(CONTRACTS).folders == stored.locate(CONTRACTS).folders
+    assert search.call_count == 1
+
+
+def test_untouched_bursts_are_not_rewritten(spark, books, deliver, output):
+    folder = books()
+    deliver(
+        BurstStream,
+        folder,
+        [enrollment(n, account="A", date_provisioned=f"2016-0{mo}-01") for mo in (1, 3) for n in (1, 2)],
+    )
+    bursts = deliver(BurstStream, folder, [enrollment(n, account="A", date_provisioned="2016-03-08") for n in (2, 3)])
+    assert values(bursts, "first_at", "n_rows", "n_contracts") == [("2016-01-01", 2, 2), ("2016-03-01", 4, 3)]
+    last_change = Warehouse(spark, output).locate(ACCOUNT_BURSTS).changes[-1]
+    assert values(spark.read.parquet(last_change), "first_at") == [("2016-03-01",)]
+
+
+def test_one_new_notice_meets_a_flood_of_stored_events_in_many_tasks(spark):
+    # Pairing the stored events with each other would take 40 billion steps.
+    events = spark.range(400_001).selectExpr(
+        "1L AS acct_prod_id",
+        "TIMESTAMP_NTZ '2016-02-01' + make_dt_interval(0, 0, 0, id) AS date_provisioned",
+        "if(id % 2 = 1, TIMESTAMP_NTZ '2099-12-31', TIMESTAMP_NTZ '2016-08-01') AS dropdate",
+        "id = 400000 AS is_new",
+    )
+    matches = match_early_drops(materialize(events))
+    per_task = [n for (n,) in values(matches.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 60_000
