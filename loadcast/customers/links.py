@@ -7,7 +7,7 @@ from loadcast.functions.values import without_apostrophes
 from loadcast.operators.graphs import connected_components
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.operators.sizes import materialize_unless_small
-from loadcast.sources.scratch import materialize
+from loadcast.sources.scratch import frees_scratch, materialize
 from loadcast.sources.tables import CONTRACTS, ENROLLMENTS
 from loadcast.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ def account_mentions(enrollments: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each account with the group of numbers that shared contracts tie it to, however indirectly.
 

@@ -15,11 +15,12 @@ from loadcast.sources.scratch import free_all_but, frees_scratch, materialize
 _MAX_JUMPS = 30
 
 
+@frees_scratch
 def find_roots(links: DataFrame) -> DataFrame:
     """From a forest's ``(node, parent)`` links, each linked ``node`` with its ``root`` and ``depth``.
 
     Pointer jumping: every unfinished node adopts its ancestor's ancestor, which doubles the
-    distance covered. Finished nodes are not written again.
+    distance covered. Finished nodes are set aside until the end.
     """
     paths = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
     unfinished, finished = paths, []
@@ -38,7 +39,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         finished.append(paths.where("done"))
         unfinished = paths.where(~F.col("done"))
         if unfinished.isEmpty():
-            return union_all(finished).select("node", "root", "depth")
+            return materialize(union_all(finished).select("node", "root", "depth"))
     raise ValueError("the links contain a cycle")
 
 

@@ -2,26 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.operators.joins import lookup
 from loadcast.operators.ordered import OrderedGroups
-from loadcast.operators.sizes import materialize_unless_small
+from loadcast.sources.scratch import materialize
 
+# A band spans about 1.5% of its values, and all doubles together fill fewer than 100,000 bands.
+_BANDS_PER_E_FOLD = 64
 
-def medians(histogram: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Each group's median of the first column in ``order``, from rows that stand for ``count`` values.
 
-    Further columns in ``order`` only break ties. With an even number of values, the median is the
-    mean of the two in the middle. Spark's own ``median`` would hold a whole group in one buffer.
+def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each group's median of a non-null ``value``; with an even count, the mean of the two in the middle.
+
+    The rows are read twice and never shuffled. Counts by coarse band, which combine in each task,
+    show where the middle lies, and only the distinct values of that band are ranked. Spark's own
+    ``median`` would hold a whole group in one buffer.
     """
-    sizes = materialize_unless_small(histogram.groupBy(*keys).agg(F.sum("count").alias("size")))
-    ranked = OrderedGroups.of(histogram, keys, order).with_sum_before(below="count").rows
+    band = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    banded = rows.select(*keys, value.alias("value"), band.cast("int").alias("band"))
+    group = Window.partitionBy(*keys)
     reaches_middle = F.col("size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count")))
+    middle_bands = materialize(
+        banded.groupBy(*keys, "band")
+        .count()
+        .withColumn("below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
+        .withColumn("size", F.sum("count").over(group))
+        .where(reaches_middle)
+        .select(*keys, "band", "size", F.col("below").alias("below_band"))
+    )
+    candidates = lookup(banded, middle_bands, [*keys, "band"], "inner", match_nulls=True)
+    histogram = materialize(candidates.groupBy(candidates.columns).count())
     return (
-        lookup(ranked, sizes, keys, "inner", match_nulls=True)
+        OrderedGroups.of(histogram, [*keys, "band"], ["value"])
+        .with_sum_before(below="count")
+        .rows.withColumn("below", F.col("below") + F.col("below_band"))
         .where(reaches_middle)
         .groupBy(*keys)
-        .agg(((F.min(order[0]) + F.max(order[0])) / 2).alias(name))
+        .agg(((F.min("value") + F.max("value")) / 2).alias(name))
     )

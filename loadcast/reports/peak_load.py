@@ -1,5 +1,6 @@
 """Peak load contributions (PLC): each customer's share of the network and capacity that must be paid for."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadcast.forecast.expansion import SERVICE_MONTHS, prorated_usage, with_service_months
 from loadcast.functions.months import (
+    MONTHS_OF_YEAR,
     MonthRange,
     calendar_year,
     each_month,
@@ -21,7 +23,7 @@ from loadcast.functions.values import sum_or_zero
 from loadcast.operators.joins import join_sparing_hot_keys
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR
 from loadcast.sources.scratch import materialize
-from loadcast.sources.tables import CONTRACTS, UTILITIES, Table
+from loadcast.sources.tables import CONTRACTS, PLC_FACTORS, UTILITIES
 from loadcast.sources.warehouse import Warehouse
 from loadcast.usage.compaction import read_profile_for_sums
 from loadcast.usage.profiles import is_real_month
@@ -31,12 +33,6 @@ PLANNING_YEAR_START = 6
 PEAK_SEASON = (6, 7, 8, 9)
 FACTOR_VALID_MONTHS = 12
 
-PLC_FACTORS = Table(
-    "plc_factors",
-    "load_zone string, eff_period int, net_factor double, cap_factor double",
-    key=("load_zone", "eff_period"),
-)
-
 # Each contribution, and the zone factor that scales it.
 FACTOR_OF = {"net_plc": "net_factor", "cap_plc": "cap_factor"}
 
@@ -81,11 +77,11 @@ def daily_plc_obligation(spark: SparkSession, folder: str, run_time: datetime =
     )
 
 
-def zone_peak_load(books: Warehouse, calendar: MonthRange) -> DataFrame:
+def zone_peak_load(books: Warehouse, calendar: MonthRange, season: Collection[int] = MONTHS_OF_YEAR) -> DataFrame:
     """The prorated ``pk_demand``, ``net_plc`` and ``cap_plc`` of all contracts by ``load_zone`` and ``month``."""
     contracts = with_service_months(books.read(CONTRACTS), calendar).select("row_id", "ldc", *SERVICE_MONTHS)
     return (
-        prorated_usage(contracts, read_profile_for_sums(books))
+        prorated_usage(contracts, read_profile_for_sums(books).where(F.col("mo").isin(*season)))
         .join(books.read(UTILITIES).where(F.isnotnull("load_zone")), "ldc")
         .groupBy("load_zone", "month")
         .agg(*(F.sum(name).alias(name) for name in ("pk_demand", *FACTOR_OF)))
@@ -113,11 +109,13 @@ def scale_plc(zone_load: DataFrame, factors: DataFrame) -> DataFrame:
     """Zone contributions by month, beside the factors in force and the scaled values.
 
     A row of factors holds for twelve months from its ``eff_period``, unless a newer one takes
-    over. Where there is no factor, the contribution stays as it is.
+    over. One whose period names no real month is ignored. Where there is no factor, the
+    contribution stays as it is.
     """
     effective = F.expr("CAST(eff_period div 100 * 12 + eff_period % 100 - 1 AS int)")
     in_force = (
-        factors.withColumn("month", each_month(effective, effective + FACTOR_VALID_MONTHS - 1))
+        factors.where((F.col("eff_period") % 100).between(1, 12))
+        .withColumn("month", each_month(effective, effective + FACTOR_VALID_MONTHS - 1))
         .groupBy("load_zone", "month")
         .agg(F.max(F.struct("eff_period", *FACTOR_OF.values())).alias("newest"))
         .select("load_zone", "month", "newest.*")
@@ -138,7 +136,7 @@ def scale_plc(zone_load: DataFrame, factors: DataFrame) -> DataFrame:
 
 def estimate_plc_factors(spark: SparkSession, folder: str, calendar: MonthRange = FORECAST_CALENDAR) -> DataFrame:
     """Estimate each zone's yearly PLC factors from the book's own summer peaks, as rows of ``plc_factors``."""
-    return factors_from_peaks(zone_peak_load(Warehouse(spark, folder), calendar))
+    return factors_from_peaks(zone_peak_load(Warehouse(spark, folder), calendar, PEAK_SEASON))
 
 
 def scale_plc_by_zone(spark: SparkSession, folder: str, calendar: MonthRange = FORECAST_CALENDAR) -> DataFrame:

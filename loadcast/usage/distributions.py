@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.joins import lookup
 from loadcast.operators.medians import medians
-from loadcast.sources.scratch import materialize
+from loadcast.sources.scratch import frees_scratch, materialize
 from loadcast.sources.tables import CONTRACTS, USAGE_PROFILE
 from loadcast.sources.warehouse import Warehouse
 from loadcast.usage.profiles import readings_with
@@ -45,26 +45,22 @@ def approx_usage_quantiles(spark: SparkSession, folder: str, rank_error: float =
 
 
 def peer_statistics(readings: DataFrame) -> DataFrame:
-    """The exact ``median_kwh`` and median absolute deviation ``mad_kwh`` of each peer group.
-
-    Both come from one histogram of the readings, which is far smaller than they are.
-    """
-    histogram = materialize(readings.groupBy(*PEER_GROUP, "kwh").count())
-    centres = materialize(medians(histogram, PEER_GROUP, ["kwh"], "median_kwh"))
-    distances = lookup(histogram, centres, PEER_GROUP, "inner", match_nulls=True).select(
-        *PEER_GROUP, F.abs(F.col("kwh") - F.col("median_kwh")).alias("distance"), "kwh", "count"
-    )
-    spreads = medians(distances, PEER_GROUP, ["distance", "kwh"], "mad_kwh")
+    """The exact ``median_kwh`` and median absolute deviation ``mad_kwh`` of each peer group of stored readings."""
+    centres = materialize(medians(readings, PEER_GROUP, F.col("kwh"), "median_kwh"))
+    centred = lookup(readings, centres, PEER_GROUP, "inner", match_nulls=True)
+    spreads = medians(centred, PEER_GROUP, F.abs(F.col("kwh") - F.col("median_kwh")), "mad_kwh")
     return lookup(spreads, centres, PEER_GROUP, "inner", match_nulls=True)
 
 
+@frees_scratch
 def usage_outliers(spark: SparkSession, folder: str, threshold: float = 8.0) -> DataFrame:
     """Readings more than ``threshold`` median deviations from those of the same utility, rate and month.
 
     Medians are used because the outliers themselves would drag a mean and a standard deviation along.
     """
     books = Warehouse(spark, folder)
-    readings = readings_with(books.read(USAGE_PROFILE), books.read(CONTRACTS), "ldc", "rate_code")
+    joined = readings_with(books.read(USAGE_PROFILE), books.read(CONTRACTS), "ldc", "rate_code")
+    readings = materialize(joined.select("row_id", *PEER_GROUP, "kwh"))
     peers = materialize(peer_statistics(readings).where(F.col("mad_kwh") > 0))
     offset = F.col("kwh") - F.col("median_kwh")
     return (

@@ -81,6 +81,10 @@ def write_awkward_books(folder: Path, seed: int, n_contracts: int = 240) -> str:
         usage_profile=draw.with_repeats(draw.profiles()),
         forecast=draw.forecast(),
         forecast_history=[{"snapshot_name": name, **row} for name in draw.most(SNAPSHOTS) for row in draw.forecast()],
+        plc_factors=[
+            {"load_zone": zone, "eff_period": period, "net_factor": draw.share(), "cap_factor": draw.share()}
+            for zone, period in draw.most(product(("Z1", "Z2", "z1"), (201201, 201500, 201512, 201513, 201606, 202012)))
+        ],
     )
 
 
@@ -166,7 +170,7 @@ class _Draw(random.Random):
             "load_profile": self.choice(["HEAT", "COOL", None]),
             "hu_date": self.moment(),
             "date_provisioned": self.moment(),
-            "date_added": DEFAULT_RUN_TIME - timedelta(days=9),
+            "date_added": datetime.fromisoformat(DAYS.split()[row_id % 16]) + OFFSETS[row_id % 7],
             "date_modified": DEFAULT_RUN_TIME - timedelta(days=8),
             "date_dropped": NEVER - TICK,
             "is_current": self.choice([0, 1]),

@@ -123,7 +123,8 @@ def test_medians_are_exact(frame, as_if_large, counts):
         key: statistics.median(value for (other, value), n in counts.items() if other == key for _ in range(n))
         for key, _ in counts
     }
-    assert dict(values(medians(histogram, ["key"], ["value"], "median"), "key", "median")) == expected
+    rows = histogram.select("key", "value", F.explode(F.sequence(F.lit(1), "count")))
+    assert dict(values(medians(rows, ["key"], F.col("value"), "median"), "key", "median")) == expected
 
 
 def test_roots_are_found_at_any_depth(frame):

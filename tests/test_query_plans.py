@@ -2,21 +2,27 @@
 
 import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from loadcast.forecast.rollups import rollup_fixed
+from loadcast.ingest.campaigns import backfill_campaign
 from loadcast.ingest.feed import prepare_enrollments
+from loadcast.ingest.green import green_rollover
 from loadcast.plain_sql import plain_sql
 from loadcast.plans.ingest import IngestJob
 from loadcast.reports.exposure import expiry_ladder, top_accounts_by_zone
+from loadcast.reports.peak_load import estimate_plc_factors
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.session import overridden
+from loadcast.sources.scratch import scratch_folder
 from loadcast.sources.tables import USAGE_PROFILE
 from loadcast.sources.warehouse import Warehouse
 from loadcast.usage.compaction import compact_usage_profile
-from tests.books import GREEN, contract, profile, write_table
+from loadcast.usage.distributions import usage_outliers
+from tests.books import GREEN, contract, correct_in_place, profile, write_table
 from tests.comparison import assert_same_rows, run_sql, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -37,6 +43,22 @@ def explain(capsys):
     return formatted
 
 
+@pytest.fixture
+def written_plans(explain, monkeypatch) -> list[str]:
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining_write(writer, *arguments, **options):
+        plans.append(explain(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_write)
+    return plans
+
+
+def scans_of(table: str, plan: str) -> int:
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan))
+
+
 def shuffles_of(column: str, plan: str) -> int:
     return sum(f"{column}#" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan))
 
@@ -50,16 +72,29 @@ def test_only_the_leaders_of_each_task_are_ranked(spark, sample_books, explain):
     assert re.search(r"WindowGroupLimit\n.*\n.*, 11, Partial", explain(top_accounts_by_zone(spark, sample_books)))
 
 
-def test_ingest_shuffles_whole_contracts_once(spark, sample_books, no_broadcast, explain, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+def test_ingest_shuffles_whole_contracts_once(spark, sample_books, no_broadcast, written_plans):
+    IngestJob(Warehouse(spark, sample_books), None, DEFAULT_RUN_TIME).write_contracts()
+    assert shuffles_of("load_profile", "".join(written_plans)) == 1
+    assert scans_of("contracts", "".join(written_plans)) == 3
 
-    def explaining_write(writer, *arguments, **options):
-        plans.append(explain(writer._df))
-        write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_write)
-    IngestJob(Warehouse(spark, sample_books), None, DEFAULT_RUN_TIME).write_contracts()
-    assert shuffles_of("load_profile", "".join(plans)) == 1
+def test_outliers_read_the_profile_once_and_keep_only_what_they_return(
+    spark, sample_books, no_broadcast, written_plans, explain
+):
+    shared = Path(urlparse(str(scratch_folder(spark, "test"))).path).parent
+    before = set(shared.iterdir())
+    outliers = usage_outliers(spark, sample_books)
+    assert scans_of("usage_profile", "".join([*written_plans, explain(outliers)])) == 1
+    assert len(set(shared.iterdir()) - before) == 2
+
+
+def test_zone_factors_read_only_the_summer(spark, sample_books, explain):
+    assert "In(mo, [6,7,8,9])" in explain(estimate_plc_factors(spark, sample_books))
+
+
+@pytest.mark.parametrize("job", [backfill_campaign, green_rollover])
+def test_old_campaigns_come_from_the_moves_and_not_from_the_old_table(spark, sample_books, explain, job):
+    assert scans_of("contracts", explain(job(spark, sample_books))) == 0
 
 
 def test_the_rollup_shuffles_the_profile_once(spark, sample_books, no_broadcast, explain):
@@ -86,3 +121,13 @@ def test_an_outdated_compact_profile_is_not_used(spark, books):
     compact_usage_profile(spark, folder, folder)
     write_table(Path(folder, "usage_profile.parquet"), USAGE_PROFILE, profile(1, [6], kwh=7.0))
     assert values(rollup_fixed(spark, folder), "tot_usg") == [(7,)]
+
+
+def test_a_correction_of_the_same_size_inside_a_folder_outdates_the_compact_profile(spark, books):
+    folder = books(contracts=[contract(1)])
+    part = Path(folder, "usage_profile.parquet", "part.parquet")
+    part.parent.unlink()
+    write_table(part, USAGE_PROFILE, profile(1, [6]))
+    compact_usage_profile(spark, folder, folder)
+    correct_in_place(part, USAGE_PROFILE, profile(1, [6], kwh=2000.0))
+    assert values(rollup_fixed(spark, folder), "tot_usg") == [(2000,)]

@@ -7,8 +7,9 @@ from loadcast.audits.coverage import forecast_exclusions, reconcile_forecast
 from loadcast.customers.links import linked_accounts
 from loadcast.customers.timelines import account_service_spans, overlapping_contracts, renewal_chains
 from loadcast.functions.months import MonthRange
-from loadcast.reports.peak_load import PLC_FACTORS, daily_plc_obligation, planning_year, scale_plc_by_zone
+from loadcast.reports.peak_load import daily_plc_obligation, planning_year, scale_plc_by_zone
 from loadcast.reports.revisions import forecast_drift
+from loadcast.sources.tables import PLC_FACTORS
 from loadcast.usage.gaps import fill_missing_profiles
 from loadcast.usage.proration import refresh_proration
 from tests.books import HELD, MARKET, RENEWAL, campaign, contract, enrollment, forecast_row, profile, write_table
