@@ -7,6 +7,7 @@ before they meet contracts, or, where single readings matter, joined without mov
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.functions.months import MONTHS_OF_YEAR
 from loadcast.operators.joins import join_sparing_hot_keys
 
 
@@ -34,3 +35,18 @@ def with_annual_kwh(contracts: DataFrame, usage_profile: DataFrame) -> DataFrame
     """Add each contract's ``annual_kwh`` over all its meters; 0 without a profile."""
     annual = readings(usage_profile).groupBy("row_id").agg(F.sum("kwh").alias("annual_kwh"))
     return contracts.join(annual, "row_id", "left").fillna({"annual_kwh": 0.0})
+
+
+def yearly_energy(usage_profile: DataFrame) -> DataFrame:
+    """One row per ``row_id``, whose ``energy`` lists the months of the year, with null for those without rows.
+
+    A month holds the kWh of all meters for a ``whole`` month, as a ``first`` and as a ``last`` month.
+    """
+    kinds = {"whole": F.col("kwh"), "first": F.col("kwh") * F.col("s_pr"), "last": F.col("kwh") * F.col("e_pr")}
+
+    def month(mo: int) -> Column:
+        sums = (F.sum(F.when(F.col("mo") == mo, kwh)).alias(kind) for kind, kwh in kinds.items())
+        return F.when(F.bit_get(month_mask(), F.lit(mo - 1)) == 1, F.struct(*sums))
+
+    energy = F.array(*map(month, MONTHS_OF_YEAR)).alias("energy")
+    return usage_profile.where(is_real_month()).groupBy("row_id").agg(energy)
