@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.sizes import fits_broadcast
 from loadcast.operators.skew import hot_keys
+from loadcast.sources.buckets import is_bucketed
 
 # Bounds the keys that are collected to become part of a scan's filter.
 MAX_LISTED_KEYS = 256
@@ -38,11 +39,12 @@ def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str
 
     A table within the session's broadcast limit is broadcast whole. Of a larger one, only the
     rows of the hot keys are, and the remaining keys are shuffled. Both sides are then read more
-    than once, so they should come from stored tables by cheap steps.
+    than once, so they should come from stored tables by cheap steps. Bucketed rows stay where they
+    are in any case.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, F.col(key))
+    hot = {} if is_bucketed(rows, key) else hot_keys(rows, F.col(key))
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.col(key).isin(*hot)

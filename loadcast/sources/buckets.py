@@ -8,6 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcast.sources.paths import file_relations
 from loadcast.sources.tables import Table
 
 
@@ -26,5 +27,11 @@ def read_buckets(spark: SparkSession, table: Table, folder: str, buckets: int) -
     return spark.table(name)
 
 
+def is_bucketed(rows: DataFrame, column: str) -> bool:
+    """Whether ``rows`` come from one table, which is stored in buckets of that column."""
+    layouts = [relation.bucketSpec() for relation in file_relations(rows)]
+    return len(layouts) == 1 and layouts[0].isDefined() and layouts[0].get().bucketColumnNames().contains(column)
+
+
 def _catalog_name(table: Table, folder: str) -> str:
     return f"loadcast_{table.name}_{sha256(folder.encode()).hexdigest()[:16]}"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,14 @@ def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
 
+def file_relations(rows: DataFrame) -> Iterator[JavaObject]:
+    """Spark's description of each table of files that ``rows`` derive from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield leaf.relation()
+
+
 def as_pattern(address: str) -> str:
     """A path pattern that matches this address alone."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", address)

@@ -8,7 +8,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.sources.paths import SharedPath, TemporaryFolder
+from loadcast.sources.paths import SharedPath, TemporaryFolder, file_relations
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -77,7 +77,5 @@ def free_all_but(*needed: DataFrame) -> None:
 
 
 def _folders_read(rows: DataFrame) -> Iterator[str]:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            yield from leaf.relation().location().rootPaths().mkString("\n").splitlines()
+    for relation in file_relations(rows):
+        yield from relation.location().rootPaths().mkString("\n").splitlines()

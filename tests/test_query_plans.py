@@ -108,11 +108,12 @@ def test_a_small_refresh_of_a_large_book_leaves_the_profile_in_place(spark, book
         assert shuffles_of("s_pr", explain(rollup)) == 0
 
 
-def test_a_compact_profile_gives_the_same_load_without_a_shuffle(spark, awkward_books, tmp_path, no_broadcast, explain):
+def test_a_compact_profile_gives_the_same_load_without_a_shuffle(spark, awkward_books, tmp_path, as_if_large, explain):
     compact_usage_profile(spark, awkward_books, str(tmp_path / "compacted"))
     unknown_to_the_catalog = (tmp_path / "compacted").rename(tmp_path / "moved o'er")
     rollup = rollup_fixed(spark, str(unknown_to_the_catalog))
     assert shuffles_of("s_pr", explain(rollup)) == 0
+    assert explain(rollup).count("Bucketed: true") == 1
     assert_same_rows(rollup, run_sql(awkward_books, plain_sql("rollup_fixed")))
 
 
