@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -16,6 +17,7 @@ from loadcast.sources.warehouse import Warehouse
 
 BACKLOG_BATCHES = 3
 
+_EXPECTED_NAME = re.compile(r"^[._]|=|\.parquet$")
 _MIN_STATE_PARTITIONS = 4
 _BYTES_PER_STATE_PARTITION = 4 << 20
 
@@ -24,9 +26,10 @@ _BYTES_PER_STATE_PARTITION = 4 << 20
 class Inbox:
     """A folder in which Parquet files arrive, and how to portion the work.
 
-    It is read as a batch job would read it, with ``column=value`` subfolders. ``appended`` is a
-    pattern of further folders. A stream keeps the ``state_partitions`` of its first start; the
-    default is the session's number of shuffle partitions.
+    It is read as a batch job would read it, so any subfolders must be named ``column=value``, and
+    one of them must hold a file when the stream starts. ``appended`` is a pattern of further
+    folders. A stream keeps the ``state_partitions`` of its first start; the default is the
+    session's number of shuffle partitions.
     """
 
     folder: str
@@ -50,6 +53,9 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows as a stream, under the table's declared schema."""
+        root = SharedPath(spark, self.folder)
+        if any((root / name).is_folder() for name in root.names() if not _EXPECTED_NAME.search(name)):
+            raise ValueError(f"{root} has subfolders that are no partitions, whose files would be passed over")
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         reader = spark.readStream.schema(table.schema).options(**options)
         return union_all(reader.parquet(path).select(table.columns) for path in (self.folder, self.appended) if path)

@@ -194,6 +194,12 @@ def test_rows_that_a_job_appends_are_streamed_but_a_rewritten_table_is_refused(s
         stream_daily_enrollments(spark, folder, output)
 
 
+def test_files_that_would_be_passed_over_are_reported(spark, books, tmp_path):
+    write_table(tmp_path / "inbox/monday/0.parquet", ENROLLMENTS, [enrollment(1)])
+    with pytest.raises(ValueError, match="no partitions"):
+        stream_daily_enrollments(spark, books(), inbox=str(tmp_path / "inbox"))
+
+
 def test_origins_are_relative_to_the_stream_s_own_start(spark, books, deliver, output, tmp_path):
     deliver(AccountStream, books(), [enrollment(1), enrollment(2)])
     write_table(tmp_path / "later/0.parquet", ENROLLMENTS, [enrollment(2)])
