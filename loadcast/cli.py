@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from loadcast.functions.months import MonthRange
@@ -32,11 +32,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="loadcast", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -58,13 +58,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else all of the library's."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     name, destination = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loadcast").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(f"loadcast {name}"), **options)
+    result = jobs[name](build_session(f"loadcast {name}"), **options)
     if destination:
         result.write.parquet(destination)
     else:

@@ -6,9 +6,10 @@ DataFrame. Writing such a function is all it takes to offer it on the command li
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,11 @@ def all_jobs() -> dict[str, Job]:
         for package in packages
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(modules)
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The jobs that these modules define, by name."""
     return {
         name: member
         for module in modules
