@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from loadcast.models import load_shapes
 from loadcast.models.load_shapes import LOAD_SHAPE_CLUSTERS, SHARES, cluster_load_shapes
 from loadcast.models.predictions import DEFAULT_TRAINING_END, predict_annual_usage, predict_early_drop
 from loadcast.sources.warehouse import Warehouse
@@ -85,6 +86,17 @@ def test_only_one_reading_for_each_month_makes_a_label(spark, books):
     ]
 
 
+def test_homes_that_export_are_fitted_too(spark, books):
+    folder = books(contracts=[contract(1), contract(2)], usage_profile=profile(1, kwh=-10.0))
+    assert values(predict_annual_usage(spark, folder), "predicted_kwh") == [(-120,), (-120,)]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_books, monkeypatch):
+    monkeypatch.setattr(load_shapes, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_load_shapes(spark, sample_books)
+
+
 @pytest.mark.parametrize("source", ["sample_books", "awkward_books"])
 def test_clusters_fit_at_least_as_well_as_seasons(spark, request, output, source):
     folder = request.getfixturevalue(source)
