@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 from xxhash import xxh3_64_digest
 
@@ -82,10 +84,10 @@ class Outline:
         for element in self.elements:
             by_role[element.role].append(element)
         headlines = _blocks_in([element for element in self.elements if element.tag == "h1"])
-        marked = _blocks_in(by_role[MAIN]) or headlines & _blocks_in(by_role[ARTICLE])
-        # A form or a box with a misleading name may be wrapped around the whole article.
-        first, last = min(marked, default=-1), max(marked, default=-1)
-        furniture = [element for element in by_role[FURNITURE] if not element.first <= first <= last < element.end]
+        wraps_article = self._wrapper_test(
+            headlines, _blocks_in(by_role[MAIN]) or headlines & _blocks_in(by_role[ARTICLE])
+        )
+        furniture = [element for element in by_role[FURNITURE] if not wraps_article(element)]
         possible = set(range(len(self.blocks))) - _blocks_in(furniture)
         headers = _blocks_in(by_role[HEADER])
         for role in (ARTICLE, MAIN):
@@ -99,6 +101,19 @@ class Outline:
         """The characters in these blocks."""
         return sum(len(self.blocks[block]) for block in blocks)
 
+    def _wrapper_test(self, headlines: set[int], marked: set[int]) -> Callable[[Element], bool]:
+        """A form or a misnamed box may enclose the article: all ``marked`` blocks, or a headline and most text."""
+        before = [0, *accumulate(map(len, self.blocks))]
+        first, last, headline = min(marked, default=-1), max(marked, default=-1), max(headlines, default=-1)
+
+        def wraps_article(box: Element) -> bool:
+            holds_most = 2 * (before[box.end] - before[box.first]) > before[-1]
+            return box.first <= first <= last < box.end or (
+                not marked and holds_most and box.first <= headline < box.end
+            )
+
+        return wraps_article
+
     def _start(self, tag: str, attributes: str) -> None:
         role = _role(tag, attributes)
         self._in_link |= tag == "a"
