@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import as_matrix
 from loadcast.llm.network import Network
+from loadcast.llm.sampling import sample
 from loadcast.llm.tasks import text_function
 from loadcast.llm.word_vectors import N_FEATURES, WordVectors
 
@@ -31,14 +32,13 @@ class QualityModel:
         than 0 and 1, and those without a document, are passed over. Of repeated labels the lowest counts.
         """
         vectors = WordVectors.fit(documents)
-        lot = F.xxhash64("doc_id")
         usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
         present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-        drawn = present.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(lot).limit(max_examples)
+        drawn = sample(present.groupBy("doc_id").agg(F.min("quality").alias("quality")), max_examples)
 
         features = text_function(_pooling, (vectors,), "array<float>")(F.col("text"))
         labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        pooled = labelled.select(lot.alias("lot"), "quality", features.alias("features"))
+        pooled = labelled.select("lot", "quality", features.alias("features"))
         examples = pooled.orderBy("lot", "features").limit(max_examples).toArrow()
         return cls(vectors, Network.fit(as_matrix(examples["features"], N_FEATURES), examples["quality"].to_numpy()))
 

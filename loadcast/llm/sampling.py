@@ -8,6 +8,11 @@ MAX_CLASSES = 1000
 _LOTS = 1 << 52
 
 
+def sample(rows: DataFrame, size: int) -> DataFrame:
+    """All rows, or about ``size`` of them and never more, drawn as by :func:`sample_per_class`."""
+    return sample_per_class(rows.withColumn("class", F.lit(0)), "class", size).drop("class").limit(size)
+
+
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each non-null label, or all it has; in total never over twice as many.
 
