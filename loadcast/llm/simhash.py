@@ -86,11 +86,14 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group of near duplicates, one row with the least ``doc_id``. Rows without id all stay."""
+    """Of each group of near duplicates, the document with the least ``doc_id``, with all its columns.
+
+    Repeats of its row go too, but other texts under the same id stay, and so do rows without id.
+    """
     groups = group_near_duplicates(documents, shingle_words, max_distance)
     leaders = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    kept = documents.join(leaders, "doc_id", "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
-    repeats = Window.partitionBy("doc_id", "text").orderBy("doc_id")
+    kept = documents.join(leaders, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+    repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
     once = kept.withColumn("place", F.row_number().over(repeats)).where("place = 1").select("row.*")
     return documents.where(F.isnull("doc_id")).unionByName(once)
 
