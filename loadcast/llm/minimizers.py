@@ -6,12 +6,13 @@ biological sequence comparison", 2004).
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loadcast.llm.arrays import is_repeated, number_rows, ranges, scrambled, words_at_every_byte
+from loadcast.llm.arrays import is_repeated, number_rows, ranges, run_bounds, scrambled, words_at_every_byte
 
 # So many windows are hashed at once that their arrays stay in the processor's cache.
 _STRIDE = 1 << 14
@@ -48,6 +49,10 @@ class Cutter:
         """One more than the bytes in the longest piece."""
         return self.window + self.most_windows
 
+    def expected_pieces(self, n_windows: int) -> int:
+        """About how many pieces so many windows make."""
+        return 2 * n_windows // (self.most_windows + 1)
+
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> Pieces:
         """Pieces that hold every window of every text once. They depend on their own text alone."""
         sizes = np.diff(offsets)
@@ -69,6 +74,14 @@ class Cutter:
         rows[np.arange(len(rows)), self.window + last] = 1
         return rows
 
+    def window_hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A hash of the whole window at each of these ascending places."""
+        found = [np.zeros(0, np.uint64)]
+        for first, end in pairwise(run_bounds(starts // _STRIDE)):
+            near = starts[first:end]
+            found.append(_hashes(data[near[0] : near[-1] + self.window], self.window)[near - near[0]])
+        return np.concatenate(found)
+
     def first_copies(self, data: np.ndarray, pieces: Pieces) -> np.ndarray:
         """For each piece, the number of the first piece of the same text with the same bytes."""
         keys = pieces.anchor + pieces.text.astype(np.uint64)
@@ -95,13 +108,18 @@ class Cutter:
         return np.flatnonzero(is_start), np.concatenate(found)
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        words = words_at_every_byte(data)
-        words = scrambled(words << np.uint64(64 - 8 * self.gram) if self.gram < 8 else words)
-        least = words[: len(data) - self.gram + 1].copy()
-        for skip in range(8, self.gram, 8):
-            least *= _CHAIN
-            least += words[min(skip, self.gram - 8) :][: len(least)]
-        covered = 1
+        least, covered = _hashes(data, self.gram), 1
         while step := min(covered, self.most_windows - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         return least
+
+
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the string of that length at each place."""
+    words = words_at_every_byte(data)
+    words = scrambled(words << np.uint64(64 - 8 * length) if length < 8 else words)
+    hashes = words[: len(data) - length + 1].copy()
+    for skip in range(8, length, 8):
+        hashes *= _CHAIN
+        hashes += words[min(skip, length - 8) :][: len(hashes)]
+    return hashes

@@ -4,15 +4,16 @@ Sorting column by column takes a round for every byte of the longest string, and
 hold a corpus. So documents are cut into short pieces, dealt so that equal windows meet:
 
 1. Only the pieces' anchors are shuffled, to find the stretches whose anchors occur twice.
-2. The pieces of those stretches are dealt by anchor into collections of bounded size. The suffixes
-   of each are sorted, and runs of long common prefixes give each window's earliest document.
-3. A crowded anchor is spread over several collections. The windows that come first in theirs
-   meet again, now anchored by all their bytes, until each has met all its equals.
+2. The pieces of those stretches are dealt by anchor into boxes of bounded size. There equal pieces
+   count as one string, and sorting the strings' suffixes gives each window's earliest document.
+3. A crowded anchor is spread over several boxes. The windows that come first in theirs meet
+   again, now anchored by all their bytes, until each has met all its equals.
 4. The repeated windows are dealt to their documents, and the bytes under them are cut out.
 
 Hashes only route: whether two windows are equal is always decided on their bytes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.functions.values import sum_or_zero
 from loadcast.llm.arrays import (
     is_repeated,
     is_surplus,
@@ -37,11 +39,11 @@ from loadcast.llm.arrays import (
     text_slices,
     true_runs,
 )
-from loadcast.llm.column_bwt import CollectionIndex
 from loadcast.llm.minimizers import Cutter
+from loadcast.llm.piece_index import shared_windows
 from loadcast.llm.post import MAX_DIRECT_BOXES, PARCELS, Post
 from loadcast.llm.tasks import Batches, Columns, map_batches, map_cogroups, map_groups, parts, stored
-from loadcast.llm.windows import RUN, covered, home_address, lots, mask, parts_of, placed, runs_of, with_home
+from loadcast.llm.windows import RUN, covered, home_address, lots, mask, parts_of, placed, runs_of, versions, with_home
 from loadcast.operators.merge import union_all
 from loadcast.sources.scratch import free_all_but, frees_scratch, scratch_folder
 
@@ -53,7 +55,7 @@ MAX_CROWDED_ANCHORS = 1 << 18
 _PROBES_AT_LIMIT = 32
 _ROW_BYTES = 64
 _SLICE_BYTES = 1 << 21
-_STRETCHES = "doc_id long, text_key int, start int, text binary"
+_STRETCHES = "doc_id long, version int, start int, n_windows int, text binary"
 _ANCHOR = ("anchor", "<u4")
 
 
@@ -91,7 +93,7 @@ def remove_repeats(
     n_bytes = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     home = Post(RUN, parts(n_bytes, portions.text_bytes), portions.direct_boxes)
     texts = with_home(texts, home.n_boxes)
-    known = texts.dropna(subset=["doc_id", "text"]).drop("others").withColumn("start", F.lit(0))
+    known = texts.dropna(subset=["doc_id", "text"]).drop("others").selectExpr("*", "0 AS version", "0 AS start")
 
     suspects = stored(_with_shared_anchor(known, n_bytes, cutter, portions, home))
     stretches = stored(map_cogroups(known, suspects, "box", partial(_stretches, cutter, home), _STRETCHES))
@@ -109,7 +111,7 @@ def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions
     A piece that its own document repeats is sent once; :func:`_cut_out` treats the copies alike.
     Of an anchor that is frequent in a batch, two pieces go to its box and the rest anywhere.
     """
-    n_pieces = 2 * n_bytes // (cutter.most_windows + 1)
+    n_pieces = cutter.expected_pieces(n_bytes)
     post = Post((*RUN, ("surplus", "?"), _ANCHOR), parts(n_pieces, portions.anchors), portions.direct_boxes)
 
     def deal(batches: Batches) -> Iterator[Columns]:
@@ -130,13 +132,15 @@ def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions
 
 
 def _stretches(cutter: Cutter, home: Post, texts: pa.Table, suspects: pa.Table) -> Iterator[Columns]:
-    """The runs of bytes under suspect windows."""
+    """The runs of bytes under suspect windows. Rows with one id share their suspects."""
     data, offsets = joined_bytes(texts["text"])
-    text, start, end = covered(*placed(home.open(suspects), texts, offsets), cutter.window, offsets)
+    start, n_windows = placed(home.open(suspects), texts, texts["version"].to_numpy(), offsets)
+    text, start, end = covered(start, n_windows, cutter.window, offsets)
     yield {
         "doc_id": texts["doc_id"].take(text),
-        "text_key": texts["text_key"].take(text),
+        "version": versions(texts)[text],
         "start": start - offsets[text],
+        "n_windows": end - start - cutter.window + 1,
         "text": split_bytes(data[mask(start, end, len(data))], offsets_of(end - start)),
     }
 
@@ -160,7 +164,7 @@ def _repeated_windows(stretches: DataFrame, cutter: Cutter, portions: Portions,
 
 def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.Table]:
     """Estimates that only choose routes: the number of pieces, and over how many ``ways`` to spread each ``anchor``."""
-    one_in = max(1, crowd // _PROBES_AT_LIMIT)
+    one_in = math.isqrt(max(1, crowd // _PROBES_AT_LIMIT))
 
     def probe(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -168,10 +172,11 @@ def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.T
             pieces = cutter.cut(data, offsets)
             yield {"anchor": pieces.anchor[lots(runs_of(batch, offsets, pieces)) % one_in == 0].view(np.int64)}
 
-    probes = stored(map_batches(stretches, probe, "anchor long"))
-    ways = probes.groupBy("anchor").agg(F.ceil(F.count("*") * one_in / max(crowd, 2)).alias("ways"))
+    probes = map_batches(stretches.where(F.xxhash64("doc_id", "start") % one_in == 0), probe, "anchor long")
+    ways = probes.groupBy("anchor").agg(F.ceil(F.count("*") * one_in**2 / max(crowd, 2)).alias("ways"))
     crowded = ways.where("ways > 1").orderBy(F.desc("ways")).limit(MAX_CROWDED_ANCHORS)
-    return probes.count() * one_in, crowded.toArrow()
+    n_stretches, n_windows = stretches.agg(F.count("*"), sum_or_zero("n_windows")).first()
+    return max(n_stretches, cutter.expected_pieces(n_windows)), crowded.toArrow()
 
 
 def _deal_pieces(cutter: Cutter, post: Post, spread: pa.Table, batches: Batches) -> Iterator[Columns]:
@@ -195,16 +200,9 @@ def _compare_pieces(
     example[string] = np.arange(len(pieces))
     np.minimum.at(first_holder, string, pieces["doc_id"].copy())
 
-    # Equal pieces are one string of a collection. A string that has its anchor to itself has no
-    # window in common with another, so an index would learn nothing from it.
-    earliest, anchors = np.repeat(first_holder[:, None], cutter.most_windows, axis=1), pieces["anchor"][example]
-    related = np.flatnonzero(is_repeated(anchors))
-    collection = anchors[related] % parts(len(related), indexed_strings)
-    for members in (related[collection == number] for number in np.unique(collection)):
-        with CollectionIndex(pieces["content"][example[members], :-1], workspace) as index:
-            member, place, kind = index.repeats(cutter.window)
-        is_window = place < pieces["n_windows"][example[members[member]]]
-        holder, place, bounds = members[member[is_window]], place[is_window], run_bounds(kind[is_window])
+    earliest = np.repeat(first_holder[:, None], cutter.most_windows, axis=1)
+    for holder, place, kind in shared_windows(pieces.take(example), cutter, indexed_strings, workspace):
+        bounds = run_bounds(kind)
         earliest[holder, place] = np.repeat(np.minimum.reduceat(first_holder[holder], bounds[:-1]), np.diff(bounds))
 
     is_window = np.tri(cutter.most_windows, dtype=bool)[pieces["n_windows"] - 1]
@@ -223,13 +221,11 @@ def _cut_out(
     cutter: Cutter, home: Post, whole_characters: bool, texts: pa.Table, repeated: pa.Table
 ) -> Iterator[Columns]:
     data, offsets = joined_bytes(texts["text"].fill_null(b""))
-    start, n_windows = placed(home.open(repeated), texts, offsets)
+    start, n_windows = placed(home.open(repeated), texts, versions(texts), offsets)
     is_repeat = mask(start, start + n_windows, len(data))
-    pieces = cutter.cut(data, offsets)
-    originals = pieces.start[cutter.first_copies(data, pieces)]
-    is_copy = originals != pieces.start
-    sizes = pieces.n_windows[is_copy]
-    is_repeat[ranges(pieces.start[is_copy], sizes)] = is_repeat[ranges(originals[is_copy], sizes)]
+    touched = np.flatnonzero(np.diff(np.searchsorted(start, offsets)))
+    copies, originals = _inner_copies(cutter, texts["text"].take(touched), offsets[touched])
+    is_repeat[copies] = is_repeat[originals]
 
     start, end = true_runs(is_repeat, offsets)
     text, start, end = covered(start, end - start, cutter.window, offsets)
@@ -247,6 +243,16 @@ def _cut_out(
     }
 
 
+def _inner_copies(cutter: Cutter, texts: pa.ChunkedArray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that were never sent because their own text had the piece before, and those earlier windows."""
+    data, offsets = joined_bytes(texts)
+    pieces = cutter.cut(data, offsets)
+    starts = pieces.start + (text_starts - offsets[:-1])[pieces.text]
+    originals = starts[cutter.first_copies(data, pieces)]
+    sizes = pieces.n_windows * (originals != starts)
+    return ranges(starts, sizes), ranges(originals, sizes)
+
+
 def _widened(
     data: np.ndarray, start: np.ndarray, end: np.ndarray, floor: np.ndarray, ceiling: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,14 @@
 """Runs of byte windows, and finding their place in the documents again.
 
-A run names its document by ``doc_id`` and ``text_key``, a hash that tells rows with the same id
-apart, and has a ``start`` and ``n_windows``.
+A run names its document by ``doc_id`` and ``version``, which tells different texts with one id
+apart and is 0 otherwise. It has a ``start`` and ``n_windows``.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +17,28 @@ from loadcast.llm.minimizers import Pieces
 
 Runs = Mapping[str, np.ndarray] | np.ndarray
 
-RUN = (("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("n_windows", "<i2"))
+RUN = (("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("n_windows", "<i2"))
+
+# Ids are spread over homes by a multiplication that Spark and numpy can both do without overflow.
+_PRIME, _SPREAD = 2**31 - 1, 1_327_217_885
 
 
 def with_home(texts: DataFrame, n_homes: int) -> DataFrame:
-    """Add each document's ``text_key``, and the ``box`` that the :func:`home_address` of its runs leads to."""
-    keyed = texts.withColumn("text_key", F.hash("text"))
-    return keyed.withColumn("box", F.pmod(F.expr("coalesce(doc_id, 0) ^ text_key"), F.lit(n_homes)))
+    """Add the ``box`` that the :func:`home_address` of a document's runs leads to. Rows without id go anywhere."""
+    number = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(_PRIME)) * _SPREAD % _PRIME
+    return texts.withColumn("box", number % n_homes)
 
 
 def home_address(runs: Runs) -> np.ndarray:
     """Where to send runs so that they meet their documents."""
-    return runs["doc_id"] ^ runs["text_key"]
+    return runs["doc_id"] % _PRIME * _SPREAD % _PRIME
+
+
+def versions(texts: pa.Table) -> np.ndarray:
+    """For each row of a home, how many different texts with its id sort before its own."""
+    by_id, by_text = (pc.rank(texts[name], tiebreaker="dense").to_numpy() for name in ("doc_id", "text"))
+    kinds, kind = np.unique(by_id << 32 | by_text, return_inverse=True)
+    return kind - np.searchsorted(kinds, by_id << 32)
 
 
 def runs_of(texts: pa.RecordBatch, offsets: np.ndarray, pieces: Pieces) -> Runs:
@@ -35,7 +46,7 @@ def runs_of(texts: pa.RecordBatch, offsets: np.ndarray, pieces: Pieces) -> Runs:
     shifts = texts["start"].to_numpy() - offsets[:-1]
     return {
         "doc_id": texts["doc_id"].to_numpy()[pieces.text],
-        "text_key": texts["text_key"].to_numpy()[pieces.text],
+        "version": texts["version"].to_numpy()[pieces.text],
         "start": (pieces.start + shifts[pieces.text]).astype(np.int32),
         "n_windows": pieces.n_windows.astype(np.int16),
     }
@@ -43,7 +54,7 @@ def runs_of(texts: pa.RecordBatch, offsets: np.ndarray, pieces: Pieces) -> Runs:
 
 def parts_of(runs: Runs, run: np.ndarray, skipped: np.ndarray, n_windows: np.ndarray) -> Runs:
     """Shorter runs, each inside the run of that number."""
-    owners = {name: runs[name][run] for name in ("doc_id", "text_key")}
+    owners = {name: runs[name][run] for name in ("doc_id", "version")}
     return {**owners, "start": runs["start"][run] + skipped, "n_windows": n_windows}
 
 
@@ -52,24 +63,29 @@ def lots(runs: Runs) -> np.ndarray:
     return scrambled(scrambled(runs["doc_id"]) + runs["start"].astype(np.uint64))
 
 
-def placed(runs: Runs, texts: pa.Table, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs that reached a home, in order: where each starts among the joined ``texts``, and its windows."""
+def placed(runs: Runs, texts: pa.Table, version: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that reached a home, in order: where each starts among the joined ``texts``, and its windows.
+
+    A run applies to every row with its id and ``version`` that is long enough to hold its start.
+    """
     rows = np.flatnonzero(texts["doc_id"].is_valid().to_numpy())
-    keys = _owner_keys(texts["doc_id"].drop_null().to_numpy(), texts["text_key"].to_numpy()[rows])
+    keys = _owner_keys(texts["doc_id"].drop_null().to_numpy(), version[rows])
     rows, keys = rows[np.argsort(keys)], np.sort(keys)
-    sought = _owner_keys(runs["doc_id"], runs["text_key"])
-    first = np.searchsorted(keys, sought)
+    first = np.searchsorted(keys, _owner_keys(runs["doc_id"], runs["version"]))
     n_owners = (np.searchsorted(keys, keys, "right") - np.arange(len(keys)))[first]
-    starts = offsets[rows[ranges(first, n_owners)]] + np.repeat(runs["start"], n_owners)
+    text = rows[ranges(first, n_owners)]
+    starts = offsets[text] + np.repeat(runs["start"], n_owners)
     order = np.argsort(starts)
+    order = order[(starts < offsets[text + 1])[order]]
     return starts[order], np.repeat(runs["n_windows"], n_owners)[order]
 
 
 def covered(
     starts: np.ndarray, n_windows: np.ndarray, window: int, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The longest spans of bytes under ordered runs that share no window, as text number, start and end."""
-    text, ends = np.searchsorted(offsets, starts, "right") - 1, starts + n_windows + (window - 1)
+    """The longest spans of bytes under ordered runs, each within its text, as text number, start and end."""
+    text = np.searchsorted(offsets, starts, "right") - 1
+    ends = np.maximum.accumulate(np.minimum(starts + n_windows + (window - 1), offsets[text + 1]))
     is_bound = np.ones(len(starts) + 1, bool)
     is_bound[1:-1] = (starts[1:] > ends[:-1]) | (text[1:] != text[:-1])
     return text[is_bound[:-1]], starts[is_bound[:-1]], ends[is_bound[1:]]
@@ -81,5 +97,5 @@ def mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
 
 
-def _owner_keys(doc_ids: np.ndarray, text_keys: np.ndarray) -> np.ndarray:
-    return scrambled(doc_ids) + text_keys.astype(np.uint64)
+def _owner_keys(doc_ids: np.ndarray, version: np.ndarray) -> np.ndarray:
+    return scrambled(doc_ids) + version.astype(np.uint64)
