@@ -1,6 +1,7 @@
 """The session and the books that the tests share."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from itertools import count
 from pathlib import Path
@@ -21,6 +22,8 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 # Sends small tables the way of huge ones: nothing fits a broadcast, and a few rows make a key hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "8"}
 
+LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -51,6 +54,25 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output, as when a host goes down, at growing intervals."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        for loss in range(LOSSES):
+            if not finished.wait(0.2 + 0.02 * loss):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

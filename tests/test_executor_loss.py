@@ -1,34 +1,11 @@
 """Jobs that sample, number or iterate give the same result when shuffle output keeps vanishing."""
 
-import threading
-
 import pytest
 
 from loadcast.jobs import all_jobs
 from loadcast.plain_sql import plain_sql
 from tests.comparison import assert_same_rows, run_sql
 
-LOSSES = 30
-
-
-@pytest.fixture
-def losing_executors(spark):
-    """Make Spark forget all shuffle output, as when a host goes down, at growing intervals."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    host = environment.blockManager().blockManagerId().host()
-    finished = threading.Event()
-
-    def lose_repeatedly():
-        for loss in range(LOSSES):
-            if not finished.wait(0.2 + 0.02 * loss):
-                environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["upsert_contracts", "renewal_chains", "stream_dedupe_feed"])
 def test_lost_shuffle_output_is_recomputed_alike(spark, awkward_books, as_if_large, losing_executors, name):
