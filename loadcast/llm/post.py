@@ -6,9 +6,10 @@ among the square root of the boxes only.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from loadcast.llm.tasks import Columns, map_groups
 PARCELS = "box long, parcel binary"
 MAX_DIRECT_BOXES = 4096
 
+# What a relay does: it may change its records, and tells to which box of the district each goes on.
+Readdress = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Post:
@@ -40,14 +44,20 @@ class Post:
         relay = xxh3_64_intdigest(records[:1].tobytes()) % self._relays
         return _wrapped(records, districts * self._relays + relay)
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
+    def deliver(self, parcels: DataFrame, readdress: Readdress = itemgetter("onward")) -> DataFrame:
         """What was sent, under the number of its final ``box``."""
-        return parcels if self._relays == 1 else map_groups(parcels, "box", self._forward, PARCELS)
+
+        def forward(held: pa.Table) -> Iterator[Columns]:
+            records, relay = self.open(held), held["box"][0].as_py()
+            onward = (readdress(records) % self._relays).astype(np.int64)
+            yield _wrapped(records, relay - relay % self._relays + onward)
+
+        return parcels if self._relays == 1 else map_groups(parcels, "box", forward, PARCELS)
 
     def open(self, parcels: pa.Table) -> np.ndarray:
-        """The records in these parcels."""
-        contents = map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist())
-        return np.frombuffer(b"".join(contents), self._layout)
+        """The records in these parcels, in an order that makes a repeated task choose the same relays."""
+        contents = map(zstandard.ZstdDecompressor().decompress, sorted(parcels["parcel"].to_pylist()))
+        return np.frombuffer(bytearray().join(contents), self._layout)
 
     @property
     def _layout(self) -> np.dtype:
@@ -58,10 +68,6 @@ class Post:
         """The boxes in a district, each of which is also a relay for the others."""
         return 1 if self.n_boxes <= self.max_direct_boxes else math.isqrt(self.n_boxes)
 
-    def _forward(self, parcels: pa.Table) -> Iterator[Columns]:
-        records, relay = self.open(parcels), parcels["box"][0].as_py()
-        yield _wrapped(records, relay - relay % self._relays + records["onward"].astype(np.int64))
-
 
 def _wrapped(records: np.ndarray, boxes: np.ndarray) -> Columns:
     order = np.argsort(boxes.astype(np.min_scalar_type(boxes.max(initial=0))), kind="stable")

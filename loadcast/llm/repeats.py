@@ -66,7 +66,7 @@ class Portions:
     text_bytes: int = 1 << 21
     anchors: int = 1 << 18
     pieces: int = 1 << 16
-    pieces_of_one_anchor: int = 1 << 13
+    documents_of_one_anchor: int = 1 << 13
     indexed_strings: int = 1 << 13
     direct_boxes: int = MAX_DIRECT_BOXES
 
@@ -80,7 +80,8 @@ def remove_repeats(
     Texts count as UTF-8 bytes, and strings are judged on the input. Returns for each row its
     ``doc_id``, the ``kept`` bytes, the ``removed`` runs as an array of ``start`` and ``end`` in
     the original, and its other columns in the struct ``others``. A cut may split a character,
-    unless ``whole_characters`` widens it.
+    unless ``whole_characters`` widens it. The documents are read four times and must come in the
+    same order each time, so pass a stored table.
 
     A null text stays null, and shorter texts lose nothing. Repeats within one document, or
     between rows with the same id, stay. A row without id neither loses bytes nor takes any.
@@ -109,7 +110,7 @@ def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions
     """The windows of all pieces whose anchor another piece has too, delivered to their documents.
 
     A piece that its own document repeats is sent once; :func:`_cut_out` treats the copies alike.
-    Of an anchor that is frequent in a batch, two pieces go to its box and the rest anywhere.
+    Of an anchor that is frequent in a batch or a relay, two pieces go to its box and the rest anywhere.
     """
     n_pieces = cutter.expected_pieces(n_bytes)
     post = Post((*RUN, ("surplus", "?"), _ANCHOR), parts(n_pieces, portions.anchors), portions.direct_boxes)
@@ -120,15 +121,21 @@ def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions
             pieces = cutter.cut(data, offsets)
             pieces = pieces.where(cutter.first_copies(data, pieces) == np.arange(len(pieces.start)))
             runs, surplus = runs_of(batch, offsets, pieces), is_surplus(pieces.anchor)
-            addresses = np.where(surplus, lots(runs), pieces.anchor)
+            addresses = np.where(surplus, lots(runs["doc_id"], runs["start"]), pieces.anchor)
             yield post.send(addresses, {**runs, "surplus": surplus, "anchor": pieces.anchor >> 32})
 
+    def thin_out(runs: np.ndarray) -> np.ndarray:
+        surplus = is_surplus(runs["onward"].astype(np.uint64) << 32 | runs["anchor"])
+        runs["surplus"] |= surplus
+        return np.where(surplus, lots(runs["doc_id"], runs["start"]), runs["onward"])
+
     def sift(parcels: pa.Table) -> Iterator[Columns]:
         runs = post.open(parcels)
         shared = runs.compress(runs["surplus"] | is_repeated(runs["anchor"].copy()))
         yield home.send(home_address(shared), shared)
 
-    return home.deliver(map_groups(post.deliver(map_batches(texts, deal, PARCELS)), "box", sift, PARCELS))
+    dealt = post.deliver(map_batches(texts, deal, PARCELS), thin_out)
+    return home.deliver(map_groups(dealt, "box", sift, PARCELS))
 
 
 def _stretches(cutter: Cutter, home: Post, texts: pa.Table, suspects: pa.Table) -> Iterator[Columns]:
@@ -149,7 +156,7 @@ def _repeated_windows(stretches: DataFrame, cutter: Cutter, portions: Portions,
     """The windows that an earlier document has too, from one meeting of the undecided ones after the other."""
     workspace = scratch_folder(stretches.sparkSession, "columns")
     while True:
-        n_pieces, spread = _census(stretches, cutter, portions.pieces_of_one_anchor)
+        n_pieces, spread = _census(stretches, cutter, portions.documents_of_one_anchor)
         fields = (*RUN, ("spread", "?"), _ANCHOR, ("content", "u1", cutter.width))
         post = Post(fields, parts(n_pieces, portions.pieces), portions.direct_boxes)
         dealt = post.deliver(map_batches(stretches, partial(_deal_pieces, cutter, post, spread), PARCELS))
@@ -163,17 +170,23 @@ def _repeated_windows(stretches: DataFrame, cutter: Cutter, portions: Portions,
 
 
 def _census(stretches: DataFrame, cutter: Cutter, crowd: int) -> tuple[int, pa.Table]:
-    """Estimates that only choose routes: the number of pieces, and over how many ``ways`` to spread each ``anchor``."""
+    """Estimates that only choose routes: the number of pieces, and over how many ``ways`` to spread each ``anchor``.
+
+    Anchors are counted and spread by document. A window therefore stays undecided in one document
+    per way at most, and each meeting leaves fewer than the one before.
+    """
     one_in = math.isqrt(max(1, crowd // _PROBES_AT_LIMIT))
 
     def probe(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, _SLICE_BYTES):
             data, offsets = joined_bytes(batch["text"])
             pieces = cutter.cut(data, offsets)
-            yield {"anchor": pieces.anchor[lots(runs_of(batch, offsets, pieces)) % one_in == 0].view(np.int64)}
+            doc_ids = batch["doc_id"].to_numpy()[pieces.text]
+            drawn = lots(doc_ids, ~pieces.anchor) % one_in == 0
+            yield {"anchor": pieces.anchor[drawn].view(np.int64), "doc_id": doc_ids[drawn]}
 
-    probes = map_batches(stretches.where(F.xxhash64("doc_id", "start") % one_in == 0), probe, "anchor long")
-    ways = probes.groupBy("anchor").agg(F.ceil(F.count("*") * one_in**2 / max(crowd, 2)).alias("ways"))
+    probes = map_batches(stretches.where(F.xxhash64("doc_id") % one_in == 0), probe, "anchor long, doc_id long")
+    ways = probes.distinct().groupBy("anchor").agg(F.ceil(F.count("*") * one_in**2 / max(crowd, 2)).alias("ways"))
     crowded = ways.where("ways > 1").orderBy(F.desc("ways")).limit(MAX_CROWDED_ANCHORS)
     n_stretches, n_windows = stretches.agg(F.count("*"), sum_or_zero("n_windows")).first()
     return max(n_stretches, cutter.expected_pieces(n_windows)), crowded.toArrow()
@@ -187,7 +200,7 @@ def _deal_pieces(cutter: Cutter, post: Post, spread: pa.Table, batches: Batches)
         listed = pc.index_in(pieces.anchor.view(np.int64), spread["anchor"])
         ways = spread["ways"].take(listed).fill_null(1).to_numpy().astype(np.uint64)
         details = {"spread": ways > 1, "anchor": pieces.anchor >> 32, "content": cutter.content(data, pieces)}
-        yield post.send(pieces.anchor + lots(runs) % ways, {**runs, **details})
+        yield post.send(pieces.anchor + lots(runs["doc_id"], pieces.anchor) % ways, {**runs, **details})
 
 
 def _compare_pieces(

@@ -58,9 +58,9 @@ def parts_of(runs: Runs, run: np.ndarray, skipped: np.ndarray, n_windows: np.nda
     return {**owners, "start": runs["start"][run] + skipped, "n_windows": n_windows}
 
 
-def lots(runs: Runs) -> np.ndarray:
-    """A number for each run that looks random, but is the same when a task is repeated."""
-    return scrambled(scrambled(runs["doc_id"]) + runs["start"].astype(np.uint64))
+def lots(doc_ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A number for each pair that looks random, but is the same when a task is repeated."""
+    return scrambled(scrambled(doc_ids) + numbers.astype(np.uint64))
 
 
 def placed(runs: Runs, texts: pa.Table, version: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +69,9 @@ def placed(runs: Runs, texts: pa.Table, version: np.ndarray, offsets: np.ndarray
     A run applies to every row with its id and ``version`` that is long enough to hold its start.
     """
     rows = np.flatnonzero(texts["doc_id"].is_valid().to_numpy())
-    keys = _owner_keys(texts["doc_id"].drop_null().to_numpy(), version[rows])
+    keys = lots(texts["doc_id"].drop_null().to_numpy(), version[rows])
     rows, keys = rows[np.argsort(keys)], np.sort(keys)
-    first = np.searchsorted(keys, _owner_keys(runs["doc_id"], runs["version"]))
+    first = np.searchsorted(keys, lots(runs["doc_id"], runs["version"]))
     n_owners = (np.searchsorted(keys, keys, "right") - np.arange(len(keys)))[first]
     text = rows[ranges(first, n_owners)]
     starts = offsets[text] + np.repeat(runs["start"], n_owners)
@@ -95,7 +95,3 @@ def mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` places, whether it lies in one of these ordered spans, which don't overlap."""
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
     return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
-
-
-def _owner_keys(doc_ids: np.ndarray, version: np.ndarray) -> np.ndarray:
-    return scrambled(doc_ids) + version.astype(np.uint64)

@@ -20,7 +20,7 @@ from tests.llm.plain import every_window
 from tests.llm.texts import documents, prose, with_odd_rows
 
 TINY = Portions(
-    text_bytes=20_000, anchors=2000, pieces=2000, pieces_of_one_anchor=8, indexed_strings=100, direct_boxes=1
+    text_bytes=20_000, anchors=2000, pieces=2000, documents_of_one_anchor=8, indexed_strings=100, direct_boxes=1
 )
 
 
@@ -60,6 +60,7 @@ def test_exactly_the_repeated_bytes_go(spark, portions):
     texts = [f"{prose(n, 15)} {passage if n % 2 else phrase} {prose(n + 500, 15, 'south')}" for n in range(90)]
     edges = [f"#{passage[:49]}#", f"%{passage[3:53]}%", passage[:30], passage[30:60], "b" + "a" * 300, prose(77) * 3]
     rows = with_odd_rows([*texts, *[texts[0]] * 30, *edges, prose(77) * 2, prose(8, 8000), "~" + prose(8, 8000)[9:]])
+    rows += [(-1, " ".join(f"{n} {prose(-7)[:55]}" for n in range(30))), *[(-2, prose(-8, 20))] * 30]
     random.Random(0).shuffle(rows)
     assert removed(spark, rows, portions=portions) == every_window(rows, 50)
 
@@ -73,6 +74,11 @@ def test_overlapping_repeats_in_a_tiny_alphabet(spark, length):
     assert removed(spark, rows, length, portions=Portions(2000, 2000, 2000, 64)) == every_window(rows, length)
 
 
+def test_lost_shuffle_output_is_recomputed_alike(spark, losing_executors):
+    rows = [(number, f"{prose(number % 60, 20)} {prose(number, 20)}") for number in range(300)]
+    assert removed(spark, rows, portions=Portions(2000, 100, 100, direct_boxes=1)) == every_window(rows, 50)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     rows = documents(spark, [(1, "Āabcdé"), (2, "xŀabcdèy")])
     cut = remove_repeats(rows, 4, whole_characters=True)
