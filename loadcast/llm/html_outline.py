@@ -93,8 +93,9 @@ class Outline:
         for role in (ARTICLE, MAIN):
             if found := (possible & _blocks_in(by_role[role])) - (headers - headlines):
                 return found, True
-        possible -= headers | (self._link_blocks - headlines)
-        likely = possible & (_blocks_in(by_role[LIKELY_ARTICLE]) | headlines)
+        named = _blocks_in(by_role[LIKELY_ARTICLE])
+        possible -= (headers - (headlines & named)) | (self._link_blocks - headlines)
+        likely = possible & (named | headlines)
         return (likely if 2 * self.size(likely) > self.size(possible) and likely - headlines else possible), False
 
     def size(self, blocks: set[int]) -> int:

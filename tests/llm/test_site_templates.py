@@ -83,6 +83,7 @@ def test_odd_pages(spark):
         ("<article>a</article><section id=comments><article>c</article></section>", "a"),
         ("<form><div class='layout sidebar-left'><main><p>a</main></div></form>", "a"),
         ("<form><h1>H</h1><p>the story<div id=sidebar>s</div></form>", "H the story"),
+        ("<header><h1>Site</h1></header><div id=post><div class=post-header><h1>H</h1></div>story</div>", "H story"),
         ("<body class=ads><div class='has-sidebar reader'><p>a <a href=x>link</a><p hidden>h</div>", "a link"),
         ("<ul><li><a>Home</a> | <a>News</a></ul><p>a</p><div><h3>2 Comments</h3><p>c</p></div>", "a"),
         ("<div>hi</div><h1>H</h1><div class=post><p>the story</p></div>", "H the story"),
