@@ -52,7 +52,7 @@ def with_retention(contracts: DataFrame, utilities: DataFrame, hedge_ratios: Dat
     """
     ratios = hedge_ratios.select(*HEDGE_RATIOS.key, F.col("scale").alias("retention"))
     return (
-        contracts.join(utilities.select("ldc", "state"), "ldc")
+        contracts.join(utilities.select("ldc", "state", "load_zone"), "ldc")
         .join(ratios, list(HEDGE_RATIOS.key), "left")
         .withColumn("retention", F.coalesce("retention", F.lit(1.0)))
     )
@@ -73,7 +73,9 @@ def contracts_to_forecast(books: Warehouse, offers: DataFrame, calendar: MonthRa
     if not full:
         campaigns = campaigns.join(flagged_campaigns(contracts), "campaign_id", "left_semi")
     dated = with_retention(with_service_months(contracts, calendar), books.read(UTILITIES), books.read(HEDGE_RATIOS))
-    terms = dated.select("row_id", "acct_prod_id", "campaign_id", "rate_code", "dropdate", "retention", *SERVICE_MONTHS)
+    terms = dated.select(
+        "row_id", "acct_prod_id", "campaign_id", "load_zone", "rate_code", "dropdate", "retention", *SERVICE_MONTHS
+    )
     offered = materialize_unless_small(lookup(campaigns, offers, "offercode", "inner"))
     return materialize_unless_small(lookup(terms, offered, "campaign_id", "inner"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadcast.catalog import classify_offers, open_campaigns
 from loadcast.forecast.expansion import contracts_to_forecast, prorated_usage
+from loadcast.forecast.zone_factors import scaled_by_zone
 from loadcast.functions.hedging import curve_period, retained_share
 from loadcast.functions.months import MonthRange, month_of, year_and_month
 from loadcast.operators.joins import lookup
@@ -39,21 +40,27 @@ def hedged_campaigns(books: Warehouse) -> DataFrame:
 
 
 def hedged_load(
-    contracts: DataFrame, usage_profile: DataFrame, variable_curve: DataFrame, run_time: datetime
+    contracts: DataFrame,
+    usage_profile: DataFrame,
+    variable_curve: DataFrame,
+    run_time: datetime,
+    zone_factors: DataFrame | None = None,
 ) -> DataFrame:
     """The six hedged measures by ``offercode``, ``yr`` and ``mo``, for both kinds of product in one pass.
 
     Fixed-price load decays contract by contract. Variable load is scaled by the curve of the
     offer's state, which is the same for a whole offer and is therefore applied to the totals;
     months that the curve lacks, such as past ones, are not hedged. ``row_id`` names the
-    contract with the lowest ``acct_prod_id`` behind each row.
+    contract with the lowest ``acct_prod_id`` behind each row. ``zone_factors`` scale the peak load
+    contributions, by the zone of each contract's own utility.
     """
     run_month = month_of(run_time)
     is_variable = F.col("is_variable")
+    usage = prorated_usage(contracts, usage_profile).where(~is_variable | (F.col("month") >= run_month))
+    if zone_factors is not None:
+        usage = scaled_by_zone(usage, zone_factors)
     totals = (
-        prorated_usage(contracts, usage_profile)
-        .where(~is_variable | (F.col("month") >= run_month))
-        .withColumn("retained", F.when(is_variable, 1.0).otherwise(retained_share(run_month)))
+        usage.withColumn("retained", F.when(is_variable, 1.0).otherwise(retained_share(run_month)))
         .groupBy("offercode", "is_variable", "offer_state", "month")
         .agg(
             *(F.sum(F.col(measure) * F.col("retained")).alias(measure) for measure in MEASURES),
@@ -107,12 +114,17 @@ def label_offer_months(load: DataFrame, contracts: DataFrame, run_time: datetime
 
 
 def compute_offer_months(
-    books: Warehouse, run_time: datetime, calendar: MonthRange, full: bool, usage_profile: DataFrame | None = None
+    books: Warehouse,
+    run_time: datetime,
+    calendar: MonthRange,
+    full: bool,
+    usage_profile: DataFrame | None = None,
+    zone_factors: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``offer_months`` for a run, from the books' own profile unless another is given."""
     usage_profile = read_profile_for_sums(books) if usage_profile is None else usage_profile
     contracts = contracts_to_forecast(books, hedgeable_offers(books), calendar, full)
-    load = hedged_load(contracts, usage_profile, books.read(VARIABLE_CURVE), run_time)
+    load = hedged_load(contracts, usage_profile, books.read(VARIABLE_CURVE), run_time, zone_factors)
     return label_offer_months(load, contracts, run_time)
 
 

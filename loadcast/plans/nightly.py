@@ -24,6 +24,7 @@ def ingest_then_refresh(
     ignore_case: bool = False,
     repair: bool = False,
     caseless: bool = False,
+    scale_plc: bool = False,
 ) -> DataFrame:
     """Ingest the feed, then refresh the forecast from what ingest published. Returns the written forecast.
 
@@ -31,7 +32,9 @@ def ingest_then_refresh(
     published, with its contracts still flagged. The options are those of the two jobs.
     """
     ingested = IngestJob(Warehouse(spark, folder), output, run_time, include_green_only, ignore_case, caseless).run()
-    refresh = RefreshJob(ingested, ingested.folder, run_time, calendar, full, keep_stale_months, repair, caseless)
+    refresh = RefreshJob(
+        ingested, ingested.folder, run_time, calendar, full, keep_stale_months, repair, caseless, scale_plc
+    )
     return refresh.run().read(FORECAST)
 
 

@@ -23,6 +23,7 @@ from loadcast.sources.tables import (
     HEDGE_RATIOS,
     OFFER_MONTHS,
     OFFERS,
+    PLC_FACTORS,
     PRODUCTS,
     REPLACED_OFFERS,
     USAGE_PROFILE,
@@ -45,6 +46,7 @@ class RefreshJob:
         PRODUCTS,
         HEDGE_RATIOS,
         VARIABLE_CURVE,
+        PLC_FACTORS,
         FORECAST,
         FORECAST_HISTORY,
     )
@@ -59,6 +61,7 @@ class RefreshJob:
         keep_stale_months: bool = False,
         repair: bool = False,
         caseless: bool = False,
+        scale_plc: bool = False,
     ):
         books.check_schema(USAGE_PROFILE, exact_types=False)
         self._books = books
@@ -68,8 +71,9 @@ class RefreshJob:
         self._keep_stale_months = keep_stale_months
         self._repair = repair
         self._caseless_books = CaselessBooks(books) if caseless else None
-        resume_key = [run_time, calendar, full, keep_stale_months, repair, caseless, books.fingerprint(self.INPUTS)]
-        self.release = Release(books, output, "refresh", resume_key)
+        self._zone_factors = (self._caseless_books or books).read(PLC_FACTORS) if scale_plc else None
+        options = [run_time, calendar, full, keep_stale_months, repair, caseless, scale_plc]
+        self.release = Release(books, output, "refresh", [*options, books.fingerprint(self.INPUTS)])
         self.release.show_source()
 
     def write_backup(self) -> None:
@@ -111,7 +115,9 @@ class RefreshJob:
 
     def _offer_months(self, usage_profile: DataFrame | None) -> DataFrame:
         books = self._caseless_books or self._books
-        summary = compute_offer_months(books, self._run_time, self._calendar, self._full, usage_profile)
+        summary = compute_offer_months(
+            books, self._run_time, self._calendar, self._full, usage_profile, self._zone_factors
+        )
         return spelled_as_offered(summary, books) if self._caseless_books else summary
 
 
@@ -125,6 +131,7 @@ def refresh_forecast(
     keep_stale_months: bool = False,
     repair: bool = False,
     caseless: bool = False,
+    scale_plc: bool = False,
 ) -> DataFrame:
     """Recompute and publish the load to hedge for changed campaigns. Returns the written forecast.
 
@@ -134,9 +141,11 @@ def refresh_forecast(
 
     With ``repair``, the load comes from a ``repaired_profile`` that is published too: absent months
     are estimated, and shares follow the contracts' dates. With ``caseless``, case and trailing
-    spaces matter in no join.
+    spaces matter in no join. With ``scale_plc``, peak load contributions are scaled by the zone factors.
     """
-    job = RefreshJob(Warehouse(spark, folder), output, run_time, calendar, full, keep_stale_months, repair, caseless)
+    job = RefreshJob(
+        Warehouse(spark, folder), output, run_time, calendar, full, keep_stale_months, repair, caseless, scale_plc
+    )
     return job.run().read(FORECAST)
 
 
@@ -149,3 +158,14 @@ def refresh_forecast_full(
 ) -> DataFrame:
     """Refresh from every contract, which catches up with churn and with updates that raised no flag."""
     return refresh_forecast(spark, folder, output, run_time, calendar, full=True)
+
+
+def refresh_with_zone_factors(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    calendar: MonthRange = FORECAST_CALENDAR,
+) -> DataFrame:
+    """Refresh from every contract, with peak load contributions scaled as the grid operator will bill them."""
+    return refresh_forecast(spark, folder, output, run_time, calendar, full=True, scale_plc=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.forecast.expansion import SERVICE_MONTHS, prorated_usage, with_service_months
+from loadcast.forecast.zone_factors import FACTOR_OF, with_zone_factors
 from loadcast.functions.months import (
     MONTHS_OF_YEAR,
     MonthRange,
@@ -31,10 +32,6 @@ from loadcast.usage.profiles import is_real_month
 # The grid's planning year begins in June, and its peak is set in the summer.
 PLANNING_YEAR_START = 6
 PEAK_SEASON = (6, 7, 8, 9)
-FACTOR_VALID_MONTHS = 12
-
-# Each contribution, and the zone factor that scales it.
-FACTOR_OF = {"net_plc": "net_factor", "cap_plc": "cap_factor"}
 
 
 def planning_year(moment: date) -> MonthRange:
@@ -106,31 +103,14 @@ def factors_from_peaks(zone_load: DataFrame) -> DataFrame:
 
 
 def scale_plc(zone_load: DataFrame, factors: DataFrame) -> DataFrame:
-    """Zone contributions by month, beside the factors in force and the scaled values.
-
-    A row of factors holds for twelve months from its ``eff_period``, unless a newer one takes
-    over. One whose period names no real month is ignored. Where there is no factor, the
-    contribution stays as it is.
-    """
-    effective = F.expr("CAST(eff_period div 100 * 12 + eff_period % 100 - 1 AS int)")
-    in_force = (
-        factors.where((F.col("eff_period") % 100).between(1, 12))
-        .withColumn("month", each_month(effective, effective + FACTOR_VALID_MONTHS - 1))
-        .groupBy("load_zone", "month")
-        .agg(F.max(F.struct("eff_period", *FACTOR_OF.values())).alias("newest"))
-        .select("load_zone", "month", "newest.*")
-    )
-    return (
-        zone_load.join(in_force, ["load_zone", "month"], "left")
-        .fillna(1.0, list(FACTOR_OF.values()))
-        .select(
-            "load_zone",
-            *year_and_month(),
-            *FACTOR_OF,
-            "eff_period",
-            *FACTOR_OF.values(),
-            *((F.col(plc) * F.col(factor)).alias(f"scaled_{plc}") for plc, factor in FACTOR_OF.items()),
-        )
+    """Zone contributions by month, beside the factors in force and the scaled values."""
+    return with_zone_factors(zone_load, factors).select(
+        "load_zone",
+        *year_and_month(),
+        *FACTOR_OF,
+        "eff_period",
+        *FACTOR_OF.values(),
+        *((F.col(plc) * F.col(factor)).alias(f"scaled_{plc}") for plc, factor in FACTOR_OF.items()),
     )
 
 

@@ -8,6 +8,7 @@ from loadcast.sources.tables import (
     CONTRACTS,
     HEDGE_RATIOS,
     OFFERS,
+    PLC_FACTORS,
     PRODUCTS,
     UTILITIES,
     VARIABLE_CURVE,
@@ -22,6 +23,7 @@ MATCHED_TEXTS = {
     PRODUCTS: ("rto", "product"),
     HEDGE_RATIOS: ("state",),
     VARIABLE_CURVE: ("state",),
+    PLC_FACTORS: ("load_zone",),
     CAMPAIGNS: ("campaign", "offer", "zone", "offercode"),
     CONTRACTS: ("ldc", "campaign", "offer", "account"),
 }

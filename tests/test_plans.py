@@ -7,7 +7,7 @@ import pytest
 from loadcast.forecast.snapshots import restore_forecast
 from loadcast.plans.ingest import IngestJob, ingest_enrollments
 from loadcast.plans.nightly import ingest_then_refresh
-from loadcast.plans.refresh import RefreshJob, refresh_forecast, refresh_forecast_full
+from loadcast.plans.refresh import RefreshJob, refresh_forecast, refresh_forecast_full, refresh_with_zone_factors
 from loadcast.rules import DEFAULT_RUN_TIME
 from loadcast.sources.tables import (
     ACCOUNTS,
@@ -17,6 +17,7 @@ from loadcast.sources.tables import (
     FORECAST_HISTORY,
     OFFER_MONTHS,
     OFFERS,
+    PLC_FACTORS,
     REPLACED_OFFERS,
 )
 from loadcast.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ from tests.books import (
     GREEN,
     GREEN_RENEWAL,
     HELD,
+    MARKET,
     contract,
     correct_in_place,
     enrollment,
@@ -165,6 +167,18 @@ def test_a_full_refresh_reaches_unflagged_campaigns(spark, folder):
     assert load(refresh_forecast_full(spark, folder)) == [("BROWN_FIXED", 7, 900), ("GREEN_FIXED", 7, 900)]
 
 
+def test_zone_factors_scale_each_contract_s_contributions_by_its_own_zone(spark, books):
+    factors = [("Z1", 201507, 2.0, None), ("Z2", 201607, 10.0, 0.5), ("Z2", 201513, 99.0, 99.0)]
+    folder = books(
+        utilities=[*MARKET["utilities"], {"ldc": "SOUTH", "load_zone": "Z2"}],
+        contracts=[contract(1, recalc=0), contract(2, ldc="SOUTH", recalc=0)],
+        usage_profile=[*profile(1, [6, 7]), *profile(2, [6, 7])],
+        plc_factors=[dict(zip(PLC_FACTORS.columns, row, strict=True)) for row in factors],
+    )
+    found = values(refresh_with_zone_factors(spark, folder), "mo", "tot_usg", "net_plc", "cap_plc")
+    assert found == [(6, 2000, 6 + 3, 4 + 4), (7, 1900, 2.7 + 30, 3.6 + 2)]
+
+
 def test_stale_months_can_be_kept(spark, folder):
     assert load(refresh_forecast(spark, folder, keep_stale_months=True)) == REFRESHED_FORECAST[:1] + STORED_FORECAST
 
