@@ -25,7 +25,8 @@ MIN_MARGIN = 0.01
 _PART_BYTES = 2048
 # This tail makes even a few words worth compressing, which would otherwise be stored as they are.
 _TAIL = bytes(32)
-_SETTINGS = {"level": 6, "min_match": 4, "search_log": 2, "source_size": _PART_BYTES}
+_LEVEL = 6
+_SETTINGS = {"min_match": 4, "search_log": 2, "source_size": _PART_BYTES, "dict_size": DICTIONARY_BYTES}
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.whitespace)
 _TO_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -102,7 +103,7 @@ class _Judge:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(**_SETTINGS, dict_size=DICTIONARY_BYTES)
+    settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, **_SETTINGS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
