@@ -16,8 +16,8 @@ from loadcast.llm.sampling import sample_per_class
 from loadcast.llm.tasks import text_function
 
 UNDETERMINED = "und"
-DOCUMENTS_PER_LANGUAGE = 1000
-EXCERPT_CHARACTERS = 400
+DOCUMENTS_PER_LANGUAGE = 300
+EXCERPT_CHARACTERS = 2000
 DICTIONARY_BYTES = 1 << 16
 MIN_MARGIN = 0.01
 
@@ -57,7 +57,7 @@ class LanguageModel:
                 samples[row.lang][b" ".join(dict.fromkeys(words))] = None
                 last_lots[row.lang] = row.lot
         commonest_first = sorted(samples, key=lambda lang: (last_lots[lang] / len(samples[lang]), lang))
-        return cls({lang: b" ".join(samples[lang])[:dictionary_bytes] for lang in commonest_first})
+        return cls({lang: _dictionary(list(samples[lang]), dictionary_bytes) for lang in commonest_first})
 
     def judge(self, text: Column, min_margin: float = MIN_MARGIN) -> Column:
         """A struct of ``lang_pred``, ``score``, ``margin`` and ``accepted`` for the whole text.
@@ -102,6 +102,14 @@ class _Judge:
         return self._languages[sizes.index(smallest)], score, margin, margin >= self._min_margin
 
 
+def _dictionary(excerpts: list[bytes], size: int) -> bytes:
+    """Equal shares of the excerpts. What the short ones leave goes to the longer ones."""
+    content = b""
+    for taken, excerpt in enumerate(sorted(excerpts, key=len)):
+        content += (b" " + excerpt)[: (size - len(content)) // (len(excerpts) - taken)]
+    return content
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, **_SETTINGS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
