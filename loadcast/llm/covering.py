@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 BITS = 64
 COVERING_RADIUS = 1
 
+# The most fingerprints of one anchor that a task compares with as many others.
+SLICE_ROWS = 1 << 17
+
 # Shuffling one row costs about as much as this many comparisons.
 _COMPARISONS_PER_COPY = 1000
 
@@ -47,9 +50,14 @@ class Segment:
         """The number of bit strings within covering radius plus threshold of any one."""
         return sum(comb(self.width, flips) for flips in range(COVERING_RADIUS + self.threshold + 1))
 
+    def anchor_size(self, n_fingerprints: int) -> float:
+        """How many of so many unrelated fingerprints are copied to one anchor."""
+        return n_fingerprints * self.ball / 2**self.width
+
     def cost(self, n_fingerprints: int) -> float:
-        """The copies and comparisons of one fingerprint, in comparisons."""
-        return self.ball * (_COMPARISONS_PER_COPY / 2**self.check_bits + n_fingerprints / 2**self.width)
+        """The copies and comparisons of one fingerprint, in comparisons. Each slice of an anchor takes a copy."""
+        size = self.anchor_size(n_fingerprints)
+        return _COMPARISONS_PER_COPY * self.ball / 2**self.check_bits * max(size / SLICE_ROWS, 1) + size
 
     def bits(self, fingerprint: Column) -> Column:
         """The segment's part of a fingerprint."""
@@ -82,7 +90,7 @@ def cheapest_covering(max_distance: int, n_fingerprints: int) -> list[Segment]:
     """The covering that costs least: wider segments for more fingerprints. All find the same pairs."""
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
-    choices = [covering(max_distance, n_segments) for n_segments in range(1, max(max_distance, 1) + 1)]
+    choices = [covering(max_distance, n_segments) for n_segments in range(1, max_distance // 2 + 2)]
     feasible = [segments for segments in choices if segments[0].ball <= _MAX_BALL]
     return min(feasible, key=lambda segments: sum(segment.cost(n_fingerprints) for segment in segments))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import as_matrix, split_values
-from loadcast.llm.linking import Pairs, link_within_buckets, with_component
+from loadcast.llm.linking import Pairs, Slicing, link_within_buckets, with_component
 from loadcast.llm.tasks import Batches, map_batches, stored
 from loadcast.llm.vectors import is_sound, largest_magnitude
 from loadcast.operators.joins import lookup
@@ -22,6 +22,7 @@ from loadcast.sources.scratch import frees_scratch
 MIN_COSINE = 0.98
 MISS_RATE = 1e-4
 
+_SLICING = Slicing(largest=4096)
 _PROJECTIONS_HELD = 1 << 21
 
 
@@ -73,7 +74,7 @@ def group_similar_vectors(
 
     tables = HashTables.sized(rows.count(), min_cosine, miss_rate, seed)
     nodes = stored(_hashed(rows.dropna(subset="digest"), tables))
-    links = link_within_buckets(_shared_buckets(nodes), lambda tiles: _matcher(tiles, min_cosine))
+    links = link_within_buckets(_shared_buckets(nodes), lambda tiles: _matcher(tiles, min_cosine), _SLICING)
 
     labelled = with_component(nodes.select("node", "first_id", "digest", "copies"), links)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -6,11 +6,12 @@ and the lowest node that it reaches. Connected components join these rows up.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import run_bounds
@@ -24,20 +25,34 @@ Pairs = tuple[np.ndarray, np.ndarray]
 # numbers. The runs are the same one or don't overlap.
 Matcher = Callable[[pa.Table], Callable[[slice, slice], Pairs]]
 
-# A crowded bucket is first spread in small slices over a few tiles. Then its slices grow to their
-# limit, since every further slice costs another copy of each member.
-SMALL_SLICE_ROWS = 128
-SMALL_SLICES = 6
-LARGE_SLICE_ROWS = 1024
-
+_BLOCK_ROWS = 1024
 _PAIRS_HELD = 1 << 19
 
 
-def link_within_buckets(members: DataFrame, matcher: Matcher) -> DataFrame:
+@dataclass(frozen=True)
+class Slicing:
+    """How buckets of over ``crowded`` members are cut.
+
+    Such a bucket is first spread in up to ``spread`` small slices. Then its slices grow to
+    ``largest``, since every further slice costs another copy of each member.
+    """
+
+    largest: int
+    crowded: int = 128
+    spread: int = 6
+
+    def slices(self, n_members: Column) -> Column:
+        """The slices of a bucket of that size."""
+        return F.greatest(
+            F.least(F.ceil(n_members / self.crowded), F.lit(self.spread)), F.ceil(n_members / self.largest)
+        )
+
+
+def link_within_buckets(members: DataFrame, matcher: Matcher, slicing: Slicing) -> DataFrame:
     """Compare the members of each bucket, and return stored rows of ``node``, ``lower`` and ``n_links``.
 
-    A member has a ``bucket``, its ``n_members`` (null if at most ``SMALL_SLICE_ROWS``), a ``node``
-    that stands for ``copies`` rows, and whatever the matcher reads. A linked node may get several
+    A member has a ``bucket``, its ``n_members`` (or null if it isn't crowded), a ``node`` that
+    stands for ``copies`` rows, and whatever the matcher reads. A linked node may get several
     rows, whose ``n_links`` add up. ``lower`` is a node that it reaches, or itself.
     """
 
@@ -53,7 +68,7 @@ def link_within_buckets(members: DataFrame, matcher: Matcher) -> DataFrame:
             if n_pairs:
                 yield _summary(tiles, found)
 
-    tiled = _in_tiles(members).repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
+    tiled = _in_tiles(members, slicing).repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
     return stored(map_batches(tiled, compare, "node long, lower long, n_links long"))
 
 
@@ -80,12 +95,9 @@ def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return lowest
 
 
-def _in_tiles(members: DataFrame) -> DataFrame:
+def _in_tiles(members: DataFrame, slicing: Slicing) -> DataFrame:
     """Copy each member to the tiles of its slice. ``side`` is 0 where a slice faces itself, else -1 or 1."""
-    size = F.coalesce("n_members", F.lit(1))
-    n_slices = F.greatest(
-        F.least(F.ceil(size / SMALL_SLICE_ROWS), F.lit(SMALL_SLICES)), F.ceil(size / LARGE_SLICE_ROWS)
-    )
+    n_slices = slicing.slices(F.coalesce("n_members", F.lit(1)))
     copied = members.select(
         "*",
         F.pmod(F.xxhash64("node", "bucket"), n_slices).alias("own"),
@@ -116,13 +128,18 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
 
 
 def _facing_runs(tiles: pa.Table) -> Iterator[tuple[slice, slice]]:
+    """Each tile as pairs of blocks, which are small enough to be compared in one matrix."""
     sides = tiles["side"].to_numpy()
     for start, end in pairwise(_tile_bounds(tiles).tolist()):
         if sides[start]:
             middle = start + int(np.searchsorted(sides[start:end], 0))
-            yield slice(start, middle), slice(middle, end)
+            yield from product(_blocks(start, middle), _blocks(middle, end))
         elif end - start > 1:
-            yield slice(start, end), slice(start, end)
+            yield from combinations_with_replacement(_blocks(start, end), 2)
+
+
+def _blocks(start: int, end: int) -> list[slice]:
+    return [slice(first, min(first + _BLOCK_ROWS, end)) for first in range(start, end, _BLOCK_ROWS)]
 
 
 def _summary(tiles: pa.Table, found: list[Pairs]) -> Columns:

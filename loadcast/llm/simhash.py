@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loadcast.llm.covering import BITS, Segment, cheapest_covering
-from loadcast.llm.linking import SMALL_SLICE_ROWS, Pairs, link_within_buckets, with_component
+from loadcast.llm.covering import BITS, SLICE_ROWS, Segment, cheapest_covering
+from loadcast.llm.linking import Pairs, Slicing, link_within_buckets, with_component
 from loadcast.llm.tasks import Batches, map_batches, stored, utf8
 from loadcast.operators.joins import lookup
 from loadcast.operators.merge import union_all
@@ -61,11 +61,14 @@ def group_fingerprints(
     """
     rows = stored(rows.select("doc_id", F.col("fingerprint").alias("node")))
     nodes = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    segments = segments or cheapest_covering(max_distance, nodes.count())
+    n_nodes = nodes.count()
+    segments = segments or cheapest_covering(max_distance, n_nodes)
     members = union_all([_at_anchors(nodes, segment) for segment in segments])
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    crowded = stored(sizes.where(F.col("n_members") > SMALL_SLICE_ROWS))
-    links = link_within_buckets(lookup(members, crowded, "bucket"), lambda tiles: _matcher(tiles, max_distance))
+    usual_size = max(segment.anchor_size(n_nodes) for segment in segments)
+    slicing = Slicing(SLICE_ROWS, crowded=min(Slicing.crowded + round(2 * usual_size), SLICE_ROWS))
+    members = lookup(members, stored(sizes.where(F.col("n_members") > slicing.crowded)), "bucket")
+    links = link_within_buckets(members, lambda tiles: _matcher(tiles, max_distance), slicing)
     labelled = lookup(rows, with_component(nodes, links), "node")
     return labelled.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 

@@ -53,7 +53,7 @@ def test_the_anchors_are_a_code_of_covering_radius_one(spark):
 
 
 def test_more_fingerprints_get_wider_segments():
-    assert [len(cheapest_covering(4, 10**power)) for power in (0, 8, 11)] == [4, 3, 2]
+    assert [len(cheapest_covering(4, 10**power)) for power in (0, 8, 11)] == [3, 3, 2]
 
 
 def test_one_row_of_each_group_stays(spark):
