@@ -32,7 +32,7 @@ def assign_shards(
     A node is split along its widest dimension, relative to the whole table's width; ties go to
     the one named first. Numbers keep their order, other values are ordered by a hash, and nulls
     and non-finite numbers come first. Equal texts stay together, under the metadata of the
-    smallest ``doc_id``, unless there are enough of them to unbalance a shard.
+    smallest ``doc_id``. Only a group that could unbalance a shard is parted where a cut meets it.
 
     Also returns each row's ``size``, its UTF-8 bytes plus one, and ``text_crc32``. A null text
     counts as empty. Repeated rows and null ids get a slot each, and other columns are ignored.
@@ -95,7 +95,8 @@ def _points(documents: DataFrame, heaviest: float) -> DataFrame:
     )
     is_heavy = F.col("size") > heaviest
     whole = groups.where(~is_heavy).select("digest", "first.*", "size", "n_rows")
-    parted = lookup(documents, groups.where(is_heavy).select("digest"), "digest", "left_semi")
+    heavy = groups.where(is_heavy).select("digest", "first.coordinates")
+    parted = lookup(documents.drop("coordinates"), heavy, "digest", "inner")
     single = parted.select("digest", "doc_id", "coordinates", "size", F.lit(1).alias("n_rows"), "row")
     return whole.unionByName(single, allowMissingColumns=True)
 
