@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,13 +120,12 @@ def byte_level_encoder(definition: bytes) -> WordCache:
 
 
 def _pack_pool(capacity: int, pool: pa.Table) -> Iterator[Columns]:
-    pool = pool.sort_by([("doc_id", "descending"), ("piece", "descending")])
     lengths = pool["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     waiting = defaultdict(list)
-    for row, length in enumerate(lengths):
-        waiting[length].append(row)
+    for row in pc.sort_indices(pool, [("doc_id", "descending"), ("piece", "descending")]).to_pylist():
+        waiting[lengths[row]].append(row)
 
     sequences, offsets = pool["sequence_id"].to_pylist(), [0] * len(lengths)
     for number, filled in enumerate(pack(lengths, capacity)):

@@ -34,7 +34,7 @@ _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
 
 # The options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD of the C allocator, in bytes.
-_HEAP_LIMITS = {-1: 1 << 28, -3: 1 << 25}
+_HEAP_LIMITS = {-1: 1 << 25, -3: 1 << 24}
 
 # Text shrinks far more under zstandard, and nothing reads a finished step's shuffle files again.
 _STORING = {

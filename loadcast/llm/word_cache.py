@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from loadcast.llm.arrays import ArrowColumn, joined_bytes, offsets_of, split_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 MAX_WORD_BYTES = 40
 
 # A call of the tokenizer costs as much as several words, so new words go in chains.
