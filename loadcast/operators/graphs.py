@@ -6,7 +6,7 @@ Each pass is materialized, so plans stay short and a lost executor costs one pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.operators.joins import join_sparing_hot_keys
+from loadcast.operators.joins import join_sparing_hot_keys, lookup
 from loadcast.operators.merge import union_all
 from loadcast.operators.sizes import materialize_unless_small
 from loadcast.sources.scratch import free_all_but, frees_scratch, materialize
@@ -65,7 +65,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    handed = join_sparing_hot_keys(edges, onward, "lower", "left")
+    handed = lookup(edges, onward, "lower")
     return handed.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
