@@ -37,20 +37,21 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces + opening, pa.binary())
         self._sizes = np.array(list(map(len, surfaces)), np.int16)
         self._bare_marker = next((number for number, piece in enumerate(model.pieces) if piece.text == MARKER), -1)
-        self._words = None
-        if model.byte_fallback and not (model.is_unigram or model.character_map or model.squeeze_spaces):
+        self._mapping, self._words = model.mapping(), None
+        if model.byte_fallback and not (model.is_unigram or model.squeeze_spaces):
             self._words = WordCache(self._tokenize, self._sizes, _cuts(model))
-            model = replace(model, dummy_prefix=False)
-        self._tokenizer = model.tokenizer()
+        # Where spaces are kept, the prefix goes once before each whole text, even one that the map empties.
+        self._adds_prefix = model.dummy_prefix and not model.squeeze_spaces
+        self._tokenizer = replace(model, dummy_prefix=model.dummy_prefix and not self._adds_prefix).tokenizer()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A BPE model that keeps every byte goes through the word cache."""
+        mapped = pa.array(map(self._mapping, texts.to_pylist()), texts.type) if self._mapping else texts
+        if self._adds_prefix:
+            mapped = pc.if_else(pc.equal(texts, ""), mapped, pc.binary_replace_slice(mapped, 0, 0, " "))
         if self._words is None:
-            return pa.array(self._tokenize(texts.to_pylist()), pa.list_(pa.int32()))
-        spaced = pc.replace_substring(texts, MARKER, " ")
-        if self._model.dummy_prefix:
-            spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
-        ids, offsets = self._words.encode(spaced)
+            return pa.array(self._tokenize(mapped.to_pylist()), pa.list_(pa.int32()))
+        ids, offsets = self._words.encode(pc.replace_substring(mapped, MARKER, " "))
         return split_values(ids.view(np.int32), offsets)
 
     def decode(self, id_lists: pa.Array) -> list[str]:

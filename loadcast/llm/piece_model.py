@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from loadcast.llm.character_map import CharacterMap
+
 MARKER = "▁"
 
 # Field numbers of the model's protocol buffer messages.
@@ -90,10 +92,14 @@ class PieceModel:
 
         return list(map(surface, self.pieces))
 
+    def mapping(self) -> CharacterMap | None:
+        """The model's character map, if it has one. It leaves user-defined pieces alone."""
+        protected = (piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED)
+        return CharacterMap(self.character_map, protected) if self.character_map else None
+
     def tokenizer(self) -> Tokenizer:
-        """The normalizer, word marker, model and byte fallback as one tokenizer."""
-        tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        """The rules for spaces, word marker, model and byte fallback as one tokenizer, for texts already mapped."""
+        tokenizer, steps = Tokenizer(self._unigram() if self.is_unigram else self._bpe()), []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.dummy_prefix:

@@ -9,15 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from loadcast.llm.piece_codec import MODEL_FILE, PieceCodec, decode_ids, encode_texts
 from loadcast.llm.piece_model import Kind, PieceModel
 from tests.comparison import values
-from tests.llm.texts import documents, prose, table, with_odd_rows
+from tests.llm.texts import COMBINING, documents, prose, table, with_odd_rows
 
 FRAGMENTS = [*" ▁\n\tabc.=é😀漢", "  ", " " * 14, "the", "<s>", "<unk>", "<0x41>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+PARTS = st.sampled_from(FRAGMENTS) | st.sampled_from(COMBINING) | st.text(max_size=3)
+TEXTS = st.lists(st.lists(PARTS).map("".join), min_size=1)
+MODELS = ["bpe", "unigram", "unigram with bytes"]
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
@@ -45,10 +47,12 @@ def published_model() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], MODEL_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram", "unigram with bytes"])
+@pytest.fixture(scope="module", params=[*MODELS, *(f"normalizing {model}" for model in MODELS)])
 def libraries(request) -> tuple[PieceCodec, SentencePieceProcessor]:
     with_bytes = request.param.endswith("bytes")
-    content = published_model() if request.param == "bpe" else unigram_model(with_bytes, not with_bytes)
+    content = published_model() if request.param.endswith("bpe") else unigram_model(with_bytes, not with_bytes)
+    if request.param.startswith("normalizing"):
+        content += SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 

@@ -29,6 +29,9 @@ ODD_TEXTS = [
     " " * 45 + "indented" + " " * 15,
 ]
 
+# Characters that Unicode normalization drops, splits or composes.
+COMBINING = [*"\x01\r\xa0\u200d\u0301\u0302\u0323aeDZ\u030c\uff21\uff76\uff9e\u2460\ufb01\xbd\u1112\u1161\u11ab"]
+
 # Names that the operators use for columns of their own.
 CLASHING = "row size shard slot node bucket score rank start length offset box host digest place lot others a.b".split()
 
