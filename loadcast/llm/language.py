@@ -46,7 +46,7 @@ class LanguageModel:
     ) -> LanguageModel:
         """Fill the dictionaries with excerpts from a sample of about ``documents_per_language`` of each ``lang``.
 
-        Rows without language or letters teach nothing, and repeated excerpts count once.
+        Rows without language or letters teach nothing, and repeated ids and excerpts count once.
         """
         slack = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
         excerpt = F.substr("text", F.pmod(F.hash("text"), slack + 1) + 1, F.lit(EXCERPT_CHARACTERS))

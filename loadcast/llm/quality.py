@@ -29,7 +29,8 @@ class QualityModel:
         """Learn from rows of ``doc_id`` and ``text``, and up to ``max_examples`` of ``doc_id`` and ``quality``.
 
         The examples are drawn by a hash of their id, so both labels keep their shares. Labels other
-        than 0 and 1, and those without a document, are passed over. Of repeated labels the lowest counts.
+        than 0 and 1, and those without a document, are passed over. Of repeated labels the lowest counts,
+        and documents that share an id make one example.
         """
         vectors = WordVectors.fit(documents)
         usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
@@ -39,7 +40,7 @@ class QualityModel:
         features = text_function(_pooling, (vectors,), "array<float>")(F.col("text"))
         labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         pooled = labelled.select("lot", "quality", features.alias("features"))
-        examples = pooled.orderBy("lot", "features").limit(max_examples).toArrow()
+        examples = pooled.groupBy("lot", "quality").agg(F.min("features").alias("features")).toArrow().sort_by("lot")
         return cls(vectors, Network.fit(as_matrix(examples["features"], N_FEATURES), examples["quality"].to_numpy()))
 
     def score(self, text: Column) -> Column:

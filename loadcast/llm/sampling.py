@@ -16,8 +16,10 @@ def sample(rows: DataFrame, size: int) -> DataFrame:
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each non-null label, or all it has; in total never over twice as many.
 
-    Rows are drawn by a hash of ``doc_id``, so the sample doesn't depend on how the table is laid
-    out. They come with that ``lot``, a number from 0 to 1, and in its order.
+    Rows are drawn by a hash of ``doc_id``, or of all their values if they have none, so the sample
+    doesn't depend on how the table is laid out. They come with that ``lot``, a number from 0 to 1,
+    and in its order. Of the rows that share a label and a lot only the least is taken, so a
+    frequent id crowds out no other.
     """
     counts = rows.dropna(subset=label).groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
@@ -26,5 +28,7 @@ def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     if counts:
         chances = F.create_map(*(F.lit(item) for value, count in counts for item in (value, per_class / count)))
         chance = F.try_element_at(chances, F.col(label))
-    drawn = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS).where(F.col("lot") < chance)
-    return drawn.orderBy("lot").limit(2 * per_class * len(counts))
+    identity = F.when(F.isnull("doc_id"), F.xxhash64(F.struct("*"))).otherwise(F.xxhash64("doc_id"))
+    drawn = rows.withColumn("lot", F.pmod(identity, F.lit(_LOTS)) / _LOTS).where(F.col("lot") < chance)
+    once = drawn.groupBy("lot", label).agg(F.min(F.struct("*")).alias("least"))
+    return once.select("least.*").orderBy("lot", label).limit(2 * per_class * len(counts))

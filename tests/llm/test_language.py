@@ -62,3 +62,17 @@ def test_a_sample_is_bounded_but_keeps_rare_classes_whole(spark):
     assert sample[:7] == [(number,) for number in range(7)]
     assert 80 < len(sample) < 140
     assert sample == values(sample_per_class(rows.repartition(5), "is_rare", 100), "doc_id")
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_flood_under_one_id_crowds_no_language_out_of_the_sample(spark, doc_id):
+    rows = [(number, prose(number, 80, lang), lang) for number, lang in enumerate(LANGUAGES)]
+    rows += [(doc_id, prose(number, 20), "north") for number in range(300)]
+    fitted = LanguageModel.fit(table(spark, rows, SCHEMA), documents_per_language=20)
+    assert sorted(fitted.dictionaries) == sorted(SYLLABLES)
+    assert fitted == LanguageModel.fit(table(spark, rows[::-1], SCHEMA), documents_per_language=20)
+
+
+def test_a_drawn_id_is_in_the_sample_once(spark):
+    rows = spark.range(90).select((F.col("id") % 3).alias("doc_id"), F.lit("north").alias("lang"), "id")
+    assert values(sample_per_class(rows, "lang", 100), "doc_id", "id") == [(0, 0), (1, 1), (2, 2)]

@@ -57,6 +57,12 @@ def test_without_two_labels_all_score_alike(spark, labels, score):
     assert values(score_quality(rows, QualityModel.fit(rows, table(spark, labels, LABELS))), "score") == [(score,)] * 2
 
 
+def test_a_repeated_document_is_one_example(spark):
+    rows = documents(spark, [(1, "a b")] * 50 + [(2, "c")])
+    fitted = QualityModel.fit(rows, table(spark, [(1, 1), (2, 1)], LABELS))
+    assert set(values(score_quality(rows, fitted), "score")) == {(0.75,)}
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert score_quality(
         documents(spark, []), QualityModel.fit(documents(spark, []), table(spark, [], LABELS))
