@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.arrays import as_matrix, run_bounds
+from loadcast.llm.dealing import deal
 from loadcast.llm.tasks import Columns, map_groups, parts
 from loadcast.llm.vectors import is_sound
 
@@ -98,12 +99,12 @@ def top_inner_products(
     queries that share an id the greatest vector is asked. Other columns are ignored.
     """
     queries = _usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    candidates = _usable(candidates)
-    query_groups, candidate_groups = parts(queries.count(), cell_rows), parts(candidates.count(), cell_rows)
+    query_groups = parts(queries.count(), cell_rows)
 
     # Runs of consecutive ids stay together, so that blocks hold neighbours.
-    own_group = F.pmod(F.xxhash64(F.floor(F.col("vec_id") / block_rows)), F.lit(candidate_groups))
-    offered = candidates.withColumns({"is_query": F.lit(False), "column": own_group})
+    run = F.xxhash64(F.floor(F.col("vec_id") / block_rows))
+    candidates, candidate_groups = deal(_usable(candidates), run, cell_rows, "column")
+    offered = candidates.withColumn("is_query", F.lit(False))
     asked = queries.withColumns({"is_query": F.lit(True), "row": F.pmod(F.xxhash64("vec_id"), F.lit(query_groups))})
     offered, asked = offered.withColumn("row", _each(query_groups)), asked.withColumn("column", _each(candidate_groups))
     cells = offered.unionByName(asked).select(

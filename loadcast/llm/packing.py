@@ -19,7 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from loadcast.llm.arrays import ranges, split_bytes, text_slices
 from loadcast.llm.bin_completion import pack
-from loadcast.llm.tasks import Batches, Columns, map_batches, map_groups, parts, stored
+from loadcast.llm.dealing import deal
+from loadcast.llm.tasks import Batches, Columns, map_batches, map_groups
 from loadcast.llm.vocabularies import Vocabulary, valid_text
 from loadcast.llm.word_cache import ID_TYPE, WordCache
 
@@ -29,6 +30,7 @@ END_ID = 0
 POOL_PIECES = 8192
 
 _SLICE_BYTES = 1 << 21
+_POOL = "_pool"
 
 
 def token_pieces(
@@ -67,11 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     Other columns travel along, so drop the ids first if the plan is all that is wanted. Pieces of
-    equal length are placed in order of ``doc_id``. A length outside 1 to ``capacity`` is an error.
+    equal length are placed in order of ``doc_id``. A flood of rows with one id, or with none, is
+    spread over all pools. A length outside 1 to ``capacity`` is an error.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(parts(pieces.count(), pool_pieces)))
-    pooled = pieces.withColumn("sequence_id", F.shiftleft(pool, 32))
+    pooled, _ = deal(pieces.drop("sequence_id", "offset"), F.xxhash64("doc_id", "piece", "length"), pool_pieces, _POOL)
+    pooled = pooled.withColumn("sequence_id", F.shiftleft(_POOL, 32)).drop(_POOL)
     schema = f"{pooled.schema.toNullable().toDDL()}, offset long"
     return map_groups(pooled, "sequence_id", partial(_pack_pool, capacity), schema)
 

@@ -34,6 +34,14 @@ def test_the_search_is_exact(spark, magnitude, k):
     assert values(found, *COLUMNS) == every_pair(rows, set(range(-20, 200, 5)), k)
 
 
+def test_a_flood_under_one_id_is_searched_whole(spark):
+    vectors = np.random.default_rng(1).standard_normal((450, 5)).tolist()
+    rows = [(number if number < 300 else 7, vector) for number, vector in enumerate(vectors)]
+    candidates = table(spark, rows, SCHEMA)
+    found = top_inner_products(candidates.where("vec_id % 20 = 0"), candidates, 9, block_rows=4, cell_rows=40)
+    assert values(found, *COLUMNS) == every_pair(rows, set(range(0, 300, 20)), 9)
+
+
 def test_blocks_that_cannot_win_are_never_scored():
     draws = np.random.default_rng(0)
     vectors = np.repeat(draws.integers(-50, 50, (100, 16)), 32, axis=0) + draws.integers(-2, 3, (3200, 16))

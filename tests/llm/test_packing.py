@@ -108,6 +108,15 @@ def test_every_token_lands_in_one_sequence(spark, plain_ids):
     assert len(sequences) < 1.02 * sum(piece.length for piece in pieces) / 64
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_flood_under_one_id_fills_the_gaps_of_every_pool(spark, doc_id):
+    rows = [(number, 0, 7) for number in range(2000)] + [(doc_id, 0, 3)] * 1000
+    packed = pack_pieces(local_table(spark, rows, "doc_id long, piece int, length long"), capacity=10, pool_pieces=200)
+    pieces = packed.collect()
+    assert Counter(piece[:3] for piece in pieces) == Counter(rows)
+    assert len({piece.sequence_id for piece in pieces}) == 2000
+
+
 def test_an_empty_table_has_no_sequence(spark):
     assert pack_pieces(token_pieces(documents(spark, []))).isEmpty()
 
