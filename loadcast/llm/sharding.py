@@ -59,11 +59,14 @@ def assign_shards(
 def write_shards(rows: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write rows with unique ids in slot order to a new folder, as ``shard=N`` subfolders.
 
-    Their own columns ``shard`` and ``slot``, if any, are replaced.
+    A shard is written in ranges of slots by as many tasks as its size asks for, and its files
+    follow each other in the order of their part numbers. The rows' own columns ``shard`` and
+    ``slot``, if any, are replaced.
     """
     places = assignment.select("doc_id", "shard", "slot")
     placed = lookup(rows.drop("shard", "slot"), places, "doc_id", match_nulls=True)
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    in_ranges = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_ranges.write.partitionBy("shard").parquet(folder)
 
 
 def _measured(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:

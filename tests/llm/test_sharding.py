@@ -2,7 +2,9 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,15 @@ def test_the_median_is_weighted_by_bytes_and_keeps_copies_together(spark, output
     assert [row.doc_id for row in spark.read.parquet(f"{output}/shard=0").collect()] == [0, 1, 10]
 
 
+def test_several_tasks_write_one_shard_in_slot_order(spark, output):
+    texts = table(spark, [(number, str(number), 0.0, 0.0) for number in range(400)], SCHEMA)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(texts, assign_shards(texts, ["x"], shards=1), output)
+    files = sorted(Path(output, "shard=0").glob("*.parquet"))
+    assert len(files) > 1
+    assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(400))
+
+
 def test_odd_rows_and_a_flood_of_copies_are_balanced(spark, as_if_large):
     rows = with_odd_rows([prose(max(number, 500), 30) for number in range(1500)])
     coordinate = F.get(F.lit([None, float("nan"), float("-inf"), 1e308, -1e308, 0.0]), F.col("doc_id") % 6)
