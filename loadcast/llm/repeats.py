@@ -56,6 +56,7 @@ _PROBES_AT_LIMIT = 32
 _ROW_BYTES = 64
 _SLICE_BYTES = 1 << 21
 _STRETCHES = "doc_id long, version int, start int, n_windows int, text binary"
+_SPANS = "array<struct<start: long, end: long>>"
 _ANCHOR = ("anchor", "<u4")
 
 
@@ -80,30 +81,32 @@ def remove_repeats(
     Texts count as UTF-8 bytes, and strings are judged on the input. Returns for each row its
     ``doc_id``, the ``kept`` bytes, the ``removed`` runs as an array of ``start`` and ``end`` in
     the original, and its other columns in the struct ``others``. A cut may split a character,
-    unless ``whole_characters`` widens it. The documents are read four times and must come in the
+    unless ``whole_characters`` widens it. The documents are read repeatedly and must come in the
     same order each time, so pass a stored table.
 
     A null text stays null, and shorter texts lose nothing. Repeats within one document, or
-    between rows with the same id, stay. A row without id neither loses bytes nor takes any.
+    between rows with the same id, stay; such rows must fit one task together. A row without id
+    neither loses bytes nor takes any, and is never shuffled.
     """
     portions = portions or Portions()
     half = min_bytes // 2
     cutter = Cutter(min_bytes, gram=half - half % 8 or half or 1)
     others = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), others.alias("others"))
+    texts, nameless = texts.where(F.isnotnull("doc_id")), texts.where(F.isnull("doc_id"))
     n_bytes = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     home = Post(RUN, parts(n_bytes, portions.text_bytes), portions.direct_boxes)
     texts = with_home(texts, home.n_boxes)
-    known = texts.dropna(subset=["doc_id", "text"]).drop("others").selectExpr("*", "0 AS version", "0 AS start")
+    known = texts.dropna(subset="text").drop("others").selectExpr("*", "0 AS version", "0 AS start")
 
     suspects = stored(_with_shared_anchor(known, n_bytes, cutter, portions, home))
     stretches = stored(map_cogroups(known, suspects, "box", partial(_stretches, cutter, home), _STRETCHES))
     free_all_but(stretches)
     repeated = home.deliver(union_all(_repeated_windows(stretches, cutter, portions, home)))
 
-    schema = f"""doc_id long, kept binary, removed array<struct<start: long, end: long>>,
-        {texts.select("others").schema.toNullable().toDDL()}"""
-    return map_cogroups(texts, repeated, "box", partial(_cut_out, cutter, home, whole_characters), schema)
+    schema = f"doc_id long, kept binary, removed {_SPANS}, {texts.select('others').schema.toNullable().toDDL()}"
+    cut = map_cogroups(texts, repeated, "box", partial(_cut_out, cutter, home, whole_characters), schema)
+    return cut.union(nameless.select("doc_id", "text", F.array().cast(_SPANS), "others"))
 
 
 def _with_shared_anchor(texts: DataFrame, n_bytes: int, cutter: Cutter, portions: Portions, home: Post) -> DataFrame:

@@ -24,8 +24,8 @@ _PRIME, _SPREAD = 2**31 - 1, 1_327_217_885
 
 
 def with_home(texts: DataFrame, n_homes: int) -> DataFrame:
-    """Add the ``box`` that the :func:`home_address` of a document's runs leads to. Rows without id go anywhere."""
-    number = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(_PRIME)) * _SPREAD % _PRIME
+    """Add the ``box`` that the :func:`home_address` of a document's runs leads to."""
+    number = F.pmod("doc_id", F.lit(_PRIME)) * _SPREAD % _PRIME
     return texts.withColumn("box", number % n_homes)
 
 

@@ -79,6 +79,11 @@ def test_lost_shuffle_output_is_recomputed_alike(spark, losing_executors):
     assert removed(spark, rows, portions=Portions(2000, 100, 100, direct_boxes=1)) == every_window(rows, 50)
 
 
+def test_copies_without_id_stay_whole(spark):
+    rows = [*[(None, prose(1))] * 200, (1, prose(1)), (2, prose(1))]
+    assert removed(spark, rows) == every_window(rows, 50)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     rows = documents(spark, [(1, "Āabcdé"), (2, "xŀabcdèy")])
     cut = remove_repeats(rows, 4, whole_characters=True)
