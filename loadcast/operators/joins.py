@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.sizes import fits_broadcast
 from loadcast.operators.skew import hot_keys
+from loadcast.operators.slices import is_sliced, join_to_slices
 from loadcast.sources.buckets import is_bucketed
 
 # Bounds the keys that are collected to become part of a scan's filter.
@@ -42,6 +43,8 @@ def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str
     than once, so they should come from stored tables by cheap steps. Bucketed rows stay where they
     are in any case.
     """
+    if is_sliced(rows, key):
+        return join_to_slices(rows, table, key, how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = {} if is_bucketed(rows, key) else hot_keys(rows, F.col(key))

@@ -11,6 +11,7 @@ from loadcast.forecast.rollups import compute_offer_months
 from loadcast.forecast.snapshots import stage_history
 from loadcast.forecast.spellings import spelled_as_offered, without_other_spellings
 from loadcast.functions.months import MonthRange
+from loadcast.operators.slices import bucket_count
 from loadcast.plans.concurrency import run_together
 from loadcast.rules import DEFAULT_RUN_TIME, FORECAST_CALENDAR, SNAPSHOT_RETENTION_MONTHS
 from loadcast.sources.caseless import CaselessBooks
@@ -73,6 +74,9 @@ class RefreshJob:
         self._caseless_books = CaselessBooks(books) if caseless else None
         self._zone_factors = (self._caseless_books or books).read(PLC_FACTORS) if scale_plc else None
         options = [run_time, calendar, full, keep_stale_months, repair, caseless, scale_plc]
+        self._buckets = bucket_count(books.read(USAGE_PROFILE), books.read(CONTRACTS)) if repair else 0
+        if repair:
+            options.append(self._buckets)
         self.release = Release(books, output, "refresh", [*options, books.fingerprint(self.INPUTS)])
         self.release.show_source()
 
@@ -110,8 +114,8 @@ class RefreshJob:
     def _repaired_profile(self) -> DataFrame | None:
         if not self._repair:
             return None
-        repaired = partial(repair_profile, self._books.read(USAGE_PROFILE), self._books.read(CONTRACTS))
-        return self.release.compute(REPAIRED_PROFILE, repaired)
+        repaired = partial(repair_profile, self._books.read(USAGE_PROFILE), self._books.read(CONTRACTS), self._buckets)
+        return self.release.compute_bucketed(REPAIRED_PROFILE, repaired, self._buckets)
 
     def _offer_months(self, usage_profile: DataFrame | None) -> DataFrame:
         books = self._caseless_books or self._books

@@ -9,24 +9,39 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.sources.paths import file_relations
+from loadcast.sources.scratch import scoped_folder
 from loadcast.sources.tables import Table
 
 
 def write_buckets(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
-    """Write one file per bucket of the first column of the table's key into a new folder."""
-    column = table.key[0]
-    writer = table.conform(rows).repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    """Write one file per bucket into a new folder."""
+    write_dealt_rows(table.conform(rows).repartition(buckets, *table.bucket_columns), table, folder, buckets)
+
+
+def write_dealt_rows(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
+    """Write buckets into a new folder without a shuffle. Each task writes a file for every bucket that it holds."""
+    writer = table.conform(rows).write.bucketBy(buckets, *table.bucket_columns).sortBy(*table.bucket_columns)
     writer.saveAsTable(_catalog_name(table, folder), format="parquet", path=folder)
 
 
 def read_buckets(spark: SparkSession, table: Table, folder: str, buckets: int) -> DataFrame:
     """The rows of a folder that :func:`write_buckets` wrote, in this application or another."""
     name = _catalog_name(table, folder)
-    layout = f"USING parquet CLUSTERED BY ({table.key[0]}) INTO {buckets} BUCKETS"
+    layout = f"USING parquet CLUSTERED BY ({', '.join(table.bucket_columns)}) INTO {buckets} BUCKETS"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) {layout} OPTIONS (path :folder)", {"folder": folder})
     return spark.table(name)
 
 
+def materialize_buckets(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
+    """Compute ``rows`` once into a bucketed scratch table, which leaves no entry in the catalog."""
+    spark = rows.sparkSession
+    folder = str(scoped_folder(spark))
+    write_buckets(rows, table, folder, buckets)
+    stored = read_buckets(spark, table, folder, buckets)
+    spark.sql(f"DROP TABLE {_catalog_name(table, folder)}")
+    return stored
+
+
 def is_bucketed(rows: DataFrame, column: str) -> bool:
     """Whether ``rows`` come from one table, which is stored in buckets of that column."""
     layouts = [relation.bucketSpec() for relation in file_relations(rows)]

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from loadcast.sources.buckets import write_buckets
+from loadcast.sources.buckets import write_buckets, write_dealt_rows
 from loadcast.sources.paths import SharedPath
 from loadcast.sources.scratch import scratch_folder, scratch_scope
 from loadcast.sources.tables import Table
@@ -70,6 +70,15 @@ class Release:
         with scratch_scope():
             return self.replace(table, rows())
 
+    def compute_bucketed(self, table: Table, rows: Callable[[], DataFrame], buckets: int) -> DataFrame:
+        """Like :meth:`compute`, keeping the ``buckets`` that the rows come in. The resume key must hold that number."""
+        if not (folder := self._finished(table)):
+            folder = self._new_folder(table)
+            with scratch_scope():
+                write_dealt_rows(rows(), table, str(folder), buckets)
+            _log.info("%s wrote %s", self._job, folder)
+        return self._assign(table, Location([str(folder)], buckets=buckets))
+
     def replace_bucketed(self, table: Table, rows: DataFrame, buckets: int, derived_from: list[str]) -> None:
         """Make the table ``rows`` in hash buckets, noting the fingerprint of what they were made from."""
         folder = str(self._new_folder(table))

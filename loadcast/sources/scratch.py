@@ -23,15 +23,21 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return SharedPath(spark, shared).make_temporary_folder(f"loadcast-{label}")
 
 
+def scoped_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new scratch folder for rows, which the enclosing :func:`scratch_scope` frees if there is one."""
+    folder = scratch_folder(spark, "rows")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there, in ``session`` if one is given.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns
     they need, and Spark knows the true size when it decides whether to broadcast.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    folder = scoped_folder(rows.sparkSession)
     rows.write.parquet(str(folder), mode="append")
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(str(folder))
 

@@ -12,6 +12,12 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
+
+    @property
+    def bucket_columns(self) -> tuple[str, ...]:
+        """What decides a row's bucket if the table is stored in buckets; by default the key's first column."""
+        return self.bucketed_by or self.key[:1]
 
     @property
     def types(self) -> dict[str, str]:

@@ -3,18 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.sources.scratch import materialize
+from loadcast.operators.merge import union_all
+from loadcast.operators.slices import SLICE, bucket_count, materialize_sliced
 from loadcast.sources.tables import MEASURES, USAGE_PROFILE, Table
 from loadcast.usage.gaps import estimate_months, missing_months
 from loadcast.usage.proration import with_current_shares
 
 # ``basis`` names the peer group of an estimated row, and is null in a given one.
-REPAIRED_PROFILE = Table("repaired_profile", f"{USAGE_PROFILE.schema}, estimated int, basis string")
+REPAIRED_PROFILE = Table(
+    "repaired_profile",
+    f"{USAGE_PROFILE.schema}, estimated int, basis string, {SLICE} int",
+    bucketed_by=("row_id", SLICE),
+)
 
 
-def repair_profile(usage_profile: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The given rows, and peers' means for each month that a contract has no row for, all with current shares."""
-    estimates = estimate_months(missing_months(contracts, usage_profile), contracts, usage_profile, MEASURES.values())
-    added = materialize(estimates.where(F.isnotnull("basis")).drop("n_readings"))
-    complete = usage_profile.unionByName(added, allowMissingColumns=True)
-    return with_current_shares(complete, contracts).withColumn("estimated", F.isnotnull("basis").cast("int"))
+def repair_profile(usage_profile: DataFrame, contracts: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The given rows, and peers' means for each month that a contract has no row for, all with current shares.
+
+    Each row is shuffled once, into one of ``buckets``. Contracts come to it there for the peers'
+    means and for the shares, and later for the forecast if the result is stored in the same buckets.
+    """
+    buckets = buckets or bucket_count(usage_profile, contracts)
+    given = materialize_sliced(usage_profile, "row_id", buckets)
+    estimates = estimate_months(missing_months(contracts, given), contracts, given, MEASURES.values())
+    found = estimates.where(F.isnotnull("basis")).drop("n_readings")
+    added = materialize_sliced(found, "row_id", buckets, has_hot_keys=False)
+    parts = (
+        given.withColumn("basis", F.lit(None).cast("string")),
+        added.withColumns(dict.fromkeys(("s_pr", "e_pr"), F.lit(None).cast("double"))),
+    )
+    complete = union_all(with_current_shares(part, contracts) for part in parts)
+    return complete.withColumn("estimated", F.isnotnull("basis").cast("int"))

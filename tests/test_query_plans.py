@@ -13,6 +13,7 @@ from loadcast.ingest.feed import prepare_enrollments
 from loadcast.ingest.green import green_rollover
 from loadcast.plain_sql import plain_sql
 from loadcast.plans.ingest import IngestJob
+from loadcast.plans.refresh import refresh_forecast
 from loadcast.reports.exposure import expiry_ladder, top_accounts_by_zone
 from loadcast.reports.peak_load import estimate_plc_factors
 from loadcast.rules import DEFAULT_RUN_TIME
@@ -101,6 +102,24 @@ def test_the_rollup_shuffles_the_profile_once(spark, sample_books, no_broadcast,
     assert shuffles_of("s_pr", explain(rollup_fixed(spark, sample_books))) == 1
 
 
+def test_a_repairing_refresh_shuffles_each_reading_once(
+    spark, books, no_broadcast, written_plans, explain, monkeypatch
+):
+    save = DataFrameWriter.saveAsTable
+
+    def explaining_save(writer, *arguments, **options):
+        written_plans.append(explain(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explaining_save)
+    folder = books(contracts=[contract(1), contract(2)], usage_profile=profile(1, [6]))
+    assert values(refresh_forecast(spark, folder, full=True, repair=True), "tot_usg") == [(2000,)]
+    shuffles = re.findall(r"\) Exchange\nInput .*", "".join(written_plans))
+    of_readings = [columns for columns in shuffles if "row_id#" in columns and "on_kwh#" in columns]
+    # First the given rows, then the estimated ones, which have no shares yet.
+    assert ["s_pr#" in columns for columns in of_readings] == [True, False]
+
+
 def test_a_small_refresh_of_a_large_book_leaves_the_profile_in_place(spark, books, explain):
     unchanged = [contract(number, campaign_id=GREEN, recalc=0) for number in range(2, 5000)]
     with overridden(spark, {BROADCAST_LIMIT: "32k"}):
